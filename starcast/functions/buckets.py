@@ -12,8 +12,8 @@ ERROR_BANDS = (">=0 and <=1", ">1 and <=2", ">2 and <=3", ">3 and <=4", ">4 and
 
 def weekday_of(slot: Column | str) -> Column:
     """The weekday of a slot such as ``Fri-18``, from Sunday 0 to Saturday 6; null if unknown."""
-    position = F.array_position(F.lit(list(WEEKDAYS)), F.substring_index(slot, "-", 1))
-    return F.when(position > 0, position - 1).cast("int")
+    numbers = ", ".join(f"'{name}', {number}" for number, name in enumerate(WEEKDAYS))
+    return F.expr(f"map({numbers})")[F.substring_index(slot, "-", 1)]
 
 
 def error_band(absolute_error: Column) -> Column:

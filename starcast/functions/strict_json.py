@@ -4,7 +4,7 @@ Left alone, ``from_json`` takes single quotes and ``NaN``, ignores whatever foll
 value, turns any value into a string on request and lets a map hold a name twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +13,16 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_text"
 
 
-def parse(text: Column, schema: str) -> Column:
+def _parse(text: Column, schema: str) -> Column:
     """``from_json`` without its extensions to the JSON grammar."""
     return F.from_json(text, schema, _STRICT)
 
 
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value bound to a lambda variable instead of copied to each use."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _whole_object(text: Column, object_type: str) -> Column:
     """Parse text that is one JSON object and nothing more; anything else gives null.
 
@@ -30,35 +35,38 @@ def _whole_object(text: Column, object_type: str) -> Column:
     def first_if_marked(elements: Column) -> Column:
         return F.when(F.get(elements, 1)[_END_MARK] == mark, F.get(elements, 0))
 
-    # Passing the parsed value through a lambda keeps Spark from parsing once per use.
-    return F.transform(F.array(parse(wrapped, f"array<{object_type}>")), first_if_marked)[0]
+    return _computed_once(_parse(wrapped, f"array<{object_type}>"), first_if_marked)
 
 
-def object_fields(text: Column, names: Sequence[str]) -> Column:
-    """A struct with the text of the named members, or null unless the text is one object."""
-    fields = ", ".join(f"{name}: string" for name in (*names, _END_MARK))
-    return _whole_object(text, f"struct<{fields}>")
+def object_fields(text: Column, fields: str) -> Column:
+    """A struct of ``fields``, strings or variants, or null unless the text is one object.
+
+    A string field takes any value as text. Of a repeated name the last counts.
+    """
+    return _whole_object(text, f"struct<{fields}, {_END_MARK} string>")
 
 
 def object_members(text: Column) -> Column:
     """A map with the text of all members, or null unless the text is one object.
 
-    Strings are unquoted and other values become compact JSON. See ``last_member_wins``.
+    Strings are unquoted and other values become compact JSON. Of a repeated name the last counts.
     """
-    return _whole_object(text, "map<string, string>")
+    return _last_member_wins(_whole_object(text, "map<string, string>"))
 
 
-def last_member_wins(members: Column) -> Column:
+def _last_member_wins(parsed: Column) -> Column:
     """Keep only the last entry of each name in a map that was parsed from JSON."""
-    names = F.map_keys(members)
-    last_entries = F.filter(
-        F.map_entries(members),
-        lambda entry, index: (
-            F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
-        ),
-    )
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(members)
+
+    def without_repeats(members: Column) -> Column:
+        names, count = F.map_keys(members), F.size(members)
+        last_entries = F.filter(
+            F.map_entries(members),
+            lambda entry, index: F.array_position(F.reverse(names), entry["key"]) == count - index,
+        )
+        has_repeats = F.size(F.array_distinct(names)) < count
+        return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(members)
+
+    return _computed_once(parsed, without_repeats)
 
 
 def is_string(value: Column) -> Column:
@@ -66,12 +74,24 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
-def is_integer_or_null(value: Column) -> Column:
-    """Whether a variant holds null or an unquoted integer that fits a bigint."""
-    return value.isNull() | F.schema_of_variant(value).isin("BIGINT", "VOID")
+def holds_object(text: Column, name: str) -> Column:
+    """Whether a JSON object has a member ``name`` that is an object, and not text spelling one."""
+    return _parse(text, f"{name} struct<{_END_MARK} string>")[name].isNotNull()
+
+
+def _variant_members(text: Column) -> Column:
+    return _last_member_wins(_parse(text, "map<string, variant>"))
+
+
+def typed_members(text: Column, value_type: str) -> Column:
+    """A map of the members of a JSON object, or null if one is neither null nor of the type."""
+    schema = f"map<string, {value_type}>"
+    # A value of the wrong type does no harm if a later member of the same name replaces it.
+    second_try = _parse(F.to_json(_variant_members(text)), schema)
+    return F.coalesce(_last_member_wins(_parse(text, schema)), second_try)
 
 
 def string_members(text: Column) -> Column:
     """A map of the members of a JSON object whose values are strings."""
-    members = last_member_wins(parse(text, "map<string, variant>"))
-    return F.map_filter(members, lambda _, value: is_string(value)).cast("map<string, string>")
+    strings = F.map_filter(_variant_members(text), lambda _, value: is_string(value))
+    return strings.cast("map<string, string>")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starcast.functions import strict_json
 from starcast.functions.arrays import constant_array
 from starcast.operators.skew import running_totals
-from starcast.sources.scratch import stage
 
 # The flag of an attribute that is neither "True" (1) nor "False" (0).
 UNKNOWN_FLAG = -1
@@ -24,9 +23,7 @@ def flatten_attributes(businesses: DataFrame, *, strings_only: bool = False) ->
     value = F.col("value")
     nested = F.when(value.contains("{"), strict_json.object_members(value))
     entries = businesses.select("business_id", F.explode("attributes")).withColumn("nested", nested)
-    members = strict_json.last_member_wins(F.col("nested"))
-    if strings_only:
-        members = strict_json.string_members(value)
+    members = strict_json.string_members(value) if strings_only else F.col("nested")
     opened = F.when(F.col("nested").isNull(), F.create_map("key", "value")).otherwise(members)
     return entries.select(
         "business_id", F.explode(opened).alias("attribute_name", "attribute_value")
@@ -44,7 +41,7 @@ def _yes_no_names(businesses: DataFrame) -> DataFrame:
 
 def attribute_vocabulary(businesses: DataFrame) -> DataFrame:
     """The names that some business answers with "False", numbered from 0 in code-point order."""
-    numbered = running_totals(stage(_yes_no_names(businesses)), [], ["attribute_name"])
+    numbered = running_totals(_yes_no_names(businesses), [], ["attribute_name"])
     return numbered.select("attribute_name", F.col("preceding").cast("int").alias("flag_index"))
 
 

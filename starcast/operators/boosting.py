@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.ratings import PAIR
+from starcast.session import task_count
 from starcast.sources.scratch import checkpoint
 
 # The deepest tree that Spark ML grows.
@@ -25,11 +26,11 @@ class Schedule:
     """How trees are grown. The defaults take few, large steps; ``FULL_SCHEDULE`` many small ones."""
 
     # The share of the remaining error that a tree corrects.
-    rate: float = 0.4
+    rate: float = 0.8
     max_depth: int = 4
-    max_rounds: int = 12
+    max_rounds: int = 10
     # Training ends once this many rounds have brought no gain on the held-out pairs.
-    patience: int = 6
+    patience: int = 5
     min_leaf_rows: int = 700
     row_share: float = 0.7
     feature_share: float = 0.5
@@ -78,8 +79,7 @@ def training_examples(encoded: DataFrame, size: int) -> DataFrame:
 
     Spark ML samples by position, so a fixed order is what makes a seed repeatable.
     """
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, size // _MIN_PARTITION_ROWS), size // _MAX_PARTITION_ROWS + 1)
+    partitions = task_count(encoded.sparkSession, size, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
     ordered = encoded.repartition(partitions, *PAIR).sortWithinPartitions(PAIR)
     return checkpoint(ordered.select(*PAIR, "stars", array_to_vector("features").alias("vector")))
 

@@ -22,42 +22,55 @@ from pyspark.sql import functions as F
 from starcast.functions.numbers import total
 from starcast.operators.ratings import PAIR, rating_counts
 from starcast.operators.skew import tiled_join, top_per_group
-from starcast.sources.scratch import stage
+from starcast.sources.scratch import stage, stage_measured
 
 BUSINESS_PAIR = ["business_a", "business_b"]
 MIN_CO_RATERS = 3
 TILE_ROWS = 512
 
 
+@dataclass(frozen=True)
+class LongHistories:
+    """The users with more ratings than one tile holds."""
+
+    # ``user_id`` and ``history_size``.
+    users: DataFrame
+    # Their rows of the rating matrix.
+    ratings: DataFrame
+    # Whether pairing these ratings would cost more than pairing everyone else's.
+    dominate: bool
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Stored ratings, one row per pair, and what is known about their longest histories."""
+    """Staged ratings, one row per pair, with the long histories, if any, set apart."""
 
     ratings: DataFrame
     tile_rows: int
-    # ``user_id`` and ``history_size`` of the users with more than ``tile_rows`` ratings, if any.
-    long_histories: DataFrame | None
-    # Whether pairing those users' ratings would cost more than pairing everyone else's.
-    long_histories_dominate: bool
+    long: LongHistories | None
 
     @classmethod
     def of(cls, ratings: DataFrame, tile_rows: int = TILE_ROWS) -> "RatingMatrix":
         """Stage ratings and measure their histories."""
         ratings = stage(ratings)
-        sizes = rating_counts(ratings, "user_id", "history_size")
-        is_long = F.col("history_size") > tile_rows
-        cost = F.pow("history_size", 2)
-        long_cost, whole_cost = sizes.agg(total(F.when(is_long, cost)), total(cost)).first()
-        long_histories = stage(sizes.where(is_long)) if long_cost else None
-        return cls(ratings, tile_rows, long_histories, long_cost > whole_cost / 2)
-
-    def join_by_user(
-        self, left: DataFrame, right: DataFrame, row_ids: tuple[str, str]
-    ) -> DataFrame:
-        """Join rows to ratings of this matrix by user, in tiles if some history is long."""
-        if self.long_histories is None:
-            return left.join(right, "user_id")
-        return tiled_join(left, right, "user_id", row_ids, self.tile_rows)
+        is_long, cost = F.col("history_size") > tile_rows, F.pow("history_size", 2)
+        users, costs = stage_measured(
+            rating_counts(ratings, "user_id", "history_size"),
+            keep=is_long,
+            long=total(F.when(is_long, cost)),
+            short=total(F.when(~is_long, cost)),
+        )
+        if not costs["long"]:
+            return cls(ratings, tile_rows, None)
+        theirs = stage(ratings.join(users, "user_id", "left_semi"))
+        return cls(ratings, tile_rows, LongHistories(users, theirs, costs["long"] > costs["short"]))
+
+    @property
+    def short_ratings(self) -> DataFrame:
+        """The ratings of users who have at most ``tile_rows``; a plain join by user is safe."""
+        if self.long is None:
+            return self.ratings
+        return self.ratings.join(self.long.users, "user_id", "left_anti")
 
 
 def co_rating_sums(
@@ -78,21 +91,25 @@ def co_rating_sums(
     ``tile_rows`` ratings that are paired only within the group, and its terms are scaled up to
     match. ``co_raters`` then counts the users seen, which never exceeds the true number.
     """
-    terms = dict(terms or {})
-    proposing, deferred = matrix.ratings, None
-    if matrix.long_histories_dominate and min_co_raters > 1:
-        deferred = _most_active_raters(matrix, min_co_raters - 1)
-        proposing = stage(proposing.join(deferred, PAIR, "left_anti"))
-    if thin_long_histories and matrix.long_histories is not None:
-        co_ratings = _pair_within_groups(matrix, proposing, involving)
-    else:
-        co_ratings = _pair_by_user(matrix, proposing, involving)
-    sums = _add_up(_contributions(co_ratings, terms))
-    if deferred is not None:
-        sums = stage(sums)
-        looked_up = _look_up(matrix, deferred, sums.select(BUSINESS_PAIR))
-        sums = _add_up(sums.union(_contributions(looked_up, terms)))
-    return sums.where(F.col("co_raters") >= min_co_raters)
+    terms, long, tile_rows = dict(terms or {}), matrix.long, matrix.tile_rows
+    left, right = _sides(matrix.short_ratings, involving)
+    contributions = _contributions(_each_once(left.join(right, "user_id")), terms)
+    if long is not None:
+        proposing, deferred = long.ratings, None
+        if long.dominate and min_co_raters > 1:
+            deferred = _most_active_raters(long, min_co_raters - 1)
+            proposing = stage(long.ratings.join(deferred, PAIR, "left_anti"))
+        if thin_long_histories:
+            paired = _pair_within_groups(proposing, involving, tile_rows)
+            contributions = contributions.union(_contributions(paired, terms, F.col("groups_a")))
+        else:
+            tiles = tiled_join(*_sides(proposing, involving), "user_id", BUSINESS_PAIR, tile_rows)
+            contributions = contributions.union(_contributions(_each_once(tiles), terms))
+        if deferred is not None:
+            proposed = stage(_add_up(contributions))
+            looked_up = _look_up(proposed.select(BUSINESS_PAIR), deferred, proposing)
+            contributions = proposed.union(_contributions(looked_up, terms))
+    return _add_up(contributions).where(F.col("co_raters") >= min_co_raters)
 
 
 def _side(ratings: DataFrame, side: str) -> DataFrame:
@@ -100,8 +117,10 @@ def _side(ratings: DataFrame, side: str) -> DataFrame:
     return ratings.withColumnsRenamed({"business_id": f"business_{side}", **values})
 
 
-def _contributions(co_ratings: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
-    scaled = [(term * F.col("scale")).alias(name) for name, term in terms.items()]
+def _contributions(
+    co_ratings: DataFrame, terms: Mapping[str, Column], scale: Column | int = 1
+) -> DataFrame:
+    scaled = [(term * scale).alias(name) for name, term in terms.items()]
     return co_ratings.select(*BUSINESS_PAIR, F.lit(1).cast("bigint").alias("co_raters"), *scaled)
 
 
@@ -131,41 +150,30 @@ def _each_once(joined: DataFrame) -> DataFrame:
     return joined.where(in_order | F.col("involved_b").isNull()).withColumns(swapped)
 
 
-def _pair_by_user(
-    matrix: RatingMatrix, ratings: DataFrame, involving: DataFrame | None
-) -> DataFrame:
-    joined = matrix.join_by_user(*_sides(ratings, involving), ("business_a", "business_b"))
-    return _each_once(joined).withColumn("scale", F.lit(1))
-
-
-def _pair_within_groups(
-    matrix: RatingMatrix, ratings: DataFrame, involving: DataFrame | None
-) -> DataFrame:
-    """Two ratings share one of ``groups`` groups by that chance, so they count that many times."""
-    groups = F.coalesce(F.ceil(F.col("history_size") / matrix.tile_rows), F.lit(1))
-    grouped = ratings.join(matrix.long_histories, "user_id", "left").select(
+def _pair_within_groups(ratings: DataFrame, involving: DataFrame | None, size: int) -> DataFrame:
+    """Split each history into ``groups`` of about ``size`` ratings and pair within them only."""
+    counts = stage(rating_counts(ratings, "user_id"))
+    groups = F.ceil(F.col("rating_count") / size)
+    grouped = ratings.join(counts, "user_id", "left").select(
         *ratings.columns, groups.alias("groups"), F.pmod(F.xxhash64(*PAIR), groups).alias("group")
     )
     left, right = _sides(grouped, involving)
-    joined = left.join(right, "user_id").where("group_a = group_b")
-    return _each_once(joined).withColumn("scale", F.col("groups_a"))
+    return _each_once(left.join(right, "user_id").where("group_a = group_b"))
 
 
-def _most_active_raters(matrix: RatingMatrix, count: int) -> DataFrame:
+def _most_active_raters(long: LongHistories, count: int) -> DataFrame:
     """For each business, its ratings by the ``count`` users with the longest long histories."""
-    long_ratings = matrix.ratings.join(matrix.long_histories, "user_id")
-    top = top_per_group(long_ratings, ["business_id"], [F.desc("history_size"), "user_id"], count)
-    return stage(top.select(matrix.ratings.columns))
+    sized = long.ratings.join(long.users, "user_id")
+    top = top_per_group(sized, ["business_id"], [F.desc("history_size"), "user_id"], count)
+    return stage(top.select(long.ratings.columns))
 
 
-def _look_up(matrix: RatingMatrix, deferred: DataFrame, pairs: DataFrame) -> DataFrame:
+def _look_up(pairs: DataFrame, deferred: DataFrame, proposing: DataFrame) -> DataFrame:
     """The co-ratings of ``pairs`` in which one rating or both were deferred."""
-    long_ratings = stage(matrix.ratings.join(matrix.long_histories, "user_id", "left_semi"))
-    not_deferred = long_ratings.join(deferred, PAIR, "left_anti")
 
     def deferred_on(side: str, other: str, partners: DataFrame) -> DataFrame:
         with_rater = pairs.join(_side(deferred, side), f"business_{side}")
         return with_rater.join(_side(partners, other), ["user_id", f"business_{other}"])
 
-    found = deferred_on("a", "b", long_ratings).unionByName(deferred_on("b", "a", not_deferred))
-    return found.withColumn("scale", F.lit(1))
+    first_or_both = deferred_on("a", "b", proposing.unionByName(deferred))
+    return first_or_both.unionByName(deferred_on("b", "a", proposing))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.operators.baseline import with_baseline
 from starcast.operators.ratings import PAIR, rating_counts
 from starcast.operators.skew import running_totals
-from starcast.session import concurrently
+from starcast.session import concurrently, task_count
 from starcast.sources.scratch import shared_folder, stage, stage_measured
 
 _MIN_BLOCK_ROWS = 50_000
@@ -98,8 +98,7 @@ class FactorModel:
 def _learner(settings: FactorSettings, size: int, spark: SparkSession) -> ALS:
     # With a checkpoint folder in place, ALS cuts its own lineage.
     shared_folder(spark)
-    cores = spark.sparkContext.defaultParallelism
-    blocks = max(min(cores, size // _MIN_BLOCK_ROWS), size // _MAX_BLOCK_ROWS + 1)
+    blocks = task_count(spark, size, _MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS)
     return ALS(
         ratingCol="residual",
         rank=settings.rank,

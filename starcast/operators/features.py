@@ -9,7 +9,6 @@ from starcast.functions.numbers import finite, round_half_even, total
 from starcast.operators.attributes import flags, has_flags
 from starcast.operators.checkins import counted_visits, peak_weekdays
 from starcast.operators.ratings import PAIR, rating_counts
-from starcast.sources.scratch import stage
 
 BUSINESS_NUMBERS = ["business_stars", "review_count", "is_open", "peak_weekday"]
 SOCIAL_NUMBERS = ["friend_count", "compliment_count"]
@@ -64,27 +63,34 @@ def fill_values(pairs: DataFrame, features: DataFrame) -> DataFrame:
     Stars and review count are rounded means; the open flag and the weekday are the commonest
     values, the lowest on a tie. Pairs are counted per business before they meet the features.
     """
-    matched = features.join(rating_counts(pairs, "business_id", "pairs"), "business_id")
-    classes = stage(
-        matched.groupBy("is_open", "peak_weekday").agg(
-            F.sum("pairs").alias("pairs"),
-            F.expr("sum(stars * pairs)").alias("star_sum"),
-            F.expr("sum(double(review_count) * pairs)").alias("review_sum"),
+    tallies = (
+        features.join(rating_counts(pairs, "business_id"), "business_id")
+        .unpivot(["stars", "review_count", "rating_count"], ["is_open", "peak_weekday"], "of", "value")
+        .groupBy("of", "value")
+        .agg(
+            F.expr("sum(rating_count) AS pairs"),
+            F.expr("sum(stars * rating_count) AS stars"),
+            F.expr("sum(double(review_count) * rating_count) AS review_count"),
         )
     )
 
-    def mean(sum_name: str, decimals: int) -> Column:
-        return round_half_even(F.sum(sum_name) / F.sum("pairs"), decimals)
+    def overall(name: str) -> Column:
+        # Either tally covers every matched pair once.
+        return total(F.when(F.col("of") == "is_open", F.col(name)))
+
+    def mean(name: str, decimals: int) -> Column:
+        return round_half_even(F.try_divide(overall(name), overall("pairs")), decimals)
 
     def commonest(name: str) -> Column:
-        frequencies = classes.groupBy(name).agg(F.sum("pairs").alias("pairs"))
-        return frequencies.agg(F.min_by(name, F.struct(-F.col("pairs"), name))).scalar()
-
-    return classes.agg(
-        total("pairs").alias("matched_pairs"),
-        mean("star_sum", 1).alias("fill_stars"),
-        mean("review_sum", 0).cast("bigint").alias("fill_review_count"),
-    ).withColumns({f"fill_{name}": commonest(name) for name in ("is_open", "peak_weekday")})
+        return F.expr(f"min_by(value, (-pairs, value)) FILTER (WHERE of = '{name}')")
+
+    return tallies.agg(
+        overall("pairs").alias("matched_pairs"),
+        mean("stars", 1).alias("fill_stars"),
+        mean("review_count", 0).cast("bigint").alias("fill_review_count"),
+        commonest("is_open").alias("fill_is_open"),
+        commonest("peak_weekday").alias("fill_peak_weekday"),
+    )
 
 
 def feature_coverage(

@@ -43,6 +43,10 @@ def _adjustment(weight: Column) -> Column:
     return F.try_divide(F.sum(weight * F.col("deviation")), F.sum(F.abs(weight)))
 
 
+def _as_neighbours(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumnRenamed("business_id", "neighbour_id")
+
+
 def _prediction(adjustment: Column) -> Column:
     adjusted = F.col("baseline") + F.coalesce(adjustment, F.lit(0.0))
     return snap_to_zero(clip(adjusted, *STAR_RANGE))
@@ -114,8 +118,12 @@ class NeighbourhoodModel:
 
     def explain(self, pairs: DataFrame) -> DataFrame:
         """Every neighbour of every pair, with its ``contribution`` to the adjustment."""
-        rows = self._with_similarity(self._rated_by_user(pairs))
-        rows = rows.where("neighbour_id != business_id")
+        pairs = stage(pairs.select(PAIR))
+        rated = self._beside_short_histories(pairs)
+        if self.deviations.long is not None:
+            theirs = pairs.join(self.deviations.long.users, "user_id", "left_semi")
+            rated = rated.unionByName(self._beside_long_histories(theirs))
+        rows = self._with_similarity(rated.where("neighbour_id != business_id"))
         weight_sums = (
             rows.groupBy(PAIR)
             .agg(F.expr("if(count(weight) = count(*), sum(abs(weight)), NULL)").alias("weight_sum"))
@@ -163,42 +171,43 @@ class NeighbourhoodModel:
         itself, so that none is lost.
         """
         pairs = pairs.select(PAIR)
-        if self.deviations.long_histories is None:
-            rows = self._with_similarity(self._rated_by_user(pairs))
-        else:
-            pairs = stage(pairs)
-            rows = self._from_shorter_side(pairs)
+        rows = self._with_similarity(self._beside_short_histories(pairs))
+        if self.deviations.long is not None:
+            rows = rows.unionByName(self._from_shorter_side(pairs), allowMissingColumns=True)
         is_undefined = F.expr("weight IS NULL AND NOT neighbour_id <=> business_id")
         rows = rows.withColumns({"has_history": F.lit(True), "is_undefined": is_undefined})
         own_rows = pairs.withColumns({"has_history": F.lit(False), "is_undefined": F.lit(False)})
         return rows.unionByName(own_rows, allowMissingColumns=True)
 
     def _from_shorter_side(self, pairs: DataFrame) -> DataFrame:
-        """Walk the business's similarities instead of the user's history where those are fewer.
+        """Neighbours for users with long histories.
 
-        Otherwise a user with many ratings and many targets would cost the product of the two.
+        Where the business has fewer similarities than the user has other ratings, the pair is
+        lopsided and the similarities are walked instead. Otherwise a user with many ratings and
+        many targets would cost the product of the two.
         """
+        long, tile_rows = self.deviations.long, self.deviations.tile_rows
+        pairs = stage(pairs.join(long.users, "user_id"))
         similar = both_directions(self.similarity, "neighbour_id")
+        similar = stage(similar.join(pairs.select("business_id").distinct(), "business_id", "left_semi"))
         reach = stage(similar.groupBy("business_id").agg(F.count("*").alias("similar_count")))
-        lopsided = stage(
-            pairs.join(self.deviations.long_histories, "user_id")
-            .join(reach, "business_id", "left")
-            .where("history_size - 1 > coalesce(similar_count, 0)")
-            .select(PAIR)
-        )
-        row_ids, tile_rows = ("user_id", "neighbour_id"), self.deviations.tile_rows
-        defined = tiled_join(lopsided, similar, "business_id", row_ids, tile_rows).join(
-            self._history(), ["user_id", "neighbour_id"]
+        pairs = pairs.join(reach, "business_id", "left")
+        is_lopsided = F.expr("history_size - 1 > coalesce(similar_count, 0)")
+        lopsided, even = pairs.where(is_lopsided).select(PAIR), pairs.where(~is_lopsided).select(PAIR)
+        candidates = tiled_join(lopsided, similar, "business_id", ["user_id", "neighbour_id"], tile_rows)
+        return (
+            self._with_similarity(self._beside_long_histories(even))
+            .unionByName(candidates.join(_as_neighbours(long.ratings), ["user_id", "neighbour_id"]))
+            # The bare row of a lopsided pair stands for its neighbours without a similarity.
+            .unionByName(lopsided, allowMissingColumns=True)
         )
-        others = self._with_similarity(self._rated_by_user(pairs.join(lopsided, PAIR, "left_anti")))
-        # A lopsided pair has more neighbours than similarities; its bare row marks the shortfall.
-        return others.unionByName(defined).unionByName(lopsided, allowMissingColumns=True)
 
-    def _history(self) -> DataFrame:
-        return self.deviations.ratings.withColumnRenamed("business_id", "neighbour_id")
+    def _beside_short_histories(self, pairs: DataFrame) -> DataFrame:
+        return pairs.join(_as_neighbours(self.deviations.short_ratings), "user_id")
 
-    def _rated_by_user(self, pairs: DataFrame) -> DataFrame:
-        return self.deviations.join_by_user(pairs, self._history(), ("business_id", "neighbour_id"))
+    def _beside_long_histories(self, pairs: DataFrame) -> DataFrame:
+        history, tile_rows = _as_neighbours(self.deviations.long.ratings), self.deviations.tile_rows
+        return tiled_join(pairs, history, "user_id", ["business_id", "neighbour_id"], tile_rows)
 
     def _with_similarity(self, rows: DataFrame) -> DataFrame:
         ends = ("business_id", "neighbour_id")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starcast.functions.arrays import constant_array
 from starcast.functions.numbers import NOISE, clip, snap_to_zero
 from starcast.operators.skew import running_totals
-from starcast.sources.scratch import stage
 from starcast.sources.tables import small_table
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -37,7 +36,7 @@ def exact_quartiles(value_counts: DataFrame, names: Sequence[str]) -> DataFrame:
     ``value_counts`` gives the number of ``rows`` for each ``feature_index`` and distinct ``value``.
     Ranks come from a distributed running total, so a feature's values never have to fit in memory.
     """
-    counts = stage(value_counts.where("value IS NOT NULL"))
+    counts = value_counts.where("value IS NOT NULL")
     ranked = running_totals(counts, ["feature_index"], ["value"], "rows")
 
     def quantile(share: float) -> Column:

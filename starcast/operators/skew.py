@@ -10,7 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.sources.scratch import stage
+from starcast.session import task_count
+from starcast.sources.scratch import stage, stage_measured
+
+_MAX_TASK_OUTPUT = 50_000_000
 
 
 def top_per_group(
@@ -25,40 +28,44 @@ def top_per_group(
 
 
 def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    weight: str | None = None,
+    window_rows: int = 10_000,
 ) -> DataFrame:
     """Add ``preceding``, the weight of the group's earlier rows, and ``group_total``.
 
-    Rows weigh 1 by default, which makes ``preceding`` a row number from 0. Groups are cut into
-    ranges of similar size, each summed on its own; only the ranges' subtotals meet in one window.
-    With no ``group`` columns, all rows form one group.
+    Rows weigh 1 by default, which makes ``preceding`` a row number from 0. With no ``group``
+    columns, all rows form one group. A table of over ``window_rows`` rows is cut into ranges of
+    similar size, each summed on its own; only the ranges' subtotals meet in one window.
     """
     weights = F.col(weight) if weight else F.lit(1)
+    rows, measured = stage_measured(rows, size=F.count("*"))
+    if measured["size"] <= window_rows:
+        return rows.select("*", *_window_totals(weights, group, order))
     # Range bounds come from a sample, so they are fixed by staging before anything relies on them.
     ranged = stage(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )
     piece = [*group, "_range"]
-    whole_group = Window.partitionBy(*group)
-    subtotal = F.col("_subtotal")
-    offsets = (
-        ranged.groupBy(piece)
-        .agg(F.sum(weights).alias("_subtotal"))
-        .select(
-            *piece,
-            (F.sum(subtotal).over(whole_group.orderBy("_range")) - subtotal).alias("_offset"),
-            F.sum(subtotal).over(whole_group).alias("group_total"),
-        )
-    )
-    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    preceding = F.col("_offset") + F.sum(weights).over(so_far) - weights
+    subtotals = ranged.groupBy(piece).agg(F.sum(weights).alias("_subtotal"))
+    offsets = subtotals.select(*piece, *_window_totals(F.col("_subtotal"), group, ["_range"]))
+    within_piece, _ = _window_totals(weights, piece, order)
     return ranged.join(offsets, piece).select(
-        *rows.columns, preceding.alias("preceding"), "group_total"
+        *rows.columns, (F.col("preceding") + within_piece).alias("preceding"), "group_total"
     )
 
 
+def _window_totals(weights: Column, group: Sequence[str], order: Sequence[str]) -> list[Column]:
+    whole = Window.partitionBy(*group)
+    so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    preceding = F.sum(weights).over(so_far) - weights
+    return [preceding.alias("preceding"), F.sum(weights).over(whole).alias("group_total")]
+
+
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, row_ids: tuple[str, str], tile_rows: int
+    left: DataFrame, right: DataFrame, key: str, row_ids: Sequence[str], tile_rows: int
 ) -> DataFrame:
     """An inner join in which no task gets much over ``tile_rows`` rows per side of one key.
 
@@ -67,14 +74,20 @@ def tiled_join(
     ``row_ids``, and every left slice meets every right slice under a join key of its own.
     """
     sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
-    grid = stage(
-        sides.groupBy(key)
-        .agg(
-            F.ceil(F.count_if(F.col("_left")) / tile_rows).cast("int").alias("_left_slices"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).cast("int").alias("_right_slices"),
-        )
-        .where("least(_left_slices, _right_slices) > 0 AND _left_slices + _right_slices > 2")
+    left_rows, right_rows = F.count_if(F.col("_left")), F.count_if(~F.col("_left"))
+    sizes = sides.groupBy(key).agg(
+        F.ceil(left_rows / tile_rows).cast("int").alias("_left_slices"),
+        F.ceil(right_rows / tile_rows).cast("int").alias("_right_slices"),
+        (left_rows.cast("double") * right_rows).alias("_output"),
+    )
+    grid, measured = stage_measured(
+        sizes, keep="_output > 0 AND _left_slices + _right_slices > 2", output=F.sum("_output")
     )
+    if (measured["output"] or 0) <= tile_rows**2:
+        return left.join(right, key)
+    # An explicit task count stops adaptive execution from merging tiles for their small input.
+    tasks = task_count(left.sparkSession, measured["output"], tile_rows**2, _MAX_TASK_OUTPUT)
+    tile = [key, "_left", "_right"]
 
     def sliced(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
@@ -85,10 +98,10 @@ def tiled_join(
                 F.pmod(F.hash(row_id), F.col(f"{own}_slices")).alias(own),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(other),
             )
+            .repartition(tasks, *tile)
         )
 
     left_tiles = sliced(left, row_ids[0], "_left", "_right")
     right_tiles = sliced(right, row_ids[1], "_right", "_left")
     # A broadcast join would leave the tiles of a key together in the task that made them.
-    joined = left_tiles.hint("merge").join(right_tiles, [key, "_left", "_right"])
-    return joined.drop("_left", "_right")
+    return left_tiles.hint("merge").join(right_tiles, tile).drop("_left", "_right")

@@ -86,12 +86,8 @@ def imputation_stats(spark: SparkSession, folder: str) -> DataFrame:
     def fill_values(dataset: str, pairs: DataFrame) -> DataFrame:
         return features.fill_values(pairs, described).select(F.lit(dataset).alias("dataset"), "*")
 
-    from_targets, from_training = concurrently(
-        spark,
-        partial(fill_values, "target", target_pairs(spark, folder)),
-        partial(fill_values, "train", training_ratings(spark, folder)),
-    )
-    return from_targets.union(from_training)
+    from_targets = fill_values("target", target_pairs(spark, folder))
+    return from_targets.union(fill_values("train", training_ratings(spark, folder)))
 
 
 def feature_coverage(spark: SparkSession, folder: str) -> DataFrame:

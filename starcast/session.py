@@ -1,4 +1,4 @@
-"""Session settings that suit rating data, and a way to overlap independent Spark jobs."""
+"""Session settings that suit rating data, and ways to keep a cluster's cores busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +30,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession, rows: float, min_task_rows: int, max_task_rows: int) -> int:
+    """One task per core, or fewer if they would be too small, or more if they would be too large."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, int(rows // min_task_rows))
+    return max(worthwhile, int(rows // max_task_rows) + 1)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that each submit Spark jobs side by side, and return their results in order.
 

@@ -74,11 +74,13 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def stage_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """Stage rows and evaluate aggregates over them in the same pass."""
+def stage_measured(
+    rows: DataFrame, /, *, keep: Column | str = "true", **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Stage the rows that satisfy ``keep`` and, in the same pass, evaluate aggregates over all."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return stage(rows.observe(observation, *named)), observation.get
+    return stage(rows.observe(observation, *named).where(keep)), observation.get
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
