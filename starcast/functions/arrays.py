@@ -1,7 +1,7 @@
-"""Array expressions."""
+"""Array and map expressions."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,8 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     element, so plans stay small however wide the feature vector is.
     """
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def named_map(columns: Mapping[str, Column | str]) -> Column:
+    """A map from fixed names to columns. Exploding it turns the columns into rows."""
+    return F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))

@@ -9,8 +9,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_text"
+_DAMAGE = "damaged_text"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _DAMAGE,
+}
 
 
 def _parse(text: Column, schema: str) -> Column:
@@ -30,12 +35,14 @@ def _whole_object(text: Column, object_type: str) -> Column:
     hash. The parser gets to that element only if nothing is missing or left over before it.
     """
     mark = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]}'))
 
-    def first_if_marked(elements: Column) -> Column:
-        return F.when(F.get(elements, 1)[_END_MARK] == mark, F.get(elements, 0))
+    def first_if_marked(parsed: Column) -> Column:
+        is_marked = F.get(parsed["parts"], 1)[_END_MARK] == mark
+        return F.when(is_marked & parsed[_DAMAGE].isNull(), F.get(parsed["parts"], 0))
 
-    return _computed_once(_parse(wrapped, f"array<{object_type}>"), first_if_marked)
+    schema = f"parts array<{object_type}>, {_DAMAGE} string"
+    return _computed_once(_parse(wrapped, schema), first_if_marked)
 
 
 def object_fields(text: Column, fields: str) -> Column:
@@ -83,12 +90,19 @@ def _variant_members(text: Column) -> Column:
     return _last_member_wins(_parse(text, "map<string, variant>"))
 
 
-def typed_members(text: Column, value_type: str) -> Column:
-    """A map of the members of a JSON object, or null if one is neither null nor of the type."""
-    schema = f"map<string, {value_type}>"
-    # A value of the wrong type does no harm if a later member of the same name replaces it.
-    second_try = _parse(F.to_json(_variant_members(text)), schema)
-    return F.coalesce(_last_member_wins(_parse(text, schema)), second_try)
+def integer_members(text: Column) -> Column:
+    """A map of the members of a JSON object, or null unless all are unquoted integers or null."""
+    schema = "map<string, bigint>"
+
+    def is_integer(value: Column) -> Column:
+        return value.isNull() | F.schema_of_variant(value).isin("BIGINT", "VOID")
+
+    def if_all_integers(members: Column) -> Column:
+        return F.when(F.forall(F.map_values(members), is_integer), members.cast(schema))
+
+    # The quick parse also fails on a bad value that a later member of the same name replaces.
+    quick = _last_member_wins(_parse(text, schema))
+    return F.coalesce(quick, _computed_once(_variant_members(text), if_all_integers))
 
 
 def string_members(text: Column) -> Column:

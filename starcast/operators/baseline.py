@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import clip, finite
 from starcast.operators.ratings import PAIR
+from starcast.operators.skew import as_lookup
 from starcast.sources.scratch import stage, stage_measured
 
 # Clipped predictions lie within these stars.
 STAR_RANGE = (0.0, 5.0)
 
+# From this many ratings up, shuffling them again costs more than planning a long query.
+_MANY_RATINGS = 20_000_000
+
 
 def _catalog_mean(catalog: DataFrame, column: str) -> Column:
     return catalog.agg(F.avg(finite(column))).scalar()
@@ -53,17 +57,20 @@ def with_baseline(rows: DataFrame, users: DataFrame, businesses: DataFrame) -> D
 
 
 def fit_biases(
-    ratings: DataFrame, sweeps: int = 10, damping: float = 5.0
+    ratings: DataFrame, sweeps: int = 10, damping: float = 5.0, stage_every: int | None = None
 ) -> tuple[float | None, DataFrame, DataFrame]:
     """Fit ``stars ~ mean + user_bias + business_bias`` by alternating damped means.
 
     Returns the mean and the two bias tables. ``damping`` acts like that many neutral ratings, so
-    an id with few ratings stays near zero. Every half sweep is staged: lineage stays flat, and
-    the next join sees the true size of the bias table.
+    an id with few ratings stays near zero.
+
+    The biases are staged after ``stage_every`` sweeps, which cuts lineage. The sweeps in between
+    share their two shuffles of the ratings, so only biases move.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed.")
-    ratings, measured = stage_measured(ratings, mean=F.avg("stars"))
+    ratings, measured = stage_measured(ratings, mean=F.avg("stars"), size=F.count("*"))
+    stage_every = stage_every or (5 if measured["size"] >= _MANY_RATINGS else 1)
     residual = F.col("stars") - F.lit(measured["mean"])
 
     def refit(key: str, name: str, held: DataFrame | None) -> DataFrame:
@@ -72,12 +79,13 @@ def fit_biases(
             held_key, held_bias = held.columns
             rows, unexplained = ratings.join(held, held_key, "left"), residual - F.col(held_bias)
         bias = F.sum(unexplained) / (F.count("*") + damping)
-        return stage(rows.groupBy(key).agg(bias.alias(name)))
+        return rows.groupBy(key).agg(bias.alias(name))
 
     user_biases = None
-    for _ in range(sweeps):
-        business_biases = refit("business_id", "business_bias", user_biases)
-        user_biases = refit("user_id", "user_bias", business_biases)
+    for sweep in range(1, sweeps + 1):
+        settle = stage if sweep == sweeps or sweep % stage_every == 0 else as_lookup
+        business_biases = settle(refit("business_id", "business_bias", user_biases))
+        user_biases = settle(refit("user_id", "user_bias", business_biases))
     return measured["mean"], user_biases, business_biases
 
 

@@ -23,7 +23,7 @@ _HASH_RANGE = 1_000_000
 
 @dataclass(frozen=True)
 class Schedule:
-    """How trees are grown. The defaults take few, large steps; ``FULL_SCHEDULE`` many small ones."""
+    """How trees are grown. By default in few large steps; with ``FULL_SCHEDULE``, many small."""
 
     # The share of the remaining error that a tree corrects.
     rate: float = 0.8
@@ -162,4 +162,5 @@ def ensemble(
     for index, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
         java_trees[index], java_weights[index] = tree._java_obj, weight
     java_model = regression.GBTRegressionModel("boosted_trees", java_trees, java_weights, width)
-    return GBTRegressionModel(java_model).setFeaturesCol("vector")
+    model = GBTRegressionModel(java_model)
+    return model.copy({model.featuresCol: "vector", model.labelCol: "stars"})

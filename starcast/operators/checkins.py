@@ -28,9 +28,8 @@ def unknown_weekdays(checkins: DataFrame) -> DataFrame:
 
 def weekday_totals(checkins: DataFrame) -> DataFrame:
     """The ``total`` visits of each business on each weekday, over all of its rows."""
-    return (
-        counted_visits(checkins).groupBy("business_id", "weekday").agg(F.sum("visits").alias("total"))
-    )
+    visits = counted_visits(checkins)
+    return visits.groupBy("business_id", "weekday").agg(F.sum("visits").alias("total"))
 
 
 def peak_weekdays(checkins: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import denoised
+from starcast.operators.skew import as_lookup
 from starcast.sources.scratch import stage, stage_measured
 
 
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest, unsettled = _lowest_neighbours(links)
         if not unsettled:
             return links
-        links = stage(_small_star(stage(_large_star(links, lowest))))
+        links = stage(_small_star(_large_star(links, lowest)))
 
 
 def _lowest_neighbours(links: DataFrame) -> tuple[DataFrame, int]:
@@ -41,7 +42,8 @@ def _lowest_neighbours(links: DataFrame) -> tuple[DataFrame, int]:
     nodes = ends.groupBy("node").agg(
         F.min("neighbour").alias("lowest"), F.count("*").alias("degree")
     )
-    nodes, measured = stage_measured(nodes, unsettled=F.expr("count_if(lowest < node AND degree > 1)"))
+    unsettled = F.expr("count_if(lowest < node AND degree > 1)")
+    nodes, measured = stage_measured(nodes, unsettled=unsettled)
     return nodes.selectExpr("node AS low", "lowest"), measured["unsettled"]
 
 
@@ -52,6 +54,6 @@ def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all of its lower neighbours, to the lowest of them."""
-    lowest = stage(links.groupBy("high").agg(F.min("low").alias("lowest")))
+    lowest = as_lookup(links.groupBy("high").agg(F.min("low").alias("lowest")))
     rewired = links.join(lowest, "high")
     return rewired.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()

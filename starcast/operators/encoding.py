@@ -5,8 +5,9 @@ and scaled once per id, statistics weigh each id by its number of pairs, and the
 is two lookups and a concatenation.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -59,6 +60,17 @@ class FeatureSpace:
         """All features, in vector order."""
         return [*self.user_names, *BUSINESS_NUMBERS, *self.vocabulary]
 
+    def to_json(self) -> str:
+        """The space as text that ``from_json`` restores exactly."""
+        return json.dumps(asdict(self), indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> "FeatureSpace":
+        """Restore what ``to_json`` wrote."""
+        fields = json.loads(text)
+        scaler = fields.pop("scaler")
+        return cls(**fields, scaler=Scaler(**scaler) if scaler else None)
+
 
 class _Lookup(NamedTuple):
     """One side's part of the vector: ``column`` of ``table`` by ``key``, or else ``fill``."""
@@ -133,6 +145,12 @@ class FeatureEncoder:
         counts = values.groupBy("feature_index", "value").agg(F.sum("rows").alias("rows"))
         return exact_quartiles(counts, self.space.names)
 
+    def without_nulls(self) -> "FeatureEncoder":
+        """An encoder that fills in 0 where there was nothing to learn a fill value from."""
+        fill = [value or 0 for value in self.space.business_fill]
+        space = replace(self.space, user_mean=self.space.user_mean or 0.0, business_fill=fill)
+        return replace(self, space=space)
+
     def scaled_to(self, pairs: DataFrame) -> "FeatureEncoder":
         """An encoder whose features are robustly scaled by their quartiles over ``pairs``."""
         unscaled = replace(self, space=replace(self.space, scaler=None))

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.arrays import named_map
 from starcast.functions.buckets import ERROR_BANDS, error_band, half_star_floor, history_range
 from starcast.functions.numbers import denoised, is_finite, root_mean_square, total, weighted_mean
 from starcast.operators.ratings import (
@@ -56,7 +57,7 @@ def label_counts(targets: DataFrame) -> DataFrame:
 
 
 def match_scores(scores: DataFrame, targets: DataFrame, *, finite_only: bool = True) -> DataFrame:
-    """Scores beside the stars of their pair; ``matches`` tells how many matches a row stands for."""
+    """Scores beside the stars of their pair; a row stands for ``matches`` matches."""
     present = is_finite if finite_only else F.isnotnull
     scored = with_both_ids(scores).where(present("score")).select("predictor", *PAIR, "score")
     labelled = with_both_ids(targets).where(present("stars")).select(*PAIR, "stars")
@@ -185,9 +186,9 @@ def ranking_quality(scores: DataFrame, targets: DataFrame, depth: int = 5) -> Da
         .withColumn("ideal", F.col("stars"))
         .unpivot(["predictor", *PAIR, "stars"], ["predicted", "ideal"], "ordering", "merit")
     )
-    leading = top_per_group(
-        orderings, ["predictor", "user_id", "ordering"], [F.desc("merit"), "business_id"], max(depth, 2)
-    )
+    # Two rows are kept even at depth 1, to tell which users have two pairs.
+    ranking, order = ["predictor", "user_id", "ordering"], [F.desc("merit"), "business_id"]
+    leading = top_per_group(orderings, ranking, order, max(depth, 2))
 
     def gain(ordering: str) -> Column:
         counts = (F.col("ordering") == ordering) & (F.col("place") <= depth)
@@ -209,19 +210,19 @@ def ranking_quality(scores: DataFrame, targets: DataFrame, depth: int = 5) -> Da
 def accuracy_report(
     predictions: DataFrame, targets: DataFrame, predictors: Mapping[str, str]
 ) -> DataFrame:
-    """``n``, ``rmse`` and ``band_1`` to ``band_5`` for predictions that hold one row per pair.
+    """``n``, ``rmse`` and ``band_1`` to ``band_5`` for each of several prediction columns.
 
     ``predictors`` maps the name of each report row to the column with its predictions.
     """
     matched = predictions.join(label_counts(targets), PAIR)
-    scores = F.create_map(*(c for name, column in predictors.items() for c in (F.lit(name), column)))
+    scores = named_map(predictors)
     errors = (
         matched.select("stars", "copies", F.explode(scores).alias("predictor", "score"))
         .where("score IS NOT NULL")
         .withColumnRenamed("copies", "matches")
         .withColumn("band", error_band(denoised(F.abs(_error()))))
     )
-    names = small_table(predictions.sparkSession, [(name,) for name in predictors], "predictor string")
+    names = small_table(predictions.sparkSession, list(zip(predictors)), "predictor string")
     bands = _band_counts(F.col("band"), "matches")
     return (
         _with_every_predictor(errors, names)

@@ -112,8 +112,8 @@ def _learner(settings: FactorSettings, size: int, spark: SparkSession) -> ALS:
 
 def _shards(ratings: DataFrame, key: str, shard_rows: int) -> DataFrame:
     """Each id's number of ``shards`` and the integer of its first one."""
-    counts = rating_counts(ratings, key).selectExpr(key, f"ceil(rating_count / {shard_rows}) AS shards")
-    numbered = running_totals(counts, [], [key], "shards")
+    shards = F.ceil(F.col("rating_count") / shard_rows).alias("shards")
+    numbered = running_totals(rating_counts(ratings, key).select(key, shards), [], [key], "shards")
     return stage(numbered.selectExpr(key, "shards", "preceding AS first_shard"))
 
 
@@ -126,5 +126,6 @@ def _averaged(vectors: DataFrame, shards: DataFrame, side: str, rank: int) -> Da
     """Each id's mean vector over its shards."""
     key = f"{side}_id"
     ids = shards.selectExpr(key, "explode(sequence(first_shard, first_shard + shards - 1)) AS id")
-    mean = ", ".join(f"avg(features[{index}])" for index in range(rank))
-    return stage(ids.join(vectors, "id").groupBy(key).agg(F.expr(f"array({mean}) AS {side}_factors")))
+    means = ", ".join(f"avg(features[{index}])" for index in range(rank))
+    mean_vector = F.expr(f"array({means})").alias(f"{side}_factors")
+    return stage(ids.join(vectors, "id").groupBy(key).agg(mean_vector))

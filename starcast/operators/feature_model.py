@@ -1,8 +1,7 @@
 """The feature-based predictor: training, scoring, saving, and tools to study it."""
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import product
 
@@ -22,7 +21,6 @@ from starcast.operators.boosting import (
     training_examples,
 )
 from starcast.operators.encoding import Catalogs, FeatureEncoder, FeatureSpace
-from starcast.operators.scaling import Scaler
 from starcast.session import concurrently
 from starcast.sources import filesystem
 from starcast.sources.tables import small_table
@@ -59,7 +57,7 @@ class FeatureModel:
         number = versions.next_number()
         path = versions.path(number)
         self.trees.write().overwrite().save(f"{path}/trees")
-        filesystem.write_text(spark, f"{path}/features.json", json.dumps(asdict(self.encoder.space)))
+        filesystem.write_text(spark, f"{path}/features.json", self.encoder.space.to_json())
         versions.mark_complete(number)
 
     @staticmethod
@@ -76,8 +74,7 @@ class FeatureModel:
         if number is None:
             raise FileNotFoundError(f"There is no completely saved model in {folder}.")
         path = versions.path(number)
-        fields = json.loads(filesystem.read_text(spark, f"{path}/features.json"))
-        space = FeatureSpace(**{**fields, "scaler": fields["scaler"] and Scaler(**fields["scaler"])})
+        space = FeatureSpace.from_json(filesystem.read_text(spark, f"{path}/features.json"))
         encoder, trees = concurrently(
             spark,
             partial(FeatureEncoder.restore, space, catalogs),
@@ -114,9 +111,10 @@ class Trainer:
         fill_pairs = ratings if fill_pairs is None else fill_pairs
         encoder, size = concurrently(
             ratings.sparkSession,
-            lambda: FeatureEncoder.fit(catalogs, fill_pairs, social=social).scaled_to(ratings),
+            partial(FeatureEncoder.fit, catalogs, fill_pairs, social=social),
             ratings.count,
         )
+        encoder = encoder.without_nulls().scaled_to(ratings)
         return cls(encoder, training_examples(encoder.encode(ratings), size))
 
     def fit(self, schedule: Schedule = DEFAULT_SCHEDULE) -> FeatureModel:
@@ -164,10 +162,10 @@ class Trainer:
         """
         spark = self.examples.sparkSession
         fold = F.floor(pair_lottery("fold", schedule.seed) * folds)
-        settings = list(product(leaf_sizes, feature_percents))
+        numbers = range(folds)
         splits = [
             partial(TrainingSet.split, self.examples.where(fold != number), schedule)
-            for number in range(folds)
+            for number in numbers
         ]
         training_sets = concurrently(spark, *splits)
 
@@ -180,7 +178,7 @@ class Trainer:
                 "prediction - stars AS error",
             )
 
-        fits = [partial(errors, *setting, number) for setting in settings for number in range(folds)]
+        fits = [partial(errors, *run) for run in product(leaf_sizes, feature_percents, numbers)]
         results = sorted(
             reduce(DataFrame.union, concurrently(spark, *fits))
             .groupBy("min_leaf_rows", "feature_percent")

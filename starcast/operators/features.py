@@ -63,9 +63,10 @@ def fill_values(pairs: DataFrame, features: DataFrame) -> DataFrame:
     Stars and review count are rounded means; the open flag and the weekday are the commonest
     values, the lowest on a tie. Pairs are counted per business before they meet the features.
     """
+    kept = ["stars", "review_count", "rating_count"]
     tallies = (
         features.join(rating_counts(pairs, "business_id"), "business_id")
-        .unpivot(["stars", "review_count", "rating_count"], ["is_open", "peak_weekday"], "of", "value")
+        .unpivot(kept, ["is_open", "peak_weekday"], "of", "value")
         .groupBy("of", "value")
         .agg(
             F.expr("sum(rating_count) AS pairs"),
@@ -97,7 +98,7 @@ def feature_coverage(
     pairs: DataFrame, users: DataFrame, businesses: DataFrame, checkins: DataFrame
 ) -> DataFrame:
     """Count each ``dataset``'s pairs by the first reason their business has no features."""
-    visited = counted_visits(checkins).select("business_id", F.lit(True).alias("visited")).distinct()
+    visited = counted_visits(checkins).selectExpr("business_id", "true AS visited").distinct()
     reason = (
         F.when(~has_catalog_numbers(), "missing_number")
         .when(F.isnull("visited"), "no_checkins")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import (
@@ -107,7 +107,7 @@ class NeighbourhoodModel:
 
     def predict_skipping_undefined(self, pairs: DataFrame) -> DataFrame:
         """Predict from whichever neighbours have a non-zero weight, and count them."""
-        return self._predict_from(self.neighbours(pairs))
+        return self._predict_from(self.neighbours(pairs).where("weight != 0 OR NOT has_history"))
 
     def predict_from_nearest(self, pairs: DataFrame, count: int = 10) -> DataFrame:
         """Predict from at most ``count`` neighbours, the most similar with a positive weight."""
@@ -118,49 +118,49 @@ class NeighbourhoodModel:
 
     def explain(self, pairs: DataFrame) -> DataFrame:
         """Every neighbour of every pair, with its ``contribution`` to the adjustment."""
-        pairs = stage(pairs.select(PAIR))
-        rated = self._beside_short_histories(pairs)
-        if self.deviations.long is not None:
-            theirs = pairs.join(self.deviations.long.users, "user_id", "left_semi")
-            rated = rated.unionByName(self._beside_long_histories(theirs))
-        rows = self._with_similarity(rated.where("neighbour_id != business_id"))
-        weight_sums = (
-            rows.groupBy(PAIR)
-            .agg(F.expr("if(count(weight) = count(*), sum(abs(weight)), NULL)").alias("weight_sum"))
-            .where("weight_sum > 0")
+        pairs, long = pairs.select(PAIR), self.deviations.long
+
+        def weighted(rated: DataFrame) -> DataFrame:
+            return self._with_similarity(rated.where("neighbour_id != business_id"))
+
+        totals = {"is_complete": F.every(F.isnotnull("weight")), "weights": F.sum(F.abs("weight"))}
+        per_pair = Window.partitionBy(PAIR)
+        rows = weighted(self._beside_short_histories(pairs)).withColumns(
+            {name: aggregate.over(per_pair) for name, aggregate in totals.items()}
         )
-        contribution = F.expr("weight * deviation / weight_sum")
-        return rows.join(stage(weight_sums), PAIR, "left").select(
+        if long is not None:
+            # A window would gather a long history in one task, so these totals are joined back.
+            theirs = stage(pairs.join(long.users, "user_id", "left_semi"))
+            many = stage(weighted(self._beside_long_histories(theirs)))
+            summed = many.groupBy(PAIR).agg(*(value.alias(name) for name, value in totals.items()))
+            rows = rows.unionByName(many.join(stage(summed), PAIR))
+        contribution = F.expr("if(is_complete, try_divide(weight * deviation, weights), NULL)")
+        return rows.select(
             *PAIR, "neighbour_id", "deviation", "weight", contribution.alias("contribution")
         )
 
     def recommend(self, count: int = 10, similar_count: int = 10) -> DataFrame:
-        """Each user's ``count`` best unrated businesses, with ``place``, ``support`` and ``score``.
+        """Each user's ``count`` best unrated businesses: ``place``, ``support`` and ``score``.
 
         A rating supports the ``similar_count`` businesses most like the rated one, so the work
         grows with the ratings and not with users times businesses.
         """
-        ratings = self.deviations.ratings
-        similar = most_similar(self.similarity, similar_count)
-        similar = stage(similar.select("business_id", "similar_id", "weight"))
-        supported = ratings.join(similar, "business_id").select(
-            "user_id", F.col("similar_id").alias("business_id"), "deviation", "weight"
-        )
-        # A user's own ratings join the aggregation without a weight, which saves an anti join.
-        candidates = (
-            supported.unionByName(ratings, allowMissingColumns=True)
-            .groupBy(PAIR)
-            .agg(
-                F.bool_or(F.col("weight").isNull()).alias("is_rated"),
-                F.count("*").alias("support"),
-                _adjustment(F.col("weight")).alias("adjustment"),
-            )
-            .where("NOT is_rated")
+        entry = F.struct(F.col("similar_id").alias("business_id"), "weight")
+        lists = stage(
+            most_similar(self.similarity, similar_count)
+            .groupBy("business_id")
+            .agg(F.collect_list(entry).alias("supported"))
         )
-        scored = self._with_baseline(candidates).select("*", F.expr("baseline + adjustment AS score"))
-        order = [denoised("score").desc(), F.desc("support"), "business_id"]
-        best = top_per_group(scored, ["user_id"], order, count)
-        return best.select("user_id", "place", "business_id", "support", "score")
+
+        def with_lists(ratings: DataFrame) -> DataFrame:
+            return ratings.join(lists, "business_id", "left")
+
+        # Gathering a short history before its lists are unfolded makes the later steps local.
+        short = with_lists(self.deviations.short_ratings).repartition("user_id")
+        best = self._best_supported(short, count)
+        if self.deviations.long is None:
+            return best
+        return best.union(self._best_supported(with_lists(self.deviations.long.ratings), count))
 
     def neighbours(self, pairs: DataFrame) -> DataFrame:
         """The evidence on each pair, as rows that one aggregation by pair turns into a prediction.
@@ -179,6 +179,25 @@ class NeighbourhoodModel:
         own_rows = pairs.withColumns({"has_history": F.lit(False), "is_undefined": F.lit(False)})
         return rows.unionByName(own_rows, allowMissingColumns=True)
 
+    def _best_supported(self, ratings: DataFrame, count: int) -> DataFrame:
+        # The rated business joins its own list without a weight, which saves an anti join.
+        rated = F.struct("business_id", F.lit(None).cast("double").alias("weight"))
+        entries = F.concat(F.array(rated), F.coalesce("supported", F.array()))
+        candidates = (
+            ratings.select("user_id", "deviation", F.inline(entries))
+            .groupBy(PAIR)
+            .agg(
+                F.bool_or(F.isnull("weight")).alias("is_rated"),
+                F.count("*").alias("support"),
+                _adjustment(F.col("weight")).alias("adjustment"),
+            )
+            .where("NOT is_rated")
+        )
+        scored = self._with_baseline(candidates).selectExpr("*", "baseline + adjustment AS score")
+        order = [denoised("score").desc(), F.desc("support"), "business_id"]
+        best = top_per_group(scored, ["user_id"], order, count)
+        return best.select("user_id", "place", "business_id", "support", "score")
+
     def _from_shorter_side(self, pairs: DataFrame) -> DataFrame:
         """Neighbours for users with long histories.
 
@@ -188,13 +207,16 @@ class NeighbourhoodModel:
         """
         long, tile_rows = self.deviations.long, self.deviations.tile_rows
         pairs = stage(pairs.join(long.users, "user_id"))
+        wanted = pairs.select("business_id").distinct()
         similar = both_directions(self.similarity, "neighbour_id")
-        similar = stage(similar.join(pairs.select("business_id").distinct(), "business_id", "left_semi"))
+        similar = stage(similar.join(wanted, "business_id", "left_semi"))
         reach = stage(similar.groupBy("business_id").agg(F.count("*").alias("similar_count")))
         pairs = pairs.join(reach, "business_id", "left")
         is_lopsided = F.expr("history_size - 1 > coalesce(similar_count, 0)")
-        lopsided, even = pairs.where(is_lopsided).select(PAIR), pairs.where(~is_lopsided).select(PAIR)
-        candidates = tiled_join(lopsided, similar, "business_id", ["user_id", "neighbour_id"], tile_rows)
+        lopsided = pairs.where(is_lopsided).select(PAIR)
+        even = pairs.where(~is_lopsided).select(PAIR)
+        row_ids = ["user_id", "neighbour_id"]
+        candidates = tiled_join(lopsided, similar, "business_id", row_ids, tile_rows)
         return (
             self._with_similarity(self._beside_long_histories(even))
             .unionByName(candidates.join(_as_neighbours(long.ratings), ["user_id", "neighbour_id"]))

@@ -67,7 +67,7 @@ def approximate_quartiles(
 
 def feature_profile(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each feature's mean, spread and correlation with stars in training, and its target mean."""
-    values = matrix.select("dataset", "stars", F.posexplode("features").alias("feature_index", "value"))
+    values = matrix.select("*", F.posexplode("features").alias("feature_index", "value"))
     moments = (
         values.where("value IS NOT NULL")
         .selectExpr(

@@ -16,6 +16,15 @@ from starcast.sources.scratch import stage, stage_measured
 _MAX_TASK_OUTPUT = 50_000_000
 
 
+def as_lookup(aggregated: DataFrame) -> DataFrame:
+    """Prepare a per-key aggregate for a join with many rows on that key, without staging it.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Without
+    this hint the join would reuse the aggregate's partitioning, and the key would stay whole.
+    """
+    return aggregated.hint("rebalance")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.arrays import named_map
 from starcast.functions.buckets import weekday_of
 from starcast.functions.numbers import finite, total
 from starcast.operators.encoding import Catalogs
@@ -18,8 +19,7 @@ _SKETCH_BITS = 14
 
 def _report(rows: DataFrame, table: str, size: Column, checks: Mapping[str, Column]) -> DataFrame:
     """Evaluate all of a table's checks, each an aggregate, in one pass."""
-    results = F.create_map(*(c for name, check in checks.items() for c in (F.lit(name), check)))
-    return rows.agg(results.alias("results"), size.alias("total_rows")).select(
+    return rows.agg(named_map(checks).alias("results"), size.alias("total_rows")).select(
         F.lit(table).alias("table_name"),
         F.explode("results").alias("check_name", "failing_rows"),
         "total_rows",
@@ -41,10 +41,11 @@ def _check_ratings(
         .join(marked(catalogs.users.select("user_id"), "listed_user"), "user_id", "left")
         .join(marked(catalogs.businesses.select("business_id"), "listed"), "business_id", "left")
     )
+    has_ids = "(user_id IS NOT NULL AND business_id IS NOT NULL)"
     checks = {
-        "null_id": rows_where("user_id IS NULL OR business_id IS NULL"),
+        "null_id": rows_where(f"NOT {has_ids}"),
         "bad_stars": total(F.expr("copies - in_range")),
-        "repeated_pair": rows_where("user_id IS NOT NULL AND business_id IS NOT NULL", "copies - 1"),
+        "repeated_pair": rows_where(has_ids, "copies - 1"),
         "unknown_user": rows_where("user_id IS NOT NULL AND listed_user IS NULL"),
         "unknown_business": rows_where("business_id IS NOT NULL AND listed IS NULL"),
     }
@@ -57,12 +58,13 @@ def _check_ratings(
 def validate_inputs(training: DataFrame, targets: DataFrame, catalogs: Catalogs) -> DataFrame:
     """Count the raw input rows that a job will ignore, merge or need a fallback for."""
     size = F.count("*")
-    bad_slot = F.exists(
-        F.map_entries("slots"), lambda entry: entry["value"].isNull() | weekday_of(entry["key"]).isNull()
-    )
+    bad_slots = F.map_filter("slots", lambda slot, n: weekday_of(slot).isNull() | n.isNull())
     user_checks = {"missing_number": F.count_if(finite("average_stars").isNull())}
     business_checks = {"missing_number": F.count_if(~has_catalog_numbers())}
-    checkin_checks = {"null_id": F.count_if(F.isnull("business_id")), "bad_slot": F.count_if(bad_slot)}
+    checkin_checks = {
+        "null_id": F.count_if(F.isnull("business_id")),
+        "bad_slot": F.count_if(F.size(bad_slots) > 0),
+    }
     reports = [
         _check_ratings(training, "train_ratings", catalogs),
         _check_ratings(targets, "target_pairs", catalogs, training),
@@ -80,7 +82,8 @@ def matrix_profile(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """
     distinct = {"user_count": ["user_id"], "business_count": ["business_id"], "pair_count": PAIR}
     sketches = [
-        F.hll_sketch_agg(F.xxhash64(*ids), _SKETCH_BITS).alias(name) for name, ids in distinct.items()
+        F.hll_sketch_agg(F.xxhash64(*ids), _SKETCH_BITS).alias(name)
+        for name, ids in distinct.items()
     ]
     sketched = [
         with_both_ids(rows)
@@ -93,5 +96,5 @@ def matrix_profile(datasets: Mapping[str, DataFrame]) -> DataFrame:
         reduce(DataFrame.union, sketched)
         .groupBy("dataset")
         .agg(F.sum("row_count").alias("row_count"), *estimates)
-        .withColumn("density", F.expr("try_divide(pair_count, double(user_count) * business_count)"))
+        .selectExpr("*", "try_divide(pair_count, double(user_count) * business_count) AS density")
     )

@@ -75,7 +75,7 @@ class CheckinTotals:
 
     def initialize(self, checkins: DataFrame) -> None:
         """Store the totals of the initial check-ins, unless there are some."""
-        self.totals.initialize(weekday_totals(checkins).withColumn("added", F.lit(0).cast("bigint")))
+        self.totals.initialize(weekday_totals(checkins).selectExpr("*", "0L AS added"))
 
     def merge(self, delivery_folder: str) -> None:
         """Add the JSON-lines files of a folder whose names have not been merged before.

@@ -26,6 +26,11 @@ from starcast.sources.tables import SCHEMAS
 _SAME_VALUE = 1e-13
 
 
+def _as_old(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Pack all but the key into a struct ``old``, to stand beside newer rows in a join."""
+    return rows.select(*key, F.struct(rows.drop(*key).columns).alias("old"))
+
+
 @dataclass(frozen=True)
 class RatingUpdate:
     """What a feed is about to do to the stored ratings."""
@@ -46,7 +51,9 @@ class RatingStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        schema = f"{SCHEMAS['train_ratings']}, event_id bigint, rated_at timestamp_ntz, outcome string"
+        schema = (
+            f"{SCHEMAS['train_ratings']}, event_id bigint, rated_at timestamp_ntz, outcome string"
+        )
         self.table = KeyedTable(spark, f"{folder}/ratings", schema, PAIR)
         self.quarantine = KeyedTable(
             spark, f"{folder}/quarantine", f"{SCHEMAS['rating_feed']}, defect string", ["event_id"]
@@ -74,7 +81,7 @@ class RatingStore:
         stored = self.table.read(before=commit)
         changes = (
             latest_events(feed)
-            .join(stored.select(*PAIR, F.struct(stored.drop(*PAIR).columns).alias("old")), PAIR, "left")
+            .join(_as_old(stored, PAIR), PAIR, "left")
             .where("old.event_id IS NULL OR (rated_at, event_id) > (old.rated_at, old.event_id)")
             .selectExpr(
                 "* EXCEPT (old)",
@@ -87,8 +94,8 @@ class RatingStore:
             partial(stage, changes),
             partial(self.quarantine.write, commit, unusable_events(feed).distinct()),
         )
-        columns = [*PAIR, "stars"]
-        merged = stored.join(changes, PAIR, "left_anti").select(columns).union(changes.select(columns))
+        kept = stored.join(changes, PAIR, "left_anti")
+        merged = kept.select(*PAIR, "stars").union(changes.select(*PAIR, "stars"))
         return RatingUpdate(commit, changes, merged)
 
     def commit(self, update: RatingUpdate) -> None:
@@ -110,7 +117,7 @@ def _having_any(rows: DataFrame, id_lists: Sequence[DataFrame]) -> DataFrame:
 
 
 class SimilarityStore:
-    """The similarity table of the stored ratings, against a business catalog that stays as it is."""
+    """The similarity table of the stored ratings, against a fixed business catalog."""
 
     def __init__(self, spark: SparkSession, folder: str, businesses: DataFrame):
         self.spark = spark
@@ -149,12 +156,12 @@ class SimilarityStore:
         touched = update.touched("business_id")
         stored = _having_any(
             self.table.read(before=update.commit), [touched.toDF(end) for end in BUSINESS_PAIR]
-        ).select(*BUSINESS_PAIR, F.struct("co_raters", "similarity").alias("old"))
-        unchanged = f"co_raters = old.co_raters AND abs(similarity - old.similarity) <= {_SAME_VALUE}"
+        )
+        same_value = f"abs(similarity - old.similarity) <= {_SAME_VALUE}"
         differences = stage(
             item_similarity(deviations, involving=touched)
-            .join(stored, BUSINESS_PAIR, "full")
-            .where(f"({unchanged}) IS NOT TRUE")
+            .join(_as_old(stored, BUSINESS_PAIR), BUSINESS_PAIR, "full")
+            .where(f"(co_raters = old.co_raters AND {same_value}) IS NOT TRUE")
             .drop("old")
         )
         self.table.write(
@@ -208,11 +215,13 @@ class PredictionStore:
     def _rescore(self, update: RatingUpdate, model: NeighbourhoodModel) -> None:
         moved = self.similarities.table.changes(update.commit)
         reweighted = moved.select(F.explode(F.array(BUSINESS_PAIR)).alias("business_id")).distinct()
-        causes = concurrently(self.spark, partial(update.touched, "user_id"), partial(stage, reweighted))
+        causes = concurrently(
+            self.spark, partial(update.touched, "user_id"), partial(stage, reweighted)
+        )
         stale = stage(_having_any(self.table.read(before=update.commit), causes))
         changed = (
             model.predict(stale)
-            .join(stale.select(*PAIR, F.struct("prediction", "path").alias("old")), PAIR)
+            .join(_as_old(stale, PAIR), PAIR)
             .where(f"path != old.path OR abs(prediction - old.prediction) > {_SAME_VALUE}")
         )
         self.table.write(update.commit, changed)

@@ -40,7 +40,9 @@ def read_businesses(spark: SparkSession, folder: str) -> DataFrame:
     records = _load(spark, folder, "business_lines", json_files.parse_business_lines)
     entries = F.sort_array(F.coalesce(F.map_entries("attributes"), F.array()))
     attributes = entries.cast("array<struct<name: string, value: string>>").alias("attributes")
-    return records.select("file_name", "business_id", "stars", "review_count", "is_open", attributes)
+    return records.select(
+        "file_name", "business_id", "stars", "review_count", "is_open", attributes
+    )
 
 
 def read_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,10 +59,10 @@ def read_checkins(spark: SparkSession, folder: str) -> DataFrame:
 
 def predictions_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Stored scores as they come back from one predictions file per predictor."""
-    scores = read_table(spark, folder, "stored_scores")
-    deliverable = scores.where("user_id != '' AND business_id != ''").where(is_finite("score"))
+    scores = read_table(spark, folder, "stored_scores").withColumnRenamed("score", "prediction")
+    deliverable = scores.where("user_id != '' AND business_id != ''").where(is_finite("prediction"))
     path = new_folder(spark, "predictions")
-    csv_files.write_predictions_by_predictor(deliverable.withColumnRenamed("score", "prediction"), path)
+    csv_files.write_predictions_by_predictor(deliverable, path)
     return csv_files.read_predictions_by_predictor(spark, path)
 
 

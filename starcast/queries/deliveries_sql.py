@@ -10,7 +10,8 @@ from starcast.queries.neighbourhoods_sql import (
 
 RATING_LINES = r"""
 split_lines AS (
-    SELECT *, split_part(line_text, ',', 1) AS user_id, split_part(line_text, ',', 2) AS business_id,
+    SELECT *, split_part(line_text, ',', 1) AS user_id,
+           split_part(line_text, ',', 2) AS business_id,
            trim(split_part(line_text, ',', 3)) AS number, try_cast(number AS DOUBLE) AS stars
     FROM rating_lines
 ),

@@ -111,7 +111,8 @@ sized AS (
 ),
 weights AS (
     SELECT history_size,
-           if(sum(g * g) < 1e-12, 0.05, greatest(0, least(1, sum(g * e) / sum(g * g)))) AS item_weight
+           if(sum(g * g) < 1e-12, 0.05, greatest(0, least(1, sum(g * e) / sum(g * g))))
+               AS item_weight
     FROM sized GROUP BY ALL
 )
 SELECT history_size, count(*) AS n, item_weight,

@@ -29,9 +29,10 @@ def _encoder(spark: SparkSession, folder: str) -> FeatureEncoder:
 def checkins_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Total check-ins per business and weekday. Entries of unknown weekdays are logged."""
     rows = read_table(spark, folder, "checkins")
-    entries, example = checkins.unknown_weekdays(rows).agg(F.sum("entries"), F.max("day_name")).first()
+    unknown = checkins.unknown_weekdays(rows)
+    entries, example = unknown.agg(F.sum("entries"), F.max_by("day_name", "entries")).first()
     if entries:
-        log.warning("Ignoring %d check-in entries of unknown weekdays, such as %r", entries, example)
+        log.warning("Ignoring %d check-in entries of unknown weekdays like %r", entries, example)
     return checkins.weekday_totals(rows)
 
 
@@ -76,7 +77,8 @@ def user_social_features(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every training and target pair with its user average and business features, unfilled."""
     users = read_table(spark, folder, "user_profiles")
-    return features.enrich(_all_pairs(spark, folder), users, stage(business_features(spark, folder)))
+    described = stage(business_features(spark, folder))
+    return features.enrich(_all_pairs(spark, folder), users, described)
 
 
 def imputation_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -152,7 +152,8 @@ ROBUST_SCALE = f"""
 WITH {_CELLS}
 SELECT dataset, user_id, business_id, stars,
        list(if(abs(scaled) < 1e-9, 0, scaled) ORDER BY feature_index) AS scaled
-FROM (SELECT *, (value - median) / divisor AS scaled FROM cells JOIN quartiles USING (feature_index))
+FROM (SELECT *, (value - median) / divisor AS scaled
+      FROM cells JOIN quartiles USING (feature_index))
 GROUP BY ALL"""
 
 FEATURE_PROFILE = f"""

@@ -159,7 +159,8 @@ SELECT business_id, place, similar_id, co_raters, similarity FROM most_similar""
 SIMILARITY_CLUSTERS = f"""
 WITH RECURSIVE {RATINGS}, {SIMILARITIES},
 links AS (
-    SELECT unnest([business_a, business_b]) AS business_id, unnest([business_b, business_a]) AS other
+    SELECT unnest([business_a, business_b]) AS business_id,
+           unnest([business_b, business_a]) AS other
     FROM similarities WHERE co_raters >= 5 AND round(similarity, 9) >= 0.8
 ),
 reached AS (
@@ -215,7 +216,8 @@ by_minimum AS (
     LEFT JOIN any_overlap USING (business_a, business_b)
 ),
 weighted AS (
-    SELECT *, if(co_raters >= min_co_raters, sign(similarity) * abs(similarity) ^ exponent, NULL) AS w
+    SELECT *,
+           if(co_raters >= min_co_raters, sign(similarity) * abs(similarity) ^ exponent, NULL) AS w
     FROM (SELECT *, unnest([1.0, 1.5, 2.5])::DOUBLE AS exponent FROM by_minimum)
 ),
 shifts AS (

@@ -13,6 +13,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One business can hold a third of all ratings. Splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting wherever a join's partitions measure small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A job runs a few hundred stages, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind each column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -31,7 +37,7 @@ def build_session(
 
 
 def task_count(spark: SparkSession, rows: float, min_task_rows: int, max_task_rows: int) -> int:
-    """One task per core, or fewer if they would be too small, or more if they would be too large."""
+    """One task per core; fewer if they would be too small, more if they would be too large."""
     worthwhile = min(spark.sparkContext.defaultParallelism, int(rows // min_task_rows))
     return max(worthwhile, int(rows // max_task_rows) + 1)
 

@@ -22,7 +22,9 @@ class NeighbourhoodScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: NeighbourhoodModel):
         super().__init__(spark, folder)
         self.model = model
-        schema = "user_id string, business_id string, prediction double, path string, requests bigint"
+        schema = (
+            "user_id string, business_id string, prediction double, path string, requests bigint"
+        )
         self.predictions = self._table("predictions", schema, PAIR)
 
     def transform(self, stream: DataFrame) -> DataFrame:

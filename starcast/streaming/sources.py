@@ -22,6 +22,7 @@ def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 2)
     """A whole stored table as a stream of about ``batches`` batches, to backfill a job."""
     rows = read_table(spark, folder, name)
     landing_folder = new_folder(spark, name)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing_folder)
+    batch_rows = math.ceil(rows.count() / batches)
+    rows.write.option("maxRecordsPerFile", batch_rows).parquet(landing_folder)
     files = spark.read.schema(rows.schema).parquet(landing_folder).inputFiles()
     return stream_table(spark, landing_folder, name, math.ceil(len(files) / batches))

@@ -103,7 +103,8 @@ class DailyError(StreamJob):
         )
         stored = self.days.read(before=commit).select("rated_on", F.struct(self.SUMS).alias("old"))
         sums = [f"{name} + coalesce(old.{name}, 0) AS {name}" for name in self.SUMS]
-        self.days.write(commit, arrived.join(stored, "rated_on", "left").selectExpr("rated_on", *sums))
+        corrected = arrived.join(stored, "rated_on", "left").selectExpr("rated_on", *sums)
+        self.days.write(commit, corrected)
 
     def read(self) -> DataFrame:
         rmse = "sqrt(squared_error / n) AS rmse"
@@ -138,7 +139,7 @@ class CoRaterGrowth(StreamJob):
         new = self.rated.changes(commit).select(known.columns)
         rated = known.union(new)
 
-        # A count grows only if one of the batch's users rated both businesses, one of them just now.
+        # A count grows only if a user of this batch rated both businesses, one of them just now.
         partners = rated.join(new.select("user_id").distinct(), "user_id", "left_semi")
         touched, reachable = concurrently(
             self.spark,
@@ -149,7 +150,8 @@ class CoRaterGrowth(StreamJob):
             "gained": F.expr(f"int(greatest(batch_a, batch_b) = {commit})"),
         }
         matrix = RatingMatrix.of(rated.join(reachable, "business_id", "left_semi"))
-        self.counts.write(commit, co_rating_sums(matrix, terms, involving=touched).where("gained > 0"))
+        recounted = co_rating_sums(matrix, terms, involving=touched)
+        self.counts.write(commit, recounted.where("gained > 0"))
 
     def read(self) -> DataFrame:
         return self.counts.read()
