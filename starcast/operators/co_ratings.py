@@ -46,6 +46,7 @@ class RatingMatrix:
     """Staged ratings, one row per pair, with the long histories, if any, set apart."""
 
     ratings: DataFrame
+    size: int
     tile_rows: int
     long: LongHistories | None
 
@@ -54,16 +55,18 @@ class RatingMatrix:
         """Stage ratings and measure their histories."""
         ratings = stage(ratings)
         is_long, cost = F.col("history_size") > tile_rows, F.pow("history_size", 2)
-        users, costs = stage_measured(
+        users, measured = stage_measured(
             rating_counts(ratings, "user_id", "history_size"),
             keep=is_long,
-            long=total(F.when(is_long, cost)),
-            short=total(F.when(~is_long, cost)),
+            size=total("history_size"),
+            long_cost=total(F.when(is_long, cost)),
+            short_cost=total(F.when(~is_long, cost)),
         )
-        if not costs["long"]:
-            return cls(ratings, tile_rows, None)
-        theirs = stage(ratings.join(users, "user_id", "left_semi"))
-        return cls(ratings, tile_rows, LongHistories(users, theirs, costs["long"] > costs["short"]))
+        long = None
+        if measured["long_cost"]:
+            theirs = stage(ratings.join(users, "user_id", "left_semi"))
+            long = LongHistories(users, theirs, measured["long_cost"] > measured["short_cost"])
+        return cls(ratings, measured["size"], tile_rows, long)
 
     @property
     def short_ratings(self) -> DataFrame:

@@ -8,7 +8,7 @@ is two lookups and a concatenation.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starcast.functions.arrays import constant_array
 from starcast.functions.numbers import finite
 from starcast.operators.attributes import UNKNOWN_FLAG, fit_vocabulary
+from starcast.operators.checkins import peak_weekdays
 from starcast.operators.features import (
     BUSINESS_NUMBERS,
     SOCIAL_NUMBERS,
@@ -103,24 +104,24 @@ class FeatureEncoder:
 
         With ``social``, friend and compliment counts are features too.
         """
-
-        def fit_businesses() -> tuple[list[str], DataFrame, list[float | None]]:
-            vocabulary = fit_vocabulary(catalogs.businesses)
-            features = stage(business_features(catalogs.businesses, catalogs.checkins, vocabulary))
-            fill = fill_values(fill_pairs, features).drop("matched_pairs").first()
-            return vocabulary, features, list(fill)
-
-        (vocabulary, features, fill), (user_mean,) = concurrently(
-            fill_pairs.sparkSession,
-            fit_businesses,
+        spark = fill_pairs.sparkSession
+        vocabulary, peaks, (user_mean,) = concurrently(
+            spark,
+            partial(fit_vocabulary, catalogs.businesses),
+            partial(stage, peak_weekdays(catalogs.checkins)),
             catalogs.users.agg(F.avg(finite("average_stars"))).first,
         )
+        described = business_features(catalogs.businesses, peaks, vocabulary)
+        features, (_, *fill) = concurrently(
+            spark, partial(stage, described), lambda: fill_values(fill_pairs, described).first()
+        )
         return cls(FeatureSpace(vocabulary, user_mean, fill, social), catalogs.users, features)
 
     @classmethod
     def restore(cls, space: FeatureSpace, catalogs: Catalogs) -> "FeatureEncoder":
         """Apply a known space to catalogs, which may be newer, without learning anything."""
-        features = business_features(catalogs.businesses, catalogs.checkins, space.vocabulary)
+        peaks = peak_weekdays(catalogs.checkins)
+        features = business_features(catalogs.businesses, peaks, space.vocabulary)
         return cls(space, catalogs.users, stage(features))
 
     def encode(self, pairs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from starcast.operators.ratings import PAIR, rating_counts
 from starcast.operators.skew import running_totals
 from starcast.session import concurrently, task_count
 from starcast.sources.scratch import shared_folder, stage, stage_measured
+from starcast.sources.tables import small_table
 
 _MIN_BLOCK_ROWS = 50_000
 _MAX_BLOCK_ROWS = 5_000_000
@@ -60,7 +61,11 @@ class FactorModel:
             size=F.count("*"),
         )
         if not measured["size"]:
-            raise ValueError("There are no training ratings to learn factors from.")
+            no_factors = [
+                small_table(spark, [], f"{side}_id string, {side}_factors array<double>")
+                for side in ("user", "business")
+            ]
+            return cls(*no_factors, users, businesses)
         user_shards, business_shards = concurrently(
             spark, *(partial(_shards, residuals, key, settings.shard_rows) for key in PAIR)
         )
@@ -80,18 +85,17 @@ class FactorModel:
         """The baseline of each pair, plus the dot product if both ids are ``known``; unclipped."""
         products = F.zip_with("user_factors", "business_factors", lambda a, b: a * b)
         dot = F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
-        return (
-            with_baseline(pairs, self.users, self.businesses)
-            .join(self.business_factors, "business_id", "left")
-            .join(self.user_factors, "user_id", "left")
-            .select(
-                *PAIR,
-                F.expr("user_factors IS NOT NULL AND business_factors IS NOT NULL AS known"),
-                "baseline",
-                "user_factors",
-                "business_factors",
-                (F.col("baseline") + F.coalesce(dot, F.lit(0.0))).alias("prediction"),
-            )
+        # The lookups alternate between the two ids: of two joins in a row on one key, adaptive
+        # execution could split neither's hot key.
+        with_user = pairs.join(self.user_factors, "user_id", "left")
+        with_both = with_user.join(self.business_factors, "business_id", "left")
+        return with_baseline(with_both, self.users, self.businesses).select(
+            *PAIR,
+            F.expr("user_factors IS NOT NULL AND business_factors IS NOT NULL AS known"),
+            "baseline",
+            "user_factors",
+            "business_factors",
+            (F.col("baseline") + F.coalesce(dot, F.lit(0.0))).alias("prediction"),
         )
 
 

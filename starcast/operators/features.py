@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import finite, round_half_even, total
 from starcast.operators.attributes import flags, has_flags
-from starcast.operators.checkins import counted_visits, peak_weekdays
+from starcast.operators.checkins import counted_visits
 from starcast.operators.ratings import PAIR, rating_counts
 
 BUSINESS_NUMBERS = ["business_stars", "review_count", "is_open", "peak_weekday"]
@@ -20,13 +20,16 @@ def has_catalog_numbers() -> Column:
 
 
 def business_features(
-    businesses: DataFrame, checkins: DataFrame, vocabulary: Sequence[str]
+    businesses: DataFrame, peaks: DataFrame, vocabulary: Sequence[str]
 ) -> DataFrame:
-    """The catalog numbers, ``peak_weekday`` and ``flags`` of each business that has them all."""
+    """The catalog numbers, ``peak_weekday`` and ``flags`` of each business that has them all.
+
+    ``peaks`` are the ``peak_weekdays`` of the check-ins.
+    """
     return (
         businesses.where(has_catalog_numbers() & has_flags())
         .withColumn("flags", flags(vocabulary))
-        .join(peak_weekdays(checkins), "business_id")
+        .join(peaks, "business_id")
         .select("business_id", "stars", "review_count", "is_open", "peak_weekday", "flags")
     )
 

@@ -6,6 +6,7 @@ businesses, the neighbours, lie from those businesses' catalog stars.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,13 +31,17 @@ from starcast.operators.similarity import (
     item_similarity,
     most_similar,
 )
-from starcast.operators.skew import tiled_join, top_per_group
-from starcast.sources.scratch import stage
+from starcast.operators.skew import as_lookup, tiled_join, top_per_group
+from starcast.session import concurrently
+from starcast.sources.scratch import stage, stage_measured
 from starcast.sources.tables import small_table
 
 # The ways a prediction can come about. All but the last fall back to the baseline.
 PATHS = ("cold_user", "undefined_neighbour", "zero_weight", "neighbours")
 
+# With more pairs per rating than this, they touch most businesses and nothing can be skipped.
+_FEW_PAIRS = 0.02
+
 
 def _adjustment(weight: Column) -> Column:
     """Aggregate: the neighbours' weighted mean deviation, null if no weight is non-zero."""
@@ -207,7 +212,7 @@ class NeighbourhoodModel:
         """
         long, tile_rows = self.deviations.long, self.deviations.tile_rows
         pairs = stage(pairs.join(long.users, "user_id"))
-        wanted = pairs.select("business_id").distinct()
+        wanted = as_lookup(pairs.select("business_id").distinct())
         similar = both_directions(self.similarity, "neighbour_id")
         similar = stage(similar.join(wanted, "business_id", "left_semi"))
         reach = stage(similar.groupBy("business_id").agg(F.count("*").alias("similar_count")))
@@ -249,6 +254,25 @@ class NeighbourhoodModel:
         )
 
 
+def predict_once(
+    ratings: DataFrame, pairs: DataFrame, users: DataFrame, businesses: DataFrame
+) -> DataFrame:
+    """``NeighbourhoodModel.predict`` for a single set of pairs, with no model to keep.
+
+    If the pairs are few beside the ratings, only the similarities of their businesses are computed.
+    """
+    deviations, (pairs, measured) = concurrently(
+        ratings.sparkSession,
+        partial(deviation_matrix, ratings, businesses),
+        partial(stage_measured, pairs.select(PAIR), size=F.count("*")),
+    )
+    involving = None
+    if measured["size"] < deviations.size * _FEW_PAIRS:
+        involving = stage(pairs.select("business_id").distinct())
+    similarity = stage(item_similarity(deviations, involving=involving))
+    return NeighbourhoodModel(deviations, similarity, users, businesses).predict(pairs)
+
+
 def path_coverage(predictions: DataFrame, targets: DataFrame) -> DataFrame:
     """For each path, how many pairs took it, and their error beside that of the baseline."""
     predictions = stage(predictions)

@@ -65,7 +65,8 @@ def attribute_flags(spark: SparkSession, folder: str) -> DataFrame:
 def business_features(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog numbers, busiest weekday and flags of each business that has them all."""
     businesses, visits = read_tables(spark, folder, "businesses", "checkins")
-    return features.business_features(businesses, visits, attributes.fit_vocabulary(businesses))
+    peaks, vocabulary = checkins.peak_weekdays(visits), attributes.fit_vocabulary(businesses)
+    return features.business_features(businesses, peaks, vocabulary)
 
 
 def user_social_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.operators import hybrid
 from starcast.operators.annealing import Annealing
 from starcast.operators.evaluation import accuracy_report
 from starcast.operators.factors import FactorModel
 from starcast.operators.feature_model import FeatureModel, Trainer
 from starcast.operators.features import SOCIAL_NUMBERS, with_social_counts
-from starcast.operators.hybrid import PREDICTORS, HybridModel
 from starcast.operators.ratings import PAIR
 from starcast.queries.common import catalogs, target_pairs, training_ratings, users_and_businesses
 from starcast.sources.scratch import new_folder, stage
@@ -62,15 +62,15 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def hybrid_accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE and error bands of the neighbourhood predictor, the boosted model and their blend."""
     ratings, pairs = stage(training_ratings(spark, folder)), target_pairs(spark, folder)
-    model = HybridModel.fit(ratings, catalogs(spark, folder), fill_pairs=pairs)
-    targets = read_table(spark, folder, "target_pairs")
-    return accuracy_report(model.predict(pairs), targets, PREDICTORS)
+    known, targets = catalogs(spark, folder), read_table(spark, folder, "target_pairs")
+    predictions = hybrid.hybrid_predictions(ratings, known, pairs, fill_pairs=pairs)
+    return accuracy_report(predictions, targets, hybrid.PREDICTORS)
 
 
 def hybrid_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's recommended businesses, reordered by the hybrid prediction."""
     ratings = stage(training_ratings(spark, folder))
-    return HybridModel.fit(ratings, catalogs(spark, folder)).recommend()
+    return hybrid.hybrid_recommendations(ratings, catalogs(spark, folder))
 
 
 def latent_factor_predictions(spark: SparkSession, folder: str) -> DataFrame:

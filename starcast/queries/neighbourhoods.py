@@ -21,6 +21,11 @@ def _model(spark: SparkSession, folder: str) -> NeighbourhoodModel:
     )
 
 
+def _predictions(spark: SparkSession, folder: str) -> DataFrame:
+    training, pairs = training_ratings(spark, folder), target_pairs(spark, folder)
+    return neighbourhood.predict_once(training, pairs, *users_and_businesses(spark, folder))
+
+
 def user_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's ratings as one list."""
     return ratings.user_histories(training_ratings(spark, folder))
@@ -91,7 +96,7 @@ def similarity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_cf_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The neighbourhood prediction for every target, and the path by which it came about."""
-    return _model(spark, folder).predict(target_pairs(spark, folder)).drop("baseline")
+    return _predictions(spark, folder).drop("baseline")
 
 
 def item_cf_skip_undefined(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +116,7 @@ def target_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def cf_path_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How often and why the neighbourhood predictor falls back, and its error in each case."""
-    predictions = _model(spark, folder).predict(target_pairs(spark, folder))
+    predictions = _predictions(spark, folder)
     return neighbourhood.path_coverage(predictions, read_table(spark, folder, "target_pairs"))
 
 

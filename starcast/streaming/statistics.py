@@ -14,6 +14,7 @@ from starcast.operators.checkins import peak_weekdays
 from starcast.operators.co_ratings import BUSINESS_PAIR, RatingMatrix, co_rating_sums
 from starcast.operators.feed import latest_events, usable_events
 from starcast.operators.ratings import PAIR, usable_ratings
+from starcast.operators.skew import as_lookup
 from starcast.session import concurrently
 from starcast.sources.scratch import stage
 from starcast.sources.tables import SCHEMAS
@@ -140,7 +141,7 @@ class CoRaterGrowth(StreamJob):
         rated = known.union(new)
 
         # A count grows only if a user of this batch rated both businesses, one of them just now.
-        partners = rated.join(new.select("user_id").distinct(), "user_id", "left_semi")
+        partners = rated.join(as_lookup(new.select("user_id").distinct()), "user_id", "left_semi")
         touched, reachable = concurrently(
             self.spark,
             *(partial(stage, rows.select("business_id").distinct()) for rows in (new, partners)),

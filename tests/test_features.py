@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.attributes import attribute_flags, fit_vocabulary, flatten_attributes
+from starcast.operators.checkins import peak_weekdays
 from starcast.operators.encoding import Catalogs, FeatureEncoder, FeatureSpace
 from starcast.operators.features import business_features, fill_values
 from starcast.operators.scaling import Scaler, approximate_quartiles, exact_quartiles
@@ -60,7 +61,7 @@ def test_an_oversized_vocabulary_is_refused_and_not_cut(catalogs):
 
 def test_a_business_needs_flags_and_checkins_to_have_features(catalogs):
     assert_rows(
-        business_features(catalogs.businesses, catalogs.checkins, []),
+        business_features(catalogs.businesses, peak_weekdays(catalogs.checkins), []),
         [("a", 3.0, 2, 1, 0, []), ("b", 3.5, 3, 0, 1, [])],
     )
 

@@ -10,7 +10,7 @@ from starcast.operators.annealing import Annealing
 from starcast.operators.boosting import Schedule, TrainingSet, boost, rmse_by_round, stopping_round
 from starcast.operators.factors import FactorModel, FactorSettings
 from starcast.operators.feature_model import FeatureModel, Trainer
-from starcast.operators.hybrid import HybridModel
+from starcast.operators.hybrid import hybrid_recommendations
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import PAIR, usable_ratings
 from starcast.queries import models
@@ -141,9 +141,9 @@ def test_only_a_completely_saved_model_is_loaded(trainer, model, known, labelled
     assert_rows(reloaded.predict(labelled), rows_of(model.predict(labelled)))
 
 
-def test_hybrid_recommendations_reorder_the_neighbourhood_ones(ratings, known, model):
+def test_hybrid_recommendations_reorder_the_neighbourhood_ones(ratings, known):
     neighbourhood = NeighbourhoodModel.fit(ratings, known.users, known.businesses)
-    reordered = rows_of(HybridModel(neighbourhood, model).recommend())
+    reordered = rows_of(hybrid_recommendations(ratings, known))
     assert_rows(neighbourhood.recommend().select(PAIR), [row[:2] for row in reordered])
     assert all(math.isclose(row[4], 0.05 * row[2] + 0.95 * row[3]) for row in reordered)
     by_place = sorted(reordered, key=lambda row: (row[0], row[5]))

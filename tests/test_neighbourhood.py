@@ -11,7 +11,7 @@ import pytest
 from starcast.operators.baseline import fit_biases
 from starcast.operators.clusters import connected_components
 from starcast.operators.co_ratings import RatingMatrix, co_rating_sums
-from starcast.operators.neighbourhood import NeighbourhoodModel
+from starcast.operators.neighbourhood import NeighbourhoodModel, predict_once
 from starcast.operators.similarity import deviation_matrix, item_similarity, shared_audiences
 from starcast.queries import neighbourhoods, neighbourhoods_sql
 from starcast.queries.common import target_pairs, training_ratings, users_and_businesses
@@ -144,6 +144,17 @@ def test_long_histories_change_no_prediction(spark, awkward_tables):
     assert_matches_sql(model.recommend(), sql.TOP_RECOMMENDATIONS, folder)
 
 
+def test_a_few_pairs_get_the_predictions_they_get_among_many(spark, table, small_tables):
+    among_many = run_sql(neighbourhoods_sql.ITEM_CF_PREDICTIONS, small_tables).to_pylist()
+    expected = sorted(tuple(row.values()) for row in among_many)[:12]
+    predictions = predict_once(
+        training_ratings(spark, small_tables),
+        table([row[:2] for row in expected], PAIRS),
+        *users_and_businesses(spark, small_tables),
+    )
+    assert_rows(predictions.drop("baseline"), expected)
+
+
 def test_accounts_that_rated_everything_are_counted_without_pairing_their_ratings(spark, table):
     # Pairing these two histories would make ten billion rows.
     everything = spark.range(200_000).selectExpr("concat('bot', id % 2)", "concat('b', id DIV 2)")
