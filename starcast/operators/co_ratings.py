@@ -15,6 +15,7 @@ treatments, both exact:
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numbers import total
 from starcast.operators.ratings import PAIR, rating_counts
 from starcast.operators.skew import tiled_join, top_per_group
+from starcast.session import concurrently
 from starcast.sources.scratch import stage, stage_measured
 
 BUSINESS_PAIR = ["business_a", "business_b"]
@@ -76,6 +78,37 @@ class RatingMatrix:
         return self.ratings.join(self.long.users, "user_id", "left_anti")
 
 
+@dataclass(frozen=True)
+class AffectedRegion:
+    """The business pairs whose sums some new or changed ratings can have altered.
+
+    One end of such a pair is ``touched``, as it has a changed rating. Both ends are ``reachable``,
+    as that rating's user rated both. Recomputing these pairs needs no other business's ratings.
+    """
+
+    touched: DataFrame
+    reachable: DataFrame
+
+    @classmethod
+    def around(cls, changed: DataFrame, ratings: DataFrame) -> "AffectedRegion":
+        """The region of the ``changed`` ratings, which ``ratings`` already include."""
+        users = stage(changed.select("user_id").distinct())
+        histories = ratings.join(users, "user_id", "left_semi")
+        ids = [rows.select("business_id").distinct() for rows in (changed, histories)]
+        return cls(*concurrently(ratings.sparkSession, *(partial(stage, rows) for rows in ids)))
+
+    def ratings_of(self, ratings: DataFrame) -> DataFrame:
+        """The ratings that the region's pairs are computed from."""
+        return ratings.join(self.reachable, "business_id", "left_semi")
+
+    def pairs_of(self, pairs: DataFrame) -> DataFrame:
+        """The rows of a table of business pairs that lie in the region."""
+        is_touched = self.touched.withColumn("touched", F.lit(True))
+        ends = stage(self.reachable.join(is_touched, "business_id", "left"))
+        inside = pairs.join(_side(ends, "a"), "business_a").join(_side(ends, "b"), "business_b")
+        return inside.where("touched_a OR touched_b").select(pairs.columns)
+
+
 def co_rating_sums(
     matrix: RatingMatrix,
     terms: Mapping[str, Column] | None = None,

@@ -58,12 +58,13 @@ def _check_ratings(
 def validate_inputs(training: DataFrame, targets: DataFrame, catalogs: Catalogs) -> DataFrame:
     """Count the raw input rows that a job will ignore, merge or need a fallback for."""
     size = F.count("*")
-    bad_slots = F.map_filter("slots", lambda slot, n: weekday_of(slot).isNull() | n.isNull())
+    unknown_weekday = F.exists(F.map_keys("slots"), lambda slot: weekday_of(slot).isNull())
+    missing_count = F.exists(F.map_values("slots"), F.isnull)
     user_checks = {"missing_number": F.count_if(finite("average_stars").isNull())}
     business_checks = {"missing_number": F.count_if(~has_catalog_numbers())}
     checkin_checks = {
         "null_id": F.count_if(F.isnull("business_id")),
-        "bad_slot": F.count_if(F.size(bad_slots) > 0),
+        "bad_slot": F.count_if(unknown_weekday | missing_count),
     }
     reports = [
         _check_ratings(training, "train_ratings", catalogs),

@@ -5,18 +5,18 @@ stops halfway has therefore changed nothing that readers see, and its rerun redo
 Events that are already merged change nothing.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.co_ratings import BUSINESS_PAIR, RatingMatrix
+from starcast.operators.co_ratings import BUSINESS_PAIR, AffectedRegion, RatingMatrix
 from starcast.operators.feed import latest_events, unusable_events
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import PAIR
 from starcast.operators.similarity import deviation_matrix, item_similarity
+from starcast.operators.skew import as_lookup
 from starcast.session import concurrently
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.scratch import scratch_scope, stage
@@ -41,9 +41,10 @@ class RatingUpdate:
     # All ratings as they will be.
     merged: DataFrame
 
-    def touched(self, key: str) -> DataFrame:
-        """The distinct users or businesses with a new or different rating."""
-        return stage(self.changes.where("stars_changed").select(key).distinct())
+    @property
+    def changed_ratings(self) -> DataFrame:
+        """The ratings that are new or have different stars."""
+        return self.changes.where("stars_changed")
 
 
 class RatingStore:
@@ -107,15 +108,6 @@ class RatingStore:
         return self.table.read()
 
 
-def _having_any(rows: DataFrame, id_lists: Sequence[DataFrame]) -> DataFrame:
-    """The rows that match one of several single-column tables of distinct ids, each by its name."""
-    marks = [f"_listed_{index}" for index in range(len(id_lists))]
-    marked = rows
-    for ids, mark in zip(id_lists, marks, strict=True):
-        marked = marked.join(ids.withColumn(mark, F.lit(True)), ids.columns, "left")
-    return marked.where(F.coalesce(*marks)).select(rows.columns)
-
-
 class SimilarityStore:
     """The similarity table of the stored ratings, against a fixed business catalog."""
 
@@ -140,26 +132,28 @@ class SimilarityStore:
         """Merge a feed into the ratings and bring the similarities up to date."""
         with scratch_scope(self.spark):
             update = self.ratings.prepare(feed)
-            self.follow(update, self.deviations(update.merged))
+            self.follow(update)
             self.ratings.commit(update)
 
     def deviations(self, ratings: DataFrame) -> RatingMatrix:
         """Ratings centred on this store's catalog."""
         return deviation_matrix(ratings.select(*PAIR, "stars"), self.businesses)
 
-    def follow(self, update: RatingUpdate, deviations: RatingMatrix) -> None:
-        """Recompute the pairs that involve a touched business, and commit those that differ.
+    def follow(self, update: RatingUpdate) -> None:
+        """Recompute the pairs that an update can have affected, and commit those that differ.
 
         Recomputing, rather than adjusting stored sums, needs no rows for the many pairs with too
         few common raters, and lets no rounding error build up from one refresh to the next.
         """
-        touched = update.touched("business_id")
-        stored = _having_any(
-            self.table.read(before=update.commit), [touched.toDF(end) for end in BUSINESS_PAIR]
+        region = AffectedRegion.around(update.changed_ratings, update.merged)
+        deviations, stored = concurrently(
+            self.spark,
+            partial(self.deviations, region.ratings_of(update.merged)),
+            partial(region.pairs_of, self.table.read(before=update.commit)),
         )
         same_value = f"abs(similarity - old.similarity) <= {_SAME_VALUE}"
         differences = stage(
-            item_similarity(deviations, involving=touched)
+            item_similarity(deviations, involving=region.touched)
             .join(_as_old(stored, BUSINESS_PAIR), BUSINESS_PAIR, "full")
             .where(f"(co_raters = old.co_raters AND {same_value}) IS NOT TRUE")
             .drop("old")
@@ -199,9 +193,8 @@ class PredictionStore:
         """Merge a feed, and rescore the pairs whose user's ratings or business's weights moved."""
         with scratch_scope(self.spark):
             update = self.ratings.prepare(feed)
-            deviations = self.similarities.deviations(update.merged)
-            self.similarities.follow(update, deviations)
-            self._rescore(update, self._model(deviations, before=update.commit + 1))
+            self.similarities.follow(update)
+            self._rescore(update)
             self.ratings.commit(update)
 
     def read(self) -> DataFrame:
@@ -212,13 +205,26 @@ class PredictionStore:
         similarity = self.similarities.table.read(before)
         return NeighbourhoodModel(deviations, similarity, self.users, self.similarities.businesses)
 
-    def _rescore(self, update: RatingUpdate, model: NeighbourhoodModel) -> None:
+    def _stale(self, update: RatingUpdate) -> DataFrame:
         moved = self.similarities.table.changes(update.commit)
-        reweighted = moved.select(F.explode(F.array(BUSINESS_PAIR)).alias("business_id")).distinct()
-        causes = concurrently(
-            self.spark, partial(update.touched, "user_id"), partial(stage, reweighted)
+        reweighted = moved.select(F.explode(F.array(BUSINESS_PAIR)).alias("business_id"))
+        rerated = update.changed_ratings.select("user_id")
+
+        def marked(ids: DataFrame, mark: str) -> DataFrame:
+            return as_lookup(ids.distinct().withColumn(mark, F.lit(True)))
+
+        return (
+            self.table.read(before=update.commit)
+            .join(marked(rerated, "rerated"), "user_id", "left")
+            .join(marked(reweighted, "reweighted"), "business_id", "left")
+            .where("rerated OR reweighted")
         )
-        stale = stage(_having_any(self.table.read(before=update.commit), causes))
+
+    def _rescore(self, update: RatingUpdate) -> None:
+        stale = stage(self._stale(update))
+        users = as_lookup(stale.select("user_id").distinct())
+        histories = self.similarities.deviations(update.merged.join(users, "user_id", "left_semi"))
+        model = self._model(histories, before=update.commit + 1)
         changed = (
             model.predict(stale)
             .join(_as_old(stale, PAIR), PAIR)

@@ -27,36 +27,36 @@ def stream_cf_scoring(spark: SparkSession, folder: str) -> DataFrame:
     ratings = training_ratings(spark, folder)
     model = NeighbourhoodModel.fit(ratings, *users_and_businesses(spark, folder))
     job = NeighbourhoodScoring(spark, new_folder(spark, "stream"), model)
-    return job.catch_up(replay_table(spark, folder, "target_pairs"))
+    return replay_table(job, folder, "target_pairs")
 
 
 def stream_hybrid_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """One blended prediction per pair, from a stream of targets and a model saved beforehand."""
     ratings = stage(training_ratings(spark, folder))
     job = HybridScoring.prepare(new_folder(spark, "stream"), ratings, catalogs(spark, folder))
-    return job.catch_up(replay_table(spark, folder, "target_pairs"))
+    return replay_table(job, folder, "target_pairs")
 
 
 def stream_peak_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Each business's busiest weekday, kept current from a stream of check-ins."""
     job = PeakWeekdays(spark, new_folder(spark, "stream"))
-    return job.catch_up(replay_table(spark, folder, "checkins"))
+    return replay_table(job, folder, "checkins")
 
 
 def stream_business_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Each business's live average, in which a user's newer rating replaces their older one."""
     job = BusinessAverages(spark, new_folder(spark, "stream"))
-    return job.catch_up(replay_table(spark, folder, "rating_feed"))
+    return replay_table(job, folder, "rating_feed")
 
 
 def stream_co_rater_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The co-rater counts that grew as ratings streamed in, before and after."""
     job = CoRaterGrowth(spark, new_folder(spark, "stream"))
     job.initialize(training_ratings(spark, folder).select(PAIR))
-    return job.catch_up(replay_table(spark, folder, "rating_feed"))
+    return replay_table(job, folder, "rating_feed")
 
 
 def stream_daily_error(spark: SparkSession, folder: str) -> DataFrame:
     """How far the baseline is from incoming ratings, day by day."""
     job = DailyError(spark, new_folder(spark, "stream"), *users_and_businesses(spark, folder))
-    return job.catch_up(replay_table(spark, folder, "rating_feed"))
+    return replay_table(job, folder, "rating_feed")

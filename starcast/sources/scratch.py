@@ -42,9 +42,9 @@ def _run_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path. It lasts until the enclosing scratch scope, or else the application, ends."""
-    parent = _scope_folder.get() or _run_folder(spark, shared_folder(spark))
+def new_folder(spark: SparkSession, label: str, *, scoped: bool = True) -> str:
+    """An unused path that lasts as long as the application or, if ``scoped``, the current scope."""
+    parent = (scoped and _scope_folder.get()) or _run_folder(spark, shared_folder(spark))
     return f"{parent}/{label}-{uuid4().hex[:16]}"
 
 
@@ -61,15 +61,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, *, scoped: bool = True) -> DataFrame:
     """Compute rows once, store them as Parquet and return a scan of the copy.
 
     Besides cutting lineage this tells the optimizer their true size. A join against a staged
     table is broadcast only if the table measures small, and is otherwise a plain shuffle join
-    whose hot keys adaptive execution can split. ``spark`` moves the result to another session.
+    whose hot keys adaptive execution can split.
+
+    ``spark`` moves the result to another session. Unless ``scoped``, it outlives scratch scopes.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = new_folder(spark, "stage", scoped=scoped)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

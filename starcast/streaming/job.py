@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starcast.session import settings_overridden
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.scratch import scratch_scope, stage
 
@@ -35,24 +36,30 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Start or resume. With ``every``, such as "1 minute", run until stopped.
 
-        Without it, the query ends once it has handled everything that has arrived.
+        Without it, the query ends once it has handled everything that has arrived. The first start
+        fixes ``state_partitions`` for good; the default is the session's shuffle partitions.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._apply_in_scope)
-            .start()
         )
+        # A query takes its own copy of the session's settings when it starts.
+        overrides = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+        with settings_overridden(stream.sparkSession, overrides):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Handle everything that has arrived since the last run, stop, and return ``read()``."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
         return self.read()
 
     def _apply_in_scope(self, batch: DataFrame, batch_id: int) -> None:

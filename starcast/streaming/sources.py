@@ -4,8 +4,14 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.session import task_count
 from starcast.sources.scratch import new_folder
 from starcast.sources.tables import SCHEMAS, read_table
+from starcast.streaming.job import StreamJob
+
+# Input rows per partition of a replayed stream's state.
+_MIN_STATE_ROWS = 2_000
+_MAX_STATE_ROWS = 2_000_000
 
 
 def stream_table(
@@ -18,11 +24,12 @@ def stream_table(
     return reader.parquet(landing_folder)
 
 
-def replay_table(spark: SparkSession, folder: str, name: str, batches: int = 2) -> DataFrame:
-    """A whole stored table as a stream of about ``batches`` batches, to backfill a job."""
+def replay_table(job: StreamJob, folder: str, name: str, batches: int = 2) -> DataFrame:
+    """Stream a whole stored table through a new job in about ``batches`` batches."""
+    spark = job.spark
     rows = read_table(spark, folder, name)
-    landing_folder = new_folder(spark, name)
-    batch_rows = math.ceil(rows.count() / batches)
-    rows.write.option("maxRecordsPerFile", batch_rows).parquet(landing_folder)
+    size, landing_folder = rows.count(), new_folder(spark, name)
+    rows.write.option("maxRecordsPerFile", math.ceil(size / batches)).parquet(landing_folder)
     files = spark.read.schema(rows.schema).parquet(landing_folder).inputFiles()
-    return stream_table(spark, landing_folder, name, math.ceil(len(files) / batches))
+    stream = stream_table(spark, landing_folder, name, math.ceil(len(files) / batches))
+    return job.catch_up(stream, task_count(spark, size, _MIN_STATE_ROWS, _MAX_STATE_ROWS))

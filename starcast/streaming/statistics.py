@@ -3,19 +3,20 @@
 Events count however late they come, so no job here sets a watermark.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import denoised
 from starcast.operators.baseline import with_baseline
 from starcast.operators.checkins import peak_weekdays
-from starcast.operators.co_ratings import BUSINESS_PAIR, RatingMatrix, co_rating_sums
+from starcast.operators.co_ratings import (
+    BUSINESS_PAIR,
+    AffectedRegion,
+    RatingMatrix,
+    co_rating_sums,
+)
 from starcast.operators.feed import latest_events, usable_events
 from starcast.operators.ratings import PAIR, usable_ratings
-from starcast.operators.skew import as_lookup
-from starcast.session import concurrently
 from starcast.sources.scratch import stage
 from starcast.sources.tables import SCHEMAS
 from starcast.streaming.job import StreamJob
@@ -139,19 +140,13 @@ class CoRaterGrowth(StreamJob):
         self.rated.write(commit, unseen.withColumn("batch", F.lit(commit).cast("bigint")))
         new = self.rated.changes(commit).select(known.columns)
         rated = known.union(new)
-
-        # A count grows only if a user of this batch rated both businesses, one of them just now.
-        partners = rated.join(as_lookup(new.select("user_id").distinct()), "user_id", "left_semi")
-        touched, reachable = concurrently(
-            self.spark,
-            *(partial(stage, rows.select("business_id").distinct()) for rows in (new, partners)),
-        )
+        region = AffectedRegion.around(new, rated)
         terms = {
             "previous_co_raters": F.expr("int(batch_a IS NULL AND batch_b IS NULL)"),
             "gained": F.expr(f"int(greatest(batch_a, batch_b) = {commit})"),
         }
-        matrix = RatingMatrix.of(rated.join(reachable, "business_id", "left_semi"))
-        recounted = co_rating_sums(matrix, terms, involving=touched)
+        matrix = RatingMatrix.of(region.ratings_of(rated))
+        recounted = co_rating_sums(matrix, terms, involving=region.touched)
         self.counts.write(commit, recounted.where("gained > 0"))
 
     def read(self) -> DataFrame:

@@ -1,10 +1,11 @@
 """Fixtures: one Spark session, the sample tables, and a folder of awkward tables."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from starcast.session import build_session
+from starcast.session import build_session, settings_overridden
 from starcast.sources.tables import SCHEMAS, small_table
 from tests.awkward_tables import write_awkward_tables
 
@@ -47,16 +48,5 @@ def table(spark):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    previous = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(settings_overridden(spark, settings))
