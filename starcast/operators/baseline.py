@@ -50,10 +50,15 @@ def with_business_average(rows: DataFrame, businesses: DataFrame) -> DataFrame:
     return _with_average(rows, businesses, "business_id", "stars", "business_average")
 
 
+def midpoint() -> Column:
+    """Halfway between ``user_average`` and ``business_average``."""
+    return F.expr("(user_average + business_average) / 2")
+
+
 def with_baseline(rows: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
     """Add both catalog averages and their midpoint, the ``baseline``."""
     averaged = with_business_average(with_user_average(rows, users), businesses)
-    return averaged.withColumn("baseline", F.expr("(user_average + business_average) / 2"))
+    return averaged.withColumn("baseline", midpoint())
 
 
 def fit_biases(

@@ -124,7 +124,8 @@ def boost(training: TrainingSet, schedule: Schedule) -> BoostingRun:
     """Boost at a constant rate until patience or the rounds run out.
 
     Spark ML can neither wait out rounds without gain nor resume a fit. So the number of rounds
-    doubles from fit to fit until the stopping rule fires, which at most doubles the work.
+    doubles from fit to fit until the stopping rule fires. The earlier fits together cost about
+    as much as the last one.
     """
     learner = GBTRegressor(
         featuresCol="vector",

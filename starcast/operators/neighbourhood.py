@@ -4,37 +4,25 @@ A prediction starts from the baseline and moves by how far the user's ratings of
 businesses, the neighbours, lie from those businesses' catalog stars.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.numbers import (
-    clip,
-    denoised,
-    root_mean_square,
-    signed_power,
-    snap_to_zero,
-    total,
-)
+from starcast.functions.numbers import clip, denoised, snap_to_zero
 from starcast.operators.baseline import STAR_RANGE, with_baseline
 from starcast.operators.co_ratings import BUSINESS_PAIR, MIN_CO_RATERS, TILE_ROWS, RatingMatrix
-from starcast.operators.evaluation import label_counts
 from starcast.operators.ratings import PAIR
 from starcast.operators.similarity import (
     AMPLIFICATION,
     both_directions,
     deviation_matrix,
     item_similarity,
-    most_similar,
 )
 from starcast.operators.skew import as_lookup, tiled_join, top_per_group
 from starcast.session import concurrently
 from starcast.sources.scratch import stage, stage_measured
-from starcast.sources.tables import small_table
 
 # The ways a prediction can come about. All but the last fall back to the baseline.
 PATHS = ("cold_user", "undefined_neighbour", "zero_weight", "neighbours")
@@ -43,20 +31,21 @@ PATHS = ("cold_user", "undefined_neighbour", "zero_weight", "neighbours")
 _FEW_PAIRS = 0.02
 
 
-def _adjustment(weight: Column) -> Column:
+def adjustment_by(weight: Column) -> Column:
     """Aggregate: the neighbours' weighted mean deviation, null if no weight is non-zero."""
     return F.try_divide(F.sum(weight * F.col("deviation")), F.sum(F.abs(weight)))
 
 
-def _as_neighbours(ratings: DataFrame) -> DataFrame:
-    return ratings.withColumnRenamed("business_id", "neighbour_id")
-
-
-def _prediction(adjustment: Column) -> Column:
+def adjusted_baseline(adjustment: Column) -> Column:
+    """The prediction: ``baseline`` plus the adjustment, if there is one, within the star range."""
     adjusted = F.col("baseline") + F.coalesce(adjustment, F.lit(0.0))
     return snap_to_zero(clip(adjusted, *STAR_RANGE))
 
 
+def _as_neighbours(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumnRenamed("business_id", "neighbour_id")
+
+
 @dataclass(frozen=True)
 class NeighbourhoodModel:
     """Rating deviations, the similarity table and the two catalogs, all as distributed tables.
@@ -95,7 +84,7 @@ class NeighbourhoodModel:
             .agg(
                 F.bool_or("has_history").alias("has_history"),
                 F.bool_or("is_undefined").alias("is_undefined"),
-                _adjustment(F.col("weight")).alias("adjustment"),
+                adjustment_by(F.col("weight")).alias("adjustment"),
             )
         )
         cold_user, undefined_neighbour, zero_weight, neighbours = PATHS
@@ -105,7 +94,7 @@ class NeighbourhoodModel:
             .when(F.col("adjustment").isNull(), zero_weight)
             .otherwise(neighbours)
         )
-        prediction = _prediction(F.when(~F.col("is_undefined"), F.col("adjustment")))
+        prediction = adjusted_baseline(F.when(~F.col("is_undefined"), F.col("adjustment")))
         return self._with_baseline(summary).select(
             *PAIR, prediction.alias("prediction"), path.alias("path"), "baseline"
         )
@@ -144,29 +133,6 @@ class NeighbourhoodModel:
             *PAIR, "neighbour_id", "deviation", "weight", contribution.alias("contribution")
         )
 
-    def recommend(self, count: int = 10, similar_count: int = 10) -> DataFrame:
-        """Each user's ``count`` best unrated businesses: ``place``, ``support`` and ``score``.
-
-        A rating supports the ``similar_count`` businesses most like the rated one, so the work
-        grows with the ratings and not with users times businesses.
-        """
-        entry = F.struct(F.col("similar_id").alias("business_id"), "weight")
-        lists = stage(
-            most_similar(self.similarity, similar_count)
-            .groupBy("business_id")
-            .agg(F.collect_list(entry).alias("supported"))
-        )
-
-        def with_lists(ratings: DataFrame) -> DataFrame:
-            return ratings.join(lists, "business_id", "left")
-
-        # Gathering a short history before its lists are unfolded makes the later steps local.
-        short = with_lists(self.deviations.short_ratings).repartition("user_id")
-        best = self._best_supported(short, count)
-        if self.deviations.long is None:
-            return best
-        return best.union(self._best_supported(with_lists(self.deviations.long.ratings), count))
-
     def neighbours(self, pairs: DataFrame) -> DataFrame:
         """The evidence on each pair, as rows that one aggregation by pair turns into a prediction.
 
@@ -184,25 +150,6 @@ class NeighbourhoodModel:
         own_rows = pairs.withColumns({"has_history": F.lit(False), "is_undefined": F.lit(False)})
         return rows.unionByName(own_rows, allowMissingColumns=True)
 
-    def _best_supported(self, ratings: DataFrame, count: int) -> DataFrame:
-        # The rated business joins its own list without a weight, which saves an anti join.
-        rated = F.struct("business_id", F.lit(None).cast("double").alias("weight"))
-        entries = F.concat(F.array(rated), F.coalesce("supported", F.array()))
-        candidates = (
-            ratings.select("user_id", "deviation", F.inline(entries))
-            .groupBy(PAIR)
-            .agg(
-                F.bool_or(F.isnull("weight")).alias("is_rated"),
-                F.count("*").alias("support"),
-                _adjustment(F.col("weight")).alias("adjustment"),
-            )
-            .where("NOT is_rated")
-        )
-        scored = self._with_baseline(candidates).selectExpr("*", "baseline + adjustment AS score")
-        order = [denoised("score").desc(), F.desc("support"), "business_id"]
-        best = top_per_group(scored, ["user_id"], order, count)
-        return best.select("user_id", "place", "business_id", "support", "score")
-
     def _from_shorter_side(self, pairs: DataFrame) -> DataFrame:
         """Neighbours for users with long histories.
 
@@ -247,10 +194,10 @@ class NeighbourhoodModel:
     def _predict_from(self, neighbours: DataFrame) -> DataFrame:
         summary = neighbours.groupBy(PAIR).agg(
             F.count_if(F.col("weight") != 0).alias("neighbours_used"),
-            _adjustment(F.col("weight")).alias("adjustment"),
+            adjustment_by(F.col("weight")).alias("adjustment"),
         )
         return self._with_baseline(summary).select(
-            *PAIR, "neighbours_used", _prediction(F.col("adjustment")).alias("prediction")
+            *PAIR, "neighbours_used", adjusted_baseline(F.col("adjustment")).alias("prediction")
         )
 
 
@@ -271,87 +218,3 @@ def predict_once(
         involving = stage(pairs.select("business_id").distinct())
     similarity = stage(item_similarity(deviations, involving=involving))
     return NeighbourhoodModel(deviations, similarity, users, businesses).predict(pairs)
-
-
-def path_coverage(predictions: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each path, how many pairs took it, and their error beside that of the baseline."""
-    predictions = stage(predictions)
-    errors = predictions.join(label_counts(targets), PAIR).selectExpr(
-        "path", "copies", "prediction - stars AS error", "baseline - stars AS baseline_error"
-    )
-    # Rows without a pair keep the paths that no pair took.
-    paths = small_table(predictions.sparkSession, [(path,) for path in PATHS], "path string")
-    by_path = stage(
-        errors.unionByName(predictions.select("path", "user_id"), allowMissingColumns=True)
-        .unionByName(paths, allowMissingColumns=True)
-        .groupBy("path")
-        .agg(
-            F.count("user_id").alias("targets"),
-            total("copies").alias("n"),
-            root_mean_square(F.col("error"), "copies").alias("rmse"),
-            root_mean_square(F.col("baseline_error"), "copies").alias("baseline_rmse"),
-        )
-    )
-    share = F.try_divide(F.col("targets"), by_path.agg(F.sum("targets")).scalar())
-    return by_path.select("path", "targets", share.alias("share"), "n", "rmse", "baseline_rmse")
-
-
-def parameter_sweep(
-    ratings: DataFrame,
-    targets: DataFrame,
-    users: DataFrame,
-    businesses: DataFrame,
-    minimums: Sequence[int] = (2, 3, 5),
-    exponents: Sequence[float] = (1.0, 1.5, 2.5),
-) -> DataFrame:
-    """Error and reach on labelled targets for each minimum overlap, exponent and fallback rule.
-
-    Similarities are computed once, for the lowest minimum, and one pass over the neighbours
-    serves all settings.
-    """
-    model = NeighbourhoodModel.fit(ratings, users, businesses, min(minimums))
-    labels = stage(label_counts(targets))
-    grid = list(product(minimums, map(float, exponents)))
-
-    def outcome(minimum: int, exponent: float) -> Column:
-        enough = F.col("co_raters") >= minimum
-        return F.struct(
-            F.lit(minimum).alias("min_co_raters"),
-            F.lit(exponent).alias("exponent"),
-            (F.count_if(F.col("is_undefined") | ~enough) > 0).alias("is_undefined"),
-            _adjustment(F.when(enough, signed_power("similarity", exponent))).alias("adjustment"),
-        )
-
-    outcomes = (
-        model.neighbours(labels.select(PAIR).distinct())
-        .groupBy(PAIR)
-        .agg(F.array([outcome(*setting) for setting in grid]).alias("outcomes"))
-    )
-    rules = ["baseline", "skip"]
-    setting = ["min_co_raters", "exponent", "on_undefined"]
-    adjustment = F.expr("if(is_undefined AND on_undefined = 'baseline', NULL, adjustment)")
-    errors = (
-        with_baseline(outcomes.join(labels, PAIR), users, businesses)
-        .select("baseline", "stars", "copies", F.inline("outcomes"))
-        .withColumn("on_undefined", F.explode(F.lit(rules)))
-        .select(
-            *setting,
-            "copies",
-            F.when(adjustment.isNotNull(), F.col("copies")).alias("adjusted_copies"),
-            (_prediction(adjustment) - F.col("stars")).alias("error"),
-        )
-    )
-    all_settings = small_table(
-        ratings.sparkSession,
-        [(*point, rule) for point, rule in product(grid, rules)],
-        "min_co_raters int, exponent double, on_undefined string",
-    )
-    return (
-        errors.unionByName(all_settings, allowMissingColumns=True)
-        .groupBy(setting)
-        .agg(
-            total("copies").alias("n"),
-            total("adjusted_copies").alias("from_neighbours"),
-            root_mean_square(F.col("error"), "copies").alias("rmse"),
-        )
-    )

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators import baseline, clusters, neighbourhood, ratings, similarity
+from starcast.operators import baseline, clusters, ratings, similarity
 from starcast.operators.co_ratings import TILE_ROWS, RatingMatrix, co_rating_sums
-from starcast.operators.neighbourhood import NeighbourhoodModel
+from starcast.operators.neighbourhood import NeighbourhoodModel, predict_once
+from starcast.operators.neighbourhood_tuning import parameter_sweep, path_coverage
 from starcast.operators.ratings import PAIR
+from starcast.operators.recommendation import recommend
 from starcast.queries.common import target_pairs, training_ratings, users_and_businesses
 from starcast.sources.tables import read_table
 
@@ -23,7 +25,7 @@ def _model(spark: SparkSession, folder: str) -> NeighbourhoodModel:
 
 def _predictions(spark: SparkSession, folder: str) -> DataFrame:
     training, pairs = training_ratings(spark, folder), target_pairs(spark, folder)
-    return neighbourhood.predict_once(training, pairs, *users_and_businesses(spark, folder))
+    return predict_once(training, pairs, *users_and_businesses(spark, folder))
 
 
 def user_histories(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,12 +119,12 @@ def target_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def cf_path_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How often and why the neighbourhood predictor falls back, and its error in each case."""
     predictions = _predictions(spark, folder)
-    return neighbourhood.path_coverage(predictions, read_table(spark, folder, "target_pairs"))
+    return path_coverage(predictions, read_table(spark, folder, "target_pairs"))
 
 
 def cf_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The neighbourhood predictor's error and reach under eighteen settings."""
-    return neighbourhood.parameter_sweep(
+    return parameter_sweep(
         training_ratings(spark, folder),
         read_table(spark, folder, "target_pairs"),
         *users_and_businesses(spark, folder),
@@ -131,4 +133,4 @@ def cf_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For every user, ten unrated businesses from those most similar to the ones they rated."""
-    return _model(spark, folder).recommend()
+    return recommend(_model(spark, folder))

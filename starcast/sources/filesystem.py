@@ -26,7 +26,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = locate(spark, path)
-    return system.exists(location)
+    # HDFS raises an error when asked about a path below a plain file.
+    return not system.isFile(location.getParent()) and system.exists(location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

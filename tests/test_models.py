@@ -13,6 +13,7 @@ from starcast.operators.feature_model import FeatureModel, Trainer
 from starcast.operators.hybrid import hybrid_recommendations
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import PAIR, usable_ratings
+from starcast.operators.recommendation import recommend
 from starcast.queries import models
 from starcast.queries.common import catalogs, target_pairs, training_ratings, users_and_businesses
 from starcast.sources.scratch import stage
@@ -144,7 +145,7 @@ def test_only_a_completely_saved_model_is_loaded(trainer, model, known, labelled
 def test_hybrid_recommendations_reorder_the_neighbourhood_ones(ratings, known):
     neighbourhood = NeighbourhoodModel.fit(ratings, known.users, known.businesses)
     reordered = rows_of(hybrid_recommendations(ratings, known))
-    assert_rows(neighbourhood.recommend().select(PAIR), [row[:2] for row in reordered])
+    assert_rows(recommend(neighbourhood).select(PAIR), [row[:2] for row in reordered])
     assert all(math.isclose(row[4], 0.05 * row[2] + 0.95 * row[3]) for row in reordered)
     by_place = sorted(reordered, key=lambda row: (row[0], row[5]))
     assert by_place == sorted(reordered, key=lambda row: (row[0], -row[4], row[1]))

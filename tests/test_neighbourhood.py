@@ -12,6 +12,7 @@ from starcast.operators.baseline import fit_biases
 from starcast.operators.clusters import connected_components
 from starcast.operators.co_ratings import RatingMatrix, co_rating_sums
 from starcast.operators.neighbourhood import NeighbourhoodModel, predict_once
+from starcast.operators.recommendation import recommend
 from starcast.operators.similarity import deviation_matrix, item_similarity, shared_audiences
 from starcast.queries import neighbourhoods, neighbourhoods_sql
 from starcast.queries.common import target_pairs, training_ratings, users_and_businesses
@@ -141,7 +142,7 @@ def test_long_histories_change_no_prediction(spark, awkward_tables):
     assert_matches_sql(model.predict_skipping_undefined(pairs), sql.ITEM_CF_SKIP_UNDEFINED, folder)
     assert_matches_sql(model.predict_from_nearest(pairs), sql.ITEM_CF_NEAREST_POSITIVE, folder)
     assert_matches_sql(model.explain(pairs), sql.TARGET_NEIGHBOURS, folder)
-    assert_matches_sql(model.recommend(), sql.TOP_RECOMMENDATIONS, folder)
+    assert_matches_sql(recommend(model), sql.TOP_RECOMMENDATIONS, folder)
 
 
 def test_a_few_pairs_get_the_predictions_they_get_among_many(spark, table, small_tables):
