@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Floating-point sums depend on row order in their last digits. Differences below this are noise.
 NOISE = 1e-9
-NOISE_DECIMALS = 9
 
 _DECIMAL = r"\A[ \t]*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?[ \t]*\z"
 _INTEGER = r"\A[ \t]*[+-]?\d+[ \t]*\z"
@@ -42,8 +41,11 @@ def snap_to_zero(value: Column) -> Column:
 
 
 def denoised(value: Column | str) -> Column:
-    """Round noise away, so that ranks and thresholds do not depend on row order."""
-    return F.round(value, NOISE_DECIMALS)
+    """Round to nine decimals, so that ranks and thresholds do not depend on row order.
+
+    ``round`` would do the same by way of a decimal string for every row.
+    """
+    return F.rint(_column(value) * 1e9) / 1e9
 
 
 def signed_power(value: Column | str, exponent: float) -> Column:

@@ -15,24 +15,36 @@ UNKNOWN_FLAG = -1
 MAX_VOCABULARY = 100_000
 
 
-def flatten_attributes(businesses: DataFrame, *, strings_only: bool = False) -> DataFrame:
+def flatten_attributes(businesses: DataFrame) -> DataFrame:
     """One row per attribute with a value; a JSON object gives way to its members, one level deep.
 
-    Members other than strings become compact JSON text, or are left out with ``strings_only``.
+    Members other than strings become compact JSON text.
     """
+    entries = businesses.select("business_id", F.explode("attributes"))
+    return _opened(entries, members=F.col("nested")).drop("key", "value", "nested")
+
+
+def _opened(entries: DataFrame, members: Column) -> DataFrame:
+    """Add a name and value per entry or, if its value is a ``nested`` object, per ``members``."""
     value = F.col("value")
     nested = F.when(value.contains("{"), strict_json.object_members(value))
-    entries = businesses.select("business_id", F.explode("attributes")).withColumn("nested", nested)
-    members = strict_json.string_members(value) if strings_only else F.col("nested")
-    opened = F.when(F.col("nested").isNull(), F.create_map("key", "value")).otherwise(members)
-    return entries.select(
-        "business_id", F.explode(opened).alias("attribute_name", "attribute_value")
-    ).where("attribute_value IS NOT NULL")
+    opened = F.when(F.isnull("nested"), F.create_map("key", "value")).otherwise(members)
+    return (
+        entries.withColumn("nested", nested)
+        .select("*", F.explode(opened).alias("attribute_name", "attribute_value"))
+        .where("attribute_value IS NOT NULL")
+    )
 
 
 def _yes_no_names(businesses: DataFrame) -> DataFrame:
+    # Entries repeat across businesses, so each distinct one is parsed only once.
+    entries = (
+        businesses.select(F.explode("attributes"))
+        .where("contains(value, 'False') OR contains(value, '{')")
+        .distinct()
+    )
     return (
-        flatten_attributes(businesses, strings_only=True)
+        _opened(entries, members=strict_json.string_members(F.col("value")))
         .where("contains(attribute_value, 'False') AND NOT contains(attribute_value, '{')")
         .select("attribute_name")
         .distinct()
@@ -61,12 +73,11 @@ def has_flags() -> Column:
 
 def flags(vocabulary: Sequence[str]) -> Column:
     """A business's top-level answer to each vocabulary name, as 1, 0 or ``UNKNOWN_FLAG``."""
-
-    def flag(name: Column) -> Column:
-        answer = F.col("attributes")[name]
-        return F.when(answer == "True", 1).when(answer == "False", 0).otherwise(UNKNOWN_FLAG)
-
-    return F.transform(constant_array(vocabulary, "string"), flag)
+    codes, attributes = F.expr("map('True', 1, 'False', 0)"), F.col("attributes")
+    return F.transform(
+        constant_array(vocabulary, "string"),
+        lambda name: F.coalesce(codes[attributes[name]], F.lit(UNKNOWN_FLAG)),
+    )
 
 
 def attribute_flags(businesses: DataFrame, vocabulary: Sequence[str]) -> DataFrame:

@@ -29,6 +29,7 @@ from starcast.operators.ratings import rating_counts
 from starcast.operators.scaling import Scaler, exact_quartiles
 from starcast.session import concurrently
 from starcast.sources.scratch import stage
+from starcast.sources.tables import small_table
 
 
 class Catalogs(NamedTuple):
@@ -182,9 +183,11 @@ class FeatureEncoder:
     def _lookup(
         self, table: DataFrame, side: str, values: Column, fill: list, first_feature: int
     ) -> _Lookup:
-        fill_array = constant_array(fill, "double")
         if scaler := self.space.scaler:
             values = scaler.scale(values, first_feature)
-            fill_array = scaler.scale(fill_array, first_feature)
+            # Scaled here once, the fill is a plain constant in the code that runs for every pair.
+            unscaled = small_table(table.sparkSession, [(fill,)], "fill array<double>")
+            (fill,) = unscaled.select(scaler.scale(F.col("fill"), first_feature)).first()
         key, column = f"{side}_id", f"{side}_features"
-        return _Lookup(key, column, table.select(key, values.alias(column)), fill_array)
+        per_id = table.select(key, values.alias(column))
+        return _Lookup(key, column, per_id, constant_array(fill, "double"))

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.numbers import clip, denoised, snap_to_zero
+from starcast.functions.numbers import clip, denoised, snap_to_zero, total
 from starcast.operators.baseline import STAR_RANGE, with_baseline
 from starcast.operators.co_ratings import BUSINESS_PAIR, MIN_CO_RATERS, TILE_ROWS, RatingMatrix
 from starcast.operators.ratings import PAIR
@@ -144,21 +144,29 @@ class NeighbourhoodModel:
         pairs = pairs.select(PAIR)
         rows = self._with_similarity(self._beside_short_histories(pairs))
         if self.deviations.long is not None:
-            rows = rows.unionByName(self._from_shorter_side(pairs), allowMissingColumns=True)
+            rows = rows.unionByName(self._of_long_histories(pairs), allowMissingColumns=True)
         is_undefined = F.expr("weight IS NULL AND NOT neighbour_id <=> business_id")
         rows = rows.withColumns({"has_history": F.lit(True), "is_undefined": is_undefined})
         own_rows = pairs.withColumns({"has_history": F.lit(False), "is_undefined": F.lit(False)})
         return rows.unionByName(own_rows, allowMissingColumns=True)
 
+    def _of_long_histories(self, pairs: DataFrame) -> DataFrame:
+        """Walk long histories too, unless that makes more rows than there are ratings."""
+        theirs, measured = stage_measured(
+            pairs.join(self.deviations.long.users, "user_id"),
+            rows=total(F.col("history_size").cast("double")),
+        )
+        if measured["rows"] > self.deviations.size:
+            return self._from_shorter_side(theirs)
+        return self._with_similarity(self._beside_long_histories(theirs.select(PAIR)))
+
     def _from_shorter_side(self, pairs: DataFrame) -> DataFrame:
-        """Neighbours for users with long histories.
+        """Keep a user with many ratings and many targets from costing the product of the two.
 
         Where the business has fewer similarities than the user has other ratings, the pair is
-        lopsided and the similarities are walked instead. Otherwise a user with many ratings and
-        many targets would cost the product of the two.
+        lopsided, and the similarities are walked instead of the history.
         """
         long, tile_rows = self.deviations.long, self.deviations.tile_rows
-        pairs = stage(pairs.join(long.users, "user_id"))
         wanted = as_lookup(pairs.select("business_id").distinct())
         similar = both_directions(self.similarity, "neighbour_id")
         similar = stage(similar.join(wanted, "business_id", "left_semi"))

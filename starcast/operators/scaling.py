@@ -50,17 +50,23 @@ def exact_quartiles(value_counts: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def approximate_quartiles(
-    rows: DataFrame, names: Sequence[str], accuracy: int = 10_000
+    rows: DataFrame, names: Sequence[str], flag_count: int = 0, accuracy: int = 10_000
 ) -> DataFrame:
     """Like ``exact_quartiles``, from one pass over ``features`` with fixed-size sketches.
 
-    An estimate's rank is off by at most the number of rows divided by ``accuracy``.
+    An estimate's rank is off by at most the number of rows divided by ``accuracy``. The last
+    ``flag_count`` features take three values only, which are cheaper to tally than to sketch.
     """
-    sketch = F.percentile_approx("value", list(_QUARTILES.values()), accuracy)
+    shares, value = list(_QUARTILES.values()), F.col("value")
+    is_flag = F.col("feature_index") >= len(names) - flag_count
+    estimates = F.coalesce(
+        F.percentile_approx(F.when(~is_flag, value), shares, accuracy),
+        F.percentile(F.when(is_flag, value), shares),
+    )
     quartiles = (
         rows.select(F.posexplode("features").alias("feature_index", "value"))
         .groupBy("feature_index")
-        .agg(*(sketch[index].alias(name) for index, name in enumerate(_QUARTILES)))
+        .agg(*(estimates[index].alias(name) for index, name in enumerate(_QUARTILES)))
     )
     return _with_divisor(_named(quartiles, names))
 

@@ -110,7 +110,7 @@ def approx_scaler_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The median and quartiles of every feature, estimated in one pass with fixed memory."""
     encoder = _encoder(spark, folder)
     rows = encoder.encode(training_ratings(spark, folder))
-    return scaling.approximate_quartiles(rows, encoder.space.names)
+    return scaling.approximate_quartiles(rows, encoder.space.names, len(encoder.space.vocabulary))
 
 
 def robust_scale(spark: SparkSession, folder: str) -> DataFrame:
