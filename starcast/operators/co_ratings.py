@@ -50,6 +50,8 @@ class RatingMatrix:
     ratings: DataFrame
     size: int
     tile_rows: int
+    # The ratings of users who have at most ``tile_rows``, for which a plain join by user is safe.
+    short_ratings: DataFrame
     long: LongHistories | None
 
     @classmethod
@@ -64,18 +66,15 @@ class RatingMatrix:
             long_cost=total(F.when(is_long, cost)),
             short_cost=total(F.when(~is_long, cost)),
         )
-        long = None
-        if measured["long_cost"]:
-            theirs = stage(ratings.join(users, "user_id", "left_semi"))
-            long = LongHistories(users, theirs, measured["long_cost"] > measured["short_cost"])
-        return cls(ratings, measured["size"], tile_rows, long)
-
-    @property
-    def short_ratings(self) -> DataFrame:
-        """The ratings of users who have at most ``tile_rows``; a plain join by user is safe."""
-        if self.long is None:
-            return self.ratings
-        return self.ratings.join(self.long.users, "user_id", "left_anti")
+        if not measured["long_cost"]:
+            return cls(ratings, measured["size"], tile_rows, ratings, None)
+        dominate = measured["long_cost"] > measured["short_cost"]
+        theirs, others = (ratings.join(users, "user_id", how) for how in ("semi", "anti"))
+        if dominate:
+            # Left in the plan of a later join by user, a huge history would go to one task whole.
+            others = stage(others)
+        long = LongHistories(users, stage(theirs), dominate)
+        return cls(ratings, measured["size"], tile_rows, others, long)
 
 
 @dataclass(frozen=True)
@@ -97,15 +96,11 @@ class AffectedRegion:
         ids = [rows.select("business_id").distinct() for rows in (changed, histories)]
         return cls(*concurrently(ratings.sparkSession, *(partial(stage, rows) for rows in ids)))
 
-    def ratings_of(self, ratings: DataFrame) -> DataFrame:
-        """The ratings that the region's pairs are computed from."""
-        return ratings.join(self.reachable, "business_id", "left_semi")
-
     def pairs_of(self, pairs: DataFrame) -> DataFrame:
         """The rows of a table of business pairs that lie in the region."""
         is_touched = self.touched.withColumn("touched", F.lit(True))
         ends = stage(self.reachable.join(is_touched, "business_id", "left"))
-        inside = pairs.join(_side(ends, "a"), "business_a").join(_side(ends, "b"), "business_b")
+        inside = pairs.join(as_side(ends, "a"), "business_a").join(as_side(ends, "b"), "business_b")
         return inside.where("touched_a OR touched_b").select(pairs.columns)
 
 
@@ -148,9 +143,10 @@ def co_rating_sums(
     return _add_up(contributions).where(F.col("co_raters") >= min_co_raters)
 
 
-def _side(ratings: DataFrame, side: str) -> DataFrame:
-    values = {name: f"{name}_{side}" for name in ratings.columns if name not in PAIR}
-    return ratings.withColumnsRenamed({"business_id": f"business_{side}", **values})
+def as_side(rows: DataFrame, side: str) -> DataFrame:
+    """Name the business id and the values of rows for side ``a`` or ``b`` of a business pair."""
+    values = {name: f"{name}_{side}" for name in rows.columns if name not in PAIR}
+    return rows.withColumnsRenamed({"business_id": f"business_{side}", **values})
 
 
 def _contributions(
@@ -168,9 +164,9 @@ def _add_up(contributions: DataFrame) -> DataFrame:
 def _sides(ratings: DataFrame, involving: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The two inputs of the pairing. With ``involving``, the left one has only those businesses."""
     if involving is None:
-        return _side(ratings, "a"), _side(ratings, "b")
+        return as_side(ratings, "a"), as_side(ratings, "b")
     marked = ratings.join(involving.withColumn("involved", F.lit(True)), "business_id", "left")
-    return _side(marked.where("involved"), "a"), _side(marked, "b")
+    return as_side(marked.where("involved"), "a"), as_side(marked, "b")
 
 
 def _each_once(joined: DataFrame) -> DataFrame:
@@ -208,8 +204,8 @@ def _look_up(pairs: DataFrame, deferred: DataFrame, proposing: DataFrame) -> Dat
     """The co-ratings of ``pairs`` in which one rating or both were deferred."""
 
     def deferred_on(side: str, other: str, partners: DataFrame) -> DataFrame:
-        with_rater = pairs.join(_side(deferred, side), f"business_{side}")
-        return with_rater.join(_side(partners, other), ["user_id", f"business_{other}"])
+        with_rater = pairs.join(as_side(deferred, side), f"business_{side}")
+        return with_rater.join(as_side(partners, other), ["user_id", f"business_{other}"])
 
     first_or_both = deferred_on("a", "b", proposing.unionByName(deferred))
     return first_or_both.unionByName(deferred_on("b", "a", proposing))

@@ -1,7 +1,5 @@
 """How alike two businesses are, judged by the users who rated both."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,8 @@ from starcast.operators.co_ratings import (
     RatingMatrix,
     co_rating_sums,
 )
-from starcast.operators.ratings import PAIR, rating_counts
-from starcast.operators.skew import running_totals, top_per_group
+from starcast.operators.ratings import PAIR
+from starcast.operators.skew import top_per_group
 from starcast.sources.scratch import stage
 
 # Weights are similarities raised to this power, which favours strong ones over weak ones.
@@ -23,12 +21,21 @@ AMPLIFICATION = 1.5
 
 
 def deviation_matrix(
-    ratings: DataFrame, businesses: DataFrame, tile_rows: int = TILE_ROWS
+    ratings: DataFrame,
+    businesses: DataFrame,
+    tile_rows: int = TILE_ROWS,
+    *,
+    only: DataFrame | None = None,
 ) -> RatingMatrix:
-    """The ``deviation`` of each rating, one per pair, from its business's catalog stars."""
-    deviations = with_business_average(ratings, businesses).select(
-        *PAIR, F.expr("stars - business_average").alias("deviation")
-    )
+    """The ``deviation`` of each rating, one per pair, from its business's catalog stars.
+
+    ``only`` is a table of distinct ``business_id``; the ratings of others are left out.
+    """
+    if only is None:
+        averaged = with_business_average(ratings, businesses)
+    else:
+        averaged = ratings.join(stage(with_business_average(only, businesses)), "business_id")
+    deviations = averaged.selectExpr(*PAIR, "stars - business_average AS deviation")
     return RatingMatrix.of(deviations, tile_rows)
 
 
@@ -79,60 +86,3 @@ def most_similar(similarity: DataFrame, count: int = 10) -> DataFrame:
         [denoised("similarity").desc(), F.desc("co_raters"), "similar_id"],
         count,
     )
-
-
-def shared_audiences(
-    pairs: DataFrame, min_overlap: Fraction = Fraction(3, 10), min_co_raters: int = MIN_CO_RATERS
-) -> DataFrame:
-    """Businesses whose common raters make up at least ``min_overlap`` of all their raters.
-
-    ``pairs`` are distinct (user, business) pairs. A business with ``n`` raters must share at least
-    ``min_overlap * n`` of them, so it can withhold one fewer than that from the search and still
-    be found. It withholds its most active raters, who cause most of the pairing work. A bound on
-    what the withheld could add rules out most candidates, and only the rest are counted in full.
-    The filters are lossless, so no qualifying pair is missed.
-    """
-    pairs = stage(pairs)
-    activity = stage(rating_counts(pairs, "user_id", "history_size"))
-    ranked = running_totals(
-        pairs.join(activity, "user_id"), ["business_id"], ["history_size", "user_id"]
-    )
-    shares, out_of = min_overlap.as_integer_ratio()
-    must_share = F.greatest(F.ceil(F.col("raters") * shares / out_of), F.lit(min_co_raters))
-    searched = (
-        ranked.withColumnRenamed("group_total", "raters")
-        .withColumn("withheld", must_share - 1)
-        .where("preceding < raters - withheld")
-        .select(*PAIR, "raters", "withheld")
-    )
-
-    # Each term is the same in all rows of a pair, so its sum over their count gives it back.
-    per_pair = {
-        "raters_a": F.col("raters_a"),
-        "raters_b": F.col("raters_b"),
-        "withheld": F.greatest("withheld_a", "withheld_b"),
-    }
-    seen = co_rating_sums(RatingMatrix.of(searched), per_pair, min_co_raters=1).withColumns(
-        {name: F.expr(f"{name} DIV co_raters") for name in per_pair}
-    )
-    either = F.expr("raters_a + raters_b - co_raters")
-    qualifies = (F.col("co_raters") >= min_co_raters) & (
-        F.col("co_raters") * out_of >= either * shares
-    )
-    at_most = F.expr("least(co_raters + withheld, raters_a, raters_b)")
-    candidates = stage(seen.withColumn("co_raters", at_most).where(qualifies))
-
-    from_smaller = candidates.withColumns(
-        {
-            "business_id": F.expr("if(raters_a <= raters_b, business_a, business_b)"),
-            "larger_id": F.expr("if(raters_a <= raters_b, business_b, business_a)"),
-        }
-    )
-    return (
-        from_smaller.join(pairs, "business_id")
-        .join(pairs.withColumnRenamed("business_id", "larger_id"), ["user_id", "larger_id"])
-        .groupBy(*BUSINESS_PAIR, "raters_a", "raters_b")
-        .agg(F.count("*").alias("co_raters"))
-        .where(qualifies)
-        .select(*BUSINESS_PAIR, "co_raters", (F.col("co_raters") / either).alias("overlap"))
-    )

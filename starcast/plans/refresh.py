@@ -126,7 +126,8 @@ class SimilarityStore:
         self.ratings.initialize(ratings)
         if not self.table.is_initialized():
             with scratch_scope(self.spark):
-                self.table.initialize(item_similarity(self.deviations(self.ratings.table.read(0))))
+                deviations = deviation_matrix(self.ratings.table.read(before=0), self.businesses)
+                self.table.initialize(item_similarity(deviations))
 
     def refresh(self, feed: DataFrame) -> None:
         """Merge a feed into the ratings and bring the similarities up to date."""
@@ -135,10 +136,6 @@ class SimilarityStore:
             self.follow(update)
             self.ratings.commit(update)
 
-    def deviations(self, ratings: DataFrame) -> RatingMatrix:
-        """Ratings centred on this store's catalog."""
-        return deviation_matrix(ratings.select(*PAIR, "stars"), self.businesses)
-
     def follow(self, update: RatingUpdate) -> None:
         """Recompute the pairs that an update can have affected, and commit those that differ.
 
@@ -148,7 +145,7 @@ class SimilarityStore:
         region = AffectedRegion.around(update.changed_ratings, update.merged)
         deviations, stored = concurrently(
             self.spark,
-            partial(self.deviations, region.ratings_of(update.merged)),
+            partial(deviation_matrix, update.merged, self.businesses, only=region.reachable),
             partial(region.pairs_of, self.table.read(before=update.commit)),
         )
         same_value = f"abs(similarity - old.similarity) <= {_SAME_VALUE}"
@@ -174,7 +171,7 @@ class PredictionStore:
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, businesses: DataFrame):
         self.spark = spark
-        self.users = users
+        self.users, self.businesses = users, businesses
         self.similarities = SimilarityStore(spark, folder, businesses)
         self.ratings = self.similarities.ratings
         schema = "user_id string, business_id string, prediction double, path string"
@@ -185,7 +182,7 @@ class PredictionStore:
         self.ratings.initialize(ratings)
         if not self.table.is_initialized():
             with scratch_scope(self.spark):
-                deviations = self.similarities.deviations(self.ratings.table.read(0))
+                deviations = deviation_matrix(self.ratings.table.read(before=0), self.businesses)
                 self.similarities.table.initialize(item_similarity(deviations))
                 self.table.initialize(self._model(deviations, before=0).predict(pairs))
 
@@ -203,7 +200,7 @@ class PredictionStore:
 
     def _model(self, deviations: RatingMatrix, before: int) -> NeighbourhoodModel:
         similarity = self.similarities.table.read(before)
-        return NeighbourhoodModel(deviations, similarity, self.users, self.similarities.businesses)
+        return NeighbourhoodModel(deviations, similarity, self.users, self.businesses)
 
     def _stale(self, update: RatingUpdate) -> DataFrame:
         moved = self.similarities.table.changes(update.commit)
@@ -223,8 +220,8 @@ class PredictionStore:
     def _rescore(self, update: RatingUpdate) -> None:
         stale = stage(self._stale(update))
         users = as_lookup(stale.select("user_id").distinct())
-        histories = self.similarities.deviations(update.merged.join(users, "user_id", "left_semi"))
-        model = self._model(histories, before=update.commit + 1)
+        histories = update.merged.join(users, "user_id", "left_semi")
+        model = self._model(deviation_matrix(histories, self.businesses), before=update.commit + 1)
         changed = (
             model.predict(stale)
             .join(_as_old(stale, PAIR), PAIR)

@@ -44,9 +44,8 @@ def boosted_social_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of the boosted model with friend and compliment counts as further features."""
     model = _trainer(spark, folder, social=True).fit()
     users = with_social_counts(read_table(spark, folder, "user_profiles"))
-    pairs = target_pairs(spark, folder).join(users, "user_id", "left")
-    described = pairs.select(*PAIR, *SOCIAL_NUMBERS).fillna(0, SOCIAL_NUMBERS)
-    return model.predict(described).drop("imputed")
+    predictions = model.predict(target_pairs(spark, folder)).join(users, "user_id", "left")
+    return predictions.select(*PAIR, *SOCIAL_NUMBERS, "prediction").fillna(0, SOCIAL_NUMBERS)
 
 
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:

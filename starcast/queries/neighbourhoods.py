@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators import baseline, clusters, ratings, similarity
+from starcast.operators import audiences, baseline, clusters, ratings, similarity
 from starcast.operators.co_ratings import TILE_ROWS, RatingMatrix, co_rating_sums
 from starcast.operators.neighbourhood import NeighbourhoodModel, predict_once
 from starcast.operators.neighbourhood_tuning import parameter_sweep, path_coverage
@@ -81,7 +81,7 @@ def approx_item_similarity(spark: SparkSession, folder: str, group_size: int = 1
 
 def approx_shared_audiences(spark: SparkSession, folder: str) -> DataFrame:
     """Businesses that share at least three tenths of their raters, without counting every pair."""
-    return similarity.shared_audiences(training_ratings(spark, folder).select(PAIR))
+    return audiences.shared_audiences(training_ratings(spark, folder).select(PAIR))
 
 
 def top_similar_businesses(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,8 @@ RECOMMENDED_SETTINGS = {
 }
 MAX_CONCURRENT_STEPS = 8
 
+_OVERRIDE_LOCK = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,18 +42,16 @@ def build_session(
 
 @contextmanager
 def settings_overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Change session settings for the length of a block. Threads that do so take turns."""
+    with _OVERRIDE_LOCK, ExitStack() as restore:
         for name, value in settings.items():
+            previous = spark.conf.get(name, None)
+            if previous is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, previous)
             spark.conf.set(name, value)
         yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def task_count(spark: SparkSession, rows: float, min_task_rows: int, max_task_rows: int) -> int:

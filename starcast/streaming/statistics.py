@@ -63,11 +63,12 @@ class BusinessAverages(StreamJob):
     def apply(self, batch: DataFrame, commit: int) -> None:
         self.ratings.write(commit, batch)
         touched = stage(self.ratings.changes(commit).select("business_id").distinct())
+        # Spark moves the join below the aggregation if ``touched`` is small enough to broadcast.
         averages = (
             self.ratings.read(before=commit + 1)
-            .join(touched, "business_id", "left_semi")
             .groupBy("business_id")
             .agg(F.count("*").alias("rating_count"), F.avg("stars").alias("mean_stars"))
+            .join(touched, "business_id", "left_semi")
         )
         self.averages.write(commit, averages)
 
@@ -145,7 +146,7 @@ class CoRaterGrowth(StreamJob):
             "previous_co_raters": F.expr("int(batch_a IS NULL AND batch_b IS NULL)"),
             "gained": F.expr(f"int(greatest(batch_a, batch_b) = {commit})"),
         }
-        matrix = RatingMatrix.of(region.ratings_of(rated))
+        matrix = RatingMatrix.of(rated.join(region.reachable, "business_id", "left_semi"))
         recounted = co_rating_sums(matrix, terms, involving=region.touched)
         self.counts.write(commit, recounted.where("gained > 0"))
 

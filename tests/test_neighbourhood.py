@@ -8,12 +8,13 @@ from itertools import combinations
 
 import pytest
 
+from starcast.operators.audiences import shared_audiences
 from starcast.operators.baseline import fit_biases
 from starcast.operators.clusters import connected_components
 from starcast.operators.co_ratings import RatingMatrix, co_rating_sums
 from starcast.operators.neighbourhood import NeighbourhoodModel, predict_once
 from starcast.operators.recommendation import recommend
-from starcast.operators.similarity import deviation_matrix, item_similarity, shared_audiences
+from starcast.operators.similarity import deviation_matrix, item_similarity
 from starcast.queries import neighbourhoods, neighbourhoods_sql
 from starcast.queries.common import target_pairs, training_ratings, users_and_businesses
 from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -161,6 +162,7 @@ def test_accounts_that_rated_everything_are_counted_without_pairing_their_rating
     everything = spark.range(200_000).selectExpr("concat('bot', id % 2)", "concat('b', id DIV 2)")
     pairs = table([("ann", "b1"), ("ann", "b2"), ("bob", "b2"), ("bob", "zz")], PAIRS)
     assert_rows(co_rating_sums(RatingMatrix.of(pairs.union(everything))), [("b1", "b2", 3)])
+    assert_rows(shared_audiences(pairs.union(everything)), [("b1", "b2", 3, 0.75)])
 
 
 def test_estimated_similarities_are_close_and_invent_no_pair(spark, medium_tables):
