@@ -1,6 +1,6 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
-1. A line is normalised to its lower-cased words of letters and digits.
+1. A line is normalised to its lower-cased words, without punctuation.
 2. Its SimHash (Charikar, 2002) is the bitwise majority of the hashes of its distinct words.
 3. The SimHash is cut into blocks of 32 bits. Lines that differ in fewer bits than there are blocks
    must agree on a whole block, and lines further apart still may. Unrelated lines agree once in
@@ -19,11 +19,14 @@ from starcast.llm.tables import attach, identified, ids_and_texts, working_space
 from starcast.operators.skew import as_lookup, tiled_join
 from starcast.sources.scratch import stage
 
-# One sum counts the votes for four bits at once, in lanes of 16 bits.
+# Votes are counted side by side in the lanes of a long. A panel of words is added up in lanes of
+# four bits, and a line's panels in lanes of sixteen.
+_PANEL_WORDS = 7
+_NIBBLES = 0x1111_1111_1111_1111
 _LANES = 0x0001_0001_0001_0001
 _MAJORITY_BIT = 14
 # More votes would overflow a lane, so a longer line gets one SimHash per so many distinct words.
-_SEGMENT_WORDS = 16_000
+_SEGMENT_WORDS = 2_000 * _PANEL_WORDS
 _TILE_ROWS = 512
 
 
@@ -61,7 +64,11 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, bits: int = 128) -
 
 
 def _words(line: Column | str) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]"), "")
+    """A line's normalised words, with an empty one wherever two separators meet."""
+    spaced = F.regexp_replace(F.lower(line), r"\p{P}", " ")
+    for blank in "\t\r\N{NO-BREAK SPACE}":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return F.split(spaced, " ")
 
 
 def _sketch_lines(texts: DataFrame, simhash: list[str]) -> DataFrame:
@@ -70,20 +77,23 @@ def _sketch_lines(texts: DataFrame, simhash: list[str]) -> DataFrame:
     lines = texts.repartition("doc_id").select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    words = lines.select("doc_id", "line_no", _words("line").alias("words"))
-    features = words.withColumn("line_hash", F.xxhash64("words")).select(
-        "doc_id", "line_no", "line_hash", F.posexplode(F.array_distinct("words")).alias("at", "word")
-    )
-    hashed = features.withColumns(
-        {name: F.xxhash64("word", F.lit(part)) for part, name in enumerate(simhash)}
+    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
+    key = ["doc_id", "line_no", "line_hash"]
+    panels = (
+        lines.where(F.col("line").rlike(r"[\p{L}\p{N}]"))
+        .withColumn("words", F.array_remove(hashes, F.xxhash64(F.lit(""))))
+        .withColumns({"line_hash": F.xxhash64("words"), "words": F.array_distinct("words")})
+        .withColumn("at", F.expr(f"explode(sequence(0, size(words) - 1, {_PANEL_WORDS}))"))
     )
     votes = [
-        F.expr(f"sum(shiftright({name}, {bit}) & {_LANES}) AS {name}_{bit}")
+        F.expr(f"sum(shiftright({name}_{bit % 4}, {bit & 12}) & {15 * _LANES}) AS {name}_{bit}")
         for name in simhash
         for bit in range(16)
     ]
-    tallies = hashed.groupBy("doc_id", "line_no", "line_hash", F.expr(f"at DIV {_SEGMENT_WORDS}")).agg(
-        F.count("*").alias("voters"), *votes
+    tallies = (
+        _panel_votes(panels, simhash)
+        .groupBy(*key, F.expr(f"at DIV {_SEGMENT_WORDS}"))
+        .agg(F.expr(f"sum(least(size(words) - at, {_PANEL_WORDS})) AS voters"), *votes)
     )
     # After this head start, a lane reaches the majority bit if over half of the words voted for it.
     head_start = F.expr(f"({2**_MAJORITY_BIT - 1} - shiftright(voters, 1)) * {_LANES}")
@@ -92,6 +102,24 @@ def _sketch_lines(texts: DataFrame, simhash: list[str]) -> DataFrame:
     )
 
 
+def _panel_votes(panels: DataFrame, simhash: list[str]) -> DataFrame:
+    """Add the votes of the panel of words from ``at``: column k has bits k, k + 4, ... in nibbles."""
+    seats = range(_PANEL_WORDS)
+    ballots = {
+        f"{name}_seat_{seat}": f"if(at + {seat} < size(words), xxhash64(words[at + {seat}], {n}), 0)"
+        for n, name in enumerate(simhash)
+        for seat in seats
+    }
+    votes = {
+        f"{name}_{k}": " + ".join(f"(shiftright({name}_seat_{seat}, {k}) & {_NIBBLES})" for seat in seats)
+        for name in simhash
+        for k in range(4)
+    }
+    for columns in (ballots, votes):
+        panels = panels.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    return panels
+
+
 def _majority(name: str) -> str:
     won = (
         f"shiftleft(shiftright({name}_{bit} + head_start, {_MAJORITY_BIT}) & {_LANES}, {bit})"
@@ -142,12 +170,12 @@ def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
     def distance(x: Column, y: Column) -> Column:
         return F.when(x == y, 0).otherwise(F.coalesce(F.levenshtein(x, y), F.length(x), F.length(y)))
 
-    def piecewise(width: int) -> Column:
-        pieces = [F.regexp_extract_all(text, F.lit(f"(?s).{{1,{width}}}"), 0) for text in (a, b)]
-        return F.aggregate(F.zip_with(*pieces, distance), F.lit(0), lambda total, x: total + x)
+    def piecewise(piece: str) -> Column:
+        pieces = [F.regexp_extract_all(text, F.lit(f"(?s){piece}"), 0) for text in (a, b)]
+        return F.aggregate(F.zip_with(*pieces, distance), F.lit(0), lambda x, y: x + y) <= allowed
 
     exact = F.call_function("levenshtein", a, b, allowed) >= 0
-    within = (piecewise(64) <= allowed) | (piecewise(512) <= allowed) | exact
+    within = piecewise(".[^ ]{0,63}") | piecewise(".{1,64}") | piecewise(".{1,512}") | exact
     return (F.abs(F.length(a) - F.length(b)) <= allowed) & within
 
 
