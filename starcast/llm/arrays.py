@@ -1,4 +1,4 @@
-"""Flat NumPy views of a task's texts. Row ``i`` of a flat array is ``offsets[i]:offsets[i + 1]``."""
+"""Flat NumPy views of a task's texts. Row ``i`` is the slice ``offsets[i]:offsets[i + 1]``."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise

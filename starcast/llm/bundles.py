@@ -84,7 +84,9 @@ def of_kind(bundles: DataFrame, *kinds: str) -> DataFrame:
     return bundles.where(F.col("kind").isin(*kinds))
 
 
-def by_shard(inputs: Iterable[DataFrame], step: Callable[[Shard], pa.Table], schema: pa.Schema) -> DataFrame:
+def by_shard(
+    inputs: Iterable[DataFrame], step: Callable[[Shard], pa.Table], schema: pa.Schema
+) -> DataFrame:
     """Group bundles by shard and apply a function to each group."""
     groups = reduce(DataFrame.union, inputs).groupBy("shard")
     return groups.applyInArrow(lambda rows: step(Shard(rows)), from_arrow_schema(schema))

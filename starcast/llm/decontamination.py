@@ -36,7 +36,9 @@ def find_contamination(
     handled as in ``identified``. Windows that measure more than ``broadcast_bytes`` are joined by a
     shuffle instead, with the same result.
     """
-    size = F.expr("sum(octet_length(concat_ws('', gram, items)) + 16 * (size(gram) + size(items) + 4))")
+    size = F.expr(
+        "sum(octet_length(concat_ws('', gram, items)) + 16 * (size(gram) + size(items) + 4))"
+    )
     windows, measured = stage_measured(
         _windows(benchmark, window_words), size=size, lengths=F.collect_set(F.size("gram"))
     )
@@ -55,7 +57,10 @@ def find_contamination(
         tokens = tokens.withColumn("lengths", F.lit(list(measured["lengths"])))
 
     runs = tokens.withColumn("length", F.explode_outer("lengths")).selectExpr(
-        "doc_id", "bigint(size(words)) AS n_words", "start", "slice(words, start + 1, length) AS run"
+        "doc_id",
+        "bigint(size(words)) AS n_words",
+        "start",
+        "slice(words, start + 1, length) AS run",
     )
     # Written as a range, the check of the words stays out of the join key, which is only the hash.
     verified = F.expr("xxhash64(run) = gram_hash AND run >= gram AND run <= gram")

@@ -6,7 +6,7 @@ the longest common extension of two places takes a binary search. The 96 bits gu
 collisions, not against an adversary.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,9 @@ class PrefixHashes:
         """The hashes of spans, one row per prime. They do not depend on where a span lies."""
         return self._shifted_to_end(starts, lengths) * self._unshift % _PRIMES
 
-    def equal(self, starts: np.ndarray, other_starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def equal(
+        self, starts: np.ndarray, other_starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """Whether pairs of spans are equal."""
         hashes = self._shifted_to_end(starts, lengths)
         return (hashes == self._shifted_to_end(other_starts, lengths)).all(axis=0)
@@ -137,7 +139,9 @@ def _compare(hashes: PrefixHashes, starts: np.ndarray, lengths: np.ndarray) -> p
     return pa.ListArray.from_arrays(rows, pa.record_batch(fields).to_struct_array())
 
 
-def _extend(hashes: PrefixHashes, starts: np.ndarray, lengths: np.ndarray, *at: pa.Array) -> pa.Array:
+def _extend(
+    hashes: PrefixHashes, starts: np.ndarray, lengths: np.ndarray, *at: pa.Array
+) -> pa.Array:
     skipped = np.array([column.to_numpy() for column in at], np.int64)
     skipped = np.where(skipped < 0, lengths, np.minimum(skipped, lengths))
     return pa.array(hashes.common_extension(*(starts + skipped), (lengths - skipped).min(axis=0)))

@@ -31,7 +31,7 @@ _TILE_ROWS = 512
 
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, bits: int = 128) -> DataFrame:
-    """The documents with repeated lines cut from ``text``, plus ``n_removed`` and ``removed_lines``.
+    """The documents without their repeated lines, plus ``n_removed`` and ``removed_lines``.
 
     Edit similarity is one minus the Levenshtein distance of two normalised lines over the longer
     one's length. More ``bits`` (a multiple of 64) give more blocks and find more distant variants.
@@ -59,8 +59,9 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, bits: int = 128) -
         confirm = partial(_similar_pairs, stage(_line_texts(texts, members)), min_similarity)
         variants = link_buckets(members, confirm).select("high.*")
 
-        removed = copies.union(variants).groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")))
-        return _without_lines(docs, stage(removed.toDF("doc_id", "lines"), scoped=False))
+        numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
+        removed = copies.union(variants).groupBy("doc_id").agg(numbers)
+        return _without_lines(docs, stage(removed, scoped=False))
 
 
 def _words(line: Column | str) -> Column:
@@ -103,15 +104,18 @@ def _sketch_lines(texts: DataFrame, simhash: list[str]) -> DataFrame:
 
 
 def _panel_votes(panels: DataFrame, simhash: list[str]) -> DataFrame:
-    """Add the votes of the panel of words from ``at``: column k has bits k, k + 4, ... in nibbles."""
+    """Count the panel of words from ``at``. Column k has the votes for bits k, k + 4, ..."""
     seats = range(_PANEL_WORDS)
+    ballot = "if(at + {seat} < size(words), xxhash64(words[at + {seat}], {part}), 0)"
     ballots = {
-        f"{name}_seat_{seat}": f"if(at + {seat} < size(words), xxhash64(words[at + {seat}], {n}), 0)"
-        for n, name in enumerate(simhash)
+        f"{name}_seat_{seat}": ballot.format(seat=seat, part=part)
+        for part, name in enumerate(simhash)
         for seat in seats
     }
     votes = {
-        f"{name}_{k}": " + ".join(f"(shiftright({name}_seat_{seat}, {k}) & {_NIBBLES})" for seat in seats)
+        f"{name}_{k}": " + ".join(
+            f"(shiftright({name}_seat_{seat}, {k}) & {_NIBBLES})" for seat in seats
+        )
         for name in simhash
         for k in range(4)
     }
@@ -168,7 +172,7 @@ def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
 
     def distance(x: Column, y: Column) -> Column:
-        return F.when(x == y, 0).otherwise(F.coalesce(F.levenshtein(x, y), F.length(x), F.length(y)))
+        return F.coalesce(F.when(x == y, 0), F.levenshtein(x, y), F.length(x), F.length(y))
 
     def piecewise(piece: str) -> Column:
         pieces = [F.regexp_extract_all(text, F.lit(f"(?s){piece}"), 0) for text in (a, b)]

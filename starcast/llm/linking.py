@@ -47,7 +47,11 @@ def _around_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
     """One group per hub, in which only the hub is unsettled."""
     spokes = members.join(hubs, "bucket").select("hub", "node").distinct()
     return spokes.selectExpr(
-        "hub AS group", "bigint(NULL) AS bucket", "node", "node AS component", "node != hub AS settled"
+        "hub AS group",
+        "bigint(NULL) AS bucket",
+        "node",
+        "node AS component",
+        "node != hub AS settled",
     )
 
 

@@ -32,6 +32,7 @@ _BLOCK_BYTES = 2**21
 _TILE_ROWS = 256
 _BAND_BITS = 8
 _CACHED_SHINGLES = 2**15
+_LINKS = "high long, low long"
 _SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary, buckets array<long>"
 
 
@@ -152,7 +153,7 @@ def _signatures(settings: MinHash, shingles: np.ndarray, offsets: np.ndarray) ->
 
 
 def _confirm(settings: MinHash, evidence: DataFrame, groups: DataFrame) -> DataFrame:
-    """Screen tiles by signature, then fetch the texts of only the nodes that still have a partner."""
+    """Screen tiles by signature, then fetch the texts of the nodes that still have a partner."""
     member = F.struct("node", "component", "slice", "signature")
     tiles = _tiled(groups.join(evidence.drop("text"), "node")).groupBy("tile", "bucket")
     screened = tiles.agg(F.collect_list(member).alias("members")).mapInArrow(
@@ -160,8 +161,7 @@ def _confirm(settings: MinHash, evidence: DataFrame, groups: DataFrame) -> DataF
         "tile struct<group long, first long, second long>, node long, partners array<long>",
     )
     with_texts = screened.join(evidence.drop("signature"), "node").groupBy("tile")
-    links = with_texts.applyInArrow(lambda tile: _spanning_links(settings, tile), "high long, low long")
-    return links.distinct()
+    return with_texts.applyInArrow(lambda tile: _spanning_links(settings, tile), _LINKS).distinct()
 
 
 def _tiled(groups: DataFrame) -> DataFrame:
@@ -171,11 +171,12 @@ def _tiled(groups: DataFrame) -> DataFrame:
         F.expr(f"ceil(count_if(settled) / {_TILE_ROWS}) AS closed"),
     )
     own = "if(settled, open + pmod(hash(node), closed), pmod(hash(node), open))"
+    tile = "(group, least(slice, other) AS first, greatest(slice, other) AS second)"
     return (
         groups.join(as_lookup(sizes), "group")
         .withColumn("slice", F.expr(own))
         .withColumn("other", F.expr("explode(sequence(0L, open + if(settled, 0, closed) - 1))"))
-        .withColumn("tile", F.expr("(group, least(slice, other) AS first, greatest(slice, other) AS second)"))
+        .withColumn("tile", F.expr(tile))
     )
 
 
@@ -194,9 +195,9 @@ def _screen(settings: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             for row in rows[slices[rows] == tile["first"]]:
                 once = (slices[facing] != slices[row]) | (facing > row)
                 others = facing[once & (component[facing] != component[row])]
-                others = others[_promising(settings, signatures[row] == signatures[others], bands[number])]
-                if len(others):
-                    found = dict.fromkeys(node[others].tolist(), ()) | found | {node[row]: node[others]}
+                equal = signatures[row] == signatures[others]
+                if close := node[others[_promising(settings, equal, bands[number])]].tolist():
+                    found = dict.fromkeys(close, ()) | found | {node[row]: close}
             tiles += [number] * len(found)
             nodes += found.keys()
             partners += found.values()

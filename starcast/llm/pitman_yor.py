@@ -17,7 +17,7 @@ as bundles. Words are known by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -90,7 +90,8 @@ class _Grid:
 
     def cells(self, contexts: np.ndarray, words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The cell of each pair of word codes."""
-        stripes = np.where(np.isin(hashes, self.frequent), -1, (hashes % self.side).astype(np.int32))
+        stripes = (hashes % self.side).astype(np.int32)
+        stripes[np.isin(hashes, self.frequent)] = -1
         spread = (chain(hashes[contexts], hashes[words]) % self.side**2).astype(np.int32)
         rows, columns = stripes[contexts], stripes[words]
         rows = np.where(rows < 0, spread // self.side, rows)
@@ -107,7 +108,9 @@ class _Model(NamedTuple):
     outcomes: int
 
 
-def score_documents(docs: DataFrame, held_out: Column, settings: PitmanYor = PitmanYor()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, settings: PitmanYor = PitmanYor()
+) -> DataFrame:
     """Learn from the documents that are not ``held_out`` (null: false), and score all of them.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then an end mark,
@@ -157,10 +160,12 @@ def _plan_grid(texts: DataFrame, settings: PitmanYor) -> _Grid:
             counts = np.bincount(words)
             many = counts * 20_000 >= len(words)
             names = pa.array([*hashes[many].view(np.int64).tolist(), None], pa.int64())
-            yield pa.record_batch({"word": names, "n": np.append(counts[many], counts[~many].sum())})
+            yield pa.record_batch({"word": names, "n": [*counts[many], counts[~many].sum()]})
 
     found = texts.select("text").mapInArrow(prominent_words, "word long, n long")
-    counts, measured = stage_measured(found.groupBy("word").agg(F.sum("n").alias("n")), tokens=F.sum("n"))
+    counts, measured = stage_measured(
+        found.groupBy("word").agg(F.sum("n").alias("n")), tokens=F.sum("n")
+    )
     tokens = measured["tokens"] or 0
     side = math.isqrt(tokens // settings.cell_tokens) + 1
     frequent = counts.dropna().where(F.col("n") >= tokens / (16 * side)).toArrow()
@@ -232,9 +237,9 @@ def _count_pairs(grid: _Grid, cell: Shard) -> Iterator[Bundle]:
 
     kept = np.flatnonzero((customers > 0) & (occurrences > 1))
     kept = kept[np.argsort(contexts[kept])]
-    contexts, words, customers = contexts[kept], words[kept], _narrow(customers[kept])
-    yield Bundle("repeated", cell.number, 0, occurrences.sum(), pack(contexts, words, customers))
-    yield from _report_tables(grid, cell, contexts, words, customers, np.ones(len(kept)))
+    dishes = contexts[kept], words[kept], _narrow(customers[kept])
+    yield Bundle("repeated", cell.number, total=occurrences.sum(), payload=pack(*dishes))
+    yield from _report_tables(grid, cell, dishes, np.ones(len(kept)))
 
 
 def _count_words(shelf: Shard) -> Iterator[Bundle]:
@@ -258,13 +263,14 @@ def _reseat_root(settings: PitmanYor, sweep: int, weight: float, shelf: Shard) -
         customers[places] += as_dish
         askers.append((cell, places))
 
-    tables = draw_tables(customers, np.full(len(names), weight), settings.root.discount, _seeds(settings, sweep, names))
-    seated = customers - settings.root.discount * tables
-    yield Bundle("state", shelf.number, sweep, payload=pack(*map(_narrow, (context_tables, customers, tables))))
+    root, below, seeds = settings.root, settings.contexts, _seeds(settings, sweep, names)
+    tables = draw_tables(customers, np.full(len(names), weight), root.discount, seeds)
+    state = map(_narrow, (context_tables, customers, tables))
+    yield Bundle("state", shelf.number, sweep, payload=pack(*state))
 
     random = np.random.default_rng([settings.seed, sweep, shelf.number])
-    gammas = random.gamma(settings.contexts.new_table_mass(context_tables) / settings.contexts.discount)
-    masses = random.gamma(seated)
+    gammas = random.gamma(below.new_table_mass(context_tables) / below.discount)
+    masses = random.gamma(customers - root.discount * tables)
     for cell, places in askers:
         draws = gammas[places].astype(np.float32), masses[places].astype(np.float32)
         yield Bundle("draws", cell, payload=pack(names[places], *draws))
@@ -286,13 +292,14 @@ def _reseat_contexts(
         seeds = _seeds(settings, sweep, chain(contexts[free], words[free]))
         tables[free] = draw_tables(customers[free].astype(np.int64), weights, discount, seeds)
     yield Bundle("seating", cell.number, sweep, payload=pack(_narrow(tables)))
-    yield from _report_tables(grid, cell, contexts, words, customers, tables)
+    yield from _report_tables(grid, cell, (contexts, words, customers), tables)
 
 
 def _report_tables(
-    grid: _Grid, cell: Shard, contexts: np.ndarray, words: np.ndarray, customers: np.ndarray, tables: np.ndarray
+    grid: _Grid, cell: Shard, dishes: Sequence[np.ndarray], tables: np.ndarray
 ) -> Iterator[Bundle]:
     """Tell the shelves how many tables there are beyond the first of each dish."""
+    contexts, words, customers = dishes
     free = customers > 1
     names, *further = _add_up_by_word(contexts[free], words[free], tables[free] - 1)
     return scatter("further_tables", grid.shelves(names), names, *further, tag=cell.number)
@@ -303,7 +310,9 @@ def _describe_words(
 ) -> Iterator[Bundle]:
     """Send each cell its words' counts and, per sample, new-table masses and root probabilities."""
     names, tokens, _, _ = shelf.all("vocabulary")
-    context_tables, customers, tables = (column.reshape(-1, len(names)).T for column in shelf.all("state"))
+    context_tables, customers, tables = (
+        column.reshape(-1, len(names)).T for column in shelf.all("state")
+    )
     root, (all_customers, all_tables) = settings.root, roots.T
     parents = customers - root.discount * tables + root.new_table_mass(all_tables) / outcomes
     parents = (parents / (root.strength + all_customers)).astype(np.float32)
@@ -369,10 +378,13 @@ def _score_cell(settings: PitmanYor, base_total: float, cell: Shard) -> pa.Table
     return pa.table([ids, np.bincount(doc), known, *scores], schema=_SCORES)
 
 
-def _add_up_by_word(contexts: np.ndarray, words: np.ndarray, amounts: np.ndarray) -> list[np.ndarray]:
+def _add_up_by_word(
+    contexts: np.ndarray, words: np.ndarray, amounts: np.ndarray
+) -> list[np.ndarray]:
     """The distinct words of some pairs, with their amounts as a context and as a dish."""
     codes, names = _factorize(np.concatenate([contexts, words]))
-    return [names, *(_narrow(np.bincount(side, amounts, len(names))) for side in np.split(codes, 2))]
+    sums = (np.bincount(side, amounts, len(names)) for side in np.split(codes, 2))
+    return [names, *map(_narrow, sums)]
 
 
 def _factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

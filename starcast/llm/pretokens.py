@@ -74,7 +74,8 @@ class PreTokenizer:
     def _special_spans(self, texts: pa.Array, offsets: np.ndarray) -> np.ndarray:
         spans = []
         if self._special:
-            for row in pc.indices_nonzero(pc.match_substring_regex(texts, self._special)).to_pylist():
+            has_special = pc.match_substring_regex(texts, self._special)
+            for row in pc.indices_nonzero(has_special).to_pylist():
                 matches = re.finditer(self._special, texts[row].as_py())
                 spans += [offsets[row] + match.span() for match in matches]
         return np.array(spans, np.int64).reshape(-1, 2)
@@ -85,6 +86,8 @@ class PreTokenizer:
             return classes
         cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
         for point in np.unique(code_points[classes == _UNSEEN]).tolist():
-            alike = (kind for kind, example in _EXAMPLES.items() if len(cut(example + chr(point))) == 1)
+            alike = (
+                kind for kind, example in _EXAMPLES.items() if len(cut(example + chr(point))) == 1
+            )
             self._classes[point] = next(alike, _WHITE)
         return self._classes[code_points]

@@ -63,7 +63,7 @@ class QualityNetwork:
         return total
 
     def judge(self, pooled: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """From the chunks' maxima: their hidden units, each text's mean of them, its probability."""
+        """From the chunks' maxima: their hidden units, and each text's mean and probability."""
         units = np.maximum(np.einsum("cf,fh->ch", pooled, self.hidden) + self.hidden_bias, 0)
         means = np.add.reduceat(units, offsets[:-1]) / np.diff(offsets)[:, None]
         logits = (means * self.output).sum(axis=1) + self.output_bias
@@ -115,7 +115,9 @@ def cover_with_chunks(texts: pa.Array, at_most: int | None = None) -> tuple[np.n
     return chunks, offsets
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityNetwork:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> QualityNetwork:
     """Learn from the documents that ``labels`` (``doc_id``, ``quality``) marks 1 (good) or 0.
 
     The sample is drawn by a hash of the id, so it does not depend on partitioning. Other labels,
@@ -124,7 +126,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
     """
     texts = ids_and_texts(identified(docs))
     usable = labels.where(F.col("quality").isin(0, 1))
-    known = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).join(texts, "doc_id", "semi")
+    means = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    known = means.join(texts, "doc_id", "left_semi")
     drawn = known.orderBy(F.xxhash64("doc_id", F.lit(training.seed))).limit(training.max_documents)
 
     def sample_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +137,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
             yield block.drop_columns("text").append_column("chunks", packed.cast(pa.binary()))
 
     examples = texts.join(F.broadcast(drawn), "doc_id")
-    sample = examples.mapInArrow(sample_chunks, "doc_id long, label double, chunks binary").toArrow()
-    sample = sample.sort_by("doc_id")
+    chunked = examples.mapInArrow(sample_chunks, "doc_id long, label double, chunks binary")
+    sample = chunked.toArrow().sort_by("doc_id")
     data, bounds = flat_bytes(sample["chunks"].combine_chunks())
     chunks = data.view(np.uint16).reshape(-1, CHUNK_BYTES)
     return _train(chunks, bounds // (2 * CHUNK_BYTES), sample["label"].to_numpy(), training)
@@ -150,7 +153,9 @@ def score_quality(docs: DataFrame, network: QualityNetwork) -> DataFrame:
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
         batch = pa.record_batch({"text": texts.fill_null("")})
-        scores = [network.probabilities(block["text"]) for block in text_blocks([batch], _BLOCK_BYTES)]
+        scores = [
+            network.probabilities(block["text"]) for block in text_blocks([batch], _BLOCK_BYTES)
+        ]
         return pa.array(np.concatenate([[], *scores]))
 
     # Otherwise a later filter on the score would be pushed down and evaluate the network again.

@@ -48,7 +48,9 @@ def draw_tables(
         tables[dishes] += _draw_index(stirling[n, 1 : n + 1], log_weights[dishes], seeds[dishes])
 
     large = np.flatnonzero(customers > EXACT_CUSTOMERS)
-    tables[large] += _draw_further_tables(customers[large] - 1, log_weights[large], discount, seeds[large])
+    tables[large] += _draw_further_tables(
+        customers[large] - 1, log_weights[large], discount, seeds[large]
+    )
     return tables
 
 

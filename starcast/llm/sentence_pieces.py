@@ -24,6 +24,7 @@ from starcast.llm.tables import ids_and_texts
 _SPACE = "▁"
 _NO_PAIR = 2**30
 _BLOCK_BYTES = 2**21
+_BLOCK_IDS = 2**20
 # A round merges one pair per word, which is quadratic in a word's length. Longer words use a heap.
 _ROUND_LIMIT = 96
 _PROBE = "  Thereafter, 12 Ａﬁ\tunbelievably\n naïve  tokenizations \U0001f9ff "
@@ -77,8 +78,8 @@ class PieceModel:
         # The blank of a text's first visible piece is the dummy prefix.
         visible = starts[:-1][np.diff(starts) > 0]
         dummies = visible[self.opens_word[ids[np.searchsorted(bounds, visible, "right") - 1]]]
-        texts = arrays.cut_bytes(np.delete(data, dummies), starts - np.searchsorted(dummies, starts))
-        return texts.cast(pa.string())
+        starts -= np.searchsorted(dummies, starts)
+        return arrays.cut_bytes(np.delete(data, dummies), starts).cast(pa.string())
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         code_points, offsets = arrays.flat_code_points(words)
@@ -121,8 +122,10 @@ class PieceModel:
             symbols[places[left]] = merged[left]
             alive[places[left + 1]] = False
 
+            # Only the pairs on either side of a new symbol have changed.
             merged[left] = -1
-            after, before = left[left + 2 < offsets[1:][active]], left[left > offsets[:-1][active]] - 1
+            after = left[left + 2 < offsets[1:][active]]
+            before = left[left > offsets[:-1][active]] - 1
             firsts, seconds = np.append(after, before), np.append(after + 2, before + 1)
             merged[firsts] = self._merged(symbols[places[firsts]], symbols[places[seconds]])
 
@@ -142,7 +145,8 @@ class PieceModel:
                 if pair not in pieces_of:
                     pieces_of[pair] = self._merged(*np.array(pair)[:, None]).item()
                 if (piece := pieces_of[pair]) >= 0:
-                    heapq.heappush(heap, (self.ranks.item(piece), left, following[following[left]], piece))
+                    end = following[following[left]]
+                    heapq.heappush(heap, (self.ranks.item(piece), left, end, piece))
 
         for place in range(size):
             offer(place)
@@ -171,7 +175,9 @@ class PieceModel:
         return np.delete(changed, offsets + np.arange(len(offsets)))
 
 
-def encode(docs: DataFrame, model: PieceModel, packed: bool = False, decoded: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, packed: bool = False, decoded: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` for every input row, repeats and null ids included.
 
     A null or empty text gives just the begin and end ids. With ``packed``, the ids come as
@@ -201,13 +207,13 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in arrays.blocks(batch, batch["n"].to_numpy(), _BLOCK_BYTES // 2):
-                offsets = arrays.offsets_of(block["n"].to_numpy())
+            for block in arrays.blocks(batch, batch["ids"].value_lengths().to_numpy(), _BLOCK_IDS):
+                offsets = arrays.offsets_of(block["ids"].value_lengths().to_numpy())
                 texts = model.decode(block["ids"].flatten().to_numpy(), offsets)
                 yield pa.record_batch({"doc_id": block["doc_id"], "text": texts})
 
     ids = F.array_compact(F.coalesce("ids", F.array())).cast("array<int>")
-    rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("ids")).withColumn("n", F.size("ids"))
+    rows = encoded.select(F.col("doc_id").cast("long"), ids.alias("ids"))
     return rows.mapInArrow(decode_blocks, "doc_id long, text string")
 
 
@@ -247,7 +253,9 @@ def _tabulate(library: SentencePieceProcessor) -> PieceModel:
     characters = np.full(max(singles) + 2, -1, np.int32)
     characters[list(singles)] = list(singles.values())
     halves = ((piece[:cut], piece[cut:]) for piece in ids for cut in range(1, len(piece)))
-    pairs = np.array(sorted((ids[a], ids[b], ids[a + b]) for a, b in halves if a in ids and b in ids))
+    pairs = np.array(
+        sorted((ids[a], ids[b], ids[a + b]) for a, b in halves if a in ids and b in ids)
+    )
     neighbours = np.array(list({(ids[a], ids[b]) for piece in ids for a, b in pairwise(piece)}))
     # Equal scores get equal ranks, so that the leftmost of such pairs is merged first.
     _, ranks = np.unique([-library.get_score(i) for i in all_ids], return_inverse=True)

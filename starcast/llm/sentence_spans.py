@@ -75,15 +75,14 @@ def _spans(block: pa.RecordBatch, size: SpanSize) -> pa.RecordBatch:
     sentences = [sentence for own in by_text for sentence in own]
     words = [sentence.split() for sentence in sentences]
     normalised = [" ".join([*own, ""]).encode() for own in words]
-    texts, chars, counts, places = (
-        offsets_of(np.fromiter(map(len, items), int)) for items in (by_text, sentences, words, normalised)
-    )
+    texts, chars, counts, places = map(_offsets, (by_text, sentences, words, normalised))
 
     def reaching(needed: int) -> np.ndarray:
         return np.searchsorted(counts, counts[:-1] + needed)
 
     row, first = owners(texts), np.arange(len(sentences))
-    after = np.minimum(np.maximum(first + size.sentences, reaching(size.min_words)), reaching(size.ample_words))
+    several = np.maximum(first + size.sentences, reaching(size.min_words))
+    after = np.minimum(several, reaching(size.ample_words))
     fits = after <= texts[row + 1]
     row, first, after = row[fits], first[fits], after[fits]
 
@@ -102,9 +101,15 @@ def _spans(block: pa.RecordBatch, size: SpanSize) -> pa.RecordBatch:
     )
 
 
+def _offsets(items: list) -> np.ndarray:
+    return offsets_of(np.fromiter(map(len, items), int))
+
+
 def _without_spans(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    outcome = pa.struct([("text", pa.string()), ("removed_chars", pa.int64()), ("removed_spans", ranges)])
+    outcome = pa.struct(
+        [("text", pa.string()), ("removed_chars", pa.int64()), ("removed_spans", ranges)]
+    )
 
     @F.arrow_udf("text string, removed_chars long, removed_spans array<struct<start int, end int>>")
     def shorten(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -126,6 +131,7 @@ def _cut(text: str | None, spans: list[dict]) -> tuple[str | None, int, list[dic
             merged.append(span)
     if not merged:
         return text, 0, []
-    starts, ends = [0, *(span["end"] for span in merged)], [*(span["start"] for span in merged), None]
+    starts = [0, *(span["end"] for span in merged)]
+    ends = [*(span["start"] for span in merged), None]
     rest = "".join(text[start:end] for start, end in zip(starts, ends, strict=True))
     return rest, len(text) - len(rest), merged

@@ -60,8 +60,8 @@ def identified(docs: DataFrame) -> DataFrame:
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
     order = F.desc_nulls_last("text"), F.to_json(F.struct(*map(_quoted, docs.columns)))
-    place = spare_name(docs)
-    ranked = docs.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(*order)))
+    place, same_id = spare_name(docs), Window.partitionBy("doc_id").orderBy(*order)
+    ranked = docs.withColumn(place, F.row_number().over(same_id))
     return ranked.where(F.col(place) == 1).drop(place)
 
 

@@ -28,7 +28,9 @@ _BLOCK_BYTES = 2**22
 _MAX_FREQUENT_BYTES = 64
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, frequent_pretokens: int = 2**17) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str, frequent_pretokens: int = 2**17
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
     ``tokenizer_file`` is the JSON file of a byte-level BPE tokenizer. No tokens are added, and the
