@@ -30,15 +30,17 @@ class Training:
     """The network's size and schedule, and the bound on what it learns from.
 
     At most ``max_documents`` labelled documents, each with at most ``max_chunks`` chunks spread
-    evenly over its text, are brought to the driver: 12 MiB by default.
+    evenly over its text, are brought to the driver: 16 MiB by default.
     """
 
-    max_documents: int = 6144
-    max_chunks: int = 8
+    max_documents: int = 4096
+    max_chunks: int = 16
     filters: int = 32
     hidden_units: int = 16
     steps: int = 400
-    batch_documents: int = 32
+    batch_chunks: int = 128
+    # The share of a training chunk's bytes that are swapped for those of another chunk.
+    noise: float = 0.05
     learning_rate: float = 0.02
     seed: int = 0
 
@@ -165,11 +167,14 @@ def score_quality(docs: DataFrame, network: QualityNetwork) -> DataFrame:
 def _train(
     chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray, training: Training
 ) -> QualityNetwork:
-    """Adam (Kingma and Ba, 2015) on random batches, with a rate that falls to zero."""
+    """Adam (Kingma and Ba, 2015), with a rate that falls to zero.
+
+    Labels are few, so a batch holds single noisy chunks, drawn equally often from both classes.
+    """
     random = np.random.default_rng(training.seed)
     shape = (FILTER_BYTES, _PADDING + 1, training.filters)
     network = QualityNetwork(
-        filters=random.normal(0, 0.05, shape).astype(np.float32),
+        filters=random.normal(0, 0.3, shape).astype(np.float32),
         hidden=random.normal(0, training.filters**-0.5, (training.filters, training.hidden_units)),
         hidden_bias=np.full(training.hidden_units, 0.5),
         output=np.zeros(training.hidden_units),
@@ -177,12 +182,18 @@ def _train(
     )
     if not len(labels):
         return network
+    # With maxima centred on zero, the low ones of a text with little variety are easy to learn.
+    some = chunks[random.integers(len(chunks), size=2 * training.batch_chunks)]
+    network.filters[0] -= network.responses(some).max(axis=0).mean(axis=0)
+    good = labels > 0.5
+    odds = 1 / np.where(good, good.sum(), (~good).sum())
     weights, counts = vars(network), np.diff(offsets)
     mean, square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step in range(1, training.steps + 1):
-        picked = random.integers(len(labels), size=training.batch_documents)
-        batch = chunks[ranges(offsets[picked], counts[picked])]
-        gradients = network.gradients(batch, offsets_of(counts[picked]), labels[picked])
+        picked = random.choice(len(labels), training.batch_chunks, p=odds / odds.sum())
+        batch = chunks[offsets[picked] + random.integers(counts[picked])]
+        batch = np.where(random.random(batch.shape) < training.noise, np.roll(batch, 1, 0), batch)
+        gradients = network.gradients(batch, np.arange(len(batch) + 1), labels[picked])
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         for name, gradient in gradients.items():
             mean[name] = 0.9 * mean[name] + 0.1 * gradient
