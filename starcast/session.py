@@ -10,11 +10,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One business can hold a third of all ratings. Splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+RECOMMENDED_SETTINGS = {
+    **SKEW_SETTINGS,
     # Hash instead of sorting wherever a join's partitions measure small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A job runs a few hundred stages, more than the default cache of compiled code holds.
@@ -40,6 +43,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of some settings on which the session's owner has made no choice."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def split_hot_keys(spark: SparkSession) -> None:
+    """Apply ``SKEW_SETTINGS`` to a session that was built elsewhere, where it leaves them open."""
+    for name, value in unset_among(spark, SKEW_SETTINGS).items():
+        spark.conf.set(name, value)
+
+
 @contextmanager
 def settings_overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change session settings for the length of a block. Threads that do so take turns."""

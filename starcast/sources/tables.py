@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.session import split_hot_keys
+
 _RATINGS = "user_id string, business_id string, stars double"
 _LINES = "file_name string, line_no bigint, line_text string"
 
@@ -32,7 +34,11 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
+    """Scan ``<folder>/<name>.parquet``, which may be one file or a folder of files.
+
+    Every table here has hot keys, so the session is also told to split them in joins.
+    """
+    split_hot_keys(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from starcast.sources.tables import SCHEMAS
 
@@ -107,6 +109,42 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_made_by(frame, operator):
+    """Run a DataFrame and add up the output rows of the operators whose name has ``operator``."""
+
+    def below(node):
+        name, metric = node.nodeName(), node.metrics().get("numOutputRows")
+        own = metric.get().value() if operator in name and metric.isDefined() else 0
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    frame = frame.select("*")
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def executed_plans():
+    """Gather the physical plan of everything that the block stages, stores or fetches."""
+    plans = []
+
+    def recording(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def record(self, *arguments, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return original(self, *arguments, **options)
+
+        return patch.object(owner, method, record)
+
+    writes = recording(DataFrameWriter, "parquet", lambda writer: writer._df)
+    with writes, recording(DataFrame, "toArrow", lambda frame: frame):
+        yield plans
+
+
 @contextmanager
 def stopped_at(owner, method):
     """Make the block fail, as if its job were killed, when it gets to ``owner.method``."""

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ratings import business_rater_pages, rating_counts
 from starcast.operators.skew import as_lookup, running_totals, tiled_join, top_per_group
+from starcast.session import SKEW_SETTINGS
 from starcast.sources.scratch import stage
+from starcast.sources.tables import read_table
 from tests.helpers import assert_rows, final_plan, rows_of
 
 # Thresholds under which a few thousand rows behave as terabytes do under the usual ones.
@@ -78,3 +80,21 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(hot_ratings, configu
     configure(LARGE_DATA)
     counts = prepare(rating_counts(hot_ratings, "business_id"))
     assert "skew=true" in final_plan(hot_ratings.join(counts, "business_id", "left"))
+
+
+def test_a_session_built_elsewhere_also_splits_the_hot_key(
+    spark, hot_ratings, configure, small_tables
+):
+    configure(LARGE_DATA | SKEW_SETTINGS)
+    for name in SKEW_SETTINGS:
+        spark.conf.unset(name)
+
+    def plan():
+        counts = stage(rating_counts(hot_ratings, "business_id"))
+        return final_plan(
+            hot_ratings.join(counts, "business_id").groupBy("business_id").agg(F.max("user_id"))
+        )
+
+    assert "skew=true" not in plan()
+    read_table(spark, small_tables, "train_ratings")
+    assert "skew=true" in plan()
