@@ -1,11 +1,4 @@
 """Preparing text corpora for language-model training: scoring, cleaning and tokenizing.
 
-Nothing else in the library imports this package. Its task code is sent to the executors with each
-job, so they need the third-party libraries but no copy of Starcast.
+Nothing else in the library imports this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
