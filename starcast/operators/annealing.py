@@ -1,21 +1,19 @@
-"""Boosting with a falling learning rate and a stopping threshold that follows the training."""
+"""A pace for boosting: a falling learning rate, and a stopping threshold that follows the gains."""
 
-import math
-import random
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-)
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starcast.operators.boosting import BoostingRun, Schedule, TrainingSet, ensemble, pair_lottery
+class AnnealingStep(NamedTuple):
+    """What one boosting round was asked to gain, and what it reached."""
+
+    round_no: int
+    learning_rate: float
+    required_gain: float
+    gain: float
+    holdout_rmse: float
 
 
 @dataclass(frozen=True)
@@ -31,81 +29,20 @@ class Annealing:
     # Training ends after this many rounds in a row without progress.
     patience: int = 3
 
-    def rate(self, round_no: int) -> float:
+    def rate_of(self, round_no: int) -> float:
         """The learning rate of a round, from 1."""
         return max(self.first_rate * self.decay ** (round_no - 1), self.min_rate)
 
-
-class AnnealingStep(NamedTuple):
-    """What one boosting round was asked to gain, and what it reached."""
-
-    round_no: int
-    learning_rate: float
-    required_gain: float
-    gain: float
-    holdout_rmse: float
-
-
-def boost_with_annealing(
-    training: TrainingSet, width: int, schedule: Schedule, annealing: Annealing
-) -> tuple[GBTRegressionModel, list[AnnealingStep]]:
-    """The ensemble up to its best round, and a record of every round.
-
-    ``GBTRegressor`` has one fixed rate, so each tree is fitted on its own to the residuals of
-    those before it, starting from the mean. ``schedule`` supplies all but rate and patience.
-    """
-    mean = DecisionTreeRegressor(featuresCol="vector", labelCol="stars", maxDepth=0)
-    trees, weights = [mean.fit(training.fitted)], [1.0]
-    model = ensemble(trees, weights, width)
-    errors = [_rmse(model, training.held_out)]
-    steps, idle_rounds = [], 0
-    while len(steps) < schedule.max_rounds and idle_rounds < annealing.patience:
-        round_no = len(steps) + 1
-        required = annealing.gain_share * (errors[0] - min(errors)) / max(len(steps), 1)
-        trees.append(_fit_residuals(model, training.fitted, schedule, round_no))
-        weights.append(annealing.rate(round_no))
-        model = ensemble(trees, weights, width)
-        error = _rmse(model, training.held_out)
-        gain = min(errors) - error
-        errors.append(error)
-        steps.append(AnnealingStep(round_no, weights[-1], required, gain, error))
-        idle_rounds = 0 if gain > required else idle_rounds + 1
-    return BoostingRun(model, errors).best_trees(), steps
-
-
-def _residuals(model: GBTRegressionModel, examples: DataFrame) -> DataFrame:
-    return model.transform(examples).withColumn("residual", F.expr("stars - prediction"))
-
-
-def _rmse(model: GBTRegressionModel, examples: DataFrame) -> float:
-    return _residuals(model, examples).selectExpr("sqrt(avg(residual * residual))").first()[0]
-
-
-def _feature_mask(width: int, schedule: Schedule, round_no: int) -> list[float]:
-    """1 for the features of a round's tree, else 0.
-
-    Consecutive rounds deal from one shuffle of the features, so that training cannot end for lack
-    of progress merely because a strong feature was not drawn for a while.
-    """
-    count = math.ceil(width * schedule.feature_share)
-    shuffle_no, hand = divmod(round_no - 1, math.ceil(width / count))
-    shuffled = random.Random(f"{schedule.seed}:{shuffle_no}").sample(range(width), width)
-    chosen = {shuffled[(hand * count + offset) % width] for offset in range(count)}
-    return [float(index in chosen) for index in range(width)]
-
-
-def _fit_residuals(
-    model: GBTRegressionModel, examples: DataFrame, schedule: Schedule, round_no: int
-) -> DecisionTreeRegressionModel:
-    drawn = examples.where(pair_lottery(f"round {round_no}", schedule.seed) < schedule.row_share)
-    # Zeroing features hides them from the tree while the others keep their positions.
-    mask = Vectors.dense(_feature_mask(model.numFeatures, schedule, round_no))
-    hide = ElementwiseProduct(scalingVec=mask, inputCol="vector", outputCol="visible")
-    learner = DecisionTreeRegressor(
-        featuresCol="visible",
-        labelCol="residual",
-        maxDepth=schedule.max_depth,
-        minInstancesPerNode=schedule.min_leaf_rows,
-        seed=schedule.seed,
-    )
-    return learner.fit(hide.transform(_residuals(model, drawn)).select("visible", "residual"))
+    def should_stop(self, holdout_rmse: Sequence[float]) -> bool:
+        """Whether the last ``patience`` rounds all failed to make progress."""
+        last = self.steps(holdout_rmse)[-self.patience :]
+        return sum(step.gain <= step.required_gain for step in last) == self.patience
+
+    def steps(self, holdout_rmse: Sequence[float]) -> list[AnnealingStep]:
+        """A record of each round after round 0, from the held-out errors of all rounds."""
+        steps, best_so_far = [], accumulate(holdout_rmse, min)
+        for before, (best, error) in enumerate(zip(best_so_far, holdout_rmse[1:])):
+            required = self.gain_share * (holdout_rmse[0] - best) / max(before, 1)
+            rate = self.rate_of(before + 1)
+            steps.append(AnnealingStep(before + 1, rate, required, best - error, error))
+        return steps

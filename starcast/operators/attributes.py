@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from starcast.functions import strict_json
 from starcast.functions.arrays import constant_array
 from starcast.operators.skew import running_totals
+from starcast.sources.scratch import stage_measured
 
 # The flag of an attribute that is neither "True" (1) nor "False" (0).
 UNKNOWN_FLAG = -1
-# Every feature row holds one flag per name. Beyond this width the catalog is taken to be broken.
-MAX_VOCABULARY = 100_000
 
 
 def flatten_attributes(businesses: DataFrame) -> DataFrame:
@@ -57,12 +56,9 @@ def attribute_vocabulary(businesses: DataFrame) -> DataFrame:
     return numbered.select("attribute_name", F.col("preceding").cast("int").alias("flag_index"))
 
 
-def fit_vocabulary(businesses: DataFrame, limit: int = MAX_VOCABULARY) -> list[str]:
-    """The vocabulary as a list in flag order. One of over ``limit`` names is an error."""
-    names = [row.attribute_name for row in _yes_no_names(businesses).limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError(f"The catalog has more than {limit} yes/no attribute names.")
-    return sorted(names)
+def fit_vocabulary(businesses: DataFrame) -> list[str]:
+    """The vocabulary as a list in flag order. It is as long as a single row of features."""
+    return sorted(row.attribute_name for row in _yes_no_names(businesses).collect())
 
 
 def has_flags() -> Column:
@@ -80,6 +76,21 @@ def flags(vocabulary: Sequence[str]) -> Column:
     )
 
 
-def attribute_flags(businesses: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """The ``flags`` of each business that answers at least one yes/no attribute."""
-    return businesses.where(has_flags()).select("business_id", flags(vocabulary).alias("flags"))
+def attribute_flags(businesses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ``flags`` of each business that answers at least one yes/no attribute.
+
+    ``vocabulary`` is an ``attribute_vocabulary`` table of any size; it is joined, not collected.
+    """
+    vocabulary, measured = stage_measured(vocabulary, width=F.count("*"))
+    answers = (
+        businesses.select("business_id", F.explode("attributes").alias("attribute_name", "answer"))
+        .where("answer IN ('True', 'False')")
+        .join(vocabulary, "attribute_name", "left")
+    )
+    entry = "if(flag_index IS NULL, NULL, (flag_index, int(answer = 'True')))"
+    known = answers.groupBy("business_id").agg(
+        F.expr(f"map_from_entries(collect_list({entry})) AS known")
+    )
+    unknown = F.array_repeat(F.lit(UNKNOWN_FLAG), measured["width"])
+    filled = F.transform(unknown, lambda flag, index: F.coalesce(F.col("known")[index], flag))
+    return known.select("business_id", filled.alias("flags"))

@@ -1,24 +1,51 @@
-"""Boosted regression trees on Spark ML, with early stopping on held-out training pairs."""
+"""Boosted regression trees on squared error, with early stopping on held-out training pairs.
 
+Round 0 predicts the mean stars. Each later round draws a share of the rows and of the features, and
+grows one tree level by level from histograms of the residuals (Chen and Guestrin, 2016). A leaf
+with n rows and a residual sum g adds rate * g / (n + 1), and a split is worth the rise in the total
+of g^2 / (n + 1). The trees depend on the examples and the seed alone.
+"""
+
+import json
 import math
-from collections.abc import Sequence
+import random
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, Protocol
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.examples import (
+    FITTED,
+    HELD_OUT,
+    MONITORED,
+    Binning,
+    Block,
+    Examples,
+    Sample,
+)
 from starcast.operators.ratings import PAIR
-from starcast.session import task_count
-from starcast.sources.scratch import checkpoint
+from starcast.operators.trees import LEAF, Tree
+from starcast.sources.scratch import scratch_scope
+
+UNLIMITED_DEPTH = 2**31 - 1
+# The examples that one task comfortably holds, counted in feature values.
+TASK_VALUES = 16_000_000
+
+_NODES_PER_PASS = 256
+
+
+class Pace(Protocol):
+    """How large the steps are, and when they end."""
 
-# The deepest tree that Spark ML grows.
-UNLIMITED_DEPTH = 30
+    def rate_of(self, round_no: int) -> float:
+        """The learning rate of a round, from 1."""
 
-_MIN_PARTITION_ROWS = 25_000
-_MAX_PARTITION_ROWS = 1_000_000
-_HASH_RANGE = 1_000_000
+    def should_stop(self, holdout_rmse: Sequence[float]) -> bool:
+        """Whether to stop after these rounds, of which the first is round 0."""
 
 
 @dataclass(frozen=True)
@@ -26,12 +53,13 @@ class Schedule:
     """How trees are grown. By default in few large steps; with ``FULL_SCHEDULE``, many small."""
 
     # The share of the remaining error that a tree corrects.
-    rate: float = 0.8
-    max_depth: int = 4
-    max_rounds: int = 10
+    rate: float = 0.25
+    max_depth: int = 3
+    max_rounds: int = 40
     # Training ends once this many rounds have brought no gain on the held-out pairs.
-    patience: int = 5
+    patience: int = 8
     min_leaf_rows: int = 700
+    min_gain: float = 1.0
     row_share: float = 0.7
     feature_share: float = 0.5
     holdout_share: float = 0.1
@@ -40,128 +68,241 @@ class Schedule:
     def __post_init__(self) -> None:
         if not all(0 < share <= 1 for share in (self.rate, self.row_share, self.feature_share)):
             raise ValueError("rate, row_share and feature_share must lie in (0, 1].")
-        if not 0 <= self.holdout_share < 1:
-            raise ValueError("holdout_share must lie in [0, 1).")
+        if not 0 < self.holdout_share < 1:
+            raise ValueError("holdout_share must lie in (0, 1).")
         if min(self.max_depth, self.max_rounds, self.patience, self.min_leaf_rows) < 1:
             raise ValueError("max_depth, max_rounds, patience and min_leaf_rows must be positive.")
 
+    def rate_of(self, round_no: int) -> float:
+        """The same rate in every round."""
+        return self.rate
+
+    def should_stop(self, holdout_rmse: Sequence[float]) -> bool:
+        """Whether ``patience`` rounds have passed since the earliest best one."""
+        return len(holdout_rmse) - 1 - holdout_rmse.index(min(holdout_rmse)) >= self.patience
+
 
 DEFAULT_SCHEDULE = Schedule()
 FULL_SCHEDULE = Schedule(rate=0.01, max_depth=UNLIMITED_DEPTH, max_rounds=3000, patience=100)
 
 
-def pair_lottery(purpose: str, seed: int) -> Column:
-    """A number in [0, 1) that depends only on the pair, so that retries and reruns draw alike."""
-    return F.pmod(F.xxhash64(*PAIR, F.lit(f"{purpose}:{seed}")), F.lit(_HASH_RANGE)) / _HASH_RANGE
+class Round(NamedTuple):
+    """One tree, and the RMSE after it. That of a role without examples is None."""
 
+    tree: Tree
+    depth: int
+    train_rmse: float
+    holdout_rmse: float
+    monitored_rmse: float | None
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Pairs with ``stars`` and a ``vector``, split into those fitted and those held out."""
 
-    fitted: DataFrame
-    held_out: DataFrame
+def rounds_to_json(rounds: Sequence[Round]) -> str:
+    """Rounds as text that ``rounds_from_json`` restores exactly."""
+    return json.dumps([(tree.to_lists(), *measures) for tree, *measures in rounds])
 
-    @classmethod
-    def split(cls, examples: DataFrame, schedule: Schedule) -> "TrainingSet":
-        """Hold out pairs by hash. If that would leave a side empty, all pairs serve as both."""
-        is_held_out = pair_lottery("holdout", schedule.seed) < schedule.holdout_share
-        size, held_out = examples.agg(F.count("*"), F.count_if(is_held_out)).first()
-        if size == 0:
-            raise ValueError("There are no training ratings to fit a model to.")
-        if held_out in (0, size):
-            return cls(examples, examples)
-        return cls(examples.where(~is_held_out), examples.where(is_held_out))
 
+def rounds_from_json(text: str) -> list[Round]:
+    """Restore what ``rounds_to_json`` wrote."""
+    return [Round(Tree.from_lists(tree), *measures) for tree, *measures in json.loads(text)]
 
-def training_examples(encoded: DataFrame, size: int) -> DataFrame:
-    """Checkpoint ``size`` encoded ratings in even partitions and in an order set by their ids.
 
-    Spark ML samples by position, so a fixed order is what makes a seed repeatable.
-    """
-    partitions = task_count(encoded.sparkSession, size, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
-    ordered = encoded.repartition(partitions, *PAIR).sortWithinPartitions(PAIR)
-    return checkpoint(ordered.select(*PAIR, "stars", array_to_vector("features").alias("vector")))
+def best_round(rounds: Sequence[Round]) -> int:
+    """The position of the earliest round with the lowest held-out error."""
+    return min(range(len(rounds)), key=lambda number: rounds[number].holdout_rmse)
 
 
-@dataclass(frozen=True)
-class BoostingRun:
-    """The trees of every round that was trained, and the held-out RMSE after each."""
+def best_trees(rounds: Sequence[Round]) -> list[Tree]:
+    """The trees up to the best round."""
+    return [done.tree for done in rounds[: best_round(rounds) + 1]]
 
-    all_trees: GBTRegressionModel
-    holdout_rmse: list[float]
 
-    @property
-    def best_round(self) -> int:
-        """The earliest round, from 1, with the lowest held-out error."""
-        return self.holdout_rmse.index(min(self.holdout_rmse)) + 1
+def as_examples(encoded: DataFrame) -> DataFrame:
+    """What boosting needs of encoded ratings. Of the ids, that is only their hash, the ``key``."""
+    return encoded.select(F.xxhash64(*PAIR).alias("key"), "stars", "features")
 
-    def best_trees(self) -> GBTRegressionModel:
-        """The ensemble up to the best round."""
-        trees, count = self.all_trees, self.best_round
-        if count == trees.getNumTrees:
-            return trees
-        return ensemble(trees.trees[:count], trees.treeWeights[:count], trees.numFeatures)
 
+def lottery(purpose: str, seed: int) -> Column:
+    """A number in [0, 1) that depends only on an example's pair, so that reruns draw alike."""
+    return F.shiftrightunsigned(F.xxhash64("key", F.lit(f"{purpose}:{seed}")), 11) / 2.0**53
 
-def rmse_by_round(trees: GBTRegressionModel, examples: DataFrame) -> list[float]:
-    """The RMSE of the first tree, the first two, and so on, from one pass."""
-    return [math.sqrt(error) for error in trees.evaluateEachIteration(examples, "squared")]
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Examples with their ``role``, their number, and a checksum of them."""
 
-def stopping_round(errors: Sequence[float], patience: int) -> int | None:
-    """The first round, from 1, that ends ``patience`` rounds without a new lowest error."""
-    best = 0
-    for index, error in enumerate(errors):
-        if error < errors[best]:
-            best = index
-        if index - best >= patience:
-            return index + 1
-    return None
+    rows: DataFrame
+    binning: Binning
+    size: int
+    checksum: int
 
+    @classmethod
+    def split(
+        cls,
+        examples: DataFrame,
+        cuts: Sequence[Sequence[float]],
+        schedule: Schedule,
+        monitored: DataFrame | None = None,
+    ) -> "TrainingSet":
+        """Hold out pairs by lot. The lowest lot is always held out, and the highest never."""
+        lot = lottery("holdout", schedule.seed)
+        rows = examples.withColumn("lot", lot)
+        if monitored is not None:
+            rows = rows.unionByName(monitored, allowMissingColumns=True)
+        size, lowest, highest, max_stars, checksum = rows.selectExpr(
+            "count(*)",
+            "min(lot)",
+            "max(lot)",
+            "max(abs(stars)) FILTER (WHERE lot IS NOT NULL)",
+            "sum(hash(key, float(stars), CAST(features AS array<float>), lot) & 65535)",
+        ).first()
+        if lowest == highest:
+            raise ValueError("There are no training ratings to fit a model to and to hold out.")
+        held_out = F.col("lot").between(lowest, max(schedule.holdout_share, lowest))
+        role = F.when(held_out & (F.col("lot") < highest), HELD_OUT).otherwise(FITTED)
+        rows = rows.withColumn("role", F.when(F.isnull("lot"), MONITORED).otherwise(role))
+        return cls(rows.drop("lot"), Binning(cuts, max_stars), size, checksum)
+
+
+def boost(
+    training: TrainingSet,
+    schedule: Schedule,
+    pace: Pace | None = None,
+    *,
+    earlier: Sequence[Round] = (),
+    on_progress: Callable[[list[Round]], None] | None = None,
+    progress_rounds: int = 100,
+    task_values: int = TASK_VALUES,
+) -> list[Round]:
+    """All rounds until ``pace`` (by default the schedule's own) or the rounds run out.
+
+    Training continues from the ``earlier`` rounds. Whenever the round number reaches a multiple of
+    ``progress_rounds``, and at the end, ``on_progress`` gets all rounds so far.
+
+    Each level of a tree is one aggregation over the executors. Examples of at most ``task_values``
+    feature values form a single block, which leaves nothing to aggregate, so their task goes on
+    from level to level without a Spark job in between. That saves scheduling and changes no tree.
+    """
+    rounds, grower = list(earlier), _Grower(schedule, pace or schedule, training.binning)
+    one_block = training.size * len(training.binning.cuts) <= task_values
+    spark, unapplied = training.rows.sparkSession, list(earlier)
+    with scratch_scope(spark), Examples(training.rows, training.binning) as examples:
+        while not grower.is_done(errors := [done.holdout_rmse for done in rounds]):
+            if unapplied:
+                examples.add(*(done.tree for done in unapplied))
+            last_round = progress_rounds * math.ceil(max(len(rounds), 1) / progress_rounds)
+            if one_block:
+                unapplied = new = _grow_in_task(grower, examples.rows, errors, last_round)
+            else:
+                unapplied, new = [], grower.rounds(examples, errors, last_round)
+            rounds += new
+            if on_progress:
+                on_progress(rounds)
+    return rounds
+
+
+def _grow_in_task(
+    grower: "_Grower", rows: DataFrame, errors: list[float], last_round: int
+) -> list[Round]:
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Block(pa.concat_batches(list(batches)), grower.binning)
+        yield pa.record_batch({"text": [rounds_to_json(grower.rounds(block, errors, last_round))]})
+
+    return rounds_from_json(rows.coalesce(1).mapInArrow(grow, "text string").collect()[0].text)
 
-def boost(training: TrainingSet, schedule: Schedule) -> BoostingRun:
-    """Boost at a constant rate until patience or the rounds run out.
 
-    Spark ML can neither wait out rounds without gain nor resume a fit. So the number of rounds
-    doubles from fit to fit until the stopping rule fires. The earlier fits together cost about
-    as much as the last one.
-    """
-    learner = GBTRegressor(
-        featuresCol="vector",
-        labelCol="stars",
-        lossType="squared",
-        # Spark steps along the gradient of the squared error, which is twice the residual.
-        stepSize=schedule.rate / 2,
-        maxDepth=schedule.max_depth,
-        minInstancesPerNode=schedule.min_leaf_rows,
-        subsamplingRate=schedule.row_share,
-        featureSubsetStrategy=str(float(schedule.feature_share)),
-        seed=schedule.seed,
-    )
-    rounds = schedule.patience
-    while True:
-        rounds = min(2 * rounds, schedule.max_rounds)
-        trees = learner.setMaxIter(rounds).fit(training.fitted)
-        errors = rmse_by_round(trees, training.held_out)
-        stop = stopping_round(errors, schedule.patience)
-        if stop is not None or rounds == schedule.max_rounds:
-            return BoostingRun(trees, errors[:stop])
-
-
-def ensemble(
-    trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float], width: int
-) -> GBTRegressionModel:
-    """A standard Spark ML model that adds up weighted trees over vectors of ``width`` features.
-
-    Only the JVM class has a constructor for this.
-    """
-    context = SparkSession.active().sparkContext
-    regression = context._jvm.org.apache.spark.ml.regression
-    java_trees = context._gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    java_weights = context._gateway.new_array(context._jvm.double, len(trees))
-    for index, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
-        java_trees[index], java_weights[index] = tree._java_obj, weight
-    java_model = regression.GBTRegressionModel("boosted_trees", java_trees, java_weights, width)
-    model = GBTRegressionModel(java_model)
-    return model.copy({model.featuresCol: "vector", model.labelCol: "stars"})
+@dataclass(frozen=True)
+class _Grower:
+    schedule: Schedule
+    pace: Pace
+    binning: Binning
+
+    def is_done(self, errors: Sequence[float]) -> bool:
+        """Whether training ends after the rounds with these held-out errors."""
+        out_of_rounds = len(errors) > self.schedule.max_rounds
+        return bool(errors) and (out_of_rounds or self.pace.should_stop(errors))
+
+    def rounds(
+        self, examples: "Block | Examples", errors: Sequence[float], last_round: int
+    ) -> list[Round]:
+        """The rounds that follow those with the given held-out errors."""
+        errors, rounds = list(errors), []
+        while len(errors) <= last_round and not self.is_done(errors):
+            tree, depth = self._grow(examples, len(errors)) if errors else (self._mean(examples), 0)
+            examples.add(tree)
+            rmse = [
+                math.sqrt(squares * self.binning.squared_unit / rows) if rows else None
+                for rows, squares in examples.errors()
+            ]
+            errors.append(rmse[HELD_OUT])
+            rounds.append(Round(tree, depth, *rmse))
+        return rounds
+
+    def _mean(self, examples: "Block | Examples") -> Tree:
+        sums = examples.histograms(Sample(1, 0), _tree([0], [_Node()]), [0])
+        rows, total = sums.sum(axis=(1, 2, 3)).tolist()
+        return _tree([], [_Node(value=total * self.binning.unit / rows, rows=rows)])
+
+    def _grow(self, examples: "Block | Examples", round_no: int) -> tuple[Tree, int]:
+        schedule, rate = self.schedule, self.pace.rate_of(round_no)
+        salt = random.Random(f"rows {schedule.seed}:{round_no}").getrandbits(64)
+        sample, drawn = Sample(schedule.row_share, salt), self._draw_features(round_no)
+        edges, nodes, level, depth = self.binning.edges, [_Node()], range(1), 0
+
+        def leaf(rows: float, total: float) -> _Node:
+            return _Node(value=rate * total / (rows + 1), rows=int(rows))
+
+        while level and depth < schedule.max_depth:
+            for start in range(0, len(level), _NODES_PER_PASS):
+                batch = level[start : start + _NODES_PER_PASS]
+                below = examples.histograms(sample, _tree(drawn, nodes), batch).cumsum(axis=3)
+                for number, left in zip(batch, below.swapaxes(0, 1), strict=True):
+                    whole, split = self._best_split(left)
+                    nodes[number] = leaf(*whole)
+                    if split:
+                        gain, place, cut, children = split
+                        feature = drawn[place]
+                        rule = feature, edges[feature, cut], len(nodes), gain
+                        nodes[number] = _Node(*rule, 0.0, int(whole[0]))
+                        nodes += [leaf(*child) for child in children]
+            level = range(level.stop, len(nodes))
+            depth += bool(level)
+        return _tree(drawn, nodes), depth
+
+    def _best_split(self, left: np.ndarray) -> tuple[np.ndarray, tuple | None]:
+        """From running sums over a node's bins: its own sums, and its best split if it has one."""
+        scale = np.array([1, self.binning.unit])[:, None, None]
+        whole = left[:, :1, -1:]
+        whole, left, right = whole * scale, left * scale, (whole - left) * scale
+
+        def worth(sums: np.ndarray) -> np.ndarray:
+            return sums[1] ** 2 / (sums[0] + 1)
+
+        allowed = np.minimum(left[0], right[0]) >= self.schedule.min_leaf_rows
+        gains = np.where(allowed, worth(left) + worth(right) - worth(whole), -np.inf)
+        place, cut = np.unravel_index(gains.argmax(), gains.shape)
+        split = gains[place, cut], place, cut, (left[:, place, cut], right[:, place, cut])
+        return whole.ravel(), split if gains[place, cut] >= self.schedule.min_gain else None
+
+    def _draw_features(self, round_no: int) -> list[int]:
+        """Deal consecutive rounds their features from one shuffle.
+
+        So training cannot end for lack of progress merely because a strong feature was not drawn.
+        """
+        width = len(self.binning.cuts)
+        count = math.ceil(width * self.schedule.feature_share)
+        shuffle_no, hand = divmod(round_no - 1, math.ceil(width / count))
+        shuffled = random.Random(f"{self.schedule.seed}:{shuffle_no}").sample(range(width), width)
+        return sorted(shuffled[(hand * count + offset) % width] for offset in range(count))
+
+
+class _Node(NamedTuple):
+    feature: int = LEAF
+    threshold: float = 0.0
+    left: int = 0
+    gain: float = 0.0
+    value: float = 0.0
+    rows: int = 0
+
+
+def _tree(drawn: Sequence[int], nodes: Sequence[_Node]) -> Tree:
+    return Tree(np.array(drawn, int), *map(np.array, zip(*nodes, strict=True)))

@@ -29,7 +29,6 @@ from starcast.operators.ratings import rating_counts
 from starcast.operators.scaling import Scaler, exact_quartiles
 from starcast.session import concurrently
 from starcast.sources.scratch import stage
-from starcast.sources.tables import small_table
 
 
 class Catalogs(NamedTuple):
@@ -134,8 +133,8 @@ class FeatureEncoder:
             F.isnull(business.column).alias("imputed"),
         )
 
-    def quartiles(self, pairs: DataFrame) -> DataFrame:
-        """The exact quartiles of each feature over pairs, without building their vectors."""
+    def weighted_values(self, pairs: DataFrame) -> DataFrame:
+        """Each id's ``value`` of each ``feature_index``, with the id's ``rows`` among pairs."""
 
         def values_of(lookup: _Lookup, first_feature: int) -> DataFrame:
             ids = lookup.join(rating_counts(pairs, lookup.key, "rows"))
@@ -143,9 +142,12 @@ class FeatureEncoder:
             return values.withColumn("feature_index", F.col("index") + first_feature)
 
         user, business = self._lookups
-        values = values_of(user, 0).union(values_of(business, len(self.space.user_names)))
-        counts = values.groupBy("feature_index", "value").agg(F.sum("rows").alias("rows"))
-        return exact_quartiles(counts, self.space.names)
+        return values_of(user, 0).union(values_of(business, len(self.space.user_names)))
+
+    def quartiles(self, pairs: DataFrame, bins: int = 0) -> DataFrame:
+        """The ``exact_quartiles`` of each feature over pairs, without building their vectors."""
+        values = self.weighted_values(pairs).groupBy("feature_index", "value")
+        return exact_quartiles(values.agg(F.sum("rows").alias("rows")), self.space.names, bins)
 
     def without_nulls(self) -> "FeatureEncoder":
         """An encoder that fills in 0 where there was nothing to learn a fill value from."""
@@ -155,8 +157,10 @@ class FeatureEncoder:
 
     def scaled_to(self, pairs: DataFrame) -> "FeatureEncoder":
         """An encoder whose features are robustly scaled by their quartiles over ``pairs``."""
-        unscaled = replace(self, space=replace(self.space, scaler=None))
-        scaler = Scaler.from_quartiles(unscaled.quartiles(pairs))
+        return self.scaled_by(Scaler.from_quartiles(self.scaled_by(None).quartiles(pairs)))
+
+    def scaled_by(self, scaler: Scaler | None) -> "FeatureEncoder":
+        """An encoder with the given scaling, or with none."""
         return replace(self, space=replace(self.space, scaler=scaler))
 
     @cached_property
@@ -186,8 +190,7 @@ class FeatureEncoder:
         if scaler := self.space.scaler:
             values = scaler.scale(values, first_feature)
             # Scaled here once, the fill is a plain constant in the code that runs for every pair.
-            unscaled = small_table(table.sparkSession, [(fill,)], "fill array<double>")
-            (fill,) = unscaled.select(scaler.scale(F.col("fill"), first_feature)).first()
+            fill = [scaler.scale_value(x, index) for index, x in enumerate(fill, first_feature)]
         key, column = f"{side}_id", f"{side}_features"
         per_id = table.select(key, values.alias(column))
         return _Lookup(key, column, per_id, constant_array(fill, "double"))

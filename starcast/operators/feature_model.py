@@ -1,63 +1,83 @@
 """The feature-based predictor: training, scoring, saving, and tools to study it."""
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from itertools import product
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.annealing import Annealing, boost_with_annealing
+from starcast.operators import trees
+from starcast.operators.annealing import Annealing
 from starcast.operators.boosting import (
     DEFAULT_SCHEDULE,
+    Round,
     Schedule,
     TrainingSet,
+    as_examples,
+    best_round,
+    best_trees,
     boost,
-    pair_lottery,
-    rmse_by_round,
-    training_examples,
+    lottery,
 )
 from starcast.operators.encoding import Catalogs, FeatureEncoder, FeatureSpace
+from starcast.operators.scaling import Scaler
 from starcast.session import concurrently
 from starcast.sources import filesystem
+from starcast.sources.scratch import stage
 from starcast.sources.tables import small_table
 from starcast.sources.versions import Versions
 
+# A feature may be split at the values that cut its training rows into this many equal parts.
+SPLIT_BINS = 128
+
 
 @dataclass(frozen=True)
 class FeatureModel:
-    """Boosted trees together with the encoder that feeds them."""
+    """Boosted trees, of which the first is the starting value, and the encoder that feeds them."""
 
     encoder: FeatureEncoder
-    trees: GBTRegressionModel
+    trees: Sequence[trees.Tree]
 
     def predict(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
         """Add ``imputed`` and the unclipped prediction, under ``name``, to rows with both ids."""
-        vectors = self.encoder.encode(pairs).withColumn("vector", array_to_vector("features"))
-        scored = self.trees.transform(vectors, {self.trees.predictionCol: name})
-        return scored.drop("features", "vector")
+        encoded = self.encoder.encode(pairs)
+        return encoded.withColumn(name, trees.prediction(self.trees, "features")).drop("features")
+
+    def explain(self, pairs: DataFrame) -> DataFrame:
+        """Add ``base_value``, ``contributions`` by feature, and their sum, the ``prediction``."""
+        width = len(self.encoder.space.names)
+        return self.encoder.encode(pairs).select(
+            *pairs.columns,
+            F.lit(trees.base_value(self.trees)).alias("base_value"),
+            trees.contributions(self.trees, "features", width).alias("contributions"),
+            trees.prediction(self.trees, "features").alias("prediction"),
+        )
 
     def feature_importance(self) -> DataFrame:
         """Each feature's share of the squared error that the trees' splits removed."""
-        shares = self.trees.featureImportances.toArray().tolist()
-        rows = [(index, name, shares[index]) for index, name in enumerate(self.encoder.space.names)]
+        names = self.encoder.space.names
+        rows = list(zip(range(len(names)), names, trees.importances(self.trees, len(names))))
         schema = "feature_index int, feature_name string, importance double"
-        return small_table(self.encoder.users.sparkSession, rows, schema)
+        return small_table(self._spark, rows, schema)
+
+    def nodes(self) -> DataFrame:
+        """One row per node of every tree. Thresholds apply to the scaled features."""
+        return small_table(self._spark, list(trees.node_rows(self.trees)), trees.NODE_SCHEMA)
 
     def save(self, folder: str) -> None:
         """Store vocabulary, fill values, scaling and trees as the folder's next version.
 
         Earlier versions stay as they are, and the new one counts only once all of it is written.
         """
-        spark = self.encoder.users.sparkSession
-        versions = _saved_versions(spark, folder)
+        versions = _saved_versions(self._spark, folder)
         number = versions.next_number()
-        path = versions.path(number)
-        self.trees.write().overwrite().save(f"{path}/trees")
-        filesystem.write_text(spark, f"{path}/features.json", self.encoder.space.to_json())
+        path, forest = versions.path(number), [tree.to_lists() for tree in self.trees]
+        filesystem.write_text(self._spark, f"{path}/trees.json", json.dumps(forest))
+        filesystem.write_text(self._spark, f"{path}/features.json", self.encoder.space.to_json())
         versions.mark_complete(number)
 
     @staticmethod
@@ -75,12 +95,12 @@ class FeatureModel:
             raise FileNotFoundError(f"There is no completely saved model in {folder}.")
         path = versions.path(number)
         space = FeatureSpace.from_json(filesystem.read_text(spark, f"{path}/features.json"))
-        encoder, trees = concurrently(
-            spark,
-            partial(FeatureEncoder.restore, space, catalogs),
-            partial(GBTRegressionModel.load, f"{path}/trees"),
-        )
-        return cls(encoder, trees)
+        forest = json.loads(filesystem.read_text(spark, f"{path}/trees.json"))
+        return cls(FeatureEncoder.restore(space, catalogs), [*map(trees.Tree.from_lists, forest)])
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.encoder.users.sparkSession
 
 
 def _saved_versions(spark: SparkSession, folder: str) -> Versions:
@@ -93,6 +113,8 @@ class Trainer:
 
     encoder: FeatureEncoder
     examples: DataFrame
+    # For each scaled feature, the values at which a tree may split it.
+    cuts: Sequence[Sequence[float]]
 
     @classmethod
     def prepare(
@@ -109,40 +131,48 @@ class Trainer:
         independent of what it will score.
         """
         fill_pairs = ratings if fill_pairs is None else fill_pairs
-        encoder, size = concurrently(
-            ratings.sparkSession,
-            partial(FeatureEncoder.fit, catalogs, fill_pairs, social=social),
-            ratings.count,
-        )
-        encoder = encoder.without_nulls().scaled_to(ratings)
-        return cls(encoder, training_examples(encoder.encode(ratings), size))
+        encoder = FeatureEncoder.fit(catalogs, fill_pairs, social=social).without_nulls()
+        statistics = sorted(encoder.quartiles(ratings, SPLIT_BINS).collect())
+        scaler = Scaler.from_rows(statistics)
+        cuts = [
+            sorted({scaler.scale_value(value, row.feature_index) for value in row.cuts or []})
+            for row in statistics
+        ]
+        encoder = encoder.scaled_by(scaler)
+        return cls(encoder, stage(as_examples(encoder.encode(ratings))), cuts)
 
-    def fit(self, schedule: Schedule = DEFAULT_SCHEDULE) -> FeatureModel:
+    def training_set(self, schedule: Schedule, monitored: DataFrame | None = None) -> TrainingSet:
+        """The examples, split for a schedule. Errors are also measured on ``monitored`` ratings."""
+        watched = None if monitored is None else as_examples(self.encoder.encode(monitored))
+        return TrainingSet.split(self.examples, self.cuts, schedule, watched)
+
+    def model_of(self, rounds: Sequence[Round]) -> FeatureModel:
         """The model of the round that did best on the held-out pairs."""
-        run = boost(TrainingSet.split(self.examples, schedule), schedule)
-        return FeatureModel(self.encoder, run.best_trees())
+        return FeatureModel(self.encoder, best_trees(rounds))
+
+    def fit(self, schedule: Schedule = DEFAULT_SCHEDULE) -> FeatureModel:
+        """Train at a constant rate."""
+        return self.model_of(boost(self.training_set(schedule), schedule))
 
     def fit_with_annealing(
         self, annealing: Annealing, schedule: Schedule = DEFAULT_SCHEDULE
     ) -> tuple[FeatureModel, DataFrame]:
         """A model trained at a falling rate, and a table of each round's rate, bar and result."""
-        training = TrainingSet.split(self.examples, schedule)
-        width = len(self.encoder.space.names)
-        trees, steps = boost_with_annealing(training, width, schedule, annealing)
+        rounds = boost(self.training_set(schedule), schedule, annealing)
+        steps = annealing.steps([done.holdout_rmse for done in rounds])
         schema = (
             "round_no int, learning_rate double, required_gain double, gain double, "
             "holdout_rmse double"
         )
-        return FeatureModel(self.encoder, trees), self._table(steps, schema)
+        return self.model_of(rounds), self._table(steps, schema)
 
     def learning_curve(self, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
-        """The RMSE on fitted and held-out pairs after each round, and which round is kept."""
-        training = TrainingSet.split(self.examples, schedule)
-        run = boost(training, schedule)
-        train_rmse = rmse_by_round(run.all_trees, training.fitted)
+        """The RMSE on fitted and held-out pairs after each tree, and which of them is best."""
+        rounds = boost(self.training_set(schedule), schedule)[1:]
+        best = best_round(rounds) + 1
         rows = [
-            (number, train_rmse[number - 1], holdout_rmse, number == run.best_round)
-            for number, holdout_rmse in enumerate(run.holdout_rmse, 1)
+            (number, done.train_rmse, done.holdout_rmse, number == best)
+            for number, done in enumerate(rounds, 1)
         ]
         return self._table(
             rows, "round_no int, train_rmse double, holdout_rmse double, is_best boolean"
@@ -158,36 +188,29 @@ class Trainer:
         """The cross-validated RMSE of each leaf size and feature share.
 
         A pair's fold depends on its ids alone, and its error comes from the model of the other
-        folds. All fits share the encoded examples and run side by side.
+        folds, which monitors it while it trains. All fits share the examples and run side by side.
         """
         spark = self.examples.sparkSession
-        fold = F.floor(pair_lottery("fold", schedule.seed) * folds)
-        numbers = range(folds)
-        splits = [
-            partial(TrainingSet.split, self.examples.where(fold != number), schedule)
-            for number in numbers
-        ]
-        training_sets = concurrently(spark, *splits)
-
-        def errors(leaf_size: int, percent: int, number: int) -> DataFrame:
-            variant = replace(schedule, min_leaf_rows=leaf_size, feature_share=percent / 100)
-            trees = boost(training_sets[number], variant).best_trees()
-            return trees.transform(self.examples.where(fold == number)).selectExpr(
-                f"{leaf_size} AS min_leaf_rows",
-                f"{percent} AS feature_percent",
-                "prediction - stars AS error",
-            )
-
-        fits = [partial(errors, *run) for run in product(leaf_sizes, feature_percents, numbers)]
-        results = sorted(
-            reduce(DataFrame.union, concurrently(spark, *fits))
-            .groupBy("min_leaf_rows", "feature_percent")
-            .agg(F.count("*"), F.expr("sqrt(avg(error * error))").alias("rmse"))
-            .collect()
-        )
-        best = min(results, key=lambda result: result.rmse)
+        fold = F.floor(lottery("fold", schedule.seed) * folds)
+        sizes = dict(sorted(self.examples.groupBy(fold).count().collect()))
+
+        def split(number: int) -> TrainingSet:
+            others, own = self.examples.where(fold != number), self.examples.where(fold == number)
+            return TrainingSet.split(others, self.cuts, schedule, own)
+
+        sets = dict(zip(sizes, concurrently(spark, *(partial(split, number) for number in sizes))))
+
+        def squared_error(setting: tuple[int, int], number: int) -> float:
+            variant = replace(schedule, min_leaf_rows=setting[0], feature_share=setting[1] / 100)
+            rounds = boost(sets[number], variant)
+            return sizes[number] * rounds[best_round(rounds)].monitored_rmse ** 2
+
+        settings, pairs = sorted(product(leaf_sizes, feature_percents)), sum(sizes.values())
+        runs = list(product(settings, sizes))
+        errors = dict(zip(runs, concurrently(spark, *(partial(squared_error, *r) for r in runs))))
+        rmse = {s: math.sqrt(sum(errors[s, number] for number in sizes) / pairs) for s in settings}
         return self._table(
-            [(*result, result is best) for result in results],
+            [(*s, pairs, rmse[s], s == min(settings, key=rmse.get)) for s in settings],
             "min_leaf_rows int, feature_percent int, pairs_scored bigint, rmse double, "
             "is_best boolean",
         )

@@ -4,10 +4,12 @@ Spark ML's ``RobustScaler`` approximates the quartiles and zeroes a feature whos
 which would erase every rare flag. Here such a feature is only centred.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import constant_array
@@ -16,6 +18,8 @@ from starcast.operators.skew import running_totals
 from starcast.sources.tables import small_table
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# The Arrow batches that a task summarizes at once: a million values by default.
+_SUMMARY_BATCHES = 100
 
 
 def _named(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -30,11 +34,12 @@ def _with_divisor(quartiles: DataFrame) -> DataFrame:
     return quartiles.withColumn("divisor", F.when(spread >= NOISE, spread).otherwise(1.0))
 
 
-def exact_quartiles(value_counts: DataFrame, names: Sequence[str]) -> DataFrame:
+def exact_quartiles(value_counts: DataFrame, names: Sequence[str], bins: int = 0) -> DataFrame:
     """Each feature's linearly interpolated ``q1``, ``median`` and ``q3``, and its ``divisor``.
 
     ``value_counts`` gives the number of ``rows`` for each ``feature_index`` and distinct ``value``.
     Ranks come from a distributed running total, so a feature's values never have to fit in memory.
+    With ``bins``, ``cuts`` lists the lowest value and those that end each of so many equal parts.
     """
     counts = value_counts.where("value IS NOT NULL")
     ranked = running_totals(counts, ["feature_index"], ["value"], "rows")
@@ -46,29 +51,36 @@ def exact_quartiles(value_counts: DataFrame, names: Sequence[str]) -> DataFrame:
         return F.expr(f"{below} + ({above} - {below}) * max(({position}) % 1)")
 
     quartiles = [quantile(share).alias(name) for name, share in _QUARTILES.items()]
+    if bins:
+        part = f"* {bins} DIV group_total"
+        ends_part = f"preceding = 0 OR preceding {part} < (preceding + rows) {part}"
+        quartiles.append(F.expr(f"collect_set(value) FILTER (WHERE {ends_part}) AS cuts"))
     return _with_divisor(_named(ranked.groupBy("feature_index").agg(*quartiles), names))
 
 
 def approximate_quartiles(
-    rows: DataFrame, names: Sequence[str], flag_count: int = 0, accuracy: int = 10_000
+    value_counts: DataFrame, names: Sequence[str], accuracy: int = 2_000
 ) -> DataFrame:
-    """Like ``exact_quartiles``, from one pass over ``features`` with fixed-size sketches.
+    """Like ``exact_quartiles``, for values that may repeat and are too many to shuffle and rank.
 
-    An estimate's rank is off by at most the number of rows divided by ``accuracy``. The last
-    ``flag_count`` features take three values only, which are cheaper to tally than to sketch.
+    Each task cuts its own values of a feature into ``accuracy`` parts of equal weight and passes on
+    only the highest value of each. An estimate's rank is therefore off by at most the number of
+    rows divided by ``accuracy``.
     """
-    shares, value = list(_QUARTILES.values()), F.col("value")
-    is_flag = F.col("feature_index") >= len(names) - flag_count
-    estimates = F.coalesce(
-        F.percentile_approx(F.when(~is_flag, value), shares, accuracy),
-        F.percentile(F.when(is_flag, value), shares),
-    )
-    quartiles = (
-        rows.select(F.posexplode("features").alias("feature_index", "value"))
-        .groupBy("feature_index")
-        .agg(*(estimates[index].alias(name) for index, name in enumerate(_QUARTILES)))
-    )
-    return _with_divisor(_named(quartiles, names))
+    own = value_counts.where("value IS NOT NULL").select("feature_index", "value", "rows")
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _SUMMARY_BATCHES)):
+            keys = ["feature_index", "value"]
+            counts = pa.Table.from_batches(some).to_pandas().groupby(keys, as_index=False).sum()
+            rows = counts.groupby("feature_index")["rows"]
+            part = (rows.cumsum() - counts["rows"]) * accuracy // rows.transform("sum")
+            parts = counts.groupby(["feature_index", part.rename("part")], as_index=False)
+            summary = parts.agg({"value": "max", "rows": "sum"})
+            yield pa.RecordBatch.from_pandas(summary, some[0].schema)
+
+    summaries = own.mapInArrow(summarize, own.schema).groupBy("feature_index", "value")
+    return exact_quartiles(summaries.agg(F.sum("rows").alias("rows")), names)
 
 
 def feature_profile(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -107,9 +119,20 @@ class Scaler:
     @classmethod
     def from_quartiles(cls, quartiles: DataFrame) -> "Scaler":
         """Take the statistics from exact or approximate quartiles, which have a row per feature."""
-        rows = sorted(quartiles.select("feature_index", "median", "divisor").collect())
+        return cls.from_rows(sorted(quartiles.collect()))
+
+    @classmethod
+    def from_rows(cls, rows: Sequence[Row]) -> "Scaler":
+        """The same, for quartiles that were already collected in feature order."""
         return cls([row["median"] for row in rows], [row["divisor"] for row in rows])
 
+    def scale_value(self, value: float | None, feature: int) -> float | None:
+        """Scale one number, with exactly the result that ``scale`` gives for it."""
+        if value is None or self.medians[feature] is None:
+            return None
+        scaled = (value - self.medians[feature]) / self.divisors[feature]
+        return 0.0 if abs(scaled) < NOISE else scaled
+
     def scale(self, values: Column, first_feature: int = 0) -> Column:
         """Scale an array that holds the features from ``first_feature`` on."""
         medians = constant_array(self.medians[first_feature:], "double")

@@ -59,7 +59,7 @@ def attribute_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def attribute_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each business's yes/no attributes as 1, 0 and -1 over the common vocabulary."""
     businesses = read_table(spark, folder, "businesses")
-    return attributes.attribute_flags(businesses, attributes.fit_vocabulary(businesses))
+    return attributes.attribute_flags(businesses, attributes.attribute_vocabulary(businesses))
 
 
 def business_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,10 +107,10 @@ def scaler_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_scaler_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """The median and quartiles of every feature, estimated in one pass with fixed memory."""
+    """The median and quartiles of every feature, estimated from a small summary per task."""
     encoder = _encoder(spark, folder)
-    rows = encoder.encode(training_ratings(spark, folder))
-    return scaling.approximate_quartiles(rows, encoder.space.names, len(encoder.space.vocabulary))
+    values = encoder.weighted_values(training_ratings(spark, folder))
+    return scaling.approximate_quartiles(values, encoder.space.names)
 
 
 def robust_scale(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,20 @@ def boosted_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return _trainer(spark, folder).fit().feature_importance()
 
 
+def boosted_tree_table(
+    spark: SparkSession, folder: str, table_path: str | None = None
+) -> DataFrame:
+    """The boosted model as a Parquet table of tree nodes, by default in scratch space."""
+    nodes, path = _trainer(spark, folder).fit().nodes(), table_path or new_folder(spark, "nodes")
+    nodes.write.parquet(path)
+    return spark.read.schema(nodes.schema).parquet(path)
+
+
+def boosted_prediction_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stars each feature added to or took from each of the boosted model's predictions."""
+    return _trainer(spark, folder).fit().explain(target_pairs(spark, folder))
+
+
 def boosted_rate_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Each round of training at a falling rate: the rate, the gain required and the gain made."""
     _, history = _trainer(spark, folder).fit_with_annealing(Annealing())

@@ -4,6 +4,8 @@ Nothing here lives on an executor, so losing one never loses a finished step. Ea
 a freshly named subfolder of its own, and only that subfolder is ever removed.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="starcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -83,9 +86,3 @@ def stage_measured(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return stage(rows.observe(observation, *named).where(keep)), observation.get
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut lineage reliably. Unlike ``stage``, this keeps partitions and row order as they are."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

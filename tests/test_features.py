@@ -2,11 +2,18 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.attributes import attribute_flags, fit_vocabulary, flatten_attributes
+from starcast.operators import scaling
+from starcast.operators.attributes import (
+    attribute_flags,
+    attribute_vocabulary,
+    fit_vocabulary,
+    flatten_attributes,
+)
 from starcast.operators.checkins import peak_weekdays
 from starcast.operators.encoding import Catalogs, FeatureEncoder, FeatureSpace
 from starcast.operators.features import business_features, fill_values
@@ -49,14 +56,19 @@ def test_flags_cover_the_names_that_are_ever_false(catalogs):
     vocabulary = fit_vocabulary(catalogs.businesses)
     assert vocabulary == ["Cards", "Kids", "patio"]
     assert_rows(
-        attribute_flags(catalogs.businesses, vocabulary),
+        attribute_flags(catalogs.businesses, attribute_vocabulary(catalogs.businesses)),
         [("a", [1, 0, -1]), ("b", [0, -1, -1]), ("e", [-1, 1, -1])],
     )
 
 
-def test_an_oversized_vocabulary_is_refused_and_not_cut(catalogs):
-    with pytest.raises(ValueError, match="more than 2"):
-        fit_vocabulary(catalogs.businesses, limit=2)
+def test_a_vocabulary_may_be_of_any_size(spark):
+    names = "transform(sequence(1000000, 1100000), n -> string(n))"
+    attributes = f"map_from_arrays({names}, array_repeat('False', 100001)) AS attributes"
+    businesses = spark.range(1).selectExpr("'b' AS business_id", attributes)
+    assert len(fit_vocabulary(businesses)) == 100_001
+    assert_rows(
+        attribute_flags(businesses, attribute_vocabulary(businesses)), [("b", [0] * 100_001)]
+    )
 
 
 def test_a_business_needs_flags_and_checkins_to_have_features(catalogs):
@@ -134,10 +146,14 @@ def test_scaling_interpolates_and_keeps_rare_flags(table):
 
 
 def test_approximate_quartiles_are_within_a_thousandth_of_their_rank(spark):
-    rows = spark.range(0, 60_000, numPartitions=5).selectExpr("array(exp(sin(id) * 9)) AS features")
-    values = [value for ((value,),) in rows_of(rows)]
+    rows = spark.range(0, 60_000, numPartitions=5).selectExpr(
+        "0 AS feature_index", "exp(sin(id) * 9) AS value", "1 + id % 3 AS rows"
+    )
+    values = [value for _, value, count in rows_of(rows) for _ in range(count)]
     values.sort()
-    estimates = approximate_quartiles(rows, ["only"]).first()
+    with patch.object(scaling, "exact_quartiles", wraps=exact_quartiles) as ranking:
+        estimates = approximate_quartiles(rows, ["only"]).first()
+    assert ranking.call_args.args[0].count() <= rows.count() / 6
     for name, share in [("q1", 0.25), ("median", 0.5), ("q3", 0.75)]:
         assert bisect_right(values, estimates[name]) >= (share - 0.001) * len(values)
         assert bisect_left(values, estimates[name]) <= (share + 0.001) * len(values)
