@@ -1,21 +1,21 @@
-"""Latent taste vectors that correct the baseline."""
+"""Latent taste vectors that correct the baseline, by alternating least squares.
+
+With one side's vectors fixed, each id of the other side has a small linear system whose terms are
+sums over its ratings. Those sums are an ordinary aggregation, so an id with a third of all ratings
+is added up in parts by many tasks, and is solved exactly like any other.
+"""
 
 from dataclasses import dataclass
-from functools import partial
+from itertools import combinations_with_replacement
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.baseline import with_baseline
-from starcast.operators.ratings import PAIR, rating_counts
-from starcast.operators.skew import running_totals
-from starcast.session import concurrently, task_count
-from starcast.sources.scratch import shared_folder, stage, stage_measured
-from starcast.sources.tables import small_table
-
-_MIN_BLOCK_ROWS = 50_000
-_MAX_BLOCK_ROWS = 5_000_000
+from starcast.operators.ratings import PAIR
+from starcast.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -23,10 +23,9 @@ class FactorSettings:
     """Settings for alternating least squares."""
 
     rank: int = 8
-    sweeps: int = 6
+    sweeps: int = 5
+    # The penalty on a vector's squared length, for each of its id's ratings.
     regularization: float = 0.3
-    # An id with more ratings than this is learned as several shards, whose vectors are averaged.
-    shard_rows: int = 100_000
     seed: int = 0
 
 
@@ -47,38 +46,14 @@ class FactorModel:
         businesses: DataFrame,
         settings: FactorSettings | None = None,
     ) -> "FactorModel":
-        """Learn vectors whose dot product approximates stars minus baseline, with Spark ML's ALS.
-
-        ALS solves each id in one task and wants ids to be integers. So every id gets a run of
-        consecutive integers, one per shard, over which its ratings are spread.
-        """
+        """Learn vectors whose dot product approximates stars minus baseline."""
         settings = settings or FactorSettings()
-        spark = ratings.sparkSession
-        residuals, measured = stage_measured(
-            with_baseline(ratings, users, businesses).selectExpr(
-                *PAIR, "coalesce(stars - baseline, 0) AS residual"
-            ),
-            size=F.count("*"),
-        )
-        if not measured["size"]:
-            no_factors = [
-                small_table(spark, [], f"{side}_id string, {side}_factors array<double>")
-                for side in ("user", "business")
-            ]
-            return cls(*no_factors, users, businesses)
-        user_shards, business_shards = concurrently(
-            spark, *(partial(_shards, residuals, key, settings.shard_rows) for key in PAIR)
-        )
-        numbered = _numbered(residuals, user_shards, "user_id", "user")
-        numbered = _numbered(numbered, business_shards, "business_id", "item")
-        model = _learner(settings, measured["size"], spark).fit(
-            stage(numbered.select("user", "item", "residual"))
-        )
-        user_factors, business_factors = concurrently(
-            spark,
-            partial(_averaged, model.userFactors, user_shards, "user", settings.rank),
-            partial(_averaged, model.itemFactors, business_shards, "business", settings.rank),
-        )
+        residual = "coalesce(stars - baseline, 0) AS residual"
+        residuals = stage(with_baseline(ratings, users, businesses).selectExpr(*PAIR, residual))
+        business_factors = stage(_starting_vectors(residuals, settings))
+        for _ in range(settings.sweeps):
+            user_factors = stage(best_vectors(residuals, business_factors, "user", settings))
+            business_factors = stage(best_vectors(residuals, user_factors, "business", settings))
         return cls(user_factors, business_factors, users, businesses)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -99,37 +74,34 @@ class FactorModel:
         )
 
 
-def _learner(settings: FactorSettings, size: int, spark: SparkSession) -> ALS:
-    # With a checkpoint folder in place, ALS cuts its own lineage.
-    shared_folder(spark)
-    blocks = task_count(spark, size, _MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS)
-    return ALS(
-        ratingCol="residual",
-        rank=settings.rank,
-        maxIter=settings.sweeps,
-        regParam=settings.regularization,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=settings.seed,
-    )
-
-
-def _shards(ratings: DataFrame, key: str, shard_rows: int) -> DataFrame:
-    """Each id's number of ``shards`` and the integer of its first one."""
-    shards = F.ceil(F.col("rating_count") / shard_rows).alias("shards")
-    numbered = running_totals(rating_counts(ratings, key).select(key, shards), [], [key], "shards")
-    return stage(numbered.selectExpr(key, "shards", "preceding AS first_shard"))
-
-
-def _numbered(ratings: DataFrame, shards: DataFrame, key: str, name: str) -> DataFrame:
-    shard = F.col("first_shard") + F.pmod(F.xxhash64(*PAIR), F.col("shards"))
-    return ratings.join(shards, key, "left").select(*ratings.columns, shard.cast("int").alias(name))
-
-
-def _averaged(vectors: DataFrame, shards: DataFrame, side: str, rank: int) -> DataFrame:
-    """Each id's mean vector over its shards."""
-    key = f"{side}_id"
-    ids = shards.selectExpr(key, "explode(sequence(first_shard, first_shard + shards - 1)) AS id")
-    means = ", ".join(f"avg(features[{index}])" for index in range(rank))
-    mean_vector = F.expr(f"array({means})").alias(f"{side}_factors")
-    return stage(ids.join(vectors, "id").groupBy(key).agg(mean_vector))
+def best_vectors(
+    residuals: DataFrame, fixed: DataFrame, side: str, settings: FactorSettings
+) -> DataFrame:
+    """The least-squares vector of each id of a ``side``, given the other's (id, vector) rows."""
+    rank, (other_key, other) = settings.rank, fixed.columns
+    cells = list(combinations_with_replacement(range(rank), 2))
+    sums = [
+        *(
+            f"sum({other}[{i}] * {other}[{j}] + {settings.regularization * (i == j)}D)"
+            for i, j in cells
+        ),
+        *(f"sum({other}[{i}] * residual)" for i in range(rank)),
+    ]
+
+    @F.arrow_udf("array<double>")
+    def solve(systems: pa.Array) -> pa.Array:
+        terms = systems.flatten().to_numpy().reshape(len(systems), -1)
+        matrices, (rows, columns) = np.empty((len(systems), rank, rank)), zip(*cells, strict=True)
+        matrices[:, rows, columns] = matrices[:, columns, rows] = terms[:, :-rank]
+        vectors = np.linalg.solve(matrices, terms[:, -rank:, None])
+        return pa.FixedSizeListArray.from_arrays(vectors.ravel(), rank).cast(pa.list_(pa.float64()))
+
+    vector = solve(F.expr(f"array({', '.join(sums)})")).alias(f"{side}_factors")
+    return residuals.join(fixed, other_key).groupBy(f"{side}_id").agg(vector)
+
+
+def _starting_vectors(residuals: DataFrame, settings: FactorSettings) -> DataFrame:
+    """For each business, numbers between -1 and 1 that depend only on its id and the seed."""
+    ids, seed = residuals.select("business_id").distinct(), F.lit(settings.seed)
+    draws = [F.hash("business_id", seed, F.lit(i)) / 2**31 for i in range(settings.rank)]
+    return ids.withColumn("business_factors", F.array(*draws))

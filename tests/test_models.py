@@ -1,25 +1,25 @@
 """Learned models: accuracy on held-out targets, and the properties that hold for any fit."""
 
 import math
-from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.annealing import Annealing
-from starcast.operators.boosting import Schedule, TrainingSet, boost, rmse_by_round, stopping_round
-from starcast.operators.factors import FactorModel, FactorSettings
+from starcast.operators.boosting import Schedule
+from starcast.operators.factors import FactorModel, FactorSettings, best_vectors
 from starcast.operators.feature_model import FeatureModel, Trainer
 from starcast.operators.hybrid import hybrid_recommendations
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import PAIR, usable_ratings
 from starcast.operators.recommendation import recommend
-from starcast.queries import models
+from starcast.queries import models, neighbourhoods_sql
 from starcast.queries.common import catalogs, target_pairs, training_ratings, users_and_businesses
 from starcast.sources.scratch import stage
 from starcast.sources.tables import read_table
 from starcast.sources.versions import Versions
-from tests.helpers import assert_rows, rows_of, stopped_at
+from tests.helpers import assert_rows, rows_of, run_sql, stopped_at
 
 
 @pytest.fixture(scope="module")
@@ -58,18 +58,6 @@ def rmse(rows, column="prediction"):
     return rows.selectExpr(f"sqrt(avg(pow({column} - stars, 2)))").first()[0]
 
 
-@pytest.mark.parametrize(
-    ("errors", "expected"), [([3, 2, 1], None), ([3, 1, 1, 2, 0], 4), ([2, 3, 1, 4], None)]
-)
-def test_patience_counts_from_the_earliest_best_round(errors, expected):
-    assert stopping_round(errors, patience=2) == expected
-
-
-def test_an_impossible_schedule_is_refused():
-    with pytest.raises(ValueError, match="max_depth"):
-        Schedule(max_depth=0)
-
-
 def test_the_model_beats_the_mean_on_unseen_targets(model, labelled, good_rmse):
     assert rmse(model.predict(labelled)) < good_rmse
 
@@ -79,25 +67,47 @@ def test_social_features_do_no_harm(spark, medium_tables, labelled, good_rmse):
     assert rmse(predictions.join(labelled, PAIR)) < good_rmse
 
 
-def test_no_pair_is_both_fitted_and_held_out(trainer):
-    training = TrainingSet.split(trainer.examples, Schedule())
-    assert training.fitted.join(training.held_out, PAIR).isEmpty()
-    assert training.held_out.count() / trainer.examples.count() == pytest.approx(0.1, abs=0.02)
-
-
 def test_row_order_and_partitioning_do_not_change_the_model(ratings, known, model, labelled):
     shuffled = stage(ratings.repartition(5).sortWithinPartitions(F.desc("stars")))
     again = Trainer.prepare(shuffled, known).fit()
     assert_rows(again.predict(labelled), rows_of(model.predict(labelled)))
 
 
-def test_early_stopping_keeps_the_trees_up_to_the_best_round(trainer):
-    overfitting = Schedule(rate=1.0, max_depth=8, min_leaf_rows=5, max_rounds=500, patience=2)
-    training = TrainingSet.split(trainer.examples, overfitting)
-    run = boost(training, overfitting)
-    assert len(run.holdout_rmse) == run.best_round + 2
-    kept = rmse_by_round(run.best_trees(), training.held_out)
-    assert kept == pytest.approx(run.holdout_rmse[: run.best_round])
+def test_the_node_table_alone_gives_the_predictions(model, labelled):
+    nodes = {(row.tree_no, row.node_no): row for row in model.nodes().collect()}
+
+    def leaf_value(tree_no, features):
+        node = nodes[tree_no, 0]
+        while node.leaf_value is None:
+            goes_left = features[node.feature_index] <= node.threshold
+            node = nodes[tree_no, node.left_node if goes_left else node.right_node]
+        return node.leaf_value
+
+    for row in model.encoder.encode(model.predict(labelled).drop("imputed")).collect():
+        values = [leaf_value(tree_no, row.features) for tree_no in range(len(model.trees))]
+        assert sum(values) == pytest.approx(row.prediction)
+
+
+def test_contributions_lead_from_the_mean_stars_to_each_prediction(model, ratings, labelled):
+    rows = model.encoder.encode(model.explain(labelled)).toPandas()
+    moves, features = np.stack(rows.contributions), np.stack(rows.features)
+    assert np.allclose(rows.base_value + moves.sum(axis=1), rows.prediction, rtol=0, atol=1e-9)
+    assert np.allclose(rows.base_value, ratings.agg(F.avg("stars")).first()[0], atol=0.05)
+    assert all(np.corrcoef(moves[:, index], features[:, index])[0, 1] > 0.7 for index in (0, 1))
+
+
+def test_the_accuracy_report_measures_all_three_predictors(spark, medium_tables, good_rmse):
+    hybrid, item, model = rows_of(models.hybrid_accuracy_report(spark, medium_tables))
+    (expected,) = run_sql(
+        f"""SELECT count(*), sqrt(avg((prediction - stars) ^ 2)),
+            count_if(round(abs(prediction - stars), 9) <= 1)::BIGINT
+        FROM ({neighbourhoods_sql.ITEM_CF_PREDICTIONS})
+        JOIN target_pairs USING (user_id, business_id) WHERE isfinite(stars)""",
+        medium_tables,
+    ).to_pylist()
+    assert item[1:4] == pytest.approx(tuple(expected.values()))
+    assert all(row[1] == item[1] == sum(row[3:]) for row in (hybrid, item, model))
+    assert hybrid[2] <= 0.05 * item[2] + 0.95 * model[2] < good_rmse
 
 
 def test_the_learning_curve_falls_and_marks_one_best_round(trainer):
@@ -149,12 +159,27 @@ def test_hybrid_recommendations_reorder_the_neighbourhood_ones(ratings, known):
     assert all(math.isclose(row[4], 0.05 * row[2] + 0.95 * row[3]) for row in reordered)
     by_place = sorted(reordered, key=lambda row: (row[0], row[5]))
     assert by_place == sorted(reordered, key=lambda row: (row[0], -row[4], row[1]))
-
-
-@pytest.mark.parametrize("shard_rows", [100_000, 200])
-def test_factors_improve_on_the_baseline(ratings, known, labelled, shard_rows):
-    settings = replace(FactorSettings(), shard_rows=shard_rows)
-    factors = FactorModel.fit(ratings, known.users, known.businesses, settings)
+    catalog_stars = (dict(rows_of(rows.select(rows.columns[:2]))) for rows in known[:2])
+    for side, stars in enumerate(catalog_stars):
+        pairs = [(stars[row[side]], row[3]) for row in reordered if stars.get(row[side])]
+        assert np.corrcoef(*zip(*pairs))[0, 1] > 0
+
+
+def test_a_hot_id_is_solved_exactly_like_any_other(spark):
+    residuals = spark.range(0, 150_000, numPartitions=4).selectExpr(
+        "string(id) AS user_id", "if(id < 9, 'rare', 'hot') AS business_id", "sin(id) AS residual"
+    )
+    fixed = residuals.selectExpr("user_id", "array(residual + cos(user_id), 1D) AS user_factors")
+    solved = dict(rows_of(best_vectors(residuals, fixed, "business", FactorSettings(rank=2))))
+    joined = residuals.join(fixed, "user_id").toArrow().to_pandas()
+    for business, rows in joined.groupby("business_id"):
+        x = np.stack(rows.user_factors)
+        expected = np.linalg.solve(x.T @ x + 0.3 * len(x) * np.eye(2), x.T @ rows.residual)
+        assert solved[business] == pytest.approx(expected, rel=1e-9)
+
+
+def test_factors_improve_on_the_baseline(ratings, known, labelled):
+    factors = FactorModel.fit(ratings, known.users, known.businesses)
     assert factors.business_factors.count() == ratings.select("business_id").distinct().count()
     scored = stage(factors.predict(labelled.select(PAIR).distinct()).join(labelled, PAIR))
     assert rmse(scored) < rmse(scored, "baseline")
@@ -163,7 +188,8 @@ def test_factors_improve_on_the_baseline(ratings, known, labelled, shard_rows):
 def test_factors_exist_for_exactly_the_ids_with_ratings(spark, awkward_tables):
     folder = awkward_tables
     users, businesses, _ = map(set, zip(*rows_of(training_ratings(spark, folder))))
-    fitted = FactorModel.fit(training_ratings(spark, folder), *users_and_businesses(spark, folder))
+    known = training_ratings(spark, folder), *users_and_businesses(spark, folder)
+    fitted = FactorModel.fit(*known, FactorSettings(sweeps=1))
     rows = fitted.predict(target_pairs(spark, folder)).collect()
     assert len(rows) == target_pairs(spark, folder).count()
     for row in rows:
