@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from starcast.operators.co_ratings import (
     BUSINESS_PAIR,
     MIN_CO_RATERS,
+    TILE_ROWS,
     RatingMatrix,
     as_side,
     co_rating_sums,
 )
 from starcast.operators.ratings import PAIR, rating_counts
+from starcast.operators.skew import tiled_join
 from starcast.sources.scratch import stage
 
 
@@ -33,13 +35,18 @@ def shared_audiences(
     rated = pairs.join(stage(rating_counts(pairs, "user_id", "activity")), "user_id")
     cutoffs = stage(_cutoffs(rated, min_overlap, min_co_raters))
     rated = stage(
-        rated.join(cutoffs, "business_id").selectExpr(*PAIR, "activity > cutoff AS is_withheld")
+        rated.join(cutoffs, "business_id").selectExpr(
+            *PAIR, "raters", "activity > cutoff AS is_withheld"
+        )
     )
-    searched = RatingMatrix.of(rated.where("NOT is_withheld").select(PAIR))
+    searched = RatingMatrix.of_staged(rated.where("NOT is_withheld").drop("is_withheld"))
+    shares, out_of = min_overlap.as_integer_ratio()
+    # Audiences of very different sizes cannot overlap enough, even if one contains the other.
+    comparable = f"least(raters_a, raters_b) * {out_of} >= greatest(raters_a, raters_b) * {shares}"
 
     # A common rater whom the search missed was withheld by the business with the lower cutoff.
     seen = (
-        co_rating_sums(searched, min_co_raters=1)
+        co_rating_sums(searched, min_co_raters=1, where=comparable)
         .join(as_side(cutoffs, "a"), "business_a")
         .join(as_side(cutoffs, "b"), "business_b")
         .withColumn("by_a", F.expr("cutoff_a <= cutoff_b"))
@@ -54,12 +61,12 @@ def shared_audiences(
     )
 
     def qualifies(count: str) -> str:
-        shares, out_of = min_overlap.as_integer_ratio()
         return f"{count} >= {min_co_raters} AND {count} * {out_of} >= (raters - {count}) * {shares}"
 
     candidates = stage(seen.where(qualifies("at_most")))
+    withheld = rated.where("is_withheld").select(PAIR)
     missed = (
-        candidates.join(rated.where("is_withheld"), "business_id")
+        tiled_join(candidates, withheld, "business_id", ["other_id", "user_id"], TILE_ROWS)
         .join(pairs.withColumnRenamed("business_id", "other_id"), ["user_id", "other_id"])
         .withColumn("co_raters", F.lit(1))
     )

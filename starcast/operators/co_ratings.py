@@ -15,7 +15,6 @@ treatments, both exact:
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from starcast.functions.numbers import total
 from starcast.operators.ratings import PAIR, rating_counts
 from starcast.operators.skew import tiled_join, top_per_group
-from starcast.session import concurrently
 from starcast.sources.scratch import stage, stage_measured
 
 BUSINESS_PAIR = ["business_a", "business_b"]
@@ -57,7 +55,11 @@ class RatingMatrix:
     @classmethod
     def of(cls, ratings: DataFrame, tile_rows: int = TILE_ROWS) -> "RatingMatrix":
         """Stage ratings and measure their histories."""
-        ratings = stage(ratings)
+        return cls.of_staged(stage(ratings), tile_rows)
+
+    @classmethod
+    def of_staged(cls, ratings: DataFrame, tile_rows: int = TILE_ROWS) -> "RatingMatrix":
+        """Measure the histories of ratings that are already staged."""
         is_long, cost = F.col("history_size") > tile_rows, F.pow("history_size", 2)
         users, measured = stage_measured(
             rating_counts(ratings, "user_id", "history_size"),
@@ -77,40 +79,13 @@ class RatingMatrix:
         return cls(ratings, measured["size"], tile_rows, others, long)
 
 
-@dataclass(frozen=True)
-class AffectedRegion:
-    """The business pairs whose sums some new or changed ratings can have altered.
-
-    One end of such a pair is ``touched``, as it has a changed rating. Both ends are ``reachable``,
-    as that rating's user rated both. Recomputing these pairs needs no other business's ratings.
-    """
-
-    touched: DataFrame
-    reachable: DataFrame
-
-    @classmethod
-    def around(cls, changed: DataFrame, ratings: DataFrame) -> "AffectedRegion":
-        """The region of the ``changed`` ratings, which ``ratings`` already include."""
-        users = stage(changed.select("user_id").distinct())
-        histories = ratings.join(users, "user_id", "left_semi")
-        ids = [rows.select("business_id").distinct() for rows in (changed, histories)]
-        return cls(*concurrently(ratings.sparkSession, *(partial(stage, rows) for rows in ids)))
-
-    def pairs_of(self, pairs: DataFrame) -> DataFrame:
-        """The rows of a table of business pairs that lie in the region."""
-        is_touched = self.touched.withColumn("touched", F.lit(True))
-        ends = stage(self.reachable.join(is_touched, "business_id", "left"))
-        inside = pairs.join(as_side(ends, "a"), "business_a").join(as_side(ends, "b"), "business_b")
-        return inside.where("touched_a OR touched_b").select(pairs.columns)
-
-
 def co_rating_sums(
     matrix: RatingMatrix,
     terms: Mapping[str, Column] | None = None,
     min_co_raters: int = MIN_CO_RATERS,
     *,
     involving: DataFrame | None = None,
-    thin_long_histories: bool = False,
+    where: str = "true",
 ) -> DataFrame:
     """Count ``co_raters`` and sum ``terms`` for businesses with enough raters in common.
 
@@ -118,24 +93,19 @@ def co_rating_sums(
     the matrix twice, with the suffixes ``_a`` and ``_b``.
 
     ``involving`` is a table of distinct ``business_id``; only pairs with one of them are computed.
-    ``thin_long_histories`` gives up exactness: a long history is hashed into groups of about
-    ``tile_rows`` ratings that are paired only within the group, and its terms are scaled up to
-    match. ``co_raters`` then counts the users seen, which never exceeds the true number.
+    ``where`` is a condition on columns that describe the two businesses, and must not depend on
+    which is which. Pairs that fail it are dropped as they are formed, before any shuffle.
     """
     terms, long, tile_rows = dict(terms or {}), matrix.long, matrix.tile_rows
     left, right = _sides(matrix.short_ratings, involving)
-    contributions = _contributions(_each_once(left.join(right, "user_id")), terms)
+    contributions = _contributions(_each_once(left.join(right, "user_id")).where(where), terms)
     if long is not None:
         proposing, deferred = long.ratings, None
         if long.dominate and min_co_raters > 1:
             deferred = _most_active_raters(long, min_co_raters - 1)
             proposing = stage(long.ratings.join(deferred, PAIR, "left_anti"))
-        if thin_long_histories:
-            paired = _pair_within_groups(proposing, involving, tile_rows)
-            contributions = contributions.union(_contributions(paired, terms, F.col("groups_a")))
-        else:
-            tiles = tiled_join(*_sides(proposing, involving), "user_id", BUSINESS_PAIR, tile_rows)
-            contributions = contributions.union(_contributions(_each_once(tiles), terms))
+        tiles = tiled_join(*_sides(proposing, involving), "user_id", BUSINESS_PAIR, tile_rows)
+        contributions = contributions.union(_contributions(_each_once(tiles).where(where), terms))
         if deferred is not None:
             proposed = stage(_add_up(contributions))
             looked_up = _look_up(proposed.select(BUSINESS_PAIR), deferred, proposing)
@@ -149,11 +119,9 @@ def as_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumnsRenamed({"business_id": f"business_{side}", **values})
 
 
-def _contributions(
-    co_ratings: DataFrame, terms: Mapping[str, Column], scale: Column | int = 1
-) -> DataFrame:
-    scaled = [(term * scale).alias(name) for name, term in terms.items()]
-    return co_ratings.select(*BUSINESS_PAIR, F.lit(1).cast("bigint").alias("co_raters"), *scaled)
+def _contributions(co_ratings: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+    named = [term.alias(name) for name, term in terms.items()]
+    return co_ratings.select(*BUSINESS_PAIR, F.lit(1).cast("bigint").alias("co_raters"), *named)
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
@@ -182,17 +150,6 @@ def _each_once(joined: DataFrame) -> DataFrame:
     return joined.where(in_order | F.col("involved_b").isNull()).withColumns(swapped)
 
 
-def _pair_within_groups(ratings: DataFrame, involving: DataFrame | None, size: int) -> DataFrame:
-    """Split each history into ``groups`` of about ``size`` ratings and pair within them only."""
-    counts = stage(rating_counts(ratings, "user_id"))
-    groups = F.ceil(F.col("rating_count") / size)
-    grouped = ratings.join(counts, "user_id", "left").select(
-        *ratings.columns, groups.alias("groups"), F.pmod(F.xxhash64(*PAIR), groups).alias("group")
-    )
-    left, right = _sides(grouped, involving)
-    return _each_once(left.join(right, "user_id").where("group_a = group_b"))
-
-
 def _most_active_raters(long: LongHistories, count: int) -> DataFrame:
     """For each business, its ratings by the ``count`` users with the longest long histories."""
     sized = long.ratings.join(long.users, "user_id")

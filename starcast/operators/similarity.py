@@ -1,6 +1,6 @@
 """How alike two businesses are, judged by the users who rated both."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import denoised, signed_power, snap_to_zero
@@ -14,29 +14,22 @@ from starcast.operators.co_ratings import (
 )
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import top_per_group
-from starcast.sources.scratch import stage
 
 # Weights are similarities raised to this power, which favours strong ones over weak ones.
 AMPLIFICATION = 1.5
 
 
+def deviations_of(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
+    """The ``deviation`` of each rating from its business's catalog stars."""
+    averaged = with_business_average(ratings, businesses)
+    return averaged.selectExpr(*PAIR, "stars - business_average AS deviation")
+
+
 def deviation_matrix(
-    ratings: DataFrame,
-    businesses: DataFrame,
-    tile_rows: int = TILE_ROWS,
-    *,
-    only: DataFrame | None = None,
+    ratings: DataFrame, businesses: DataFrame, tile_rows: int = TILE_ROWS
 ) -> RatingMatrix:
-    """The ``deviation`` of each rating, one per pair, from its business's catalog stars.
-
-    ``only`` is a table of distinct ``business_id``; the ratings of others are left out.
-    """
-    if only is None:
-        averaged = with_business_average(ratings, businesses)
-    else:
-        averaged = ratings.join(stage(with_business_average(only, businesses)), "business_id")
-    deviations = averaged.selectExpr(*PAIR, "stars - business_average AS deviation")
-    return RatingMatrix.of(deviations, tile_rows)
+    """The staged ``deviations_of`` ratings that hold one row per pair."""
+    return RatingMatrix.of(deviations_of(ratings, businesses), tile_rows)
 
 
 def item_similarity(
@@ -45,27 +38,27 @@ def item_similarity(
     amplification: float = AMPLIFICATION,
     *,
     involving: DataFrame | None = None,
-    thin_long_histories: bool = False,
 ) -> DataFrame:
     """The cosine of two businesses' deviations over their common raters, and its ``weight``.
 
     Businesses with too few common raters, or whose common raters all gave one of them exactly
-    its catalog stars, have no row. See ``co_rating_sums`` for the keyword options.
+    its catalog stars, have no row. See ``co_rating_sums`` for ``involving``.
     """
+    sums = co_rating_sums(deviations, cosine_terms(), min_co_raters, involving=involving)
+    return cosines(sums, amplification).where("similarity IS NOT NULL")
+
+
+def cosine_terms() -> dict[str, Column]:
+    """What has to be summed over two businesses' common raters."""
     a, b = F.col("deviation_a"), F.col("deviation_b")
-    sums = co_rating_sums(
-        deviations,
-        {"products": a * b, "squares_a": a * a, "squares_b": b * b},
-        min_co_raters,
-        involving=involving,
-        thin_long_histories=thin_long_histories,
-    )
-    norms = F.expr("sqrt(squares_a * squares_b)")
-    similarity = snap_to_zero(F.try_divide(F.col("products"), norms))
-    return (
-        sums.where(norms > 0)
-        .select(*BUSINESS_PAIR, "co_raters", similarity.alias("similarity"))
-        .withColumn("weight", signed_power("similarity", amplification))
+    return {"products": a * b, "squares_a": a * a, "squares_b": b * b}
+
+
+def cosines(sums: DataFrame, amplification: float = AMPLIFICATION) -> DataFrame:
+    """The ``similarity`` and ``weight`` from sums of ``cosine_terms``; null if a norm is zero."""
+    similarity = snap_to_zero(F.expr("try_divide(products, sqrt(squares_a * squares_b))"))
+    return sums.select(*BUSINESS_PAIR, "co_raters", similarity.alias("similarity")).withColumn(
+        "weight", signed_power("similarity", amplification)
     )
 
 

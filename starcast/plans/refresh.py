@@ -11,12 +11,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.co_ratings import BUSINESS_PAIR, AffectedRegion, RatingMatrix
+from starcast.operators.co_ratings import BUSINESS_PAIR, RatingMatrix
 from starcast.operators.feed import latest_events, unusable_events
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import PAIR
-from starcast.operators.similarity import deviation_matrix, item_similarity
-from starcast.operators.skew import as_lookup
+from starcast.operators.recount import recount
+from starcast.operators.similarity import (
+    cosine_terms,
+    cosines,
+    deviation_matrix,
+    deviations_of,
+    item_similarity,
+)
 from starcast.session import concurrently
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.scratch import scratch_scope, stage
@@ -35,17 +41,22 @@ def _as_old(rows: DataFrame, key: list[str]) -> DataFrame:
 class RatingUpdate:
     """What a feed is about to do to the stored ratings."""
 
+    table: KeyedTable
     commit: int
     # The rows to store. ``stars_changed`` is false where only the winning event is new.
     changes: DataFrame
-    # All ratings as they will be.
-    merged: DataFrame
 
     @property
     def changed_ratings(self) -> DataFrame:
         """The ratings that are new or have different stars."""
         return self.changes.where("stars_changed")
 
+    def ratings_of(self, ids: DataFrame) -> DataFrame:
+        """The ratings, as they will be, of a staged table of user ids or of business ids."""
+        kept = self.table.lookup(ids, before=self.commit).join(self.changes, PAIR, "left_anti")
+        new = self.changes.join(ids, ids.columns, "left_semi")
+        return kept.select(*PAIR, "stars").union(new.select(*PAIR, "stars"))
+
 
 class RatingStore:
     """One rating per pair, the event that set it, and its ``outcome`` since the initial ratings."""
@@ -79,10 +90,9 @@ class RatingStore:
     def prepare(self, feed: DataFrame) -> RatingUpdate:
         """Work out a feed's effect without storing it, and quarantine its unusable events."""
         commit = self.table.next_commit()
-        stored = self.table.read(before=commit)
+        events = stage(latest_events(feed))
         changes = (
-            latest_events(feed)
-            .join(_as_old(stored, PAIR), PAIR, "left")
+            events.join(_as_old(self.table.lookup(events, before=commit), PAIR), PAIR, "left")
             .where("old.event_id IS NULL OR (rated_at, event_id) > (old.rated_at, old.event_id)")
             .selectExpr(
                 "* EXCEPT (old)",
@@ -95,9 +105,7 @@ class RatingStore:
             partial(stage, changes),
             partial(self.quarantine.write, commit, unusable_events(feed).distinct()),
         )
-        kept = stored.join(changes, PAIR, "left_anti")
-        merged = kept.select(*PAIR, "stars").union(changes.select(*PAIR, "stars"))
-        return RatingUpdate(commit, changes, merged)
+        return RatingUpdate(self.table, commit, changes)
 
     def commit(self, update: RatingUpdate) -> None:
         """Store a prepared update."""
@@ -137,21 +145,15 @@ class SimilarityStore:
             self.ratings.commit(update)
 
     def follow(self, update: RatingUpdate) -> None:
-        """Recompute the pairs that an update can have affected, and commit those that differ.
-
-        Recomputing, rather than adjusting stored sums, needs no rows for the many pairs with too
-        few common raters, and lets no rounding error build up from one refresh to the next.
-        """
-        region = AffectedRegion.around(update.changed_ratings, update.merged)
-        deviations, stored = concurrently(
-            self.spark,
-            partial(deviation_matrix, update.merged, self.businesses, only=region.reachable),
-            partial(region.pairs_of, self.table.read(before=update.commit)),
-        )
+        """Recount the pairs that an update can have affected, and commit those that differ."""
+        centre = partial(deviations_of, businesses=self.businesses)
+        sums = recount(update.changed_ratings, update.ratings_of, cosine_terms(), centre)
+        fresh = stage(cosines(sums))
+        stored = self.table.lookup(fresh, before=update.commit)
         same_value = f"abs(similarity - old.similarity) <= {_SAME_VALUE}"
         differences = stage(
-            item_similarity(deviations, involving=region.touched)
-            .join(_as_old(stored, BUSINESS_PAIR), BUSINESS_PAIR, "full")
+            fresh.join(_as_old(stored, BUSINESS_PAIR), BUSINESS_PAIR, "left")
+            .where("similarity IS NOT NULL OR old IS NOT NULL")
             .where(f"(co_raters = old.co_raters AND {same_value}) IS NOT TRUE")
             .drop("old")
         )
@@ -207,20 +209,15 @@ class PredictionStore:
         reweighted = moved.select(F.explode(F.array(BUSINESS_PAIR)).alias("business_id"))
         rerated = update.changed_ratings.select("user_id")
 
-        def marked(ids: DataFrame, mark: str) -> DataFrame:
-            return as_lookup(ids.distinct().withColumn(mark, F.lit(True)))
+        def predictions_of(ids: DataFrame) -> DataFrame:
+            return self.table.lookup(stage(ids.distinct()), before=update.commit)
 
-        return (
-            self.table.read(before=update.commit)
-            .join(marked(rerated, "rerated"), "user_id", "left")
-            .join(marked(reweighted, "reweighted"), "business_id", "left")
-            .where("rerated OR reweighted")
-        )
+        lookups = (partial(predictions_of, ids) for ids in (rerated, reweighted))
+        return DataFrame.union(*concurrently(self.spark, *lookups)).distinct()
 
     def _rescore(self, update: RatingUpdate) -> None:
         stale = stage(self._stale(update))
-        users = as_lookup(stale.select("user_id").distinct())
-        histories = update.merged.join(users, "user_id", "left_semi")
+        histories = update.ratings_of(stage(stale.select("user_id").distinct()))
         model = self._model(deviation_matrix(histories, self.businesses), before=update.commit + 1)
         changed = (
             model.predict(stale)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import audiences, baseline, clusters, ratings, similarity
-from starcast.operators.co_ratings import TILE_ROWS, RatingMatrix, co_rating_sums
+from starcast.operators.co_ratings import MIN_CO_RATERS, TILE_ROWS, RatingMatrix, co_rating_sums
 from starcast.operators.neighbourhood import NeighbourhoodModel, predict_once
 from starcast.operators.neighbourhood_tuning import parameter_sweep, path_coverage
 from starcast.operators.ratings import PAIR
@@ -69,14 +69,16 @@ def item_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.item_similarity(_deviations(spark, folder))
 
 
-def approx_item_similarity(spark: SparkSession, folder: str, group_size: int = 128) -> DataFrame:
-    """Estimated similarities, for when very active users make the exact ones too expensive.
+def approx_item_similarity(spark: SparkSession, folder: str, min_support: int = 10) -> DataFrame:
+    """The well-supported similarities, for when very active users make all of them too expensive.
 
-    A rating is paired with about ``group_size`` others of its user at most, so the cost is linear
-    in the ratings. A greater value costs more and is more accurate, up to the exact result.
+    Pairs with fewer than ``min_support`` common raters are given up; the others are exact. Where
+    long histories dominate the cost, each business's ``min_support - 1`` most active raters are
+    then never paired, only looked up. A smaller value costs more and misses fewer pairs, and 3
+    misses none.
     """
-    deviations = _deviations(spark, folder, tile_rows=group_size)
-    return similarity.item_similarity(deviations, thin_long_histories=True).drop("co_raters")
+    deviations = _deviations(spark, folder, tile_rows=128)
+    return similarity.item_similarity(deviations, max(min_support, MIN_CO_RATERS)).drop("co_raters")
 
 
 def approx_shared_audiences(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.sources.tables import small_table
 from starcast.sources.versions import Versions
 
+_BUCKETS = 4096
+# Asking for more buckets than this would skip too little to be worth a long filter.
+_MAX_PRUNED_BUCKETS = 512
+
 
 class KeyedTable:
     """A table with one row per key, changed in numbered commits.
@@ -17,6 +21,9 @@ class KeyedTable:
     number again replaces that commit: a job that derives commit ``n`` from ``read(before=n)`` can
     be repeated after any failure. Every ``compact_every`` commits the rows are folded into a
     snapshot, which bounds the work of a read. There must be one writer at a time.
+
+    Rows carry a hash bucket of each key column. A snapshot's files are split by the first and
+    sorted by the last, so Parquet's statistics let a ``lookup`` by either skip most of the table.
     """
 
     def __init__(
@@ -52,33 +59,55 @@ class KeyedTable:
         if deletes is not None:
             tombstones = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes.write.mode("overwrite").parquet(self._commits.path(commit))
+        self._store(self._with_buckets(changes), self._commits.path(commit))
         self._commits.mark_complete(commit)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a commit."""
+        return self._read(before, F.lit(True))
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` that match staged ``keys`` on the key columns that these have."""
+        names = [name for name in self.key if name in keys.columns]
+        buckets = keys.agg(*(F.collect_set(_bucket(name)) for name in names)).first()
+        wanted = [
+            f"_{name}_bucket IN ({', '.join(map(str, found or [-1]))})"
+            for name, found in zip(names, buckets, strict=True)
+            if len(found) <= _MAX_PRUNED_BUCKETS
+        ]
+        rows = self._read(before, F.expr(" AND ".join(["true", *wanted])))
+        return rows.join(keys, names, "left_semi").select(self.columns)
+
+    def changes(self, commit: int) -> DataFrame:
+        """The rows of one commit. ``_deleted`` marks the keys that it removed."""
+        return self._scan(self._commits.path(commit), F.lit(True))
+
+    def _read(self, before: int | None, wanted: Column) -> DataFrame:
         before = self.next_commit() if before is None else before
         start = self._snapshots.latest(up_to=before)
         if start is None:
             rows = small_table(self.spark, [], self.schema)
         else:
-            rows = self.spark.read.schema(self.schema).parquet(self._snapshots.path(start))
+            rows = self._scan(self._snapshots.path(start), wanted).select(self.columns)
         commits = list(filter(self._commits.is_complete, range(start or 0, before)))
         if not commits:
             return rows
-        changes = self._latest_changes(commits)
+        changes = self._latest_changes(commits, wanted)
         untouched = rows.join(changes, self.key, "left_anti").select(self.columns)
         return untouched.union(changes.where("NOT _deleted").select(self.columns))
 
-    def changes(self, commit: int) -> DataFrame:
-        """The rows of one commit. ``_deleted`` marks the keys that it removed."""
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean")
-        return reader.parquet(self._commits.path(commit))
-
-    def _latest_changes(self, commits: list[int]) -> DataFrame:
-        if len(commits) == 1:
-            return self.changes(commits[0])
-        numbered = [self.changes(commit).withColumn("_commit", F.lit(commit)) for commit in commits]
+    def _scan(self, path: str, wanted: Column) -> DataFrame:
+        buckets = ", ".join(f"_{name}_bucket int" for name in self.key)
+        rows = self.spark.read.schema(f"{self.schema}, _deleted boolean, {buckets}").parquet(path)
+        return rows.where(wanted).select(*self.columns, "_deleted")
+
+    def _latest_changes(self, commits: list[int], wanted: Column) -> DataFrame:
+        numbered = [
+            self._scan(self._commits.path(commit), wanted).withColumn("_commit", F.lit(commit))
+            for commit in commits
+        ]
+        if len(numbered) == 1:
+            return numbered[0]
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_commit"))
         return (
             reduce(DataFrame.union, numbered)
@@ -91,5 +120,16 @@ class KeyedTable:
             self._write_snapshot(commit, self.read(before=commit))
 
     def _write_snapshot(self, commit: int, rows: DataFrame) -> None:
-        rows.select(self.columns).write.mode("overwrite").parquet(self._snapshots.path(commit))
+        bucketed, first = self._with_buckets(rows.select(self.columns)), self.key[0]
+        self._store(bucketed.hint("rebalance", f"_{first}_bucket"), self._snapshots.path(commit))
         self._snapshots.mark_complete(commit)
+
+    def _with_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({f"_{name}_bucket": _bucket(name) for name in self.key})
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        rows.sortWithinPartitions(f"_{self.key[-1]}_bucket").write.mode("overwrite").parquet(path)
+
+
+def _bucket(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(_BUCKETS)).cast("int")

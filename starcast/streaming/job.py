@@ -5,10 +5,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.session import settings_overridden
+from starcast.session import settings_overridden, unset_among
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.scratch import scratch_scope, stage
 
+# Events count however late they come, so state is never dropped and may outgrow any heap.
+_OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream that maintains tables in ``folder``, where it also keeps its checkpoint.
@@ -42,7 +50,8 @@ class StreamJob(ABC):
         """Start or resume. With ``every``, such as "1 minute", run until stopped.
 
         Without it, the query ends once it has handled everything that has arrived. The first start
-        fixes ``state_partitions`` for good; the default is the session's shuffle partitions.
+        fixes ``state_partitions`` for good; the default is the session's shuffle partitions. State
+        is kept in RocksDB unless the session names another store.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
@@ -54,6 +63,7 @@ class StreamJob(ABC):
         )
         # A query takes its own copy of the session's settings when it starts.
         overrides = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+        overrides |= unset_among(stream.sparkSession, _OFF_HEAP_STATE)
         with settings_overridden(stream.sparkSession, overrides):
             return writer.start()
 

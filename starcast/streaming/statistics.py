@@ -3,21 +3,18 @@
 Events count however late they come, so no job here sets a watermark.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.numbers import denoised
+from starcast.functions.numbers import denoised, weighted_mean
 from starcast.operators.baseline import with_baseline
 from starcast.operators.checkins import peak_weekdays
-from starcast.operators.co_ratings import (
-    BUSINESS_PAIR,
-    AffectedRegion,
-    RatingMatrix,
-    co_rating_sums,
-)
+from starcast.operators.co_ratings import BUSINESS_PAIR
 from starcast.operators.feed import latest_events, usable_events
 from starcast.operators.ratings import PAIR, usable_ratings
-from starcast.sources.scratch import stage
+from starcast.operators.recount import recount
 from starcast.sources.tables import SCHEMAS
 from starcast.streaming.job import StreamJob
 
@@ -45,8 +42,9 @@ class PeakWeekdays(StreamJob):
 class BusinessAverages(StreamJob):
     """Keeps each business's number and mean of current ratings, one per user.
 
-    The stream's state is each pair's latest event. It is mirrored into a table, from which the
-    businesses of a batch are averaged afresh, so a replaced rating leaves no trace.
+    The stream's state is each pair's latest event. A table counts each business's ratings by
+    their stars. A batch takes the replaced ratings off these tallies and adds the new ones,
+    so it reads no other ratings, and a replaced rating leaves no rounding error behind.
     """
 
     output_mode = "update"
@@ -54,6 +52,8 @@ class BusinessAverages(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.ratings = self._table("ratings", SCHEMAS["train_ratings"], PAIR)
+        schema = "stars double, business_id string, ratings bigint"
+        self.tallies = self._table("tallies", schema, ["stars", "business_id"])
         schema = "business_id string, rating_count bigint, mean_stars double"
         self.averages = self._table("averages", schema, ["business_id"])
 
@@ -62,13 +62,17 @@ class BusinessAverages(StreamJob):
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         self.ratings.write(commit, batch)
-        touched = stage(self.ratings.changes(commit).select("business_id").distinct())
-        # Spark moves the join below the aggregation if ``touched`` is small enough to broadcast.
-        averages = (
-            self.ratings.read(before=commit + 1)
-            .groupBy("business_id")
-            .agg(F.count("*").alias("rating_count"), F.avg("stars").alias("mean_stars"))
-            .join(touched, "business_id", "left_semi")
+        new = self.ratings.changes(commit)
+        key = self.tallies.key
+        moves = (
+            new.select(*key, F.lit(1).alias("ratings"))
+            .union(self.ratings.lookup(new, before=commit).select(*key, F.lit(-1)))
+            .union(self.tallies.lookup(new.select("business_id").distinct(), before=commit))
+        )
+        self.tallies.write(commit, moves.groupBy(key).agg(F.sum("ratings").alias("ratings")))
+        averages = self.tallies.changes(commit).groupBy("business_id").agg(
+            F.sum("ratings").alias("rating_count"),
+            weighted_mean("stars", "ratings").alias("mean_stars"),
         )
         self.averages.write(commit, averages)
 
@@ -118,7 +122,7 @@ class CoRaterGrowth(StreamJob):
     """Keeps the co-rater counts that the feed has raised above those of the training ratings.
 
     Pairs with too few common raters far outnumber the others, so they are not stored. Instead
-    each batch recounts the part of the rating matrix that its new ratings can affect.
+    each batch recounts the pairs that its new ratings take part in.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -136,18 +140,15 @@ class CoRaterGrowth(StreamJob):
         return usable_ratings(stream).select(PAIR)
 
     def apply(self, batch: DataFrame, commit: int) -> None:
-        known = self.rated.read(before=commit)
-        unseen = self._settled(batch).distinct().join(known, PAIR, "left_anti")
+        arrived = self._settled(batch)
+        unseen = arrived.distinct().join(self.rated.lookup(arrived, commit), PAIR, "left_anti")
         self.rated.write(commit, unseen.withColumn("batch", F.lit(commit).cast("bigint")))
-        new = self.rated.changes(commit).select(known.columns)
-        rated = known.union(new)
-        region = AffectedRegion.around(new, rated)
         terms = {
             "previous_co_raters": F.expr("int(batch_a IS NULL AND batch_b IS NULL)"),
             "gained": F.expr(f"int(greatest(batch_a, batch_b) = {commit})"),
         }
-        matrix = RatingMatrix.of(rated.join(region.reachable, "business_id", "left_semi"))
-        recounted = co_rating_sums(matrix, terms, involving=region.touched)
+        ratings_of = partial(self.rated.lookup, before=commit + 1)
+        recounted = recount(self.rated.changes(commit), ratings_of, terms)
         self.counts.write(commit, recounted.where("gained > 0"))
 
     def read(self) -> DataFrame:

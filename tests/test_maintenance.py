@@ -2,14 +2,18 @@
 
 import json
 from datetime import datetime
+from unittest.mock import patch
 
+import pytest
+
+from starcast.operators import recount
 from starcast.plans.deliveries import BusinessCatalog, CheckinTotals
 from starcast.plans.refresh import PredictionStore, SimilarityStore
-from starcast.queries import deliveries_sql, neighbourhoods_sql
+from starcast.queries import deliveries, deliveries_sql, neighbourhoods_sql
 from starcast.queries.common import target_pairs, training_ratings, users_and_businesses
 from starcast.sources.lines import read_quarantine
 from starcast.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_rows, stopped_at
+from tests.helpers import assert_matches_sql, assert_rows, rows_made_by, stopped_at
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -68,6 +72,30 @@ def test_a_refresh_inserts_and_deletes_similarities(spark, table, tmp_path):
     assert_rows(store.read(), [("a", "c", 3, -1.0, -1.0)])
 
 
+def test_a_small_change_at_the_busiest_business_leaves_its_other_raters_unpaired(spark):
+    ratings = spark.range(60_000).selectExpr(
+        "string(id DIV 3) AS user_id", "if(id % 3 = 0, 'hot', string(id % 3000)) AS business_id"
+    )
+    changed = ratings.where("business_id = 'hot' AND int(user_id) < 10")
+    expected = [(str(n), "hot", 20) for n in range(30) if n % 3]
+
+    def recounted():
+        return recount.recount(changed, lambda ids: ratings.join(ids, ids.columns, "semi"), {})
+
+    sums = recounted()
+    assert_rows(sums, expected)
+    assert rows_made_by(sums, "Join") <= 2 * 20 * len(expected)
+    with patch.object(recount, "PAIRING_COST", 0):
+        assert_rows(recounted(), expected)
+
+
+@pytest.mark.parametrize("pairing_cost", [0, 10**9])
+def test_both_ways_of_recounting_equal_a_full_run(spark, awkward_tables, pairing_cost):
+    with patch.object(recount, "PAIRING_COST", pairing_cost):
+        refreshed = deliveries.similarity_refresh(spark, awkward_tables)
+    assert_matches_sql(refreshed, deliveries_sql.REFRESHED_SIMILARITY, awkward_tables)
+
+
 def test_a_split_interrupted_and_repeated_feed_equals_a_full_rerun(spark, awkward_tables, tmp_path):
     folder = awkward_tables
     feed = read_table(spark, folder, "rating_feed")

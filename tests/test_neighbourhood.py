@@ -17,7 +17,8 @@ from starcast.operators.recommendation import recommend
 from starcast.operators.similarity import deviation_matrix, item_similarity
 from starcast.queries import neighbourhoods, neighbourhoods_sql
 from starcast.queries.common import target_pairs, training_ratings, users_and_businesses
-from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql
+from starcast.sources.tables import SCHEMAS, read_table
+from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql, write_parquet
 
 PAIRS = "user_id string, business_id string"
 
@@ -165,21 +166,23 @@ def test_accounts_that_rated_everything_are_counted_without_pairing_their_rating
     assert_rows(shared_audiences(pairs.union(everything)), [("b1", "b2", 3, 0.75)])
 
 
-def test_estimated_similarities_are_close_and_invent_no_pair(spark, medium_tables):
-    exact = {
-        (row["business_a"], row["business_b"]): row
-        for row in run_sql(neighbourhoods_sql.ITEM_SIMILARITY, medium_tables).to_pylist()
-    }
-    supported = [pair for pair, row in exact.items() if row["co_raters"] >= 10]
-
-    def recall(**options):
-        rows = rows_of(neighbourhoods.approx_item_similarity(spark, medium_tables, **options))
-        estimates = {row[:2]: row[2] for row in rows}
-        assert estimates.keys() <= exact.keys()
-        errors = [abs(estimates.get(pair, 9) - exact[pair]["similarity"]) for pair in supported]
-        return sum(error <= 0.1 for error in errors) / len(errors)
-
-    assert recall(group_size=16) < 0.85 < recall()
+def test_well_supported_similarities_survive_very_active_users(spark, medium_tables, tmp_path):
+    for name in SCHEMAS.keys() - {"train_ratings"}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{medium_tables}/{name}.parquet")
+    rng, catalog = random.Random(0), rows_of(read_table(spark, medium_tables, "businesses"))
+    # Ten made-up users who each rate most businesses.
+    added = [
+        (f"keen{user}", business, (stars or 3) + rng.gauss(0, 1))
+        for user in range(10)
+        for business, stars, *_ in rng.sample(catalog, 400)
+    ]
+    ratings = rows_of(read_table(spark, medium_tables, "train_ratings"))
+    write_parquet(tmp_path / "train_ratings.parquet", "train_ratings", ratings + added)
+    supported = f"""
+        SELECT * EXCLUDE (co_raters) FROM ({neighbourhoods_sql.ITEM_SIMILARITY})
+        WHERE co_raters >= 10"""
+    result = neighbourhoods.approx_item_similarity(spark, str(tmp_path))
+    assert_matches_sql(result, supported, str(tmp_path))
 
 
 @pytest.mark.parametrize("share", [Fraction(1, 5), Fraction(3, 10), Fraction(1, 2)])

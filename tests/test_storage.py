@@ -9,7 +9,7 @@ from starcast.sources import filesystem
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.scratch import CHECKPOINT_SETTING, scratch_scope, shared_folder, stage
 from starcast.sources.versions import Versions
-from tests.helpers import assert_rows, stopped_at
+from tests.helpers import assert_rows, rows_made_by, stopped_at
 
 SCHEMA = "name string, amount int"
 
@@ -59,3 +59,16 @@ def test_an_unfinished_commit_is_invisible_and_then_replaced(spark, table, tmp_p
     assert_rows(stored.read(), [])
     stored.write(0, table([("kept", 2)], SCHEMA))
     assert_rows(stored.read(), [("kept", 2)])
+
+
+def test_a_lookup_by_either_key_reads_only_part_of_a_table(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "a bigint, b bigint, amount int", ["a", "b"])
+    stored.initialize(
+        spark.range(600_000).selectExpr("id DIV 2 AS a", "id % 300000 AS b", "0 AS amount")
+    )
+    stored.write(0, table([(7, 14, 1)], stored.schema), table([(7, 15)], "a bigint, b bigint"))
+    expected = {("a", 7): [(7, 14, 1)], ("b", 14): [(7, 14, 1), (150_007, 14, 0)]}
+    for (name, value), rows in expected.items():
+        found = stored.lookup(table([(value,)], f"{name} bigint"))
+        assert_rows(found, rows)
+        assert rows_made_by(found, "Scan parquet") < 300_000
