@@ -10,17 +10,21 @@ from pyspark.sql import SparkSession
 
 from starcast.operators.blending import ITEM_WEIGHT
 from starcast.operators.boosting import DEFAULT_SCHEDULE, FULL_SCHEDULE, Schedule
-from starcast.plans import jobs
+from starcast.plans import jobs, retraining, training
 from starcast.plans.inputs import Layout
 from starcast.session import build_session
 
 _PREDICT_PATHS = ("data_folder", "target_file", "output_path")
+_RETRAIN_PATHS = ("store_folder", "delivery_folder", "target_file", "output_path")
 
 # Each command's job and the paths that it takes, in order.
 _COMMANDS = {
     "hybrid": (jobs.run_hybrid, _PREDICT_PATHS),
     "item-cf": (jobs.run_item_cf, _PREDICT_PATHS),
     "boosted": (jobs.run_boosted_model, _PREDICT_PATHS),
+    "full-training": (training.run_full_training, _PREDICT_PATHS),
+    "create-store": (retraining.create_store, ("data_folder", "store_folder")),
+    "retrain": (retraining.run_retraining, _RETRAIN_PATHS),
     "train": (jobs.train_model, ("data_folder", "model_folder")),
     "score": (jobs.run_saved_model, ("model_folder", *_PREDICT_PATHS)),
     "blend": (jobs.run_blend, ("item_file", "model_file", "target_file", "output_path")),
@@ -70,7 +74,8 @@ def _options(arguments: argparse.Namespace) -> jobs.JobOptions:
         values = {field.name: getattr(arguments, field.name) for field in fields(settings)}
         return {name: value for name, value in values.items() if value is not None}
 
-    schedule = FULL_SCHEDULE if arguments.full_schedule else DEFAULT_SCHEDULE
+    full = arguments.full_schedule or arguments.command == "full-training"
+    schedule = FULL_SCHEDULE if full else DEFAULT_SCHEDULE
     return jobs.JobOptions(
         layout=Layout(**given(Layout)),
         schedule=replace(schedule, **given(Schedule)),

@@ -32,6 +32,12 @@ def weekday_totals(checkins: DataFrame) -> DataFrame:
     return visits.groupBy("business_id", "weekday").agg(F.sum("visits").alias("total"))
 
 
+def as_slots(totals: DataFrame) -> DataFrame:
+    """Check-in rows that have the given ``weekday_totals``."""
+    slots = F.create_map(F.lit(list(WEEKDAYS))[F.col("weekday")], "total")
+    return totals.select("business_id", slots.alias("slots"))
+
+
 def peak_weekdays(checkins: DataFrame) -> DataFrame:
     """Each business's ``peak_weekday`` (the earliest on a tie), ``peak_total`` and ``total``.
 

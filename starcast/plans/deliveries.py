@@ -7,6 +7,7 @@ from starcast.operators.checkins import weekday_totals
 from starcast.sources.json_files import parse_business_lines, parse_checkin_lines
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.lines import (
+    LineParser,
     accepted,
     load_deliveries,
     quarantine,
@@ -17,50 +18,58 @@ from starcast.sources.scratch import scratch_scope, stage
 from starcast.sources.tables import SCHEMAS
 
 
-class BusinessCatalog:
-    """The business catalog, in which the last delivered record of a business wins.
+class DeliveredTable:
+    """A table in which the last accepted line of a key replaces all that is stored for it.
 
     Each row tells the ``file_name`` it came from and its ``outcome`` relative to the initial
-    catalog: ``kept``, ``updated`` or ``inserted``.
+    table: ``kept``, ``updated`` or ``inserted``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: list[str], parse: LineParser
+    ):
+        self.spark, self.parse = spark, parse
         self.quarantine_folder = f"{folder}/quarantine"
-        schema = f"{SCHEMAS['businesses']}, outcome string, file_name string"
-        self.table = KeyedTable(spark, f"{folder}/businesses", schema, ["business_id"])
+        schema = f"{schema}, outcome string, file_name string"
+        self.table = KeyedTable(spark, f"{folder}/rows", schema, key)
 
-    def initialize(self, businesses: DataFrame) -> None:
-        """Store the initial catalog, unless there is one."""
+    def initialize(self, rows: DataFrame) -> None:
+        """Store the initial rows, unless there are some."""
         origin = {"outcome": F.lit("kept"), "file_name": F.lit(None).cast("string")}
-        self.table.initialize(businesses.withColumns(origin))
+        self.table.initialize(rows.withColumns(origin))
 
     def merge(self, delivery_folder: str) -> None:
-        """Merge a folder of JSON-lines files. A file with a greater name is a later one."""
-        commit = self.table.next_commit()
-        stored = self.table.read(before=commit).selectExpr(
-            "business_id", "outcome AS stored_outcome", "file_name AS stored_file"
-        )
+        """Merge a folder of delivered files. A file with a greater name is a later one."""
+        commit, key = self.table.next_commit(), self.table.key
+        record = F.struct([name for name in self.table.columns if name not in (*key, "outcome")])
         with scratch_scope(self.spark):
-            records = load_deliveries(
-                self.spark, delivery_folder, parse_business_lines, self.quarantine_folder
+            lines = load_deliveries(self.spark, delivery_folder, self.parse, self.quarantine_folder)
+            stored = self.table.lookup(lines, before=commit).selectExpr(
+                *key, "outcome AS stored_outcome", "file_name AS stored_file"
             )
-            record = F.struct("stars", "review_count", "is_open", "attributes", "file_name")
             newer = (
-                records.groupBy("business_id")
+                lines.groupBy(key)
                 .agg(F.max_by(record, F.struct("file_name", "position")).alias("last"))
-                .select("business_id", "last.*")
-                .join(stored, "business_id", "left")
+                .select(*key, "last.*")
+                .join(stored, key, "left")
                 .where("stored_file IS NULL OR file_name >= stored_file")
             )
             outcome = F.expr("if(stored_outcome != 'inserted', 'updated', 'inserted')")
             self.table.write(commit, newer.withColumn("outcome", outcome))
 
     def read(self) -> DataFrame:
-        """The current catalog."""
+        """The current rows."""
         return self.table.read()
 
 
+class BusinessCatalog(DeliveredTable):
+    """The business catalog, updated from JSON-lines files."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = SCHEMAS["businesses"]
+        super().__init__(spark, folder, schema, ["business_id"], parse_business_lines)
+
+
 class CheckinTotals:
     """Visits by business and weekday: the ``total``, and the part of it ``added`` by deliveries."""
 

@@ -43,6 +43,14 @@ business_records AS (
       AND coalesce(json_type(record, 'attributes'), 'NULL') IN ('OBJECT', 'NULL')
 )"""
 
+_USER_RECORDS = f"""
+user_records AS (
+    SELECT file_name, line_no, record ->> 'user_id' AS user_id,
+           try_cast(record ->> 'average_stars' AS DOUBLE) AS average_stars
+    FROM (SELECT *, {_RECORD} FROM user_lines)
+    WHERE json_type(record, 'user_id') = 'VARCHAR' AND isfinite(average_stars)
+)"""
+
 _CHECKIN_RECORDS = f"""
 checkin_records AS (
     SELECT file_name, record ->> 'business_id' AS business_id, member.key AS slot,
@@ -59,11 +67,7 @@ SELECT file_name, user_id, business_id, stars FROM judged_lines WHERE status = '
 
 READ_BUSINESSES = f"WITH {_BUSINESS_RECORDS} SELECT * EXCLUDE (line_no) FROM business_records"
 
-READ_USERS = f"""
-SELECT file_name, record ->> 'user_id' AS user_id,
-       try_cast(record ->> 'average_stars' AS DOUBLE) AS average_stars
-FROM (SELECT *, {_RECORD} FROM user_lines)
-WHERE json_type(record, 'user_id') = 'VARCHAR' AND isfinite(average_stars)"""
+READ_USERS = f"WITH {_USER_RECORDS} SELECT * EXCLUDE (line_no) FROM user_records"
 
 READ_CHECKINS = f"WITH {_CHECKIN_RECORDS} SELECT * FROM checkin_records"
 
@@ -111,3 +115,25 @@ SELECT user_id, business_id, previous.prediction AS old_prediction, previous.pat
 FROM (WITH ratings AS ({MERGED_RATINGS}), {PREDICTIONS} FROM predictions) refreshed
 JOIN ({ITEM_CF_PREDICTIONS}) previous USING (user_id, business_id)
 WHERE refreshed.path != previous.path OR abs(refreshed.prediction - previous.prediction) > 1e-9"""
+
+_LAST_LINE = "QUALIFY row_number() OVER (PARTITION BY {} ORDER BY file_name DESC, line_no DESC) = 1"
+
+# Table expressions that hide the stored tables behind their merged successors.
+TABLES_AFTER_DELIVERIES = f"""
+{RATING_LINES}, {_BUSINESS_RECORDS}, {_CHECKIN_RECORDS}, {_USER_RECORDS}, {RATINGS},
+train_ratings AS (
+    FROM (FROM judged_lines WHERE status = 'accepted' UNION ALL BY NAME FROM ratings)
+    {_LAST_LINE.format("user_id, business_id")}
+),
+user_profiles AS (
+    FROM (FROM user_records UNION ALL BY NAME FROM main.user_profiles)
+    {_LAST_LINE.format("user_id")}
+),
+businesses AS (
+    FROM (SELECT * REPLACE (map_from_entries(attributes) AS attributes) FROM business_records
+          UNION ALL BY NAME FROM main.businesses)
+    {_LAST_LINE.format("business_id")}
+),
+checkins AS (
+    FROM main.checkins UNION ALL SELECT business_id, map([slot], [visits]) FROM checkin_records
+)"""
