@@ -36,6 +36,7 @@ UNLIMITED_DEPTH = 2**31 - 1
 TASK_VALUES = 16_000_000
 
 _NODES_PER_PASS = 256
+_MAX_STRETCHES = 25
 
 
 class Pace(Protocol):
@@ -175,22 +176,24 @@ def boost(
 ) -> list[Round]:
     """All rounds until ``pace`` (by default the schedule's own) or the rounds run out.
 
-    Training continues from the ``earlier`` rounds. Whenever the round number reaches a multiple of
-    ``progress_rounds``, and at the end, ``on_progress`` gets all rounds so far.
+    Training continues from the ``earlier`` rounds. At multiples of ``progress_rounds``, and at the
+    end, ``on_progress`` gets all rounds so far.
 
     Each level of a tree is one aggregation over the executors. Examples of at most ``task_values``
     feature values form a single block, which leaves nothing to aggregate, so their task goes on
-    from level to level without a Spark job in between. That saves scheduling and changes no tree.
+    from level to level without a Spark job in between, and past several such multiples if the block
+    is small. That saves scheduling and changes no tree.
     """
     rounds, grower = list(earlier), _Grower(schedule, pace or schedule, training.binning)
-    one_block = training.size * len(training.binning.cuts) <= task_values
+    stretches = min(task_values // (training.size * len(training.binning.cuts)), _MAX_STRETCHES)
     spark, unapplied = training.rows.sparkSession, list(earlier)
     with scratch_scope(spark), Examples(training.rows, training.binning) as examples:
         while not grower.is_done(errors := [done.holdout_rmse for done in rounds]):
             if unapplied:
                 examples.add(*(done.tree for done in unapplied))
             last_round = progress_rounds * math.ceil(max(len(rounds), 1) / progress_rounds)
-            if one_block:
+            if stretches:
+                last_round += (stretches - 1) * progress_rounds
                 unapplied = new = _grow_in_task(grower, examples.rows, errors, last_round)
             else:
                 unapplied, new = [], grower.rounds(examples, errors, last_round)

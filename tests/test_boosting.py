@@ -96,7 +96,7 @@ def test_aggregating_over_any_partitions_gives_exactly_the_trees_of_one_block(ex
 
 def test_a_continued_run_fits_no_tree_twice(examples):
     longer = replace(SHORT, max_rounds=11, patience=99)
-    whole = run(examples, longer, progress_rounds=4)
+    whole = run(examples, longer, progress_rounds=4, task_values=30_000)
     histograms = patch.object(
         Examples, "histograms", autospec=True, side_effect=Examples.histograms
     )
