@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners, ranges, text_blocks
+from starcast.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners, text_blocks
 from starcast.llm.tables import identified, ids_and_texts
 
 CHUNK_BYTES = 128
