@@ -41,7 +41,7 @@ from starcast.llm.bundles import (
 )
 from starcast.llm.seating import draw_tables
 from starcast.llm.tables import identified, text_or_empty, working_space
-from starcast.sources.scratch import stage, stage_measured
+from starcast.sources.scratch import new_folder, scratch_scope, stage, stage_measured
 
 _BLOCK_BYTES = 2**23
 _SCORES = pa.schema(
@@ -125,9 +125,14 @@ def score_documents(
     texts = identified(docs).select(
         F.col("doc_id").cast("long"), text_or_empty(), held_out.eqNullSafe(True).alias("held_out")
     )
-    with working_space(docs.sparkSession):
+    spark = docs.sparkSession
+    with working_space(spark):
         grid = _plan_grid(texts, settings)
-        model = _fit(texts, grid, settings)
+        folder = new_folder(spark, "model")
+        with scratch_scope(spark):
+            fitted = _fit(texts, grid, settings)
+            fitted.cells.write.parquet(folder)
+        model = fitted._replace(cells=spark.read.schema(ROWS).parquet(folder))
         share = F.pmod(F.xxhash64("doc_id"), F.lit(settings.scoring_passes))
         shares = [
             stage(_score(texts.where(share == number), model, grid, settings))
