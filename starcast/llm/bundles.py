@@ -92,10 +92,14 @@ def by_shard(
     return groups.applyInArrow(lambda rows: step(Shard(rows)), from_arrow_schema(schema))
 
 
+def step_rows(step: Callable[[Shard], Iterable[Bundle]], *inputs: DataFrame) -> DataFrame:
+    """The bundles that a step makes of each shard."""
+    return by_shard(inputs, lambda shard: pa.table(as_batch(step(shard))), _SCHEMA)
+
+
 def run_step(
     step: Callable[[Shard], Iterable[Bundle]], *inputs: DataFrame, totals: Iterable[str] = ()
 ) -> tuple[DataFrame, dict[str, float]]:
-    """Stage the bundles that a step makes of each shard, and add up the totals of some kinds."""
-    bundles = by_shard(inputs, lambda shard: pa.table(as_batch(step(shard))), _SCHEMA)
+    """Stage the ``step_rows``, and add up the totals of some kinds."""
     sums = {kind: F.sum(F.when(F.col("kind") == kind, F.col("total"))) for kind in totals}
-    return stage_measured(bundles, rows=F.count("*"), **sums)
+    return stage_measured(step_rows(step, *inputs), rows=F.count("*"), **sums)

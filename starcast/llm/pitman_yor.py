@@ -27,7 +27,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import chain, coded_words, owners, positions, scramble, text_blocks
+from starcast.llm.arrays import (
+    chain,
+    coded_words,
+    owners,
+    positions,
+    run_starts,
+    scramble,
+    text_blocks,
+)
 from starcast.llm.bundles import (
     ROWS,
     Bundle,
@@ -38,6 +46,7 @@ from starcast.llm.bundles import (
     pack,
     run_step,
     scatter,
+    step_rows,
 )
 from starcast.llm.seating import draw_tables
 from starcast.llm.tables import identified, text_or_empty, working_space
@@ -329,7 +338,7 @@ def _describe_words(
 
 
 def _score(texts: DataFrame, model: _Model, grid: _Grid, settings: PitmanYor) -> DataFrame:
-    """Bring each token to its pair's cell, and add up the cells' answers by document.
+    """Bring each token to its pair's cell, and the cells' sums back to the token's block.
 
     A very frequent pair overfills its cell. Such a cell is copied, and its tokens are dealt out.
     """
@@ -344,7 +353,9 @@ def _score(texts: DataFrame, model: _Model, grid: _Grid, settings: PitmanYor) ->
 
     tokens = texts.mapInArrow(partial(_block_tokens, grid, copies), ROWS)
     base_total = model.train_tokens + 0.5 * model.outcomes
-    parts = by_shard([cells, tokens], partial(_score_cell, settings, base_total), _SCORES)
+    answers = step_rows(partial(_score_cell, settings, base_total), cells, tokens)
+    parts = by_shard([answers], _add_up_block, _SCORES)
+    # A repeated task may cut its blocks elsewhere, and so leave a document's answers in two.
     return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
 
@@ -355,15 +366,19 @@ def _block_tokens(
         rows, contexts, words, hashes = _tokens(block)
         ids, learned = block["doc_id"].to_numpy(), ~block["held_out"].to_numpy(zero_copy_only=False)
         cells = grid.cells(contexts, words, hashes)
-        salt = int(scramble(ids[:1].view(np.uint64))[0] >> 1)
+        salts = (scramble(ids.view(np.uint64)) >> 1).astype(np.int64)
+        shards = cells + salts[rows] % copies[cells] * len(copies)
         columns = ids[rows], learned[rows], hashes[contexts], hashes[words]
-        yield as_batch(scatter("tokens", cells + salt % copies[cells] * len(copies), *columns))
+        yield as_batch(scatter("tokens", shards, *columns, tag=int(salts[0])))
 
 
-def _score_cell(settings: PitmanYor, base_total: float, cell: Shard) -> pa.Table:
-    if not (arrived := cell.all("tokens")):
-        return _SCORES.empty_table()
-    ids, learned, contexts, words = arrived
+def _score_cell(settings: PitmanYor, base_total: float, cell: Shard) -> Iterator[Bundle]:
+    """Answer each block with its documents' sums over the tokens that it sent here."""
+    if not (arrived := list(cell.each("tokens"))):
+        return
+    blocks = np.concatenate([np.full(len(columns[0]), block) for block, columns in arrived])
+    ids, learned, contexts, words = map(np.concatenate, zip(*(columns for _, columns in arrived)))
+    arrived.clear()
     level = settings.contexts
     *pair, customers = cell.all("repeated")
     tables = np.mean([tables for _, (tables,) in cell.each("seating")], axis=0)
@@ -377,10 +392,17 @@ def _score_cell(settings: PitmanYor, base_total: float, cell: Shard) -> pa.Table
     probabilities = (seated + inherited) / (level.strength + counts.astype(float))[contexts]
     base = np.log10((counts.astype(float) + 0.5) / base_total)[words]
 
+    firsts = run_starts(ids)
+    terms = np.ones(len(ids)), (counts[words] > 0).astype(int), base, np.log10(probabilities)
+    n_tokens, n_known, *scores = (np.add.reduceat(term, firsts) for term in terms)
+    sums = _narrow(n_tokens), _narrow(n_known), *scores
+    yield from scatter("sums", blocks[firsts], ids[firsts], *sums)
+
+
+def _add_up_block(block: Shard) -> pa.Table:
+    ids, *sums = block.all("sums")
     doc, ids = _factorize(ids)
-    known = np.bincount(doc[counts[words] > 0], minlength=len(ids))
-    scores = np.bincount(doc, base), np.bincount(doc, np.log10(probabilities))
-    return pa.table([ids, np.bincount(doc), known, *scores], schema=_SCORES)
+    return pa.table([ids, *(np.bincount(doc, column) for column in sums)], schema=_SCORES)
 
 
 def _add_up_by_word(
