@@ -87,10 +87,12 @@ def attribute_flags(businesses: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .where("answer IN ('True', 'False')")
         .join(vocabulary, "attribute_name", "left")
     )
-    entry = "if(flag_index IS NULL, NULL, (flag_index, int(answer = 'True')))"
-    known = answers.groupBy("business_id").agg(
-        F.expr(f"map_from_entries(collect_list({entry})) AS known")
-    )
-    unknown = F.array_repeat(F.lit(UNKNOWN_FLAG), measured["width"])
-    filled = F.transform(unknown, lambda flag, index: F.coalesce(F.col("known")[index], flag))
-    return known.select("business_id", filled.alias("flags"))
+    entry = "if(flag_index IS NULL, NULL, (flag_index, int(answer = 'True') AS flag))"
+    known = F.expr(f"sort_array(collect_list({entry})) AS known")
+    # Each answer is preceded by the unknown flags between it and the answer before it.
+    previous = "slice(array_prepend(known.flag_index, -1), 1, size(known))"
+    runs = f"""zip_with(known, {previous}, (own, last) ->
+        array_append(array_repeat({UNKNOWN_FLAG}, own.flag_index - last - 1), own.flag))"""
+    rest = f"array_repeat({UNKNOWN_FLAG}, {measured['width']})"
+    padded = f"slice(concat(flatten({runs}), {rest}), 1, {measured['width']}) AS flags"
+    return answers.groupBy("business_id").agg(known).selectExpr("business_id", padded)

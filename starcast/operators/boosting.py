@@ -26,10 +26,11 @@ from starcast.operators.examples import (
     Block,
     Examples,
     Sample,
+    with_bins,
 )
 from starcast.operators.ratings import PAIR
 from starcast.operators.trees import LEAF, Tree
-from starcast.sources.scratch import scratch_scope
+from starcast.sources.scratch import scratch_scope, stage
 
 UNLIMITED_DEPTH = 2**31 - 1
 # The examples that one task comfortably holds, counted in feature values.
@@ -117,9 +118,9 @@ def best_trees(rounds: Sequence[Round]) -> list[Tree]:
     return [done.tree for done in rounds[: best_round(rounds) + 1]]
 
 
-def as_examples(encoded: DataFrame) -> DataFrame:
-    """What boosting needs of encoded ratings. Of the ids, that is only their hash, the ``key``."""
-    return encoded.select(F.xxhash64(*PAIR).alias("key"), "stars", "features")
+def as_examples(encoded: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
+    """Stage what boosting needs of encoded ratings: a hash of the ids, the stars and the bins."""
+    return stage(with_bins(encoded, cuts).select(F.xxhash64(*PAIR).alias("key"), "stars", "bins"))
 
 
 def lottery(purpose: str, seed: int) -> Column:
@@ -154,7 +155,7 @@ class TrainingSet:
             "min(lot)",
             "max(lot)",
             "max(abs(stars)) FILTER (WHERE lot IS NOT NULL)",
-            "sum(hash(key, float(stars), CAST(features AS array<float>), lot) & 65535)",
+            "sum(hash(key, float(stars), bins, lot) & 65535)",
         ).first()
         if lowest == highest:
             raise ValueError("There are no training ratings to fit a model to and to hold out.")

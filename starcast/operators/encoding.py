@@ -105,16 +105,14 @@ class FeatureEncoder:
         With ``social``, friend and compliment counts are features too.
         """
         spark = fill_pairs.sparkSession
-        vocabulary, peaks, (user_mean,) = concurrently(
+        vocabulary, (user_mean,) = concurrently(
             spark,
             partial(fit_vocabulary, catalogs.businesses),
-            partial(stage, peak_weekdays(catalogs.checkins)),
             catalogs.users.agg(F.avg(finite("average_stars"))).first,
         )
-        described = business_features(catalogs.businesses, peaks, vocabulary)
-        features, (_, *fill) = concurrently(
-            spark, partial(stage, described), lambda: fill_values(fill_pairs, described).first()
-        )
+        peaks = peak_weekdays(catalogs.checkins)
+        features = stage(business_features(catalogs.businesses, peaks, vocabulary))
+        _, *fill = fill_values(fill_pairs, features).first()
         return cls(FeatureSpace(vocabulary, user_mean, fill, social), catalogs.users, features)
 
     @classmethod

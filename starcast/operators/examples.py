@@ -22,7 +22,7 @@ from starcast.sources.scratch import new_folder
 # What an example is for. Monitored ones are only measured; they steer nothing.
 ROLES = FITTED, HELD_OUT, MONITORED = range(3)
 
-_SCHEMA = "key long, stars double, role byte, bins binary, prediction double"
+_SCHEMA = "key long, stars double, role int, bins binary, prediction double"
 _RESIDUAL_BITS = 24
 _ERROR_BITS = 44
 _LINEAGE_STEPS = 10
@@ -125,11 +125,11 @@ class Examples:
     """
 
     def __init__(self, rows: DataFrame, binning: Binning):
-        """Bin rows of ``key`` (a hash of the ids), ``stars``, ``role`` and ``features``."""
+        """Start from staged ``key`` (a hash of the ids), ``stars``, ``role`` and ``bins``."""
         self.binning, self._spark = binning, rows.sparkSession
         self._folders = [new_folder(self._spark, "examples") for _ in range(2)]
         self._cached, self._steps = [], 0
-        self.rows = self._stored(_binned(rows, binning))
+        self.rows = rows.selectExpr("key", "stars", "role", "bins", "0D AS prediction")
 
     def __enter__(self) -> "Examples":
         return self
@@ -198,13 +198,14 @@ class Examples:
             self._cached.pop(0).unpersist()
 
 
-def _binned(rows: DataFrame, binning: Binning) -> DataFrame:
+def with_bins(rows: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
+    """Add ``bins``: a byte for each of the ``features``, the number of its cuts below the value."""
+
     @F.arrow_udf("binary")
     def bins(vectors: pa.Array) -> pa.Array:
         columns = vectors.flatten().to_numpy().reshape(len(vectors), -1).T
-        found = np.column_stack([*map(np.searchsorted, binning.cuts, columns)]).astype(np.uint8)
+        found = np.column_stack([*map(np.searchsorted, cuts, columns)]).astype(np.uint8)
         packed = [None, pa.py_buffer(found)]
         return pa.Array.from_buffers(pa.binary(len(columns)), len(found), packed).cast(pa.binary())
 
-    columns = F.col("role").cast("byte"), bins("features").alias("bins")
-    return rows.select("key", "stars", *columns, F.lit(0.0).alias("prediction"))
+    return rows.withColumn("bins", bins("features"))

@@ -27,7 +27,6 @@ from starcast.operators.encoding import Catalogs, FeatureEncoder, FeatureSpace
 from starcast.operators.scaling import Scaler
 from starcast.session import concurrently
 from starcast.sources import filesystem
-from starcast.sources.scratch import stage
 from starcast.sources.tables import small_table
 from starcast.sources.versions import Versions
 
@@ -139,12 +138,13 @@ class Trainer:
             for row in statistics
         ]
         encoder = encoder.scaled_by(scaler)
-        return cls(encoder, stage(as_examples(encoder.encode(ratings))), cuts)
+        return cls(encoder, as_examples(encoder.encode(ratings), cuts), cuts)
 
     def training_set(self, schedule: Schedule, monitored: DataFrame | None = None) -> TrainingSet:
         """The examples, split for a schedule. Errors are also measured on ``monitored`` ratings."""
-        watched = None if monitored is None else as_examples(self.encoder.encode(monitored))
-        return TrainingSet.split(self.examples, self.cuts, schedule, watched)
+        if monitored is not None:
+            monitored = as_examples(self.encoder.encode(monitored), self.cuts)
+        return TrainingSet.split(self.examples, self.cuts, schedule, monitored)
 
     def model_of(self, rounds: Sequence[Round]) -> FeatureModel:
         """The model of the round that did best on the held-out pairs."""

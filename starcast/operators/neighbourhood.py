@@ -215,14 +215,13 @@ def predict_once(
     """``NeighbourhoodModel.predict`` for a single set of pairs, with no model to keep.
 
     If the pairs are few beside the ratings, only the similarities of their businesses are computed.
+    They are read more than once, so stage them if they are costly to make.
     """
-    deviations, (pairs, measured) = concurrently(
-        ratings.sparkSession,
-        partial(deviation_matrix, ratings, businesses),
-        partial(stage_measured, pairs.select(PAIR), size=F.count("*")),
+    deviations, size = concurrently(
+        ratings.sparkSession, partial(deviation_matrix, ratings, businesses), pairs.count
     )
     involving = None
-    if measured["size"] < deviations.size * _FEW_PAIRS:
+    if size < deviations.size * _FEW_PAIRS:
         involving = stage(pairs.select("business_id").distinct())
     similarity = stage(item_similarity(deviations, involving=involving))
     return NeighbourhoodModel(deviations, similarity, users, businesses).predict(pairs)

@@ -16,8 +16,9 @@ from starcast.operators.boosting import (
     boost,
     rounds_to_json,
 )
-from starcast.operators.examples import FITTED, HELD_OUT, Examples
+from starcast.operators.examples import FITTED, HELD_OUT, Examples, with_bins
 from starcast.operators.trees import LEAF, prediction
+from starcast.sources.scratch import stage
 from tests.helpers import rows_of
 
 CUTS = [list(range(10))] * 6
@@ -29,7 +30,7 @@ def examples(spark):
     features = ", ".join(f"double(pmod(hash(id, {n}), 10))" for n in range(len(CUTS)))
     rows = spark.range(4000).selectExpr("xxhash64(id) AS key", f"array({features}) AS features")
     stars = "aggregate(features, sin(key), (total, x) -> total + x / 9) AS stars"
-    return rows.selectExpr("key", stars, "features")
+    return stage(with_bins(rows.selectExpr("key", stars, "features"), CUTS))
 
 
 def run(examples, schedule, **options):
