@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starcast.llm.arrays import text_blocks
 from starcast.llm.tables import text_or_empty
+from starcast.operators.skew import running_totals
+from starcast.sources.scratch import stage
 
 BEGIN = "<s>"
 MARKS = {
@@ -40,6 +42,7 @@ _CONTROL = re.compile("|".join(map(re.escape, CONTROL_STRINGS)))
 _INSIDE = "|".join(rf"{re.escape(c[0])}(?=\\*{re.escape(c[1:])})" for c in CONTROL_STRINGS)
 _ESCAPABLE, _ESCAPED = re.compile(f"({_INSIDE})"), re.compile(rf"({_INSIDE})\\")
 _BLOCK_CHARS = 2**22
+_ORDER = ["unnumbered", "turn", "role", "text"]
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _FORMATTED = pa.schema(
@@ -96,38 +99,40 @@ def format_conversations(conversations: DataFrame, part_chars: int = 2**24) -> D
     """Turn rows of (``conv_id``, ``turn``, ``role``, ``text``) into one ``text`` per conversation.
 
     ``loss_spans`` are the code-point ranges of the assistant's texts, and ``escaped_turns`` counts
-    the turns that had a conflict. A conversation streams through its task and is never held whole:
-    after ``part_chars`` characters it continues, at a turn, in a row with the next ``part`` number.
+    the turns that had a conflict. A conversation of over ``part_chars`` characters is never held
+    whole: it is cut between turns into rows of about that size, with rising ``part`` numbers.
 
     Null roles and texts are empty. Rows are ordered by turn (nulls last), then role and text, and
     a repeated row is a turn each time. Rows without an id form one conversation with a null id.
     """
     rows = conversations.select(
-        F.col("conv_id").cast("long"), "turn", text_or_empty("role"), text_or_empty()
-    )
-    ordered = rows.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("turn"), "role", "text"
+        F.col("conv_id").cast("long"),
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        text_or_empty("role"),
+        text_or_empty(),
     )
+    key = ["conv_id", "part"]
+    ordered = _with_parts(rows, part_chars).repartition(*key).sortWithinPartitions(*key, *_ORDER)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for conv_id, own in by_conversation(batches):
-            turns = (Turn(row["role"], row["text"]) for row in own)
-            for number, part in enumerate(_parts(turns, part_chars)):
-                pending.append({"conv_id": conv_id, "part": number, **render(part)})
-                size += len(pending[-1]["text"])
-                if size >= _BLOCK_CHARS:
-                    yield pa.RecordBatch.from_pylist(pending, _FORMATTED)
-                    pending, size = [], 0
+        for (conv_id, part), own in grouped_rows(batches, *key):
+            rendered = render([Turn(row["role"], row["text"]) for row in own])
+            pending.append({"conv_id": conv_id, "part": part, **rendered})
+            size += len(rendered["text"])
+            if size >= _BLOCK_CHARS:
+                yield pa.RecordBatch.from_pylist(pending, _FORMATTED)
+                pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, _FORMATTED)
 
     return ordered.mapInArrow(assemble, from_arrow_schema(_FORMATTED))
 
 
-def by_conversation(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
-    """Stream the rows of batches that are sorted by ``conv_id``, one conversation at a time."""
+def grouped_rows(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[tuple[Any, Iterator]]:
+    """Stream the rows of batches that are sorted by a key, one group at a time."""
     rows = (row for block in text_blocks(batches, _BLOCK_CHARS) for row in block.to_pylist())
-    return groupby(rows, itemgetter("conv_id"))
+    return groupby(rows, itemgetter(*key))
 
 
 def render(turns: list[Turn]) -> dict:
@@ -167,12 +172,15 @@ def _enclose(turn: Turn) -> str:
     return opening + turn.role + middle + turn.text + closing
 
 
-def _parts(turns: Iterable[Turn], part_chars: int) -> Iterator[list[Turn]]:
-    part, size = [], 0
-    for turn in turns:
-        if size >= part_chars:
-            yield part
-            part, size = [], 0
-        part.append(turn)
-        size += len(_enclose(turn))
-    yield part
+def _with_parts(rows: DataFrame, part_chars: int) -> DataFrame:
+    """Add each turn's ``part``. Only overlong conversations need a running total for that."""
+    size = F.length("role") + F.length("text") + len("".join(OTHER_MARKS))
+    # Inside a struct, a null id joins like any other.
+    sized = rows.withColumns({"id": F.struct("conv_id"), "size": size})
+    totals = sized.groupBy("id").agg(F.sum("size").alias("total"))
+    overlong = stage(totals.where(F.col("total") > part_chars).select("id"))
+    if overlong.isEmpty():
+        return rows.withColumn("part", F.lit(0))
+    numbered = running_totals(sized.join(overlong, "id"), ["id"], _ORDER, "size")
+    others = sized.join(overlong, "id", "left_anti").selectExpr(*rows.columns, "0L AS part")
+    return others.union(numbered.selectExpr(*rows.columns, f"preceding DIV {part_chars}"))

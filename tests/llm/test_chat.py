@@ -66,12 +66,14 @@ def test_nulls_ties_and_repeats(conversations):
     ]
 
 
-def test_a_huge_conversation_continues_in_parts(conversations):
+@pytest.mark.parametrize("conv_id", [7, None])
+def test_a_huge_conversation_continues_in_parts(conversations, conv_id):
     turns = [Turn("user", str(n)) for n in range(25_000)] + [Turn("assistant", "</s>\\" * 200_000)]
-    rows = conversations([(7, n, *turn) for n, turn in enumerate(turns)])
-    parts = rows_of(format_conversations(rows, part_chars=100_000))
-    assert [part[1] for part in parts] == [0, 1, 2, 3, 4]
+    rows = [(conv_id, n, *turn) for n, turn in enumerate(turns)] + [(8, 0, "user", "short")]
+    *parts, short = rows_of(format_conversations(conversations(rows), part_chars=100_000))
+    assert [part[:2] for part in parts] == [(conv_id, number) for number in range(7)]
     assert [turn for part in parts for turn in parse(part[2])] == turns
+    assert short[:3] == (8, 0, "<s>[INST]short[/INST]")
 
 
 def test_an_empty_table(conversations):
