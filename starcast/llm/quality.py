@@ -30,7 +30,7 @@ class Training:
     """The network's size and schedule, and the bound on what it learns from.
 
     At most ``max_documents`` labelled documents, each with at most ``max_chunks`` chunks spread
-    evenly over its text, are brought to the driver: 16 MiB by default.
+    evenly over its text, are collected for training: 16 MiB by default.
     """
 
     max_documents: int = 4096

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starcast.functions.numbers import total
 from starcast.llm.arrays import owners, positions, text_blocks
 from starcast.llm.pretokens import PreTokenizer, special_tokens
 from starcast.llm.tables import identified, ids_and_texts, working_space
-from starcast.sources.scratch import stage
+from starcast.sources.scratch import stage, stage_measured
 
 _BLOCK_BYTES = 2**22
 _MAX_FREQUENT_BYTES = 64
@@ -42,9 +43,13 @@ def count_tokens(
     specials = special_tokens(definition)
     texts = ids_and_texts(identified(docs))
     with working_space(docs.sparkSession):
-        vocabulary = stage(_with_pieces(_distinct_pretokens(texts, specials), definition))
+        vocabulary, measured = stage_measured(
+            _with_pieces(_distinct_pretokens(texts, specials), definition), all=total("occurrences")
+        )
+        # Only a bounded number can have this share, so the ranking does not grow with the corpus.
+        contends = F.col("occurrences") >= measured["all"] / (64 * max(frequent_pretokens, 1))
         frequent = (
-            vocabulary.where(F.octet_length("pretoken") <= _MAX_FREQUENT_BYTES)
+            vocabulary.where(contends & (F.octet_length("pretoken") <= _MAX_FREQUENT_BYTES))
             .orderBy(F.desc("occurrences"), "pretoken")
             .limit(frequent_pretokens)
         )
