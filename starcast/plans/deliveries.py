@@ -25,13 +25,15 @@ class DeliveredTable:
     table: ``kept``, ``updated`` or ``inserted``.
     """
 
+    subfolder = "rows"
+
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, key: list[str], parse: LineParser
     ):
         self.spark, self.parse = spark, parse
         self.quarantine_folder = f"{folder}/quarantine"
         schema = f"{schema}, outcome string, file_name string"
-        self.table = KeyedTable(spark, f"{folder}/rows", schema, key)
+        self.table = KeyedTable(spark, f"{folder}/{self.subfolder}", schema, key)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the initial rows, unless there are some."""
@@ -65,6 +67,8 @@ class DeliveredTable:
 class BusinessCatalog(DeliveredTable):
     """The business catalog, updated from JSON-lines files."""
 
+    subfolder = "businesses"
+
     def __init__(self, spark: SparkSession, folder: str):
         schema = SCHEMAS["businesses"]
         super().__init__(spark, folder, schema, ["business_id"], parse_business_lines)

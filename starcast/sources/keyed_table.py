@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.sources import filesystem
 from starcast.sources.tables import small_table
 from starcast.sources.versions import Versions
 
 _BUCKETS = 4096
+# Folders written before version 0.2 lack this file and the buckets, and are read whole.
+_BUCKETS_MARKER = "_BUCKETS"
 # Asking for more buckets than this would skip too little to be worth a long filter.
 _MAX_PRUNED_BUCKETS = 512
 
@@ -99,7 +102,9 @@ class KeyedTable:
     def _scan(self, path: str, wanted: Column) -> DataFrame:
         buckets = ", ".join(f"_{name}_bucket int" for name in self.key)
         rows = self.spark.read.schema(f"{self.schema}, _deleted boolean, {buckets}").parquet(path)
-        return rows.where(wanted).select(*self.columns, "_deleted")
+        if filesystem.exists(self.spark, f"{path}/{_BUCKETS_MARKER}"):
+            rows = rows.where(wanted)
+        return rows.select(*self.columns, "_deleted")
 
     def _latest_changes(self, commits: list[int], wanted: Column) -> DataFrame:
         numbered = [
@@ -129,6 +134,7 @@ class KeyedTable:
 
     def _store(self, rows: DataFrame, path: str) -> None:
         rows.sortWithinPartitions(f"_{self.key[-1]}_bucket").write.mode("overwrite").parquet(path)
+        filesystem.write_text(self.spark, f"{path}/{_BUCKETS_MARKER}", "")
 
 
 def _bucket(name: str) -> Column:
