@@ -24,16 +24,17 @@ from pyspark.sql import functions as F
 
 from starcast.llm import arrays
 from starcast.llm.linking import link_buckets, shared_buckets
-from starcast.llm.tables import attach, identified, ids_and_texts, working_space
+from starcast.llm.tables import identified, ids_and_texts, working_space
 from starcast.operators.skew import as_lookup
 from starcast.sources.scratch import stage
 
 _BLOCK_BYTES = 2**21
-_TILE_ROWS = 256
+_TILE_ROWS = 128
 _BAND_BITS = 8
 _CACHED_SHINGLES = 2**15
+_EVIDENCE = "node long, text string, signature binary"
 _LINKS = "high long, low long"
-_SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary, buckets array<long>"
+_SKETCHES = "doc_id long, n_shingles long, digest binary, buckets array<long>"
 
 
 @dataclass(frozen=True)
@@ -81,9 +82,9 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
         nodes = filled.withColumnRenamed("doc_id", "node").join(classes.select("node"), "node")
         members = shared_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node"))
 
-        suspects = sketches.join(members.selectExpr("node AS doc_id").distinct(), "doc_id")
-        evidence, _ = attach(texts, suspects.select("doc_id", "signature"), "inner")
-        evidence = stage(evidence.toDF("node", "text", "signature"))
+        ids = members.select("node").distinct().hint("shuffle_hash")
+        suspects = texts.toDF("node", "text").join(ids, "node")
+        evidence = stage(suspects.mapInArrow(partial(_sign, settings), _EVIDENCE))
         stars = link_buckets(members, partial(_confirm, settings, evidence))
 
         lowest = classes.join(stars, F.col("node") == F.col("high"), "left")
@@ -131,12 +132,18 @@ def _sketch(settings: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 "doc_id": block["doc_id"],
                 "n_shingles": np.diff(offsets),
                 "digest": [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets)],
-                "signature": [signature.tobytes() for signature in signatures],
                 "buckets": list(buckets.view(np.int64)),
             }
         )
 
 
+def _sign(settings: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add signatures. Few documents ever need theirs, so it is made again instead of stored."""
+    for block in arrays.text_blocks(batches, _BLOCK_BYTES):
+        signatures = _signatures(settings, *shingle_sets(block["text"], settings.shingle_words))
+        yield block.append_column("signature", [signature.tobytes() for signature in signatures])
+
+
 def _signatures(settings: MinHash, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Minima under the multiply-add-shift family (Dietzfelbinger, 1996), one row per text."""
     random = np.random.default_rng(settings.seed)
