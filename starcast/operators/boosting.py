@@ -55,9 +55,9 @@ class Schedule:
     """How trees are grown. By default in few large steps; with ``FULL_SCHEDULE``, many small."""
 
     # The share of the remaining error that a tree corrects.
-    rate: float = 0.25
-    max_depth: int = 3
-    max_rounds: int = 40
+    rate: float = 0.3
+    max_depth: int = 4
+    max_rounds: int = 24
     # Training ends once this many rounds have brought no gain on the held-out pairs.
     patience: int = 8
     min_leaf_rows: int = 700
