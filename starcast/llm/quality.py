@@ -41,6 +41,8 @@ class Training:
     batch_chunks: int = 128
     # The share of a training chunk's bytes that are swapped for those of another chunk.
     noise: float = 0.05
+    # The share of good chunks that are cut short, so that brevity is not taken for monotony.
+    shortened: float = 0.15
     learning_rate: float = 0.02
     seed: int = 0
 
@@ -192,7 +194,7 @@ def _train(
     for step in range(1, training.steps + 1):
         picked = random.choice(len(labels), training.batch_chunks, p=odds / odds.sum())
         batch = chunks[offsets[picked] + random.integers(counts[picked])]
-        batch = np.where(random.random(batch.shape) < training.noise, np.roll(batch, 1, 0), batch)
+        batch = _disturb(batch, good[picked], training, random)
         gradients = network.gradients(batch, np.arange(len(batch) + 1), labels[picked])
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         for name, gradient in gradients.items():
@@ -201,3 +203,12 @@ def _train(
             scale = np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8
             weights[name] -= rate * mean[name] / (1 - 0.9**step) / scale
     return network
+
+
+def _disturb(
+    batch: np.ndarray, good: np.ndarray, training: Training, random: np.random.Generator
+) -> np.ndarray:
+    noisy = np.where(random.random(batch.shape) < training.noise, np.roll(batch, 1, axis=0), batch)
+    lengths = random.integers(1, CHUNK_BYTES // 2, len(batch))
+    lengths[~good | (random.random(len(batch)) >= training.shortened)] = CHUNK_BYTES
+    return np.where(np.arange(CHUNK_BYTES) < lengths[:, None], noisy, _PADDING)
