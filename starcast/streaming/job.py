@@ -63,9 +63,11 @@ class StreamJob(ABC):
         )
         # A query takes its own copy of the session's settings when it starts.
         overrides = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
-        overrides |= unset_among(stream.sparkSession, _OFF_HEAP_STATE)
-        with settings_overridden(stream.sparkSession, overrides):
-            return writer.start()
+        session = stream.sparkSession
+        with settings_overridden(session, overrides):
+            # Asked inside the block, so that another thread's override is not taken for a choice.
+            with settings_overridden(session, unset_among(session, _OFF_HEAP_STATE)):
+                return writer.start()
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Handle everything that has arrived since the last run, stop, and return ``read()``."""

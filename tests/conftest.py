@@ -13,6 +13,7 @@ from tests.awkward_tables import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.ui.showConsoleProgress": "false",

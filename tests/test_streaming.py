@@ -88,6 +88,7 @@ def test_a_resumed_stream_loses_and_repeats_nothing(
 
     result = run_with_a_stop(spark, make_job, awkward_tables, name, tmp_path / "landing")
     assert_matches_sql(result, statement, awkward_tables)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "store/checkpoint/offsets/0").read_text()
 
 
 def test_hybrid_scoring_trains_once_and_scores_as_a_batch_would(spark, awkward_tables, tmp_path):
