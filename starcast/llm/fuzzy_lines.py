@@ -1,15 +1,18 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
 1. A line is normalised to its lower-cased words, without punctuation.
-2. Its SimHash (Charikar, 2002) is the bitwise majority of the hashes of its distinct words.
-3. The SimHash is cut into blocks of 32 bits. Lines that differ in fewer bits than there are blocks
-   must agree on a whole block, and lines further apart still may. Unrelated lines agree once in
-   four billion times, which keeps buckets small in a corpus of any likely size.
-4. Lines that share a block are linked if their edit similarity is high enough.
+2. Its SimHash (Charikar, 2002) has eight blocks of 20 bits. The hyperplanes are sparse: each
+   distinct word votes in the one block that its hash picks, and a block is the bitwise majority of
+   its voters. So a new word can disturb one block, where dense hyperplanes would disturb them all.
+3. By the pigeonhole principle, lines that differ in up to three bits or words agree on two
+   neighbouring blocks, and lines further apart often do. Lines are joined on each such run of
+   blocks. A run is lengthened until it has enough voters that a few common words cannot fill it.
+4. Lines that share a run are linked if their edit similarity is high enough.
 5. Of each connected group, the first occurrence stays.
 """
 
-from functools import partial
+from functools import partial, reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,45 +20,56 @@ from pyspark.sql import functions as F
 from starcast.llm.linking import link_buckets, shared_buckets
 from starcast.llm.tables import attach, identified, ids_and_texts, working_space
 from starcast.operators.skew import as_lookup, tiled_join
+from starcast.session import settings_overridden
 from starcast.sources.scratch import stage
 
-# Votes are counted side by side in the lanes of a long. A panel of words is added up in lanes of
-# four bits, and a line's panels in lanes of sixteen.
-_PANEL_WORDS = 7
-_NIBBLES = 0x1111_1111_1111_1111
-_LANES = 0x0001_0001_0001_0001
-_MAJORITY_BIT = 14
-# More votes would overflow a lane, so a longer line gets one SimHash per so many distinct words.
-_SEGMENT_WORDS = 2_000 * _PANEL_WORDS
+_BLOCKS = 8
+_MIN_RUN_BLOCKS = 2
+# A word votes in the block of the highest fence below its hash.
+_FENCES = [block * 2**64 // _BLOCKS - 2**63 for block in range(_BLOCKS)]
+# Votes are counted side by side in the ten lanes of a long, in two passes over a block's words.
+_LANE_BITS = 6
+_LANES = sum(1 << lane * _LANE_BITS for lane in range(10))
+_PASSES = 2
+_LANE_VOTES = 2**_LANE_BITS - 1
+# The JVM never compiles a longer method, and the sketch fused into one would be longer.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": 8000}
+_LOOKAHEAD_WORDS = 4
 _TILE_ROWS = 512
 
 
-def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, bits: int = 128) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, min_voters: int = 8) -> DataFrame:
     """The documents without their repeated lines, plus ``n_removed`` and ``removed_lines``.
 
     Edit similarity is one minus the Levenshtein distance of two normalised lines over the longer
-    one's length. More ``bits`` (a multiple of 64) give more blocks and find more distant variants.
+    one's length. A run of blocks rests on at least ``min_voters`` distinct words, or on the whole of
+    a line that has fewer. A lower value finds more variants of short lines, and compares more
+    unrelated ones.
 
     Lines end at a line feed and are numbered from 0. The first occurrence is the one with the
     lowest ``doc_id``, then line number, so repeats inside one document go too. Lines without a
     letter or digit always stay. A null text stays null, and a text that loses all its lines becomes
     empty. Null and repeated ids are handled as in ``identified``.
     """
-    if bits <= 0 or bits % 64:
-        raise ValueError("bits must be a positive multiple of 64.")
+    if min_voters < 1:
+        raise ValueError("min_voters must be at least 1.")
     docs = identified(docs)
     texts = ids_and_texts(docs)
-    simhash = [f"simhash_{part}" for part in range(bits // 64)]
-    identity = ["line_hash", *simhash]
+    identity = ["line_hash", "sketch_hash"]
     with working_space(docs.sparkSession):
-        lines = stage(_sketch_lines(texts, simhash))
+        with settings_overridden(docs.sparkSession, _COMPILABLE_METHODS):
+            lines = stage(_sketch_lines(texts, min_voters))
         distinct = stage(
-            lines.groupBy(identity).agg(F.min("node").alias("first"), F.count("*").alias("copies"))
+            lines.groupBy(identity).agg(
+                F.min("node").alias("first"),
+                F.count("*").alias("copies"),
+                F.any_value("buckets").alias("buckets"),
+            )
         )
         repeated = distinct.where("copies > 1").hint("shuffle_hash")
         copies = lines.join(repeated, identity).where("node != first").select("node.*")
 
-        members = shared_buckets(_blocks(distinct, simhash))
+        members = shared_buckets(distinct.selectExpr("explode(buckets) AS bucket", "first AS node"))
         confirm = partial(_similar_pairs, stage(_line_texts(texts, members)), min_similarity)
         variants = link_buckets(members, confirm).select("high.*")
 
@@ -72,71 +86,67 @@ def _words(line: Column | str) -> Column:
     return F.split(spaced, " ")
 
 
-def _sketch_lines(texts: DataFrame, simhash: list[str]) -> DataFrame:
-    """Each line's ``node`` (document and line number), ``line_hash`` and SimHash columns."""
-    # With documents partitioned by id, the votes of a line are added up without another shuffle.
-    lines = texts.repartition("doc_id").select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
+def _sketch_lines(texts: DataFrame, min_voters: int) -> DataFrame:
+    """Each line's ``node`` (document and line number), ``buckets`` and two identifying hashes."""
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
-    key = ["doc_id", "line_no", "line_hash"]
-    panels = (
-        lines.where(F.col("line").rlike(r"[\p{L}\p{N}]"))
-        .withColumn("words", F.array_remove(hashes, F.xxhash64(F.lit(""))))
-        .withColumns({"line_hash": F.xxhash64("words"), "words": F.array_distinct("words")})
-        .withColumn("at", F.expr(f"explode(sequence(0, size(words) - 1, {_PANEL_WORDS}))"))
-    )
-    votes = [
-        F.expr(f"sum(shiftright({name}_{bit % 4}, {bit & 12}) & {15 * _LANES}) AS {name}_{bit}")
-        for name in simhash
-        for bit in range(16)
-    ]
-    tallies = (
-        _panel_votes(panels, simhash)
-        .groupBy(*key, F.expr(f"at DIV {_SEGMENT_WORDS}"))
-        .agg(F.expr(f"sum(least(size(words) - at, {_PANEL_WORDS})) AS voters"), *votes)
+    worded = lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
+        F.struct("doc_id", "line_no").alias("node"),
+        F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"),
     )
-    # After this head start, a lane reaches the majority bit if over half of the words voted for it.
-    head_start = F.expr(f"({2**_MAJORITY_BIT - 1} - shiftright(voters, 1)) * {_LANES}")
-    return tallies.withColumn("head_start", head_start).selectExpr(
-        "struct(doc_id, line_no) AS node", "line_hash", *map(_majority, simhash)
+    blocks = {f"block_{n}": _majority(F.col(f"voters_{n}")) for n in range(_BLOCKS)}
+    runs = F.array([_run_of_blocks(start, min_voters) for start in range(_BLOCKS)])
+    return (
+        _with_voters(worded.withColumn("line_hash", F.xxhash64("words")))
+        .withColumns(blocks)
+        .select("node", "line_hash", runs.alias("buckets"))
+        .withColumn("sketch_hash", F.xxhash64("buckets"))
     )
 
 
-def _panel_votes(panels: DataFrame, simhash: list[str]) -> DataFrame:
-    """Count the panel of words from ``at``. Column k has the votes for bits k, k + 4, ..."""
-    seats = range(_PANEL_WORDS)
-    ballot = "if(at + {seat} < size(words), xxhash64(words[at + {seat}], {part}), 0)"
-    ballots = {
-        f"{name}_seat_{seat}": ballot.format(seat=seat, part=part)
-        for part, name in enumerate(simhash)
-        for seat in seats
+def _with_voters(lines: DataFrame) -> DataFrame:
+    """Deal the distinct ``words`` to the blocks, by sorting them in among the fences.
+
+    In a line of many hundred distinct words, a block's lowest hashes vote for the rest: as many as
+    a lane can count, from anywhere in the line.
+    """
+    fences = [F.lit(fence).cast("long") for fence in _FENCES]
+    places = {f"fence_{n}": F.array_position("ballot", fence) for n, fence in enumerate(fences)}
+    places[f"fence_{_BLOCKS}"] = F.size("ballot") + 1
+    sizes = {
+        f"size_{n}": F.expr(f"int(least(fence_{n + 1} - fence_{n} - 1, {_LANE_VOTES}))")
+        for n in range(_BLOCKS)
     }
-    votes = {
-        f"{name}_{k}": " + ".join(
-            f"(shiftright({name}_seat_{seat}, {k}) & {_NIBBLES})" for seat in seats
-        )
-        for name in simhash
-        for k in range(4)
+    voters = {
+        f"voters_{n}": F.expr(f"slice(ballot, int(fence_{n}) + 1, size_{n})")
+        for n in range(_BLOCKS)
     }
-    for columns in (ballots, votes):
-        panels = panels.withColumns({name: F.expr(sql) for name, sql in columns.items()})
-    return panels
+    ballots = lines.withColumn("ballot", F.sort_array(F.array_union("words", F.array(fences))))
+    return ballots.withColumns(places).withColumns(sizes).withColumns(voters)
 
 
-def _majority(name: str) -> str:
-    won = (
-        f"shiftleft(shiftright({name}_{bit} + head_start, {_MAJORITY_BIT}) & {_LANES}, {bit})"
-        for bit in range(16)
-    )
-    return f"{' | '.join(won)} AS {name}"
+def _majority(voters: Column) -> Column:
+    """A block: the bits that over half of the voters have, among the lowest two of each lane."""
+    # After this head start, a lane reaches its top bit if over half of the words vote for it.
+    head_start = (_LANE_VOTES // 2 - F.shiftright(F.size(voters), 1)) * _LANES
 
+    def won(bit: int) -> Column:
+        votes = F.aggregate(
+            voters, head_start, lambda sums, word: sums + F.shiftright(word, bit).bitwiseAND(_LANES)
+        )
+        return F.shiftright(votes, _LANE_BITS - 1 - bit).bitwiseAND(_LANES << bit)
 
-def _blocks(distinct: DataFrame, simhash: list[str]) -> DataFrame:
-    """One ``bucket`` per line and block: the block's number, followed by its 32 bits."""
-    halves = [f"shiftright({name}, {by}) & {2**32 - 1}" for name in simhash for by in (0, 32)]
-    buckets = ", ".join(f"{number << 32}L | ({half})" for number, half in enumerate(halves))
-    return distinct.selectExpr(f"explode(array({buckets})) AS bucket", "first AS node")
+    return reduce(add, map(won, range(_PASSES)))
+
+
+def _run_of_blocks(start: int, min_voters: int) -> Column:
+    """A hash of the run of blocks from ``start``. After the last block comes the first."""
+    order = [(start + step) % _BLOCKS for step in range(_BLOCKS)]
+    run = [F.col(f"block_{n}") for n in order[:_MIN_RUN_BLOCKS]]
+    for step in range(_MIN_RUN_BLOCKS, _BLOCKS):
+        so_far = reduce(add, (F.col(f"size_{n}") for n in order[:step]))
+        run.append(F.when(so_far < min_voters, F.col(f"block_{order[step]}")))
+    return F.xxhash64(F.lit(start), *run)
 
 
 def _line_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -146,7 +156,7 @@ def _line_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     split = found.select("doc_id", numbers, F.split("text", "\n").alias("lines"))
     return split.withColumn("line_no", F.explode(numbers)).select(
         F.struct("doc_id", "line_no").alias("node"),
-        F.array_join(_words(F.expr("lines[line_no]")), " ").alias("line"),
+        F.array_join(F.array_remove(_words(F.expr("lines[line_no]")), ""), " ").alias("line"),
     )
 
 
@@ -165,8 +175,8 @@ def _similar_pairs(line_texts: DataFrame, min_similarity: float, groups: DataFra
 def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
     """Whether two strings have at least the given edit similarity.
 
-    The distance takes quadratic time. Editing piece by piece is one way of editing the whole, so
-    the distances of the pieces add up to a cheap upper bound, which settles most similar pairs.
+    The distance takes quadratic time, but any one way of editing gives an upper bound. Two cheap
+    ways settle most similar pairs: rewriting all but the common words, and editing piece by piece.
     """
     longer = F.greatest(F.length(a), F.length(b))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
@@ -176,13 +186,34 @@ def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
 
     def piecewise(piece: str) -> Column:
         pieces = [F.regexp_extract_all(text, F.lit(f"(?s){piece}"), 0) for text in (a, b)]
-        return F.aggregate(F.zip_with(*pieces, distance), F.lit(0), lambda x, y: x + y) <= allowed
+        return F.aggregate(F.zip_with(*pieces, distance), F.lit(0), add)
 
+    bounds = [_unmatched_chars(a, b), *map(piecewise, [".[^ ]{0,63}", ".{1,64}", ".{1,512}"])]
     exact = F.call_function("levenshtein", a, b, allowed) >= 0
-    within = piecewise(".[^ ]{0,63}") | piecewise(".{1,64}") | piecewise(".{1,512}") | exact
+    within = reduce(or_, [bound <= allowed for bound in bounds]) | exact
     return (F.abs(F.length(a) - F.length(b)) <= allowed) & within
 
 
+def _unmatched_chars(a: Column, b: Column) -> Column:
+    """What is left of both strings when each word of ``a`` is sought among the next of ``b``."""
+
+    def matched_chars(theirs: Column) -> Column:
+        def seek(state: Column, word: Column) -> Column:
+            chars = (state["chars"] + F.length(word) + 1).alias("chars")
+            found = [
+                F.when(F.get(theirs, at) == word, F.struct((at + 1).alias("next"), chars))
+                for at in (state["next"] + ahead for ahead in range(_LOOKAHEAD_WORDS))
+            ]
+            return F.coalesce(*found, state)
+
+        start = F.struct(F.lit(0).alias("next"), F.lit(0).alias("chars"))
+        return F.aggregate(F.split(a, " "), start, seek)["chars"]
+
+    # Each word counts with a blank after it, the last one too.
+    matched = F.transform(F.array(F.split(b, " ")), matched_chars)[0]
+    return F.length(a) + F.length(b) + 2 - 2 * matched
+
+
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     joined, found = attach(docs, removed)
     numbers = F.col(found)

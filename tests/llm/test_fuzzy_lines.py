@@ -1,10 +1,10 @@
 """Fuzzy line deduplication against plain loops over all pairs of lines."""
 
 import random
-import struct
 import unicodedata
 from itertools import combinations
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -32,15 +32,18 @@ def normalised(line):
     return " ".join(spaced.split())
 
 
-def simhash_blocks(line):
+def simhash_blocks(line, min_voters=8):
     words = {xxhash.xxh64_intdigest(word.encode(), 42) for word in line.split()}
-    seeds = [xxhash.xxh64_intdigest(struct.pack("<Q", word), 42) for word in words]
-    blocks = set()
-    for part in range(2):
-        hashes = [xxhash.xxh64_intdigest(struct.pack("<i", part), seed) for seed in seeds]
-        bits = tuple(2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for bit in range(64))
-        blocks |= {(part, 0, bits[:32]), (part, 1, bits[32:])}
-    return blocks
+    voters = [sorted(word for word in words if word >> 61 == block)[:63] for block in range(8)]
+    bits = [6 * lane + bit for lane in range(10) for bit in range(2)]
+    blocks = [tuple(2 * sum(w >> b & 1 for w in own) > len(own) for b in bits) for own in voters]
+    runs = set()
+    for start in range(8):
+        run = [start, (start + 1) % 8]
+        while len(run) < 8 and sum(len(voters[n]) for n in run) < min_voters:
+            run.append((run[-1] + 1) % 8)
+        runs.add((start, *(blocks[n] for n in run)))
+    return runs
 
 
 def kept_by_brute_force(texts):
@@ -76,12 +79,43 @@ def test_groups_are_those_of_comparing_every_pair_that_shares_a_block(documents)
     assert_rows(dedup_lines(documents(texts)).select("doc_id", "text"), enumerate(expected))
 
 
+def test_edited_lines_are_found_and_their_originals_stay(documents):
+    # The words of a line, how many of them are changed, and the share that has to be found.
+    cases = [(15, 1, 0.5), (30, 1, 0.95), (50, 1, 0.99), (50, 2, 0.9), (100, 3, 0.8)]
+    rng, trials, texts = random.Random(2), 200, []
+    for length, changes, _ in cases:
+        for _ in range(trials):
+            words = invented_words(len(texts), length)
+            changed = rng.sample(range(length), changes)
+            edited = [f"{word}s" if n in changed else word for n, word in enumerate(words)]
+            texts.append(f"{' '.join(words)}\n{' '.join(edited)}")
+    removed = [row.removed_lines for row in dedup_lines(documents(texts)).sort("doc_id").collect()]
+    assert all(numbers in ([], [1]) for numbers in removed)
+    for number, (*_, share) in enumerate(cases):
+        assert removed[number * trials : (number + 1) * trials].count([1]) >= share * trials
+
+
+def test_punctuation_and_spacing_are_no_edits(documents):
+    words = invented_words(5, 60)
+    texts = [" ".join(words), " ,  ".join([*words, "more"])]
+    assert_rows(dedup_lines(documents(texts)).select("doc_id", "n_removed"), [(0, 0), (1, 1)])
+
+
+def test_a_run_needs_a_voter(documents):
+    with pytest.raises(ValueError, match="min_voters"):
+        dedup_lines(documents([]), min_voters=0)
+
+
 def test_edit_similarity_is_exact(table):
     rng, base = random.Random(1), prose(1, 25)
     pairs = [("abcde", "abcdx"), ("abcde", "abcxx"), ("山川異域風", "山川異域"), ("", ""), (base, base[30:])]
     pairs += [
         (base, "".join(c for c in base if rng.random() > 0.1)[5:] + "x" * n) for n in range(25)
     ]
+    long = prose(3, 80)
+    pairs += [("abcd", "abcd "), ("abcd", "abcd e"), ("a b c d e", "a b c d"), ("abcd ", "abcd  ")]
+    pairs += [(long, long[cut:]) for cut in (3, 40, len(long) // 5, len(long) // 5 + 1)]
+    pairs += [(long, long.replace(" ", "s ")), (long, prose(4, 80))]
     judged = table(pairs, "a string, b string").select(
         "*", edit_similar(F.col("a"), F.col("b"), 0.8)
     )
