@@ -4,11 +4,13 @@
 2. Its SimHash (Charikar, 2002) has eight blocks of 20 bits. The hyperplanes are sparse: each
    distinct word votes in the one block that its hash picks, and a block is the bitwise majority of
    its voters. So a new word can disturb one block, where dense hyperplanes would disturb them all.
-3. By the pigeonhole principle, lines that differ in up to three bits or words agree on two
-   neighbouring blocks, and lines further apart often do. Lines are joined on each such run of
-   blocks. A run is lengthened until it has enough voters that a few common words cannot fill it.
-4. Lines that share a run are linked if their edit similarity is high enough.
-5. Of each connected group, the first occurrence stays.
+3. Lines are joined on each run of two neighbouring blocks, which scattered edits in a long line
+   often spare. A run is lengthened until it has enough voters that a few common words cannot fill
+   it, so in a short line it covers every word and survives no edit.
+4. Lines are therefore also joined on the keys of ``edit_keys``, which are certain to survive a
+   small edit, in lines of any length.
+5. Lines that share a run or a key are linked if their edit similarity is high enough.
+6. Of each connected group, the first occurrence stays.
 """
 
 from functools import partial, reduce
@@ -17,6 +19,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.edit_keys import SHORT_WORDS, half_keys, short_line_keys
 from starcast.llm.linking import link_buckets, shared_buckets
 from starcast.llm.tables import attach, identified, ids_and_texts, working_space
 from starcast.operators.skew import as_lookup, tiled_join
@@ -43,8 +46,8 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, min_voters: int =
 
     Edit similarity is one minus the Levenshtein distance of two normalised lines over the longer
     one's length. A run of blocks rests on at least ``min_voters`` distinct words, or on the whole of
-    a line that has fewer. A lower value finds more variants of short lines, and compares more
-    unrelated ones.
+    a line that has fewer. A lower value finds more lines with several scattered edits, and compares
+    more unrelated ones. The edits that ``edit_keys`` lists are found at any value.
 
     Lines end at a line feed and are numbered from 0. The first occurrence is the one with the
     lowest ``doc_id``, then line number, so repeats inside one document go too. Lines without a
@@ -64,12 +67,13 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8, min_voters: int =
                 F.min("node").alias("first"),
                 F.count("*").alias("copies"),
                 F.any_value("buckets").alias("buckets"),
+                F.any_value("short_line").alias("short_line"),
             )
         )
         repeated = distinct.where("copies > 1").hint("shuffle_hash")
         copies = lines.join(repeated, identity).where("node != first").select("node.*")
 
-        members = shared_buckets(distinct.selectExpr("explode(buckets) AS bucket", "first AS node"))
+        members = shared_buckets(_bucket_entries(distinct.withColumnRenamed("first", "node")))
         confirm = partial(_similar_pairs, stage(_line_texts(texts, members)), min_similarity)
         variants = link_buckets(members, confirm).select("high.*")
 
@@ -86,24 +90,42 @@ def _words(line: Column | str) -> Column:
     return F.split(spaced, " ")
 
 
+def _normalised(line: Column | str) -> Column:
+    return F.array_join(F.array_remove(_words(line), ""), " ")
+
+
 def _sketch_lines(texts: DataFrame, min_voters: int) -> DataFrame:
-    """Each line's ``node`` (document and line number), ``buckets`` and two identifying hashes."""
+    """Each line's ``node`` (document and line number), ``buckets`` and two identifying hashes.
+
+    A short line also keeps its text, as ``short_line``, which is smaller than its further keys.
+    """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
     worded = lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
         F.struct("doc_id", "line_no").alias("node"),
         F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"),
+        "line",
     )
+    short_line = F.when(F.size("words") <= SHORT_WORDS, _normalised("line")).alias("short_line")
+    hashed = worded.select("node", "words", short_line, F.xxhash64("words").alias("line_hash"))
     blocks = {f"block_{n}": _majority(F.col(f"voters_{n}")) for n in range(_BLOCKS)}
     runs = F.array([_run_of_blocks(start, min_voters) for start in range(_BLOCKS)])
+    buckets = F.concat(runs, half_keys(F.col("words")))
     return (
-        _with_voters(worded.withColumn("line_hash", F.xxhash64("words")))
+        _with_voters(hashed)
         .withColumns(blocks)
-        .select("node", "line_hash", runs.alias("buckets"))
+        .select("node", "line_hash", "short_line", buckets.alias("buckets"))
         .withColumn("sketch_hash", F.xxhash64("buckets"))
     )
 
 
+def _bucket_entries(lines: DataFrame) -> DataFrame:
+    """A (``bucket``, ``node``) row for every key of some sketched lines."""
+    short = lines.where("short_line IS NOT NULL")
+    further = short.select(F.explode(short_line_keys(F.col("short_line"))), "node")
+    return lines.selectExpr("explode(buckets) AS bucket", "node").union(further)
+
+
 def _with_voters(lines: DataFrame) -> DataFrame:
     """Deal the distinct ``words`` to the blocks, by sorting them in among the fences.
 
@@ -156,7 +178,7 @@ def _line_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
     split = found.select("doc_id", numbers, F.split("text", "\n").alias("lines"))
     return split.withColumn("line_no", F.explode(numbers)).select(
         F.struct("doc_id", "line_no").alias("node"),
-        F.array_join(F.array_remove(_words(F.expr("lines[line_no]")), ""), " ").alias("line"),
+        _normalised(F.expr("lines[line_no]")).alias("line"),
     )
 
 

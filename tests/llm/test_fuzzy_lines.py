@@ -5,7 +5,6 @@ import unicodedata
 from itertools import combinations
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from starcast.llm import queries
@@ -32,25 +31,11 @@ def normalised(line):
     return " ".join(spaced.split())
 
 
-def simhash_blocks(line, min_voters=8):
-    words = {xxhash.xxh64_intdigest(word.encode(), 42) for word in line.split()}
-    voters = [sorted(word for word in words if word >> 61 == block)[:63] for block in range(8)]
-    bits = [6 * lane + bit for lane in range(10) for bit in range(2)]
-    blocks = [tuple(2 * sum(w >> b & 1 for w in own) > len(own) for b in bits) for own in voters]
-    runs = set()
-    for start in range(8):
-        run = [start, (start + 1) % 8]
-        while len(run) < 8 and sum(len(voters[n]) for n in run) < min_voters:
-            run.append((run[-1] + 1) % 8)
-        runs.add((start, *(blocks[n] for n in run)))
-    return runs
-
-
 def kept_by_brute_force(texts):
     lines = dict.fromkeys(normalised(line) for text in texts for line in text.split("\n"))
-    blocks, groups = {line: simhash_blocks(line) for line in lines}, {line: line for line in lines}
+    groups = {line: line for line in lines}
     for a, b in combinations(lines, 2):
-        if groups[a] != groups[b] and blocks[a] & blocks[b] and is_similar(a, b):
+        if groups[a] != groups[b] and is_similar(a, b):
             groups = {line: groups[a] if g == groups[b] else g for line, g in groups.items()}
     seen = set()
     for text in texts:
@@ -62,7 +47,7 @@ def kept_by_brute_force(texts):
         yield "\n".join(kept)
 
 
-def test_groups_are_those_of_comparing_every_pair_that_shares_a_block(documents):
+def test_groups_are_those_of_comparing_every_pair(documents):
     rng, lines = random.Random(0), []
     for family in range(3):
         words = invented_words(family, 24)
@@ -81,7 +66,7 @@ def test_groups_are_those_of_comparing_every_pair_that_shares_a_block(documents)
 
 def test_edited_lines_are_found_and_their_originals_stay(documents):
     # The words of a line, how many of them are changed, and the share that has to be found.
-    cases = [(15, 1, 0.5), (30, 1, 0.95), (50, 1, 0.99), (50, 2, 0.9), (100, 3, 0.8)]
+    cases = [(15, 1, 1), (30, 1, 1), (50, 1, 1), (50, 2, 0.9), (100, 3, 0.8)]
     rng, trials, texts = random.Random(2), 200, []
     for length, changes, _ in cases:
         for _ in range(trials):
@@ -95,6 +80,42 @@ def test_edited_lines_are_found_and_their_originals_stay(documents):
         assert removed[number * trials : (number + 1) * trials].count([1]) >= share * trials
 
 
+def test_short_footers_with_a_changed_date_number_or_name_go(documents):
+    # These footers are made up for the test.
+    footers = [
+        ("Copyright {} Example Corp. All rights reserved.", "2023", "2024"),
+        ("Last updated on {} by the team", "2023-01-05", "2024-02-17"),
+        ("Licensed to {} under the Example Licence", "Ann Lee", "Bo Ray"),
+        ("Page {}", "1", "2"),
+        ("{}letter", "News", "News-"),
+        ("山川異域風月同天{}寄諸佛子共結來緣", "一二", "三"),
+    ]
+    texts = [f"{footer.format(old)}\n{footer.format(new)}" for footer, old, new in footers]
+    result = dedup_lines(documents(texts)).select("doc_id", "removed_lines")
+    assert_rows(result, [(number, [1]) for number in range(len(texts))])
+
+
+def test_every_similar_line_with_one_small_edit_is_found_at_any_length(documents):
+    pairs = []
+    for length in [*range(2, 21), 25, 26, 33]:
+        spans = [(1, 1), (0, 1), (1, 0), *[(3, 3), (3, 0)] * (length >= 18)]
+        for at in range(length):
+            for cut, added in spans:
+                words = invented_words(len(pairs), length)
+                edited = [*words[:at], *["x"] * added, *words[at + cut :]]
+                pairs.append((" ".join(words), " ".join(edited)))
+    rng, letters = random.Random(3), [chr(0x4E00 + n) for n in range(2000)]
+    for length in range(4, 45):
+        for at in range(length):
+            line, cut = "".join(rng.choices(letters, k=length)), max(length // 5, 1)
+            edited = line[:at] + "x" * rng.randint(0, cut) + line[at + cut :]
+            if 10 <= length <= 14:
+                edited = f"{line[:at]}x{line[at + 1 :]}"[1:]
+            pairs.append((line, edited))
+    result = dedup_lines(documents(map("\n".join, pairs))).select("doc_id", "removed_lines")
+    assert_rows(result, [(n, [1] if is_similar(*pair) else []) for n, pair in enumerate(pairs)])
+
+
 def test_punctuation_and_spacing_are_no_edits(documents):
     words = invented_words(5, 60)
     texts = [" ".join(words), " ,  ".join([*words, "more"])]
