@@ -86,6 +86,7 @@ def co_rating_sums(
     *,
     involving: DataFrame | None = None,
     where: str = "true",
+    min_support: int = 0,
 ) -> DataFrame:
     """Count ``co_raters`` and sum ``terms`` for businesses with enough raters in common.
 
@@ -95,14 +96,19 @@ def co_rating_sums(
     ``involving`` is a table of distinct ``business_id``; only pairs with one of them are computed.
     ``where`` is a condition on columns that describe the two businesses, and must not depend on
     which is which. Pairs that fail it are dropped as they are formed, before any shuffle.
+
+    Where long histories dominate, a ``min_support`` above ``min_co_raters`` defers more of their
+    ratings. A pair is then missed if each common rater was deferred for one of the two businesses,
+    which takes fewer than ``min_support`` of them. The sums of all other pairs are exact.
     """
     terms, long, tile_rows = dict(terms or {}), matrix.long, matrix.tile_rows
     left, right = _sides(matrix.short_ratings, involving)
     contributions = _contributions(_each_once(left.join(right, "user_id")).where(where), terms)
     if long is not None:
         proposing, deferred = long.ratings, None
-        if long.dominate and min_co_raters > 1:
-            deferred = _most_active_raters(long, min_co_raters - 1)
+        support = max(min_support, min_co_raters)
+        if long.dominate and support > 1:
+            deferred = _most_active_raters(long, support - 1)
             proposing = stage(long.ratings.join(deferred, PAIR, "left_anti"))
         tiles = tiled_join(*_sides(proposing, involving), "user_id", BUSINESS_PAIR, tile_rows)
         contributions = contributions.union(_contributions(_each_once(tiles).where(where), terms))

@@ -38,13 +38,16 @@ def item_similarity(
     amplification: float = AMPLIFICATION,
     *,
     involving: DataFrame | None = None,
+    min_support: int = 0,
 ) -> DataFrame:
     """The cosine of two businesses' deviations over their common raters, and its ``weight``.
 
     Businesses with too few common raters, or whose common raters all gave one of them exactly
-    its catalog stars, have no row. See ``co_rating_sums`` for ``involving``.
+    its catalog stars, have no row. See ``co_rating_sums`` for ``involving`` and ``min_support``.
     """
-    sums = co_rating_sums(deviations, cosine_terms(), min_co_raters, involving=involving)
+    sums = co_rating_sums(
+        deviations, cosine_terms(), min_co_raters, involving=involving, min_support=min_support
+    )
     return cosines(sums, amplification).where("similarity IS NOT NULL")
 
 

@@ -70,15 +70,16 @@ def item_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_item_similarity(spark: SparkSession, folder: str, min_support: int = 10) -> DataFrame:
-    """The well-supported similarities, for when very active users make all of them too expensive.
+    """The similarities, less some weakly supported ones where very active users make them costly.
 
-    Pairs with fewer than ``min_support`` common raters are given up; the others are exact. Where
-    long histories dominate the cost, each business's ``min_support - 1`` most active raters are
-    then never paired, only looked up. A smaller value costs more and misses fewer pairs, and 3
-    misses none.
+    Every returned row is exact. Where long histories dominate the cost, each business's
+    ``min_support - 1`` most active raters are never paired, only looked up for the pairs that
+    others propose. So a pair can be missed only there, and only if it has fewer than
+    ``min_support`` common raters, all with long histories. A smaller value costs more and misses
+    fewer pairs, and 3 misses none.
     """
     deviations = _deviations(spark, folder, tile_rows=128)
-    return similarity.item_similarity(deviations, max(min_support, MIN_CO_RATERS)).drop("co_raters")
+    return similarity.item_similarity(deviations, min_support=min_support).drop("co_raters")
 
 
 def approx_shared_audiences(spark: SparkSession, folder: str) -> DataFrame:

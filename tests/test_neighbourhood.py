@@ -182,7 +182,19 @@ def test_well_supported_similarities_survive_very_active_users(spark, medium_tab
         SELECT * EXCLUDE (co_raters) FROM ({neighbourhoods_sql.ITEM_SIMILARITY})
         WHERE co_raters >= 10"""
     result = neighbourhoods.approx_item_similarity(spark, str(tmp_path))
-    assert_matches_sql(result, supported, str(tmp_path))
+    key, rows = ["business_a", "business_b"], result.toPandas()
+    required = run_sql(supported, str(tmp_path)).to_pandas()
+    assert list(rows) == list(required)
+    found = rows.set_index(key)
+    assert found.index.is_unique and set(required.set_index(key).index) < set(found.index)
+    exact = run_sql(neighbourhoods_sql.ITEM_SIMILARITY, str(tmp_path)).to_pandas().set_index(key)
+    assert_rows(result, exact.loc[found.index, found.columns].reset_index().to_dict("records"))
+
+
+def test_no_similarity_is_given_up_unless_long_histories_dominate(spark, small_tables):
+    exact = f"SELECT * EXCLUDE (co_raters) FROM ({neighbourhoods_sql.ITEM_SIMILARITY})"
+    result = neighbourhoods.approx_item_similarity(spark, small_tables)
+    assert_matches_sql(result, exact, small_tables)
 
 
 @pytest.mark.parametrize("share", [Fraction(1, 5), Fraction(3, 10), Fraction(1, 2)])
