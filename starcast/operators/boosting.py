@@ -9,12 +9,11 @@ of g^2 / (n + 1). The trees depend on the examples and the seed alone.
 import json
 import math
 import random
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,6 @@ from starcast.operators.examples import (
     HELD_OUT,
     MONITORED,
     Binning,
-    Block,
     Examples,
     Sample,
     with_bins,
@@ -33,11 +31,8 @@ from starcast.operators.trees import LEAF, Tree
 from starcast.sources.scratch import scratch_scope, stage
 
 UNLIMITED_DEPTH = 2**31 - 1
-# The examples that one task comfortably holds, counted in feature values.
-TASK_VALUES = 16_000_000
 
 _NODES_PER_PASS = 256
-_MAX_STRETCHES = 25
 
 
 class Pace(Protocol):
@@ -173,47 +168,27 @@ def boost(
     earlier: Sequence[Round] = (),
     on_progress: Callable[[list[Round]], None] | None = None,
     progress_rounds: int = 100,
-    task_values: int = TASK_VALUES,
 ) -> list[Round]:
     """All rounds until ``pace`` (by default the schedule's own) or the rounds run out.
 
     Training continues from the ``earlier`` rounds. At multiples of ``progress_rounds``, and at the
     end, ``on_progress`` gets all rounds so far.
 
-    Each level of a tree is one aggregation over the executors. Examples of at most ``task_values``
-    feature values form a single block, which leaves nothing to aggregate, so their task goes on
-    from level to level without a Spark job in between, and past several such multiples if the block
-    is small. That saves scheduling and changes no tree.
+    Each level of a tree is one aggregation over the executors.
     """
     rounds, grower = list(earlier), _Grower(schedule, pace or schedule, training.binning)
-    stretches = min(task_values // (training.size * len(training.binning.cuts)), _MAX_STRETCHES)
-    spark, unapplied = training.rows.sparkSession, list(earlier)
+    spark = training.rows.sparkSession
     with scratch_scope(spark), Examples(training.rows, training.binning) as examples:
+        if earlier and not grower.is_done([done.holdout_rmse for done in earlier]):
+            examples.add(*(done.tree for done in earlier))
         while not grower.is_done(errors := [done.holdout_rmse for done in rounds]):
-            if unapplied:
-                examples.add(*(done.tree for done in unapplied))
             last_round = progress_rounds * math.ceil(max(len(rounds), 1) / progress_rounds)
-            if stretches:
-                last_round += (stretches - 1) * progress_rounds
-                unapplied = new = _grow_in_task(grower, examples.rows, errors, last_round)
-            else:
-                unapplied, new = [], grower.rounds(examples, errors, last_round)
-            rounds += new
+            rounds += grower.rounds(examples, errors, last_round)
             if on_progress:
                 on_progress(rounds)
     return rounds
 
 
-def _grow_in_task(
-    grower: "_Grower", rows: DataFrame, errors: list[float], last_round: int
-) -> list[Round]:
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = Block(pa.concat_batches(list(batches)), grower.binning)
-        yield pa.record_batch({"text": [rounds_to_json(grower.rounds(block, errors, last_round))]})
-
-    return rounds_from_json(rows.coalesce(1).mapInArrow(grow, "text string").collect()[0].text)
-
-
 @dataclass(frozen=True)
 class _Grower:
     schedule: Schedule
@@ -225,9 +200,7 @@ class _Grower:
         out_of_rounds = len(errors) > self.schedule.max_rounds
         return bool(errors) and (out_of_rounds or self.pace.should_stop(errors))
 
-    def rounds(
-        self, examples: "Block | Examples", errors: Sequence[float], last_round: int
-    ) -> list[Round]:
+    def rounds(self, examples: Examples, errors: Sequence[float], last_round: int) -> list[Round]:
         """The rounds that follow those with the given held-out errors."""
         errors, rounds = list(errors), []
         while len(errors) <= last_round and not self.is_done(errors):
@@ -241,12 +214,12 @@ class _Grower:
             rounds.append(Round(tree, depth, *rmse))
         return rounds
 
-    def _mean(self, examples: "Block | Examples") -> Tree:
+    def _mean(self, examples: Examples) -> Tree:
         sums = examples.histograms(Sample(1, 0), _tree([0], [_Node()]), [0])
         rows, total = sums.sum(axis=(1, 2, 3)).tolist()
         return _tree([], [_Node(value=total * self.binning.unit / rows, rows=rows)])
 
-    def _grow(self, examples: "Block | Examples", round_no: int) -> tuple[Tree, int]:
+    def _grow(self, examples: Examples, round_no: int) -> tuple[Tree, int]:
         schedule, rate = self.schedule, self.pace.rate_of(round_no)
         salt = random.Random(f"rows {schedule.seed}:{round_no}").getrandbits(64)
         sample, drawn = Sample(schedule.row_share, salt), self._draw_features(round_no)

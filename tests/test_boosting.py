@@ -16,7 +16,7 @@ from starcast.operators.boosting import (
     boost,
     rounds_to_json,
 )
-from starcast.operators.examples import FITTED, HELD_OUT, Examples, with_bins
+from starcast.operators.examples import FITTED, HELD_OUT, Block, Examples, with_bins
 from starcast.operators.trees import LEAF, prediction
 from starcast.sources.scratch import stage
 from tests.helpers import rows_of
@@ -37,6 +37,14 @@ def run(examples, schedule, **options):
     return boost(TrainingSet.split(examples, CUTS, schedule), schedule, **options)
 
 
+def run_on_one_block(examples, schedule):
+    training = TrainingSet.split(examples, CUTS, schedule)
+    rows = training.rows.selectExpr("key", "stars", "role", "bins", "0D AS prediction")
+    (batch,) = rows.toArrow().combine_chunks().to_batches()
+    grower = boosting._Grower(schedule, schedule, training.binning)
+    return grower.rounds(Block(batch, training.binning), [], schedule.max_rounds)
+
+
 @pytest.mark.parametrize("setting", [{"max_depth": 0}, {"holdout_share": 0}, {"holdout_share": 1}])
 def test_an_impossible_schedule_is_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
@@ -91,17 +99,29 @@ def test_trees_keep_to_their_draws_and_stop_when_patience_runs_out(examples):
 
 @pytest.mark.parametrize("partitions", [1, 4, 8])
 def test_aggregating_over_any_partitions_gives_exactly_the_trees_of_one_block(examples, partitions):
-    spread = run(examples.repartition(partitions), SHORT, task_values=0)
-    assert rounds_to_json(spread) == rounds_to_json(run(examples, SHORT))
+    spread = run(examples.repartition(partitions), SHORT)
+    assert rounds_to_json(spread) == rounds_to_json(run_on_one_block(examples, SHORT))
+
+
+def test_few_examples_are_aggregated_too_and_report_progress_on_time(examples):
+    reported = []
+    histograms = patch.object(
+        Examples, "histograms", autospec=True, side_effect=Examples.histograms
+    )
+    with histograms as passes:
+        run(examples, SHORT, progress_rounds=1, on_progress=lambda done: reported.append(len(done)))
+    assert passes.call_count == 1 + 2 * 2
+    assert reported == [2, 3]
 
 
 def test_a_continued_run_fits_no_tree_twice(examples):
     longer = replace(SHORT, max_rounds=11, patience=99)
-    whole = run(examples, longer, progress_rounds=4, task_values=30_000)
+    whole = run(examples, longer, progress_rounds=4)
+    assert rounds_to_json(whole) == rounds_to_json(run_on_one_block(examples, longer))
     histograms = patch.object(
         Examples, "histograms", autospec=True, side_effect=Examples.histograms
     )
     with histograms as passes, patch.object(boosting, "_NODES_PER_PASS", 1):
-        continued = run(examples, longer, earlier=whole[:9], task_values=0)
+        continued = run(examples, longer, earlier=whole[:9])
     assert rounds_to_json(continued) == rounds_to_json(whole)
     assert passes.call_count == 3 * 3
