@@ -177,8 +177,8 @@ def boost(
     Each level of a tree is one aggregation over the executors.
     """
     rounds, grower = list(earlier), _Grower(schedule, pace or schedule, training.binning)
-    spark = training.rows.sparkSession
-    with scratch_scope(spark), Examples(training.rows, training.binning) as examples:
+    spark, rows = training.rows.sparkSession, training.rows
+    with scratch_scope(spark), Examples(rows, training.binning, training.size) as examples:
         if earlier and not grower.is_done([done.holdout_rmse for done in earlier]):
             examples.add(*(done.tree for done in earlier))
         while not grower.is_done(errors := [done.holdout_rmse for done in rounds]):
@@ -203,9 +203,13 @@ class _Grower:
     def rounds(self, examples: Examples, errors: Sequence[float], last_round: int) -> list[Round]:
         """The rounds that follow those with the given held-out errors."""
         errors, rounds = list(errors), []
+        upcoming = self._grow(examples, len(errors)) if errors else (self._mean(examples), 0)
         while len(errors) <= last_round and not self.is_done(errors):
-            tree, depth = self._grow(examples, len(errors)) if errors else (self._mean(examples), 0)
+            tree, depth = upcoming
             examples.add(tree)
+            # The first pass for the next tree also measures this one, so that tree is grown ahead.
+            if len(errors) < min(last_round, self.schedule.max_rounds):
+                upcoming = self._grow(examples, len(errors) + 1)
             rmse = [
                 math.sqrt(squares * self.binning.squared_unit / rows) if rows else None
                 for rows, squares in examples.errors()
@@ -223,12 +227,13 @@ class _Grower:
         schedule, rate = self.schedule, self.pace.rate_of(round_no)
         salt = random.Random(f"rows {schedule.seed}:{round_no}").getrandbits(64)
         sample, drawn = Sample(schedule.row_share, salt), self._draw_features(round_no)
-        edges, nodes, level, depth = self.binning.edges, [_Node()], range(1), 0
+        edges, nodes, level, depth = self.binning.edges, [_Node()], [0], 0
 
         def leaf(rows: float, total: float) -> _Node:
             return _Node(value=rate * total / (rows + 1), rows=int(rows))
 
         while level and depth < schedule.max_depth:
+            first_child = len(nodes)
             for start in range(0, len(level), _NODES_PER_PASS):
                 batch = level[start : start + _NODES_PER_PASS]
                 below = examples.histograms(sample, _tree(drawn, nodes), batch).cumsum(axis=3)
@@ -241,8 +246,10 @@ class _Grower:
                         rule = feature, edges[feature, cut], len(nodes), gain
                         nodes[number] = _Node(*rule, 0.0, int(whole[0]))
                         nodes += [leaf(*child) for child in children]
-            level = range(level.stop, len(nodes))
-            depth += bool(level)
+            added = range(first_child, len(nodes))
+            # A node too small for two leaves already has its value, and needs no pass.
+            level = [n for n in added if nodes[n].rows >= 2 * schedule.min_leaf_rows]
+            depth += bool(added)
         return _tree(drawn, nodes), depth
 
     def _best_split(self, left: np.ndarray) -> tuple[np.ndarray, tuple | None]:

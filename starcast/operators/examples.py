@@ -6,26 +6,33 @@ are exactly the same however the examples are partitioned or ordered, or a task
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.trees import FeatureValues, Tree
-from starcast.sources.scratch import new_folder
+from starcast.operators.trees import LEAF, Tree
+from starcast.session import task_count
+from starcast.sources.scratch import RollingCopy
 
 # What an example is for. Monitored ones are only measured; they steer nothing.
 ROLES = FITTED, HELD_OUT, MONITORED = range(3)
 
-_SCHEMA = "key long, stars double, role int, bins binary, prediction double"
 _RESIDUAL_BITS = 24
 _ERROR_BITS = 44
 _LINEAGE_STEPS = 10
+_BYTE_VALUES = 256
+_BLOCK_ROWS = 100_000
+_MAX_TASK_ROWS = 2_500_000
+# The sums of more tasks than this are added up in two steps.
+_MAX_FAN_IN = 64
 
 
 class Sample(NamedTuple):
@@ -48,6 +55,21 @@ class Binning:
         bins = 1 + max(map(len, self.cuts))
         return np.array([[*cuts, *[math.inf] * (bins - len(cuts))] for cuts in self.cuts])
 
+    @property
+    def digits(self) -> list[tuple[int, int, int]]:
+        """Each feature's byte, stride and size: its bin is ``row[byte] // stride % size``.
+
+        Features with few bins share a byte of a packed row, so one count serves them all.
+        """
+        digits, filled = [], []
+        for size in (len(cuts) + 1 for cuts in self.cuts):
+            byte = next((n for n, used in enumerate(filled) if used * size <= _BYTE_VALUES), None)
+            if byte is None:
+                byte, filled = len(filled), [*filled, 1]
+            digits.append((byte, filled[byte], size))
+            filled[byte] *= size
+        return digits
+
     @property
     def unit(self) -> float:
         """The power of two that residuals are counted in."""
@@ -60,76 +82,101 @@ class Binning:
 
 
 class Block:
-    """Some examples in one task's memory."""
+    """Some examples as a few flat arrays, which pass between Spark and Python as one record."""
 
     def __init__(self, batch: pa.RecordBatch, binning: Binning):
-        self._batch, self._binning, self._edges = batch, binning, binning.edges
-        self._stars, self._roles = batch["stars"].to_numpy(), batch["role"].to_numpy()
-        self._predictions = batch["prediction"].to_numpy().copy()
-        packed = batch["bins"].cast(pa.binary(len(binning.cuts)))
-        flat = np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * len(binning.cuts))
-        self._bins = np.ascontiguousarray(flat.reshape(len(packed), -1).T)
-        self._sample = None
+        self._unit, self._squared_unit = binning.unit, binning.squared_unit
+        self._edges, self._digits = binning.edges, binning.digits
+        self._keys = batch["key"].to_numpy().view(np.uint64)
+        self._stars, self._roles = batch["stars"].to_numpy(), np.int8(batch["role"].to_numpy())
+        self._predictions = batch["prediction"].to_numpy()
+        packed, width = batch["bins"].cast(pa.binary(len(binning.cuts))), len(binning.cuts)
+        bins = np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * width).reshape(-1, width)
+        self._spans = {byte: stride * size for byte, stride, size in self._digits}
+        self._bytes = np.zeros((len(self._spans), len(packed)), np.uint8)
+        for (byte, stride, size), column in zip(self._digits, bins.T, strict=True):
+            if size > 1:
+                self._bytes[byte] += column * np.uint8(stride)
+
+    @classmethod
+    def of_record(cls, record: dict) -> "Block":
+        """Restore a block from its ``vars``, which executors can unpickle without this library."""
+        block = cls.__new__(cls)
+        vars(block).update(record)
+        return block
 
     def histograms(self, sample: Sample, tree: Tree, nodes: Sequence[int]) -> np.ndarray:
         """Rows and residual sums, indexed by which of the two, node, drawn feature and bin."""
-        if sample != self._sample:
-            self._draw(sample)
-        bins, slots = self._edges.shape[1], np.full(len(tree.feature), -1)
-        slots[nodes] = np.arange(len(nodes)) * bins
-        slots = slots[tree.descend(self._values(self._drawn), self._nodes)]
-        inside = slots >= 0
-        rows, slots, residuals = self._drawn[inside], slots[inside], self._residuals[inside]
-        sums = np.zeros((2, len(tree.drawn), len(nodes) * bins), np.int64)
+        lots = self._keys * np.uint64(sample.salt | 1) >> 32
+        drawn = np.flatnonzero((self._roles == FITTED) & (lots < math.ceil(sample.share * 2**32)))
+        members = self._members(tree, nodes, drawn)
+        rows = np.concatenate(members)
+        slots = np.repeat(np.arange(len(nodes)) * _BYTE_VALUES, [*map(len, members)])
+        residuals = np.rint((self._stars.take(rows) - self._predictions.take(rows)) / self._unit)
+        sums = np.zeros((2, len(nodes), len(tree.drawn), self._edges.shape[1]), np.int64)
+        by_byte = {}
         for place, feature in enumerate(tree.drawn):
-            cells = slots + self._bins[feature].take(rows)
-            sums[0, place] = np.bincount(cells, minlength=sums.shape[2])
-            sums[1, place] = np.bincount(cells, residuals, sums.shape[2])
-        return sums.reshape(2, -1, len(nodes), bins).swapaxes(1, 2)
+            byte, stride, size = self._digits[feature]
+            if byte not in by_byte:
+                cells, length = slots + self._bytes[byte].take(rows), len(nodes) * _BYTE_VALUES
+                both = np.int64([np.bincount(cells, w, length) for w in (None, residuals)])
+                by_byte[byte] = both.reshape(2, len(nodes), -1)[:, :, : self._spans[byte]]
+            by_digit = by_byte[byte].reshape(2, len(nodes), -1, size, stride)
+            sums[:, :, place, :size] = by_digit.sum(axis=(2, 4))
+        return sums
 
     def add(self, *trees: Tree) -> None:
         """Add the trees' outputs to the running predictions."""
-        values = self._values(np.arange(len(self._stars)))
+        outputs = np.empty(len(self._stars))
         for tree in trees:
-            self._predictions += tree.value[tree.descend(values, np.zeros(len(self._stars), int))]
-        self._sample = None
+            leaves = np.flatnonzero(tree.feature == LEAF)
+            for leaf, rows in zip(leaves, self._members(tree, leaves, np.arange(len(outputs)))):
+                outputs[rows] = tree.value[leaf]
+            self._predictions = self._predictions + outputs
 
     def errors(self) -> list[tuple[int, int]]:
         """For each role, the number of examples and their squared error in squared units."""
-        squares = np.rint((self._stars - self._predictions) ** 2 / self._binning.squared_unit)
+        squares = np.rint((self._stars - self._predictions) ** 2 / self._squared_unit)
         # Split in two, the sums stay within the integers that a double holds exactly.
-        halves = np.divmod(squares, 2**26)
-        parts = (np.bincount(self._roles, part, len(ROLES)) for part in (None, *halves))
+        upper, roles = np.floor(squares / 2**26), self._roles.astype(np.intp)
+        parts = (np.bincount(roles, w, len(ROLES)) for w in (None, upper, squares - upper * 2**26))
         return [(int(rows), (int(high) << 26) + int(low)) for rows, high, low in zip(*parts)]
 
-    def to_batch(self) -> pa.RecordBatch:
-        """The examples with their current predictions."""
-        return self._batch.drop_columns("prediction").append_column("prediction", self._predictions)
-
-    def _values(self, among: np.ndarray) -> FeatureValues:
-        return lambda rows, features: self._edges[features, self._bins[features, among[rows]]]
-
-    def _draw(self, sample: Sample) -> None:
-        lots = self._batch["key"].to_numpy().view(np.uint64) * np.uint64(sample.salt | 1) >> 32
-        self._drawn = np.flatnonzero((self._roles == FITTED) & (lots < sample.share * 2**32))
-        residuals = self._stars[self._drawn] - self._predictions[self._drawn]
-        self._residuals = np.rint(residuals / self._binning.unit)
-        self._sample, self._nodes = sample, np.zeros(len(self._drawn), int)
+    def _members(self, tree: Tree, leaves: Sequence[int], rows: np.ndarray) -> list[np.ndarray]:
+        """Those of some rows that reach each of some leaves. No other branch is followed."""
+        needed, splits = set(leaves), []
+        for node in np.flatnonzero(tree.feature != LEAF)[::-1].tolist():
+            if tree.left[node] in needed or tree.left[node] + 1 in needed:
+                needed.add(node)
+                splits.append(node)
+        reached = {0: rows}
+        for node in reversed(splits):
+            feature, left, rows = tree.feature[node], tree.left[node], reached.pop(node)
+            byte, stride, size = self._digits[feature]
+            values = self._edges[feature, np.arange(_BYTE_VALUES) // stride % size]
+            right = (values > tree.threshold[node]).take(self._bytes[byte].take(rows))
+            reached[left], reached[left + 1] = rows.compress(~right), rows.compress(right)
+        return [reached[leaf] for leaf in leaves]
 
 
 class Examples:
     """All examples, with the methods of a ``Block``: each sum is a Spark aggregation of blocks.
 
-    Running predictions are cached, and every few steps written to the shared folder, so no tree is
-    applied twice unless an executor is lost. Use this as a context manager, inside a scratch scope.
+    Rows are packed into blocks once, so a pass converts no rows and plans no query. The blocks are
+    cached with their running predictions, and every few steps written to the shared folder, so no
+    tree is applied twice unless an executor is lost. Use this as a context manager, inside a
+    scratch scope.
     """
 
-    def __init__(self, rows: DataFrame, binning: Binning):
-        """Start from staged ``key`` (a hash of the ids), ``stars``, ``role`` and ``bins``."""
-        self.binning, self._spark = binning, rows.sparkSession
-        self._folders = [new_folder(self._spark, "examples") for _ in range(2)]
+    def __init__(self, rows: DataFrame, binning: Binning, size: int):
+        """Take ``size`` rows of ``key`` (a hash of the ids), ``stars``, ``role``, ``bins``."""
+        spark = rows.sparkSession
+        rows = rows.selectExpr("key", "stars", "role", "bins", "0D AS prediction")
+        rows = rows.coalesce(task_count(spark, size, _BLOCK_ROWS, _MAX_TASK_ROWS))
+        packed = rows.mapInArrow(lambda batches: _packed(batches, binning), "block binary")
+        self.binning, self._copy = binning, RollingCopy(spark)
         self._cached, self._steps = [], 0
-        self.rows = rows.selectExpr("key", "stars", "role", "bins", "0D AS prediction")
+        self._advance(packed.rdd.map(lambda row: pickle.loads(row.block)))
 
     def __enter__(self) -> "Examples":
         return self
@@ -138,66 +185,102 @@ class Examples:
         self._release(keep=0)
 
     def histograms(self, sample: Sample, tree: Tree, nodes: Sequence[int]) -> np.ndarray:
-        """See ``Block.histograms``."""
-
-        def filled_cells(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-            sums = sum(block.histograms(sample, tree, nodes).reshape(2, -1) for block in blocks)
-            if np.ndim(sums):
-                cells = np.flatnonzero(sums[0])
-                yield pa.record_batch([cells, *sums[:, cells]], ["cell", "rows", "residuals"])
-
-        parts = self._map(filled_cells, "cell long, rows long, residuals long")
-        cells, *totals = parts.groupBy("cell").sum("rows", "residuals").toArrow().columns
-        sums = np.zeros((2, len(nodes), len(tree.drawn), self.binning.edges.shape[1]), np.int64)
-        sums.reshape(2, -1)[:, cells.to_numpy()] = [total.to_numpy() for total in totals]
-        return sums
+        """See ``Block.histograms``.
+
+        If the previous call gave the sums of a node's parent, only the smaller of its two children
+        is counted. The other is the difference.
+        """
+        parents, differences = self._last_level.get(sample, {}), {}
+        for parent in parents:
+            if tree.feature[parent] != LEAF:
+                left = int(tree.left[parent])
+                smaller, larger = sorted([left, left + 1], key=tree.rows.item)
+                differences[larger] = parent, smaller
+        counted = sorted({differences[n][1] if n in differences else n for n in nodes})
+        sums = dict(zip(counted, self._count(sample, tree, counted).swapaxes(0, 1), strict=True))
+        for node in differences.keys() & set(nodes):
+            parent, sibling = differences[node]
+            sums[node] = parents[parent] - sums[sibling]
+        self._last_level = {sample: sums}
+        return np.stack([sums[node] for node in nodes], axis=1)
 
     def add(self, *trees: Tree) -> None:
         """See ``Block.add``."""
-
-        def advanced(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-            for block in blocks:
-                block.add(*trees)
-                yield block.to_batch()
-
-        self.rows, self._steps = self._map(advanced, _SCHEMA), self._steps + len(trees)
+        blocks, self._steps = self._map(_advanced, [*map(vars, trees)]), self._steps + len(trees)
         if self._steps >= _LINEAGE_STEPS:
-            self.rows, self._steps = self._stored(self.rows), 0
+            blocks, self._steps = self._copy.replace(blocks), 0
             self._release(keep=0)
-        else:
-            self._cached.append(self.rows.persist())
-            self._release(keep=2)
+        self._advance(blocks)
 
     def errors(self) -> list[tuple[int, int]]:
-        """See ``Block.errors``."""
-
-        def by_role(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-            for block in blocks:
-                rows, squares = zip(*block.errors(), strict=True)
-                exact = pa.array(map(Decimal, squares), pa.decimal128(38, 0))
-                yield pa.record_batch({"role": list(ROLES), "rows": rows, "squares": exact})
-
-        parts = self._map(by_role, "role long, rows long, squares decimal(38, 0)")
-        totals = sorted(parts.groupBy("role").sum("rows", "squares").collect())
-        return [(rows, int(squares)) for _, rows, squares in totals]
-
-    def _map(self, step: Callable[[Iterator[Block]], Iterator], schema: str) -> DataFrame:
-        binning = self.binning
-        return self.rows.mapInArrow(
-            lambda batches: step(Block(b, binning) for b in batches), schema
-        )
-
-    def _stored(self, rows: DataFrame) -> DataFrame:
-        """Write to whichever of the two folders is not being read."""
-        self._folders.reverse()
-        rows.write.mode("overwrite").parquet(self._folders[0])
-        return self._spark.read.schema(_SCHEMA).parquet(self._folders[0])
+        """See ``Block.errors``. They cost no pass if histograms were taken since ``add``."""
+        if self._errors is None:
+            self._total(None)
+        return self._errors
+
+    def _count(self, sample: Sample, tree: Tree, nodes: Sequence[int]) -> np.ndarray:
+        sizes = np.array([len(cuts) + 1 for cuts in self.binning.cuts])
+        used = np.arange(sizes.max()) < sizes[tree.drawn, None]
+        sums = np.zeros((2, len(nodes), *used.shape), np.int64)
+        sums[:, :, used] = self._total((tuple(sample), vars(tree), nodes, used))
+        return sums
+
+    def _total(self, wanted: tuple | None) -> np.ndarray:
+        """Add up some histograms over all blocks, and the errors too unless they are known."""
+        with_errors = self._errors is None
+        parts = self._map(_sums, wanted, with_errors)
+        add_up = parts.reduce if parts.getNumPartitions() <= _MAX_FAN_IN else parts.treeReduce
+        total, errors = add_up(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+        if with_errors:
+            self._errors = [*map(tuple, errors)]
+        self._release(keep=1)
+        return total
+
+    def _map(self, step: Callable, *arguments) -> RDD:
+        code = _pickled(step)
+        return self.blocks.map(lambda record: pickle.loads(code)(record, *arguments))
+
+    def _advance(self, blocks: RDD) -> None:
+        self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(self.blocks)
+        self._errors, self._last_level = None, {}
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
 
 
+@cache
+def _pickled(step: Callable) -> bytes:
+    """Task code, serialized once. Doing so for every pass would take longer than a short pass."""
+    return cloudpickle.dumps(step)
+
+
+def _advanced(record: dict, trees: Sequence[dict]) -> dict:
+    block = Block.of_record(record)
+    block.add(*(Tree(**tree) for tree in trees))
+    return vars(block)
+
+
+def _sums(record: dict, wanted: tuple | None, with_errors: bool) -> tuple:
+    block, cells = Block.of_record(record), 0
+    if wanted:
+        sample, tree, nodes, used = wanted
+        cells = block.histograms(Sample(*sample), Tree(**tree), nodes)[:, :, used]
+    return cells, np.array(block.errors(), object) if with_errors else 0
+
+
+def _packed(batches: Iterator[pa.RecordBatch], binning: Binning) -> Iterator[pa.RecordBatch]:
+    """Gather rows into blocks of about ``_BLOCK_ROWS``, and give each as one binary value."""
+    for first in batches:
+        some, size = [first], len(first)
+        while size < _BLOCK_ROWS and (batch := next(batches, None)) is not None:
+            some.append(batch)
+            size += len(batch)
+        record = vars(Block(pa.concat_batches(some), binning))
+        yield pa.record_batch({"block": [pickle.dumps(record)]})
+
+
 def with_bins(rows: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
     """Add ``bins``: a byte for each of the ``features``, the number of its cuts below the value."""
 

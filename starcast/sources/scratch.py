@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starcast.sources.filesystem import locate
@@ -86,3 +87,20 @@ def stage_measured(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return stage(rows.observe(observation, *named).where(keep)), observation.get
+
+
+class RollingCopy:
+    """The stored state of an iteration. Each copy cuts lineage and replaces the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, None
+
+    def replace(self, records: RDD) -> RDD:
+        """Store large records, which may stem from the previous copy, and return a scan of them."""
+        folder = new_folder(self._spark, "state")
+        records.saveAsPickleFile(folder, batchSize=1)
+        if self._folder:
+            system, location = locate(self._spark, self._folder)
+            system.delete(location, True)
+        self._folder = folder
+        return self._spark.sparkContext.pickleFile(folder, 1).coalesce(records.getNumPartitions())

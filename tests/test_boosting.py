@@ -125,3 +125,21 @@ def test_a_continued_run_fits_no_tree_twice(examples):
         continued = run(examples, longer, earlier=whole[:9])
     assert rounds_to_json(continued) == rounds_to_json(whole)
     assert passes.call_count == 3 * 3
+
+
+def test_a_level_takes_one_job_and_only_the_last_errors_take_their_own(spark, examples):
+    training, context = TrainingSet.split(examples, CUTS, SHORT), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "levels")
+    try:
+        boost(training, SHORT)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("levels")) <= 1 + 2 * 2 + 1
+
+
+def test_many_blocks_in_many_tasks_give_the_trees_of_one_block(examples, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    longer = replace(SHORT, max_rounds=21, patience=99)
+    with patch("starcast.operators.examples._BLOCK_ROWS", 250):
+        spread = run(examples.repartition(4), longer)
+    assert rounds_to_json(spread) == rounds_to_json(run_on_one_block(examples, longer))
