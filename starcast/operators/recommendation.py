@@ -11,6 +11,8 @@ from starcast.operators.similarity import most_similar
 from starcast.operators.skew import top_per_group
 from starcast.sources.scratch import stage
 
+_ENTRY = ["business_id", "weight", "business_average"]
+
 
 def recommend(model: NeighbourhoodModel, count: int = 10, similar_count: int = 10) -> DataFrame:
     """Each user's ``count`` best unrated businesses, with ``place``, ``support`` and ``score``.
@@ -19,10 +21,12 @@ def recommend(model: NeighbourhoodModel, count: int = 10, similar_count: int = 1
     with the ratings and not with users times businesses. The score is the baseline plus the
     weighted mean deviation of the supporting ratings, unclipped.
     """
+    if model.ids is not None:
+        return model.ids.decode(recommend(model.numbered, count, similar_count))
     lists = stage(_supported_lists(model, similar_count))
 
     def with_lists(ratings: DataFrame) -> DataFrame:
-        return with_user_average(ratings.join(lists, "business_id", "left"), model.users)
+        return with_user_average(ratings, model.users).join(lists, "business_id", "left")
 
     # A short history is gathered before its lists are unfolded, so no candidate is ever shuffled.
     best = _best_supported(with_lists(model.deviations.short_ratings).repartition("user_id"), count)
@@ -32,15 +36,19 @@ def recommend(model: NeighbourhoodModel, count: int = 10, similar_count: int = 1
 
 
 def _supported_lists(model: NeighbourhoodModel, length: int) -> DataFrame:
-    """For each business, a list of at most ``length`` others with all that scoring them needs."""
+    """For each business, at most ``length`` others with all that scoring them needs.
+
+    They come as one list per column, which is far smaller in a shuffle than a list of structs.
+    """
     similar = most_similar(model.similarity, length).selectExpr(
         "business_id AS rated_id", "similar_id AS business_id", "weight"
     )
-    entry = F.struct("business_id", "weight", "business_average")
+    columns = [F.col("entries")[name].alias(name) for name in _ENTRY]
     return (
         with_business_average(similar, model.businesses)
         .groupBy(F.col("rated_id").alias("business_id"))
-        .agg(F.collect_list(entry).alias("supported"))
+        .agg(F.collect_list(F.struct(_ENTRY)).alias("entries"))
+        .select("business_id", F.struct(columns).alias("supported"))
     )
 
 
@@ -48,7 +56,8 @@ def _best_supported(ratings: DataFrame, count: int) -> DataFrame:
     # The rated business joins its own list without a weight, which saves an anti join.
     nothing = F.lit(None).cast("double")
     rated = F.struct("business_id", nothing.alias("weight"), nothing.alias("business_average"))
-    entries = F.concat(F.array(rated), F.coalesce("supported", F.array()))
+    supported = F.arrays_zip(*(F.col("supported")[name].alias(name) for name in _ENTRY))
+    entries = F.concat(F.array(rated), F.coalesce(supported, F.array()))
     candidates = (
         ratings.select("user_id", "user_average", "deviation", F.inline(entries))
         .groupBy(PAIR)

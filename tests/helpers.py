@@ -109,11 +109,11 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_made_by(frame, operator):
-    """Run a DataFrame and add up the output rows of the operators whose name has ``operator``."""
+def rows_made_by(frame, operator, measure="numOutputRows"):
+    """Run a DataFrame and add up a measure of the operators whose name has ``operator``."""
 
     def below(node):
-        name, metric = node.nodeName(), node.metrics().get("numOutputRows")
+        name, metric = node.nodeName(), node.metrics().get(measure)
         own = metric.get().value() if operator in name and metric.isDefined() else 0
         if name == "AdaptiveSparkPlan":
             return below(node.executedPlan())
