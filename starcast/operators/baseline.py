@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import clip, finite
+from starcast.operators.numbering import PairNumbering
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import as_lookup
 from starcast.sources.scratch import stage, stage_measured
@@ -11,9 +12,6 @@ from starcast.sources.scratch import stage, stage_measured
 # Clipped predictions lie within these stars.
 STAR_RANGE = (0.0, 5.0)
 
-# From this many ratings up, shuffling them again costs more than planning a long query.
-_MANY_RATINGS = 20_000_000
-
 
 def _catalog_mean(catalog: DataFrame, column: str) -> Column:
     return catalog.agg(F.avg(finite(column))).scalar()
@@ -62,7 +60,7 @@ def with_baseline(rows: DataFrame, users: DataFrame, businesses: DataFrame) -> D
 
 
 def fit_biases(
-    ratings: DataFrame, sweeps: int = 10, damping: float = 5.0, stage_every: int | None = None
+    ratings: DataFrame, sweeps: int = 10, damping: float = 5.0, stage_every: int = 5
 ) -> tuple[float | None, DataFrame, DataFrame]:
     """Fit ``stars ~ mean + user_bias + business_bias`` by alternating damped means.
 
@@ -70,12 +68,12 @@ def fit_biases(
     an id with few ratings stays near zero.
 
     The biases are staged after ``stage_every`` sweeps, which cuts lineage. The sweeps in between
-    share their two shuffles of the ratings, so only biases move.
+    share their two shuffles of the ratings, so only biases move, under numbers instead of ids.
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed.")
-    ratings, measured = stage_measured(ratings, mean=F.avg("stars"), size=F.count("*"))
-    stage_every = stage_every or (5 if measured["size"] >= _MANY_RATINGS else 1)
+    ids = PairNumbering.of(ratings)
+    ratings, measured = stage_measured(ids.encode(ratings), mean=F.avg("stars"))
     residual = F.col("stars") - F.lit(measured["mean"])
 
     def refit(key: str, name: str, held: DataFrame | None) -> DataFrame:
@@ -91,7 +89,8 @@ def fit_biases(
         settle = stage if sweep == sweeps or sweep % stage_every == 0 else as_lookup
         business_biases = settle(refit("business_id", "business_bias", user_biases))
         user_biases = settle(refit("user_id", "user_bias", business_biases))
-    return measured["mean"], user_biases, business_biases
+    user_biases = ids.users.decode(user_biases, "user_id")
+    return measured["mean"], user_biases, ids.businesses.decode(business_biases, "business_id")
 
 
 def bias_predictions(
