@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.co_ratings import BUSINESS_PAIR, RatingMatrix
+from starcast.operators.co_ratings import BUSINESS_PAIR
 from starcast.operators.feed import latest_events, unusable_events
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import PAIR
@@ -184,9 +184,10 @@ class PredictionStore:
         self.ratings.initialize(ratings)
         if not self.table.is_initialized():
             with scratch_scope(self.spark):
-                deviations = deviation_matrix(self.ratings.table.read(before=0), self.businesses)
-                self.similarities.table.initialize(item_similarity(deviations))
-                self.table.initialize(self._model(deviations, before=0).predict(pairs))
+                stored = self.ratings.table.read(before=0)
+                model = NeighbourhoodModel.fit(stored, self.users, self.businesses)
+                self.similarities.table.initialize(model.similarity)
+                self.table.initialize(model.predict(pairs))
 
     def refresh(self, feed: DataFrame) -> None:
         """Merge a feed, and rescore the pairs whose user's ratings or business's weights moved."""
@@ -200,10 +201,6 @@ class PredictionStore:
         """The predictions as of the last finished refresh."""
         return self.table.read(before=self.ratings.table.next_commit())
 
-    def _model(self, deviations: RatingMatrix, before: int) -> NeighbourhoodModel:
-        similarity = self.similarities.table.read(before)
-        return NeighbourhoodModel(deviations, similarity, self.users, self.businesses)
-
     def _stale(self, update: RatingUpdate) -> DataFrame:
         moved = self.similarities.table.changes(update.commit)
         reweighted = moved.select(F.explode(F.array(BUSINESS_PAIR)).alias("business_id"))
@@ -217,8 +214,9 @@ class PredictionStore:
 
     def _rescore(self, update: RatingUpdate) -> None:
         stale = stage(self._stale(update))
-        histories = update.ratings_of(stage(stale.select("user_id").distinct()))
-        model = self._model(deviation_matrix(histories, self.businesses), before=update.commit + 1)
+        histories = stage(update.ratings_of(stage(stale.select("user_id").distinct())))
+        similarity = stage(self.similarities.table.read(before=update.commit + 1))
+        model = NeighbourhoodModel.restore(histories, similarity, self.users, self.businesses)
         changed = (
             model.predict(stale)
             .join(_as_old(stale, PAIR), PAIR)
