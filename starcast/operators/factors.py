@@ -2,9 +2,11 @@
 
 With one side's vectors fixed, each id of the other side has a small linear system whose terms are
 sums over its ratings. Those sums are an ordinary aggregation, so an id with a third of all ratings
-is added up in parts by many tasks, and is solved exactly like any other.
+is added up in parts by many tasks, and is solved exactly like any other. A partial sum is several
+times as large as a vector, so for all but such hot ids the vectors are gathered first.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -14,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.baseline import with_baseline
-from starcast.operators.ratings import PAIR
+from starcast.operators.numbering import PairNumbering
+from starcast.operators.ratings import PAIR, rating_counts
 from starcast.sources.scratch import stage
 
+_HOT_RATINGS = 100_000
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -49,11 +54,16 @@ class FactorModel:
         """Learn vectors whose dot product approximates stars minus baseline."""
         settings = settings or FactorSettings()
         residual = "coalesce(stars - baseline, 0) AS residual"
-        residuals = stage(with_baseline(ratings, users, businesses).selectExpr(*PAIR, residual))
-        business_factors = stage(_starting_vectors(residuals, settings))
-        for _ in range(settings.sweeps):
-            user_factors = stage(best_vectors(residuals, business_factors, "user", settings))
-            business_factors = stage(best_vectors(residuals, user_factors, "business", settings))
+        ids = PairNumbering.of(ratings, users, businesses)
+        numbered = ids.stage_with_catalogs(ratings, users, businesses)
+        residuals = stage(with_baseline(*numbered).selectExpr(*PAIR, residual))
+        hot = {side: _hot_ids(residuals, f"{side}_id") for side in ("user", "business")}
+        factors = {"business": _starting_vectors(ids.businesses.table, settings)}
+        for side, other in [("user", "business"), ("business", "user")] * settings.sweeps:
+            solved = best_vectors(residuals, factors[other], side, settings, hot[side])
+            factors[side] = stage(solved)
+        user_factors = ids.users.decode(factors["user"], "user_id")
+        business_factors = ids.businesses.decode(factors["business"], "business_id")
         return cls(user_factors, business_factors, users, businesses)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -62,9 +72,9 @@ class FactorModel:
         dot = F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
         # The lookups alternate between the two ids: of two joins in a row on one key, adaptive
         # execution could split neither's hot key.
-        with_user = pairs.join(self.user_factors, "user_id", "left")
-        with_both = with_user.join(self.business_factors, "business_id", "left")
-        return with_baseline(with_both, self.users, self.businesses).select(
+        based = with_baseline(pairs, self.users, self.businesses)
+        with_user = based.join(self.user_factors, "user_id", "left")
+        return with_user.join(self.business_factors, "business_id", "left").select(
             *PAIR,
             F.expr("user_factors IS NOT NULL AND business_factors IS NOT NULL AS known"),
             "baseline",
@@ -75,9 +85,16 @@ class FactorModel:
 
 
 def best_vectors(
-    residuals: DataFrame, fixed: DataFrame, side: str, settings: FactorSettings
+    residuals: DataFrame,
+    fixed: DataFrame,
+    side: str,
+    settings: FactorSettings,
+    hot: Sequence | None = None,
 ) -> DataFrame:
-    """The least-squares vector of each id of a ``side``, given the other's (id, vector) rows."""
+    """The least-squares vector of each id of a ``side``, given the other's (id, vector) rows.
+
+    The ``hot`` ids, by default all, are added up in parts.
+    """
     rank, (other_key, other) = settings.rank, fixed.columns
     cells = list(combinations_with_replacement(range(rank), 2))
     sums = [
@@ -97,11 +114,21 @@ def best_vectors(
         return pa.FixedSizeListArray.from_arrays(vectors.ravel(), rank).cast(pa.list_(pa.float64()))
 
     vector = solve(F.expr(f"array({', '.join(sums)})")).alias(f"{side}_factors")
-    return residuals.join(fixed, other_key).groupBy(f"{side}_id").agg(vector)
+    key, rows = f"{side}_id", residuals.join(fixed, other_key)
+    if hot is None:
+        return rows.groupBy(key).agg(vector)
+    is_hot = F.col(key).isin(list(hot))
+    gathered = rows.where(~is_hot).select(key, other, "residual").repartition(key)
+    solved = gathered.groupBy(key).agg(vector)
+    return solved.union(rows.where(is_hot).groupBy(key).agg(vector)) if hot else solved
+
+
+def _hot_ids(residuals: DataFrame, key: str) -> list[int]:
+    hot = rating_counts(residuals, key).where(F.col("rating_count") > _HOT_RATINGS)
+    return [row[key] for row in hot.collect()]
 
 
-def _starting_vectors(residuals: DataFrame, settings: FactorSettings) -> DataFrame:
-    """For each business, numbers between -1 and 1 that depend only on its id and the seed."""
-    ids, seed = residuals.select("business_id").distinct(), F.lit(settings.seed)
-    draws = [F.hash("business_id", seed, F.lit(i)) / 2**31 for i in range(settings.rank)]
-    return ids.withColumn("business_factors", F.array(*draws))
+def _starting_vectors(numbers: DataFrame, settings: FactorSettings) -> DataFrame:
+    """For each numbered business, values between -1 and 1 that depend only on its id and seed."""
+    draws = [F.hash("_id", F.lit(settings.seed), F.lit(i)) / 2**31 for i in range(settings.rank)]
+    return numbers.select("_number", F.array(*draws)).toDF("business_id", "business_factors")
