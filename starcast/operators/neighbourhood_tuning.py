@@ -69,8 +69,9 @@ def parameter_sweep(
             adjustment_by(F.when(enough, signed_power("similarity", exponent))).alias("adjustment"),
         )
 
-    outcomes = (
-        model.neighbours(labels.select(PAIR).distinct())
+    pairs = model.ids.of_pairs(labels.select(PAIR).distinct())
+    outcomes = pairs.decode(
+        model.numbered.neighbours(pairs.numbers)
         .groupBy(PAIR)
         .agg(F.array([outcome(*setting) for setting in grid]).alias("outcomes"))
     )
