@@ -143,3 +143,31 @@ def test_many_blocks_in_many_tasks_give_the_trees_of_one_block(examples, configu
     with patch("starcast.operators.examples._BLOCK_ROWS", 250):
         spread = run(examples.repartition(4), longer)
     assert rounds_to_json(spread) == rounds_to_json(run_on_one_block(examples, longer))
+
+
+def jobs_of(spark, group, step):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return step(), context.statusTracker().getJobIdsForGroup(group)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_levels_that_all_blocks_foresee_take_no_job(spark, examples):
+    deep = replace(SHORT, max_depth=UNLIMITED_DEPTH)
+    training = TrainingSet.split(examples, CUTS, deep)
+    rounds, jobs = jobs_of(spark, "foreseen", lambda: boost(training, deep))
+    assert rounds_to_json(rounds) == rounds_to_json(run_on_one_block(examples, deep))
+    assert rounds[1].depth > 3 and len(jobs) == 1 + 2 + 1
+
+
+def test_trees_of_hundreds_of_nodes_report_the_error_of_their_predictions(examples):
+    bushy = Schedule(max_rounds=2, max_depth=9, min_leaf_rows=2, min_gain=0, feature_share=1)
+    training = TrainingSet.split(examples, CUTS, bushy)
+    rounds = boost(training, bushy)
+    assert len(rounds[1].tree.feature) > 256
+    error = prediction([done.tree for done in rounds], "features") - F.col("stars")
+    fitted = training.rows.where(f"role = {FITTED}").select(error.alias("error"))
+    rmse = fitted.selectExpr("sqrt(avg(error * error))").first()[0]
+    assert rounds[-1].train_rmse == pytest.approx(rmse, rel=1e-9)
