@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.encoding import FeatureEncoder
 from starcast.operators.examples import (
     FITTED,
     HELD_OUT,
@@ -25,7 +26,6 @@ from starcast.operators.examples import (
     Examples,
     Sample,
     SplitRule,
-    with_bins,
 )
 from starcast.operators.ratings import PAIR
 from starcast.operators.trees import LEAF, Tree
@@ -114,9 +114,12 @@ def best_trees(rounds: Sequence[Round]) -> list[Tree]:
     return [done.tree for done in rounds[: best_round(rounds) + 1]]
 
 
-def as_examples(encoded: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
-    """Stage what boosting needs of encoded ratings: a hash of the ids, the stars and the bins."""
-    return stage(with_bins(encoded, cuts).select(F.xxhash64(*PAIR).alias("key"), "stars", "bins"))
+def as_examples(
+    ratings: DataFrame, encoder: FeatureEncoder, cuts: Sequence[Sequence[float]]
+) -> DataFrame:
+    """Stage what boosting needs of ratings: a hash of the ids, the stars and the bins."""
+    keyed = ratings.select(*PAIR, F.xxhash64(*PAIR).alias("key"), "stars")
+    return stage(encoder.binned(keyed, cuts).drop(*PAIR))
 
 
 def lottery(purpose: str, seed: int) -> Column:

@@ -6,6 +6,7 @@ is two lookups and a concatenation.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
@@ -18,6 +19,7 @@ from starcast.functions.arrays import constant_array
 from starcast.functions.numbers import finite
 from starcast.operators.attributes import UNKNOWN_FLAG, fit_vocabulary
 from starcast.operators.checkins import peak_weekdays
+from starcast.operators.examples import with_bins
 from starcast.operators.features import (
     BUSINESS_NUMBERS,
     SOCIAL_NUMBERS,
@@ -79,13 +81,19 @@ class _Lookup(NamedTuple):
     key: str
     column: str
     table: DataFrame
-    fill: Column
+    fill: Sequence[float | None]
 
     def join(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.table, self.key, "left")
 
     def values(self) -> Column:
-        return F.coalesce(self.column, self.fill)
+        return F.coalesce(self.column, constant_array(self.fill, "double"))
+
+    def join_bins(self, rows: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
+        bins = with_bins(self.table.withColumnRenamed(self.column, "features"), cuts)
+        bins = bins.select(self.key, F.col("bins").alias(self.column))
+        filled = F.coalesce(self.column, F.lit(bytes(map(bisect_left, cuts, self.fill))))
+        return rows.join(bins, self.key, "left").withColumn(self.column, filled)
 
 
 @dataclass(frozen=True)
@@ -131,6 +139,12 @@ class FeatureEncoder:
             F.isnull(business.column).alias("imputed"),
         )
 
+    def binned(self, pairs: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
+        """Add the ``bins`` that ``with_bins`` gives for encoded pairs, finding them once per id."""
+        (user, business), width = self._lookups, len(self.space.user_names)
+        both = business.join_bins(user.join_bins(pairs, cuts[:width]), cuts[width:])
+        return both.select(*pairs.columns, F.concat(user.column, business.column).alias("bins"))
+
     def weighted_values(self, pairs: DataFrame) -> DataFrame:
         """Each id's ``value`` of each ``feature_index``, with the id's ``rows`` among pairs."""
 
@@ -191,4 +205,4 @@ class FeatureEncoder:
             fill = [scaler.scale_value(x, index) for index, x in enumerate(fill, first_feature)]
         key, column = f"{side}_id", f"{side}_features"
         per_id = table.select(key, values.alias(column))
-        return _Lookup(key, column, per_id, constant_array(fill, "double"))
+        return _Lookup(key, column, per_id, fill)

@@ -138,12 +138,12 @@ class Trainer:
             for row in statistics
         ]
         encoder = encoder.scaled_by(scaler)
-        return cls(encoder, as_examples(encoder.encode(ratings), cuts), cuts)
+        return cls(encoder, as_examples(ratings, encoder, cuts), cuts)
 
     def training_set(self, schedule: Schedule, monitored: DataFrame | None = None) -> TrainingSet:
         """The examples, split for a schedule. Errors are also measured on ``monitored`` ratings."""
         if monitored is not None:
-            monitored = as_examples(self.encoder.encode(monitored), self.cuts)
+            monitored = as_examples(monitored, self.encoder, self.cuts)
         return TrainingSet.split(self.examples, self.cuts, schedule, monitored)
 
     def model_of(self, rounds: Sequence[Round]) -> FeatureModel:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.annealing import Annealing
 from starcast.operators.boosting import Schedule
+from starcast.operators.examples import with_bins
 from starcast.operators.factors import FactorModel, FactorSettings, best_vectors
 from starcast.operators.feature_model import FeatureModel, Trainer
 from starcast.operators.hybrid import hybrid_recommendations
@@ -19,7 +20,7 @@ from starcast.queries.common import catalogs, target_pairs, training_ratings, us
 from starcast.sources.scratch import stage
 from starcast.sources.tables import read_table
 from starcast.sources.versions import Versions
-from tests.helpers import assert_rows, rows_of, run_sql, stopped_at
+from tests.helpers import assert_rows, rows_made_by, rows_of, run_sql, stopped_at
 
 
 @pytest.fixture(scope="module")
@@ -197,3 +198,12 @@ def test_factors_exist_for_exactly_the_ids_with_ratings(spark, awkward_tables):
         assert len(row.business_factors or []) == 8 * (row.business_id in businesses)
         dot = sum(a * b for a, b in zip(row.user_factors, row.business_factors)) if row.known else 0
         assert row.prediction == pytest.approx(row.baseline + dot)
+
+
+def test_bins_are_found_once_per_id_and_equal_those_of_whole_vectors(trainer, ratings, known):
+    binned = trainer.encoder.binned(ratings, trainer.cuts)
+    per_pair = with_bins(trainer.encoder.encode(ratings), trainer.cuts)
+    as_text = [*PAIR, F.hex("bins")]
+    assert_rows(binned.select(as_text), rows_of(per_pair.select(as_text)))
+    ids = known.users.count() + known.businesses.count()
+    assert 0 < rows_made_by(binned, "EvalPython", "pythonNumRowsReceived") <= ids
