@@ -172,18 +172,21 @@ def boost(
     earlier: Sequence[Round] = (),
     on_progress: Callable[[list[Round]], None] | None = None,
     progress_rounds: int = 100,
+    side_by_side: int = 1,
 ) -> list[Round]:
     """All rounds until ``pace`` (by default the schedule's own) or the rounds run out.
 
     Training continues from the ``earlier`` rounds. At multiples of ``progress_rounds``, and at the
     end, ``on_progress`` gets all rounds so far.
 
-    Each level of a tree is at most one aggregation over the executors.
+    Each level of a tree is at most one aggregation over the executors. If ``side_by_side`` fits
+    run at once, they fill the cores together, so each starts fewer and larger tasks.
     """
     rounds, grower = list(earlier), _Grower(schedule, pace or schedule, training.binning)
+    rows, binning, size = training.rows, training.binning, training.size
     with (
-        scratch_scope(training.rows.sparkSession),
-        Examples(training.rows, training.binning, training.size, grower.rule) as examples,
+        scratch_scope(rows.sparkSession),
+        Examples(rows, binning, size, grower.rule, side_by_side) as examples,
     ):
         if earlier and not grower.is_done([done.holdout_rmse for done in earlier]):
             examples.add(*(done.tree for done in earlier))

@@ -261,11 +261,13 @@ class Examples:
     folder with their running predictions. Use this as a context manager, inside a scratch scope.
     """
 
-    def __init__(self, rows: DataFrame, binning: Binning, size: int, rule: SplitRule):
+    def __init__(
+        self, rows: DataFrame, binning: Binning, size: int, rule: SplitRule, side_by_side: int = 1
+    ):
         """Take ``size`` rows of ``key`` (a hash of the ids), ``stars``, ``role``, ``bins``."""
         spark = rows.sparkSession
         rows = rows.selectExpr("key", "stars", "role", "bins", "0D AS prediction")
-        rows = rows.coalesce(task_count(spark, size, _BLOCK_ROWS, _MAX_TASK_ROWS))
+        rows = rows.coalesce(task_count(spark, size, _BLOCK_ROWS * side_by_side, _MAX_TASK_ROWS))
         packed = rows.mapInArrow(lambda batches: _packed(batches, binning), "block binary")
         self.binning, self._rule, self._copy = binning, rule, RollingCopy(spark)
         self.blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(_STORAGE)

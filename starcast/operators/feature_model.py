@@ -25,7 +25,7 @@ from starcast.operators.boosting import (
 )
 from starcast.operators.encoding import Catalogs, FeatureEncoder, FeatureSpace
 from starcast.operators.scaling import Scaler
-from starcast.session import concurrently
+from starcast.session import MAX_CONCURRENT_STEPS, concurrently
 from starcast.sources import filesystem
 from starcast.sources.tables import small_table
 from starcast.sources.versions import Versions
@@ -202,7 +202,7 @@ class Trainer:
 
         def squared_error(setting: tuple[int, int], number: int) -> float:
             variant = replace(schedule, min_leaf_rows=setting[0], feature_share=setting[1] / 100)
-            rounds = boost(sets[number], variant)
+            rounds = boost(sets[number], variant, side_by_side=min(len(runs), MAX_CONCURRENT_STEPS))
             return sizes[number] * rounds[best_round(rounds)].monitored_rmse ** 2
 
         settings, pairs = sorted(product(leaf_sizes, feature_percents)), sum(sizes.values())

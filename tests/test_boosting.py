@@ -171,3 +171,13 @@ def test_trees_of_hundreds_of_nodes_report_the_error_of_their_predictions(exampl
     fitted = training.rows.where(f"role = {FITTED}").select(error.alias("error"))
     rmse = fitted.selectExpr("sqrt(avg(error * error))").first()[0]
     assert rounds[-1].train_rmse == pytest.approx(rmse, rel=1e-9)
+
+
+def test_fits_that_share_the_cores_start_fewer_tasks(spark, examples):
+    training = TrainingSet.split(stage(examples.repartition(4)), CUTS, SHORT)
+    with patch("starcast.operators.examples._BLOCK_ROWS", 500):
+        rounds, jobs = jobs_of(spark, "shared", lambda: boost(training, SHORT, side_by_side=8))
+    assert rounds_to_json(rounds) == rounds_to_json(run_on_one_block(examples, SHORT))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [number for job in jobs for number in tracker.getJobInfo(job).stageIds]
+    assert {tracker.getStageInfo(number).numTasks for number in stages} == {1}
