@@ -15,7 +15,7 @@ from starcast.functions.numbers import clip, denoised, snap_to_zero, total
 from starcast.operators.baseline import STAR_RANGE, with_baseline
 from starcast.operators.co_ratings import BUSINESS_PAIR, MIN_CO_RATERS, TILE_ROWS, RatingMatrix
 from starcast.operators.numbering import PairNumbering
-from starcast.operators.ratings import PAIR
+from starcast.operators.ratings import PAIR, rating_counts
 from starcast.operators.similarity import (
     AMPLIFICATION,
     both_directions,
@@ -48,6 +48,13 @@ def _as_neighbours(ratings: DataFrame) -> DataFrame:
     return ratings.withColumnRenamed("business_id", "neighbour_id")
 
 
+def _rarest_neighbours(ratings: DataFrame) -> DataFrame:
+    """For each user, the rated business with the fewest raters, which is least often comparable."""
+    raters = stage(rating_counts(ratings, "business_id", "raters"))
+    rarest = F.min_by("business_id", "raters").alias("neighbour_id")
+    return ratings.join(raters.hint("shuffle_hash"), "business_id").groupBy("user_id").agg(rarest)
+
+
 def _by_number(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a model's method take and return ids, while all of its work is done on numbers."""
 
@@ -77,6 +84,8 @@ class NeighbourhoodModel:
     businesses: DataFrame
     # What the numbers in those tables stand for. Without it, pairs have ids as the tables do.
     ids: PairNumbering | None = None
+    # Each user's least rated business, if ``for_serving`` has stored it.
+    rarest: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -106,6 +115,10 @@ class NeighbourhoodModel:
         similarity = stage(ids.businesses.encode(similarity, *BUSINESS_PAIR))
         return cls(deviation_matrix(ratings, businesses), similarity, users, businesses, ids)
 
+    def for_serving(self) -> "NeighbourhoodModel":
+        """The same model, having staged what every call of ``predict`` would work out again."""
+        return replace(self, rarest=stage(_rarest_neighbours(self.deviations.ratings)))
+
     @property
     def numbered(self) -> "NeighbourhoodModel":
         """The same model, taking and returning numbers for ids."""
@@ -122,16 +135,19 @@ class NeighbourhoodModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The ``prediction``, ``path`` and ``baseline`` of each pair.
 
-        The neighbours are trusted only if every one of them has a similarity.
+        The neighbours are trusted only if every one of them has a similarity. So one without
+        settles a pair, and a history is walked only if its rarest business does not.
         """
+        probed, is_open = stage(self._probed(pairs)), F.expr("has_history AND NOT is_undefined")
         summary = (
-            self.neighbours(pairs)
+            self.neighbours(probed.where(is_open))
             .groupBy(PAIR)
             .agg(
                 F.bool_or("has_history").alias("has_history"),
                 F.bool_or("is_undefined").alias("is_undefined"),
                 adjustment_by(F.col("weight")).alias("adjustment"),
             )
+            .unionByName(probed.where(~is_open), allowMissingColumns=True)
         )
         cold_user, undefined_neighbour, zero_weight, neighbours = PATHS
         path = (
@@ -206,6 +222,15 @@ class NeighbourhoodModel:
         own_rows = pairs.withColumns({"has_history": F.lit(False), "is_undefined": F.lit(False)})
         return rows.unionByName(own_rows, allowMissingColumns=True)
 
+    def _probed(self, pairs: DataFrame) -> DataFrame:
+        """Whether each pair's user ``has_history``, and its rarest business ``is_undefined``."""
+        rarest = _rarest_neighbours(self.deviations.ratings) if self.rarest is None else self.rarest
+        return self._with_similarity(pairs.select(PAIR).join(rarest, "user_id", "left")).selectExpr(
+            *PAIR,
+            "neighbour_id IS NOT NULL AS has_history",
+            "(weight IS NULL AND neighbour_id != business_id) IS TRUE AS is_undefined",
+        )
+
     def _of_long_histories(self, pairs: DataFrame) -> DataFrame:
         """Walk long histories too, unless that makes more rows than there are ratings."""
         theirs, measured = stage_measured(

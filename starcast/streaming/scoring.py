@@ -77,7 +77,7 @@ class HybridScoring(StreamJob):
             lambda: NeighbourhoodModel.fit(ratings, catalogs.users, catalogs.businesses),
             feature_model,
         )
-        return cls(spark, folder, HybridModel(neighbourhood, features))
+        return cls(spark, folder, HybridModel(neighbourhood.for_serving(), features))
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         requested = distinct_pairs(self._settled(batch.select(PAIR)))

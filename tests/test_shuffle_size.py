@@ -59,3 +59,12 @@ def test_recommending_does_not_move_a_list_of_ids_with_every_rating(ratings, cat
     best = recommend(NeighbourhoodModel.fit(ratings, *catalogs))
     ten_ids = 10 * len(ratings.first().business_id)
     assert rows_made_by(best, "Exchange", "dataSize") < ten_ids * ratings.count()
+
+
+def test_one_neighbour_without_a_similarity_spares_the_walk_through_a_history(ratings, catalogs):
+    users = ratings.select("user_id").distinct()
+    own_finds = users.selectExpr("user_id", "user_id || '!'", "4D")
+    model = NeighbourhoodModel.fit(ratings.union(own_finds), *catalogs)
+    predictions = model.predict(ratings.select("user_id", "business_id"))
+    assert_rows(predictions.groupBy("path").count(), [("undefined_neighbour", 10_000)])
+    assert rows_made_by(predictions, "Join") < 5 * 10_000
