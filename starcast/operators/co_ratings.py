@@ -163,14 +163,16 @@ def _sums_by_business(
     # One list per column is far smaller in a shuffle than a list of structs.
     lists = rated.selectExpr("a", f"filter(others, b -> {is_partner}) AS b").selectExpr(
         "a.business_id AS owner",
-        "b.business_id AS business_b",
+        f"CAST(b.business_id AS array<{_narrowest_type(tiles)}>) AS business_b",
         *(f"{side}.{name} AS {name}_{side}" for name in values for side in "ab"),
     )
 
     def sums_of(rows: DataFrame) -> DataFrame:
         partners = F.inline(F.arrays_zip("business_b", *(f"{name}_b" for name in values)))
         own = [F.col("owner").alias("business_a"), *(f"{name}_a" for name in values)]
-        pairs = _each_once(rows.select("owner", *own, partners)).where(where)
+        widened = F.col("business_b").cast(rows.schema["owner"].dataType)
+        pairs = rows.select("owner", *own, partners).withColumn("business_b", widened)
+        pairs = _each_once(pairs).where(where)
         sums = [F.sum(term).alias(name) for name, term in terms.items()]
         totals = pairs.groupBy("owner", *BUSINESS_PAIR).agg(F.count("*").alias("co_raters"), *sums)
         return totals.drop("owner")
@@ -182,6 +184,12 @@ def _sums_by_business(
     return sums.union(sums_of(lists.where(is_hot))) if hot else sums
 
 
+def _narrowest_type(tiles: DataFrame) -> str:
+    """A type that holds all business numbers. In a list, unlike a row, an int takes fewer bytes."""
+    fits = f"array_min(own.business_id) >= {-(2**31)} AND array_max(own.business_id) < {2**31}"
+    return "bigint" if tiles.where(f"NOT ({fits})").count() else "int"
+
+
 def _hot_owners(rated: DataFrame) -> list[int]:
     """The businesses that cost more than a whole task, so there are fewer of them than tasks."""
     costs = rated.groupBy("a.business_id").agg(F.sum(F.size("others")).alias("cost"))
@@ -194,7 +202,9 @@ def _tiles(matrix: RatingMatrix, involving: DataFrame | None, tasks: int) -> Dat
     def gathered(ratings: DataFrame, *group: str) -> DataFrame:
         if involving is not None:
             ratings = _marked(ratings, involving)
-        listed = F.collect_list(F.struct(ratings.drop(*group).columns)).alias("others")
+        # In this order a history's few distinct values form runs, which a shuffle compresses.
+        rating = F.struct(*ratings.drop(*group, "business_id").columns, "business_id")
+        listed = F.sort_array(F.collect_list(rating)).alias("others")
         return ratings.repartition(tasks, *group).groupBy(*group).agg(listed)
 
     histories = gathered(matrix.short_ratings, "user_id").where("size(others) > 1")

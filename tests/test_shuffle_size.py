@@ -1,5 +1,7 @@
 """How much the predictors move, on ratings and long ids that are made up for the tests."""
 
+from itertools import combinations
+
 import pytest
 
 from starcast.operators.co_ratings import RatingMatrix, co_rating_sums
@@ -68,3 +70,12 @@ def test_one_neighbour_without_a_similarity_spares_the_walk_through_a_history(ra
     predictions = model.predict(ratings.select("user_id", "business_id"))
     assert_rows(predictions.groupBy("path").count(), [("undefined_neighbour", 10_000)])
     assert rows_made_by(predictions, "Join") < 5 * 10_000
+
+
+@pytest.mark.parametrize(("first", "bytes_per_pair"), [(0, 5), (2**31 - 100, 9)])
+def test_partners_travel_in_as_few_bytes_as_their_numbers_allow(spark, first, bytes_per_pair):
+    ratings = spark.range(600).selectExpr("id % 3 AS user_id", f"{first} + id DIV 3 AS business_id")
+    sums = co_rating_sums(RatingMatrix.of(ratings))
+    expected = [(a, b, 3) for a, b in combinations(range(first, first + 200), 2)]
+    assert_rows(sums, expected)
+    assert rows_made_by(sums, "Exchange", "dataSize") < bytes_per_pair * 3 * len(expected)
