@@ -5,9 +5,10 @@ rise with the ids, so comparing them and breaking ties by them gives what the id
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import constant_array
@@ -16,6 +17,25 @@ from starcast.session import concurrently
 from starcast.sources.scratch import stage
 
 
+def _hashed(column: str, seed: int) -> Column:
+    return F.when(F.isnotnull(column), F.xxhash64(F.lit(seed), column))
+
+
+def _safe_seed(ids: DataFrame, column: str) -> int:
+    """The first seed under which no two of some distinct ids have the same hash."""
+
+    def clashes(seed: int) -> int:
+        return ids.groupBy(_hashed(column, seed)).count().where("count > 1").count()
+
+    return next(seed for seed in count() if not clashes(seed))
+
+
+def with_hashed_ids(rows: DataFrame, column: str) -> DataFrame:
+    """Replace ids that are only ever matched by hashes, which are checked to keep them apart."""
+    seed = _safe_seed(rows.select(column).distinct(), column)
+    return rows.withColumn(column, _hashed(column, seed))
+
+
 @dataclass(frozen=True)
 class Numbering:
     """A staged table of each ``_id`` and its ``_number``, from 0."""
@@ -36,7 +56,7 @@ class Numbering:
         for part, first, size in parts:
             shifts[part], earlier = earlier - first, earlier + size
         number = F.col("mark") + constant_array(shifts, "bigint")[F.col("part")]
-        return cls(marked.select("_id", number.alias("_number")).hint("shuffle_hash"))
+        return cls(marked.select("_id", number.alias("_number")))
 
     def encode(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the ids in some columns by their numbers, and unknown ids by null."""
@@ -46,8 +66,22 @@ class Numbering:
         """Replace the numbers in some columns by their ids."""
         return reduce(partial(self._replace, "_number", "_id"), columns, rows)
 
+    def hashed(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace ids that all have a number by hashes, which ``by_hash`` can encode."""
+        return rows.withColumn(column, _hashed(column, self._seed))
+
+    @property
+    def by_hash(self) -> "Numbering":
+        """The same numbers for the ``hashed`` ids."""
+        return Numbering(self.hashed(self.table, "_id"))
+
+    @cached_property
+    def _seed(self) -> int:
+        return _safe_seed(self.table, "_id")
+
     def _replace(self, old: str, new: str, rows: DataFrame, column: str) -> DataFrame:
-        found = rows.join(self.table.withColumnRenamed(old, column), column, "left")
+        table = self.table.withColumnRenamed(old, column).hint("shuffle_hash")
+        found = rows.join(table, column, "left")
         return found.withColumn(column, F.col(new)).select(rows.columns)
 
 
@@ -92,10 +126,16 @@ class PairNumbering:
     def stage_with_catalogs(
         self, ratings: DataFrame, users: DataFrame, businesses: DataFrame
     ) -> list[DataFrame]:
-        """The ratings and the averages of the two catalogs, staged with numbers for ids."""
+        """The ratings and the averages of the two catalogs, staged with numbers for ids.
+
+        All of their ids must have a number. They travel as hashes until they get it.
+        """
+        ratings = self.businesses.hashed(self.users.hashed(ratings, "user_id"), "business_id")
+        users = self.users.hashed(users.select("user_id", "average_stars"), "user_id")
+        by_hash = PairNumbering(self.users.by_hash, self.businesses.by_hash)
         tables = (
-            self.encode(ratings.select(*PAIR, "stars")),
-            self.users.encode(users.select("user_id", "average_stars"), "user_id"),
+            by_hash.encode(ratings.select(*PAIR, "stars")),
+            by_hash.users.encode(users, "user_id"),
             self.businesses.encode(businesses.select("business_id", "stars"), "business_id"),
         )
         return concurrently(ratings.sparkSession, *(partial(stage, rows) for rows in tables))

@@ -3,10 +3,11 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.operators.co_ratings import RatingMatrix, co_rating_sums
 from starcast.operators.neighbourhood import NeighbourhoodModel
-from starcast.operators.numbering import Numbering
+from starcast.operators.numbering import Numbering, PairNumbering
 from starcast.operators.recommendation import recommend
 from starcast.sources.scratch import stage
 from tests.helpers import assert_rows, rows_made_by, rows_of
@@ -79,3 +80,16 @@ def test_partners_travel_in_as_few_bytes_as_their_numbers_allow(spark, first, by
     expected = [(a, b, 3) for a, b in combinations(range(first, first + 200), 2)]
     assert_rows(sums, expected)
     assert rows_made_by(sums, "Exchange", "dataSize") < bytes_per_pair * 3 * len(expected)
+
+
+def test_ids_travel_to_their_numbers_as_hashes_that_never_clash(ratings, catalogs, monkeypatch):
+    def weak_at_first(column, seed):
+        return F.xxhash64(column) if seed else F.xxhash64(column) % 3
+
+    ids = PairNumbering.of(ratings, *catalogs)
+    monkeypatch.setattr("starcast.operators.numbering._hashed", weak_at_first)
+    monkeypatch.setattr("starcast.operators.numbering.stage", lambda rows: rows)
+    numbered, *_ = ids.stage_with_catalogs(ratings, *catalogs)
+    assert_rows(ids.decode(numbered), rows_of(ratings))
+    one_id = len(ratings.first().user_id)
+    assert rows_made_by(numbered, "Exchange", "shuffleBytesWritten") < one_id / 2 * ratings.count()
