@@ -96,10 +96,15 @@ class NeighbourhoodModel:
         min_co_raters: int = MIN_CO_RATERS,
         amplification: float = AMPLIFICATION,
         tile_rows: int = TILE_ROWS,
+        *,
+        raw: bool = False,
     ) -> "NeighbourhoodModel":
-        """Compute each similarity once from ratings that hold one row per pair."""
+        """Compute each similarity once from ratings that hold one row per pair.
+
+        ``raw`` rows stand for their ``mean_ratings``, which are cheaper to take on numbers.
+        """
         ids = PairNumbering.of(ratings, users, businesses)
-        ratings, users, businesses = ids.stage_with_catalogs(ratings, users, businesses)
+        ratings, users, businesses = ids.stage_with_catalogs(ratings, users, businesses, raw=raw)
         deviations = deviation_matrix(ratings, businesses, tile_rows)
         similarity = stage(item_similarity(deviations, min_co_raters, amplification))
         return cls(deviations, similarity, users, businesses, ids)
@@ -291,17 +296,23 @@ class NeighbourhoodModel:
 
 
 def predict_once(
-    ratings: DataFrame, pairs: DataFrame, users: DataFrame, businesses: DataFrame
+    ratings: DataFrame,
+    pairs: DataFrame,
+    users: DataFrame,
+    businesses: DataFrame,
+    *,
+    raw: bool = False,
 ) -> DataFrame:
     """``NeighbourhoodModel.predict`` for a single set of pairs, with no model to keep.
 
     If the pairs are few beside the ratings, only the similarities of their businesses are computed.
-    The ratings are read more than once, so stage them if they are costly to make.
+    The ratings are read more than once, so stage them if they are costly to make. For ``raw``,
+    see ``NeighbourhoodModel.fit``.
     """
     ids = PairNumbering.of(ratings, users, businesses)
     (ratings, users, businesses), pairs = concurrently(
         ratings.sparkSession,
-        partial(ids.stage_with_catalogs, ratings, users, businesses),
+        partial(ids.stage_with_catalogs, ratings, users, businesses, raw=raw),
         partial(ids.of_pairs, pairs),
     )
     deviations, involving = deviation_matrix(ratings, businesses), None

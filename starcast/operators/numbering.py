@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import constant_array
-from starcast.operators.ratings import PAIR
+from starcast.operators.ratings import PAIR, mean_ratings
 from starcast.session import concurrently
 from starcast.sources.scratch import stage
 
@@ -124,17 +124,19 @@ class PairNumbering:
         return self.users.decode(self.businesses.decode(rows, "business_id"), "user_id")
 
     def stage_with_catalogs(
-        self, ratings: DataFrame, users: DataFrame, businesses: DataFrame
+        self, ratings: DataFrame, users: DataFrame, businesses: DataFrame, *, raw: bool = False
     ) -> list[DataFrame]:
         """The ratings and the averages of the two catalogs, staged with numbers for ids.
 
-        All of their ids must have a number. They travel as hashes until they get it.
+        All of their ids must have a number. They travel as hashes until they get it. ``raw`` rating
+        rows are then reduced to their ``mean_ratings``.
         """
         ratings = self.businesses.hashed(self.users.hashed(ratings, "user_id"), "business_id")
         users = self.users.hashed(users.select("user_id", "average_stars"), "user_id")
         by_hash = PairNumbering(self.users.by_hash, self.businesses.by_hash)
+        ratings = by_hash.encode(ratings.select(*PAIR, "stars"))
         tables = (
-            by_hash.encode(ratings.select(*PAIR, "stars")),
+            mean_ratings(ratings) if raw else ratings,
             by_hash.users.encode(users, "user_id"),
             self.businesses.encode(businesses.select("business_id", "stars"), "business_id"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.encoding import Catalogs
-from starcast.operators.ratings import distinct_pairs, mean_ratings
+from starcast.operators.ratings import distinct_pairs, mean_ratings, usable_ratings
 from starcast.sources.tables import read_table, read_tables
 
 
@@ -12,6 +12,11 @@ def training_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return mean_ratings(read_table(spark, folder, "train_ratings"))
 
 
+def training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable training rows, repeated pairs included."""
+    return usable_ratings(read_table(spark, folder, "train_ratings"))
+
+
 def target_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair to predict once, without its stars."""
     return distinct_pairs(read_table(spark, folder, "target_pairs"))

@@ -8,7 +8,12 @@ from starcast.operators.neighbourhood import NeighbourhoodModel, predict_once
 from starcast.operators.neighbourhood_tuning import parameter_sweep, path_coverage
 from starcast.operators.ratings import PAIR
 from starcast.operators.recommendation import recommend
-from starcast.queries.common import target_pairs, training_ratings, users_and_businesses
+from starcast.queries.common import (
+    target_pairs,
+    training_ratings,
+    training_rows,
+    users_and_businesses,
+)
 from starcast.sources.tables import read_table
 
 
@@ -19,13 +24,13 @@ def _deviations(spark: SparkSession, folder: str, tile_rows: int = TILE_ROWS) ->
 
 def _model(spark: SparkSession, folder: str) -> NeighbourhoodModel:
     return NeighbourhoodModel.fit(
-        training_ratings(spark, folder), *users_and_businesses(spark, folder)
+        training_rows(spark, folder), *users_and_businesses(spark, folder), raw=True
     )
 
 
 def _predictions(spark: SparkSession, folder: str) -> DataFrame:
-    training, pairs = training_ratings(spark, folder), target_pairs(spark, folder)
-    return predict_once(training, pairs, *users_and_businesses(spark, folder))
+    training, pairs = training_rows(spark, folder), target_pairs(spark, folder)
+    return predict_once(training, pairs, *users_and_businesses(spark, folder), raw=True)
 
 
 def user_histories(spark: SparkSession, folder: str) -> DataFrame:

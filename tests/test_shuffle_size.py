@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.operators.co_ratings import RatingMatrix, co_rating_sums
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.numbering import Numbering, PairNumbering
+from starcast.operators.ratings import PAIR, mean_ratings
 from starcast.operators.recommendation import recommend
 from starcast.sources.scratch import stage
 from tests.helpers import assert_rows, rows_made_by, rows_of
@@ -93,3 +94,11 @@ def test_ids_travel_to_their_numbers_as_hashes_that_never_clash(ratings, catalog
     assert_rows(ids.decode(numbered), rows_of(ratings))
     one_id = len(ratings.first().user_id)
     assert rows_made_by(numbered, "Exchange", "shuffleBytesWritten") < one_id / 2 * ratings.count()
+
+
+def test_raw_rows_are_averaged_on_numbers_as_they_would_be_on_ids(table, catalogs):
+    stars = [1.0, 2.0, 2.0, None, float("nan")]
+    rows = table([(user, "b", value) for user in ("u", "U", None) for value in stars])
+    ids = PairNumbering.of(rows, *catalogs)
+    numbered, *_ = ids.stage_with_catalogs(rows, *catalogs, raw=True)
+    assert_rows(ids.decode(numbered).select(*PAIR, "stars"), rows_of(mean_ratings(rows)))
