@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.neighbourhood import NeighbourhoodModel
 from starcast.operators.ratings import PAIR
-from starcast.queries.common import catalogs, training_ratings, users_and_businesses
+from starcast.queries.common import catalogs, training_ratings, training_rows, users_and_businesses
 from starcast.sources.lines import stream_lines, write_lines
 from starcast.sources.scratch import new_folder, stage
 from starcast.sources.tables import read_table
@@ -24,8 +24,8 @@ def stream_rating_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_cf_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """One neighbourhood prediction and a request count per pair, from a stream of targets."""
-    ratings = training_ratings(spark, folder)
-    model = NeighbourhoodModel.fit(ratings, *users_and_businesses(spark, folder))
+    rows = training_rows(spark, folder)
+    model = NeighbourhoodModel.fit(rows, *users_and_businesses(spark, folder), raw=True)
     job = NeighbourhoodScoring(spark, new_folder(spark, "stream"), model)
     return replay_table(job, folder, "target_pairs")
 

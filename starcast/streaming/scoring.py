@@ -21,7 +21,7 @@ class NeighbourhoodScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: NeighbourhoodModel):
         super().__init__(spark, folder)
-        self.model = model
+        self.model = model.for_serving()
         schema = (
             "user_id string, business_id string, prediction double, path string, requests bigint"
         )

@@ -11,7 +11,8 @@ from starcast.operators.numbering import Numbering, PairNumbering
 from starcast.operators.ratings import PAIR, mean_ratings
 from starcast.operators.recommendation import recommend
 from starcast.sources.scratch import stage
-from tests.helpers import assert_rows, rows_made_by, rows_of
+from starcast.streaming.scoring import NeighbourhoodScoring
+from tests.helpers import assert_rows, executed_plans, rows_made_by, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,12 @@ def test_raw_rows_are_averaged_on_numbers_as_they_would_be_on_ids(table, catalog
     ids = PairNumbering.of(rows, *catalogs)
     numbered, *_ = ids.stage_with_catalogs(rows, *catalogs, raw=True)
     assert_rows(ids.decode(numbered).select(*PAIR, "stars"), rows_of(mean_ratings(rows)))
+
+
+def test_a_stream_finds_the_rarest_businesses_once(spark, ratings, catalogs, tmp_path):
+    model = NeighbourhoodModel.fit(ratings, *catalogs)
+    with executed_plans() as plans:
+        job = NeighbourhoodScoring(spark, str(tmp_path), model)
+        for commit in range(2):
+            job.apply(job.transform(ratings.limit(5)), commit)
+    assert sum("min_by" in plan for plan in plans) == 1
