@@ -184,26 +184,20 @@ class NeighbourhoodModel:
         known = self.ids and self.ids.of_pairs(pairs)
         pairs, long = known.numbers if known else pairs.select(PAIR), self.deviations.long
 
-        def weighted(rated: DataFrame) -> DataFrame:
-            rows = self._with_similarity(rated.where("neighbour_id != business_id"))
-            return self.ids.businesses.decode(rows, "neighbour_id") if known else rows
-
         def named(rows: DataFrame) -> DataFrame:
             return known.decode(rows) if known else rows
 
-        totals = {"is_complete": F.every(F.isnotnull("weight")), "weights": F.sum(F.abs("weight"))}
-        per_pair = Window.partitionBy(PAIR)
-        rows = weighted(self._beside_short_histories(pairs)).withColumns(
-            {name: aggregate.over(per_pair) for name, aggregate in totals.items()}
-        )
-        # The window has left the rows grouped by pair, so their ids cost no further shuffle.
-        rows = named(rows)
+        rows = self._unfolded(named(self._with_weight_maps(pairs)))
         if long is not None:
-            # A window would gather a long history in one task, so these totals are joined back.
+            # A list would gather a long history in one task, so these totals are joined back.
             theirs = stage(pairs.join(long.users, "user_id", "left_semi"))
-            many = stage(weighted(self._beside_long_histories(theirs)))
-            summed = many.groupBy(PAIR).agg(*(value.alias(name) for name, value in totals.items()))
-            rows = rows.unionByName(named(many.join(stage(summed), PAIR)))
+            rated = self._beside_long_histories(theirs).where("neighbour_id != business_id")
+            many = stage(self._with_neighbour_ids(self._with_similarity(rated)))
+            summed = many.groupBy(PAIR).agg(
+                F.every(F.isnotnull("weight")).alias("is_complete"),
+                F.sum(F.abs("weight")).alias("weights"),
+            )
+            rows = rows.union(named(many.join(stage(summed), PAIR)).select(rows.columns))
         contribution = F.expr("if(is_complete, try_divide(weight * deviation, weights), NULL)")
         return rows.select(
             *PAIR, "neighbour_id", "deviation", "weight", contribution.alias("contribution")
@@ -227,6 +221,36 @@ class NeighbourhoodModel:
         own_rows = pairs.withColumns({"has_history": F.lit(False), "is_undefined": F.lit(False)})
         return rows.unionByName(own_rows, allowMissingColumns=True)
 
+    def _with_weight_maps(self, pairs: DataFrame) -> DataFrame:
+        """Give pairs the ``weight_of`` each neighbour in a short history, and total ``weights``."""
+        weighted = self._with_similarity(self._beside_short_histories(pairs))
+        entries = F.collect_list(F.struct("neighbour_id", "weight"))
+        maps = weighted.where("weight IS NOT NULL").repartition(*PAIR).groupBy(PAIR).agg(
+            F.map_from_entries(entries).alias("weight_of"), F.sum(F.abs("weight")).alias("weights")
+        )
+        keys = ["user_id AS user", "business_id AS business"]
+        return pairs.join(maps, PAIR, "left").selectExpr("*", *keys)
+
+    def _unfolded(self, pairs: DataFrame) -> DataFrame:
+        """A row per neighbour in a short history. They are made last, so that none is shuffled."""
+        rated = self.deviations.short_ratings.selectExpr(
+            "user_id AS user", "business_id AS key", "business_id AS neighbour_id", "deviation"
+        )
+        history = F.collect_list(F.struct("key", "neighbour_id", "deviation")).alias("history")
+        histories = self._with_neighbour_ids(rated).repartition("user").groupBy("user").agg(history)
+        is_complete = F.expr("size(array_remove(history.key, business)) = size(weight_of)")
+        return (
+            pairs.join(histories, "user")
+            .withColumn("is_complete", is_complete)
+            .select("*", F.inline("history"))
+            .where("key != business")
+            .withColumn("weight", F.try_element_at("weight_of", "key"))
+            .select(*PAIR, "neighbour_id", "deviation", "weight", "is_complete", "weights")
+        )
+
+    def _with_neighbour_ids(self, rows: DataFrame) -> DataFrame:
+        return self.ids.businesses.decode(rows, "neighbour_id") if self.ids else rows
+
     def _probed(self, pairs: DataFrame) -> DataFrame:
         """Whether each pair's user ``has_history``, and its rarest business ``is_undefined``."""
         rarest = _rarest_neighbours(self.deviations.ratings) if self.rarest is None else self.rarest

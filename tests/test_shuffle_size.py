@@ -112,3 +112,11 @@ def test_a_stream_finds_the_rarest_businesses_once(spark, ratings, catalogs, tmp
         for commit in range(2):
             job.apply(job.transform(ratings.limit(5)), commit)
     assert sum("min_by" in plan for plan in plans) == 1
+
+
+def test_explaining_does_not_move_an_id_with_every_neighbour(ratings, catalogs):
+    rows = NeighbourhoodModel.fit(ratings, *catalogs).explain(ratings.select(PAIR))
+    assert rows.count() == 49 * ratings.count()
+    one_id = len(ratings.first().business_id)
+    totals = rows.agg(F.max("neighbour_id"), F.sum("contribution"))
+    assert rows_made_by(totals, "Exchange", "dataSize") < one_id * 49 * ratings.count()
