@@ -7,6 +7,7 @@ the larger one. So a change at the busiest business never pairs that business's
 A large change alters so many pairs that those walks would cost more than pairing the histories
 around it once, and is recounted that way instead. Both give exactly the sums of a full run, so no
 rounding error builds up, and no row has to be stored for pairs with too few common raters.
+A change to several in a hundred ratings reaches nearly all others, so its reach is not looked up.
 """
 
 from collections.abc import Callable, Mapping
@@ -22,11 +23,14 @@ from starcast.operators.co_ratings import (
     as_side,
     co_rating_sums,
 )
+from starcast.operators.numbering import Numbering, with_hashed_ids
 from starcast.operators.ratings import PAIR, rating_counts
 from starcast.sources.scratch import stage, stage_measured
 
 # Pairing the histories around a change costs about this many lookups per rating in its reach.
 PAIRING_COST = 10
+# Before its reach is known, a changed rating is expected to cost this many lookups.
+_LOOKUPS_PER_CHANGE = 500
 
 
 def recount(
@@ -34,12 +38,21 @@ def recount(
     ratings_of: Callable[[DataFrame], DataFrame],
     terms: Mapping[str, Column],
     prepare: Callable[[DataFrame], DataFrame] = lambda ratings: ratings,
+    *,
+    earlier: DataFrame | None = None,
+    only_new: bool = False,
 ) -> DataFrame:
     """The ``co_rating_sums`` of at least all pairs that the ``changed`` ratings take part in.
 
     ``ratings_of`` gives the current ratings, changes included, of a staged table of distinct user
     or business ids. ``prepare`` turns them into the rows that the ``terms`` see.
+
+    ``earlier`` are all ratings before the change, in columns that ``changed`` has too. They spare a
+    large change the lookups. ``only_new`` promises that the change replaces none of them.
     """
+    if earlier is not None:
+        if changed.count() * _LOOKUPS_PER_CHANGE > PAIRING_COST * earlier.count():
+            return _by_pairing_all(earlier, changed, terms, prepare, only_new)
     marks = changed.select(*PAIR, F.lit(True).alias("is_changed"))
     histories = ratings_of(stage(changed.select("user_id").distinct())).select(PAIR)
     histories = stage(histories.join(marks, PAIR, "left"))
@@ -54,6 +67,31 @@ def recount(
     return co_rating_sums(RatingMatrix.of_staged(in_reach), terms, involving=touched)
 
 
+def _by_pairing_all(
+    earlier: DataFrame,
+    changed: DataFrame,
+    terms: Mapping[str, Column],
+    prepare: Callable[[DataFrame], DataFrame],
+    only_new: bool,
+) -> DataFrame:
+    """Pair the ratings on numbers, and restore the ids of only the pairs that a change is in."""
+    old, new = (
+        rows.select(*earlier.columns, F.lit(is_changed).alias("is_changed"))
+        for rows, is_changed in ((earlier, False), (changed, True))
+    )
+    numbers = Numbering.of("business_id", old, new)
+    hashed = with_hashed_ids(old.union(new), "user_id")
+    old, new = (
+        prepare(hashed.where(F.col("is_changed") == mark)).withColumn("is_changed", F.lit(mark))
+        for mark in (False, True)
+    )
+    old, new = numbers.encode(old, "business_id"), stage(numbers.encode(new, "business_id"))
+    kept = old if only_new else old.join(new.hint("shuffle_hash"), PAIR, "left_anti")
+    changes = F.expr("int(is_changed_a OR is_changed_b)")
+    sums = co_rating_sums(RatingMatrix.of(kept.unionByName(new)), {**terms, "_changes": changes})
+    return numbers.decode(sums.where("_changes > 0").drop("_changes"), *BUSINESS_PAIR)
+
+
 def _most_lookups(histories: DataFrame) -> float:
     """An upper bound on the raters to walk, found without forming any pair."""
     by_others = "count(is_changed) * sum(double(raters))"

@@ -27,16 +27,26 @@ class KeyedTable:
 
     Rows carry a hash bucket of each key column. A snapshot's files are split by the first and
     sorted by the last, so Parquet's statistics let a ``lookup`` by either skip most of the table.
+
+    If the writer promises that commits are ``insert_only``, reads look for no replaced rows.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: list[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: list[str],
+        compact_every: int = 16,
+        *,
+        insert_only: bool = False,
     ):
         self.spark = spark
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.key = key
         self.compact_every = compact_every
+        self.insert_only = insert_only
         self._commits = Versions(spark, folder, "commit")
         # Snapshot n holds the table as it was before commit n.
         self._snapshots = Versions(spark, folder, "snapshot")
@@ -95,6 +105,9 @@ class KeyedTable:
         commits = list(filter(self._commits.is_complete, range(start or 0, before)))
         if not commits:
             return rows
+        if self.insert_only:
+            added = (self._scan(self._commits.path(commit), wanted) for commit in commits)
+            return reduce(DataFrame.union, (some.select(self.columns) for some in added), rows)
         changes = self._latest_changes(commits, wanted)
         untouched = rows.join(changes, self.key, "left_anti").select(self.columns)
         return untouched.union(changes.where("NOT _deleted").select(self.columns))

@@ -78,8 +78,8 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             self.apply(batch, batch_id)
 
-    def _table(self, name: str, schema: str, key: list[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _table(self, name: str, schema: str, key: list[str], **options) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, **options)
 
     def _settled(self, batch: DataFrame) -> DataFrame:
         """Compute a batch once and leave the stream's session, which lacks adaptive execution."""

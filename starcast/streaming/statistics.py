@@ -128,7 +128,8 @@ class CoRaterGrowth(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         # ``batch`` is the commit that first saw the pair; null for the training ratings.
-        self.rated = self._table("rated", "user_id string, business_id string, batch bigint", PAIR)
+        schema = "user_id string, business_id string, batch bigint"
+        self.rated = self._table("rated", schema, PAIR, insert_only=True)
         schema = "business_a string, business_b string, previous_co_raters bigint, co_raters bigint"
         self.counts = self._table("counts", schema, BUSINESS_PAIR)
 
@@ -148,7 +149,8 @@ class CoRaterGrowth(StreamJob):
             "gained": F.expr(f"int(greatest(batch_a, batch_b) = {commit})"),
         }
         ratings_of = partial(self.rated.lookup, before=commit + 1)
-        recounted = recount(self.rated.changes(commit), ratings_of, terms)
+        new, earlier = self.rated.changes(commit), self.rated.read(before=commit)
+        recounted = recount(new, ratings_of, terms, earlier=earlier, only_new=True)
         self.counts.write(commit, recounted.where("gained > 0"))
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.operators import recount
 from starcast.plans.deliveries import BusinessCatalog, CheckinTotals
@@ -121,3 +122,12 @@ def test_a_split_interrupted_and_repeated_feed_equals_a_full_rerun(spark, awkwar
         SELECT DISTINCT * FROM rating_feed
         WHERE user_id || business_id || rated_at IS NULL OR isfinite(stars) IS NOT TRUE"""
     assert_matches_sql(store.ratings.quarantine.read().drop("defect"), unusable, folder)
+
+
+@pytest.mark.parametrize("only_new", [False, True])
+def test_a_large_change_is_recounted_without_lookups(table, only_new):
+    new = [(user, "c", 1.0) for user in "xyz"]
+    old = [(user, name, 5.0) for user in "xyz" for name in ("ab" if only_new else "abc")]
+    terms = {"stars": F.expr("stars_a + stars_b")}
+    sums = recount.recount(table(new), None, terms, earlier=table(old), only_new=only_new)
+    assert_rows(sums, [("a", "c", 3, 18.0), ("b", "c", 3, 18.0)])
