@@ -11,18 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.co_ratings import BUSINESS_PAIR
+from starcast.operators.co_ratings import BUSINESS_PAIR, RatingMatrix
 from starcast.operators.feed import latest_events, unusable_events
 from starcast.operators.neighbourhood import NeighbourhoodModel
+from starcast.operators.numbering import Numbering, with_hashed_ids
 from starcast.operators.ratings import PAIR
 from starcast.operators.recount import recount
-from starcast.operators.similarity import (
-    cosine_terms,
-    cosines,
-    deviation_matrix,
-    deviations_of,
-    item_similarity,
-)
+from starcast.operators.similarity import cosine_terms, cosines, deviations_of, item_similarity
 from starcast.session import concurrently
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.scratch import scratch_scope, stage
@@ -134,8 +129,11 @@ class SimilarityStore:
         self.ratings.initialize(ratings)
         if not self.table.is_initialized():
             with scratch_scope(self.spark):
-                deviations = deviation_matrix(self.ratings.table.read(before=0), self.businesses)
-                self.table.initialize(item_similarity(deviations))
+                stored = with_hashed_ids(self.ratings.table.read(before=0), "user_id")
+                numbers = Numbering.of("business_id", stored)
+                deviations = numbers.encode(deviations_of(stored, self.businesses), "business_id")
+                similarity = item_similarity(RatingMatrix.of(deviations))
+                self.table.initialize(numbers.decode(similarity, *BUSINESS_PAIR))
 
     def refresh(self, feed: DataFrame) -> None:
         """Merge a feed into the ratings and bring the similarities up to date."""
@@ -147,7 +145,10 @@ class SimilarityStore:
     def follow(self, update: RatingUpdate) -> None:
         """Recount the pairs that an update can have affected, and commit those that differ."""
         centre = partial(deviations_of, businesses=self.businesses)
-        sums = recount(update.changed_ratings, update.ratings_of, cosine_terms(), centre)
+        earlier = update.table.read(before=update.commit).select(*PAIR, "stars")
+        sums = recount(
+            update.changed_ratings, update.ratings_of, cosine_terms(), centre, earlier=earlier
+        )
         fresh = stage(cosines(sums))
         stored = self.table.lookup(fresh, before=update.commit)
         same_value = f"abs(similarity - old.similarity) <= {_SAME_VALUE}"

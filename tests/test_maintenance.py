@@ -131,3 +131,14 @@ def test_a_large_change_is_recounted_without_lookups(table, only_new):
     terms = {"stars": F.expr("stars_a + stars_b")}
     sums = recount.recount(table(new), None, terms, earlier=table(old), only_new=only_new)
     assert_rows(sums, [("a", "c", 3, 18.0), ("b", "c", 3, 18.0)])
+
+
+def test_a_large_feed_replaces_ratings_without_looking_up_their_reach(spark, table, tmp_path):
+    businesses = table([(name, 3.0, 1, 1, None) for name in "abc"], "businesses")
+    store = SimilarityStore(spark, str(tmp_path), businesses)
+    store.initialize(table([(user, name, 5.0) for user in "xyz" for name in "abc"]))
+    feed = table([(n, user, "c", 1.0, NOON, NOON) for n, user in enumerate("xyz")], "rating_feed")
+    with patch("starcast.plans.refresh.RatingUpdate.ratings_of", side_effect=AssertionError):
+        store.refresh(feed)
+    opposed = [(name, "c", 3, -1.0, -1.0) for name in "ab"]
+    assert_rows(store.read(), [("a", "b", 3, 1.0, 1.0), *opposed])
