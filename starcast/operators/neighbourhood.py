@@ -145,7 +145,7 @@ class NeighbourhoodModel:
         """
         probed, is_open = stage(self._probed(pairs)), F.expr("has_history AND NOT is_undefined")
         summary = (
-            self.neighbours(probed.where(is_open))
+            self.neighbours(probed.where(is_open).select(PAIR))
             .groupBy(PAIR)
             .agg(
                 F.bool_or("has_history").alias("has_history"),
