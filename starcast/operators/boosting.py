@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.encoding import FeatureEncoder
+from starcast.operators.encoding import FeatureEncoder, Tallies
 from starcast.operators.examples import (
     FITTED,
     HELD_OUT,
@@ -115,11 +115,14 @@ def best_trees(rounds: Sequence[Round]) -> list[Tree]:
 
 
 def as_examples(
-    ratings: DataFrame, encoder: FeatureEncoder, cuts: Sequence[Sequence[float]]
+    ratings: DataFrame,
+    encoder: FeatureEncoder,
+    cuts: Sequence[Sequence[float]],
+    tallies: Tallies | None = None,
 ) -> DataFrame:
     """Stage what boosting needs of ratings: a hash of the ids, the stars and the bins."""
     keyed = ratings.select(*PAIR, F.xxhash64(*PAIR).alias("key"), "stars")
-    return stage(encoder.binned(keyed, cuts).drop(*PAIR))
+    return stage(encoder.binned(keyed, cuts, tallies).drop(*PAIR))
 
 
 def lottery(purpose: str, seed: int) -> Column:

@@ -27,6 +27,7 @@ from starcast.operators.features import (
     fill_values,
     with_social_counts,
 )
+from starcast.operators.numbering import distinct_hash
 from starcast.operators.ratings import rating_counts
 from starcast.operators.scaling import Scaler, exact_quartiles
 from starcast.session import concurrently
@@ -75,6 +76,13 @@ class FeatureSpace:
         return cls(**fields, scaler=Scaler(**scaler) if scaler else None)
 
 
+class Tallies(NamedTuple):
+    """Each id of some pairs, with its number of ``rows`` among them and its ``features``."""
+
+    users: DataFrame
+    businesses: DataFrame
+
+
 class _Lookup(NamedTuple):
     """One side's part of the vector: ``column`` of ``table`` by ``key``, or else ``fill``."""
 
@@ -89,11 +97,12 @@ class _Lookup(NamedTuple):
     def values(self) -> Column:
         return F.coalesce(self.column, constant_array(self.fill, "double"))
 
-    def join_bins(self, rows: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
-        bins = with_bins(self.table.withColumnRenamed(self.column, "features"), cuts)
-        bins = bins.select(self.key, F.col("bins").alias(self.column))
-        filled = F.coalesce(self.column, F.lit(bytes(map(bisect_left, cuts, self.fill))))
-        return rows.join(bins, self.key, "left").withColumn(self.column, filled)
+    def tally(self, pairs: DataFrame) -> DataFrame:
+        ids = self.join(rating_counts(pairs, self.key, "rows"))
+        return ids.select(self.key, "rows", self.values().alias("features"))
+
+    def bins(self, cuts: Sequence[Sequence[float]]) -> Column:
+        return F.coalesce(self.column, F.lit(bytes(map(bisect_left, cuts, self.fill))))
 
 
 @dataclass(frozen=True)
@@ -139,26 +148,52 @@ class FeatureEncoder:
             F.isnull(business.column).alias("imputed"),
         )
 
-    def binned(self, pairs: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
-        """Add the ``bins`` that ``with_bins`` gives for encoded pairs, finding them once per id."""
+    def tallies(self, pairs: DataFrame) -> Tallies:
+        """The staged and unscaled tallies of pairs, which statistics and bins can share."""
+        steps = (partial(stage, lookup.tally(pairs)) for lookup in self.scaled_by(None)._lookups)
+        return Tallies(*concurrently(pairs.sparkSession, *steps))
+
+    def binned(
+        self, pairs: DataFrame, cuts: Sequence[Sequence[float]], tallies: Tallies | None = None
+    ) -> DataFrame:
+        """Add the ``bins`` that ``with_bins`` gives for encoded pairs, finding them once per id.
+
+        Pairs meet their bins by hashes, so ids that the caller drops are never shuffled.
+        """
         (user, business), width = self._lookups, len(self.space.user_names)
-        both = business.join_bins(user.join_bins(pairs, cuts[:width]), cuts[width:])
-        return both.select(*pairs.columns, F.concat(user.column, business.column).alias("bins"))
+        tallies = tallies or self.tallies(pairs)
+        user_hash, business_hash = concurrently(
+            pairs.sparkSession,
+            partial(distinct_hash, tallies.users, user.key),
+            partial(distinct_hash, tallies.businesses, business.key),
+        )
+        users, businesses = map(with_bins, self._scaled(tallies), (cuts[:width], cuts[width:]))
+        users = users.select(user_hash, "bins").toDF("_user", user.column)
+        businesses = businesses.select(business_hash, "bins").toDF("_business", business.column)
+        bins = F.concat(user.bins(cuts[:width]), business.bins(cuts[width:]))
+        return (
+            pairs.withColumns({"_user": user_hash, "_business": business_hash})
+            .join(users.hint("shuffle_hash"), "_user", "left")
+            .join(businesses, "_business", "left")
+            .select(*pairs.columns, bins.alias("bins"))
+        )
 
-    def weighted_values(self, pairs: DataFrame) -> DataFrame:
+    def weighted_values(self, pairs: DataFrame, tallies: Tallies | None = None) -> DataFrame:
         """Each id's ``value`` of each ``feature_index``, with the id's ``rows`` among pairs."""
 
-        def values_of(lookup: _Lookup, first_feature: int) -> DataFrame:
-            ids = lookup.join(rating_counts(pairs, lookup.key, "rows"))
-            values = ids.select("rows", F.posexplode(lookup.values()).alias("index", "value"))
+        def values_of(ids: DataFrame, first_feature: int) -> DataFrame:
+            values = ids.select("rows", F.posexplode("features").alias("index", "value"))
             return values.withColumn("feature_index", F.col("index") + first_feature)
 
-        user, business = self._lookups
-        return values_of(user, 0).union(values_of(business, len(self.space.user_names)))
+        afresh = (lookup.tally(pairs) for lookup in self._lookups)
+        users, businesses = self._scaled(tallies) if tallies else afresh
+        return values_of(users, 0).union(values_of(businesses, len(self.space.user_names)))
 
-    def quartiles(self, pairs: DataFrame, bins: int = 0) -> DataFrame:
+    def quartiles(
+        self, pairs: DataFrame, bins: int = 0, tallies: Tallies | None = None
+    ) -> DataFrame:
         """The ``exact_quartiles`` of each feature over pairs, without building their vectors."""
-        values = self.weighted_values(pairs).groupBy("feature_index", "value")
+        values = self.weighted_values(pairs, tallies).groupBy("feature_index", "value")
         return exact_quartiles(values.agg(F.sum("rows").alias("rows")), self.space.names, bins)
 
     def without_nulls(self) -> "FeatureEncoder":
@@ -175,6 +210,15 @@ class FeatureEncoder:
         """An encoder with the given scaling, or with none."""
         return replace(self, space=replace(self.space, scaler=scaler))
 
+    def _scaled(self, tallies: Tallies) -> Tallies:
+        if not (scaler := self.space.scaler):
+            return tallies
+        values, width = F.col("features"), len(self.space.user_names)
+        return Tallies(
+            tallies.users.withColumn("features", scaler.scale(values)),
+            tallies.businesses.withColumn("features", scaler.scale(values, width)),
+        )
+
     @cached_property
     def _lookups(self) -> tuple[_Lookup, _Lookup]:
         space = self.space

@@ -131,14 +131,15 @@ class Trainer:
         """
         fill_pairs = ratings if fill_pairs is None else fill_pairs
         encoder = FeatureEncoder.fit(catalogs, fill_pairs, social=social).without_nulls()
-        statistics = sorted(encoder.quartiles(ratings, SPLIT_BINS).collect())
+        tallies = encoder.tallies(ratings)
+        statistics = sorted(encoder.quartiles(ratings, SPLIT_BINS, tallies).collect())
         scaler = Scaler.from_rows(statistics)
         cuts = [
             sorted({scaler.scale_value(value, row.feature_index) for value in row.cuts or []})
             for row in statistics
         ]
         encoder = encoder.scaled_by(scaler)
-        return cls(encoder, as_examples(ratings, encoder, cuts), cuts)
+        return cls(encoder, as_examples(ratings, encoder, cuts, tallies), cuts)
 
     def training_set(self, schedule: Schedule, monitored: DataFrame | None = None) -> TrainingSet:
         """The examples, split for a schedule. Errors are also measured on ``monitored`` ratings."""

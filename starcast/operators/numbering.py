@@ -30,6 +30,11 @@ def _safe_seed(ids: DataFrame, column: str) -> int:
     return next(seed for seed in count() if not clashes(seed))
 
 
+def distinct_hash(ids: DataFrame, column: str) -> Column:
+    """A hash of the column that is checked to keep some distinct ids apart. Null stays null."""
+    return _hashed(column, _safe_seed(ids, column))
+
+
 def with_hashed_ids(rows: DataFrame, column: str) -> DataFrame:
     """Replace ids that are only ever matched by hashes, which are checked to keep them apart."""
     seed = _safe_seed(rows.select(column).distinct(), column)
