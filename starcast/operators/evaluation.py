@@ -212,9 +212,11 @@ def accuracy_report(
 ) -> DataFrame:
     """``n``, ``rmse`` and ``band_1`` to ``band_5`` for each of several prediction columns.
 
-    ``predictors`` maps the name of each report row to the column with its predictions.
+    ``predictors`` maps the name of each report row to the column with its predictions. These have
+    one row per pair, so target rows look them up as they are, without being grouped first.
     """
-    matched = predictions.join(label_counts(targets), PAIR)
+    labels = usable_ratings(targets).select(*PAIR, "stars")
+    matched = labels.join(predictions, PAIR).withColumn("copies", F.lit(1).cast("bigint"))
     scores = named_map(predictors)
     errors = (
         matched.select("stars", "copies", F.explode(scores).alias("predictor", "score"))

@@ -6,6 +6,7 @@ import pytest
 
 from starcast.operators import boosting
 from starcast.operators.encoding import Catalogs
+from starcast.operators.evaluation import accuracy_report
 from starcast.operators.examples import with_bins
 from starcast.operators.feature_model import Trainer
 from starcast.sources.scratch import stage
@@ -43,3 +44,12 @@ def test_ratings_meet_their_bins_without_their_ids(ratings, catalogs, configure)
         trainer.examples.selectExpr("hex(key)", "stars", "hex(bins)"),
         rows_of(expected.selectExpr("hex(xxhash64(user_id, business_id))", "stars", "hex(bins)")),
     )
+
+
+def test_a_report_shuffles_each_target_row_once(ratings, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    predictions = ratings.selectExpr("user_id", "business_id", "stars + 1.5 AS guess")
+    targets = stage(ratings.union(ratings.limit(10)))
+    report = accuracy_report(predictions, targets, {"model": "guess"})
+    assert_rows(report, [("model", 4010, 1.5, 0, 4010, 0, 0, 0)])
+    assert rows_made_by(report, "Exchange", "shuffleRecordsWritten") < 8100
