@@ -59,6 +59,31 @@ class Tree:
             pass
         return nodes
 
+    def leaves(self, columns: np.ndarray) -> np.ndarray:
+        """The leaf of each row, from values indexed by feature and row.
+
+        While node numbers fit a byte, comparing whole columns beats following lists of rows.
+        """
+        if not columns.size or np.min_scalar_type(len(self.feature)) != np.uint8:
+            roots = np.zeros(columns.shape[1], np.intp)
+            return self.descend(lambda rows, features: columns[features, rows], roots)
+        at = np.zeros(columns.shape[1], np.uint8)
+        for node in np.flatnonzero(self.feature != LEAF).tolist():
+            right = columns[self.feature[node]] > self.threshold[node]
+            at += (at == node) * (np.uint8(self.left[node] - node) + right)
+        return at.astype(np.intp)
+
+    def moves(self) -> dict[int, np.ndarray]:
+        """For each split feature and node, how far it moved the mean output on the way there."""
+        splits, mean = np.flatnonzero(self.feature != LEAF), self.mean_outputs()
+        used, places = np.unique(self.feature[splits], return_inverse=True)
+        moves = np.zeros((len(used), len(mean)))
+        for node, place in zip(splits, places, strict=True):
+            for child in (self.left[node], self.left[node] + 1):
+                moves[:, child] = moves[:, node]
+                moves[place, child] += mean[child] - mean[node]
+        return dict(zip(used.tolist(), moves, strict=True))
+
     def mean_outputs(self) -> np.ndarray:
         """For each node, the mean value of the leaves below it, weighted by their rows."""
         totals = self.value * self.rows
@@ -87,16 +112,17 @@ def base_value(trees: Sequence[Tree]) -> float:
 
 def contributions(trees: Sequence[Tree], features: Column | str, width: int) -> Column:
     """For each feature, how far the splits on it moved the prediction from ``base_value``."""
-    means = [tree.mean_outputs() for tree in trees]
+    tables = [tree.moves() for tree in trees]
 
     @F.arrow_udf("array<double>")
     def moves_by_feature(vectors: pa.Array) -> pa.Array:
-        values, moves = _values_of(vectors), np.zeros((len(vectors), width))
-        for tree, mean in zip(trees, means, strict=True):
-            nodes = np.zeros(len(vectors), np.intp)
-            for rows, origins in tree.steps(values, nodes):
-                moves[rows, tree.feature[origins]] += mean[nodes[rows]] - mean[origins]
-        return pa.FixedSizeListArray.from_arrays(moves.ravel(), width).cast(pa.list_(pa.float64()))
+        columns, moves = _columns_of(vectors), np.zeros((width, len(vectors)))
+        for tree, table in zip(trees, tables, strict=True):
+            leaves = tree.leaves(columns)
+            for feature, by_node in table.items():
+                moves[feature] += by_node.take(leaves)
+        by_row = pa.FixedSizeListArray.from_arrays(moves.T.ravel(), width)
+        return by_row.cast(pa.list_(pa.float64()))
 
     return moves_by_feature(features)
 
@@ -126,3 +152,8 @@ def node_rows(trees: Sequence[Tree]) -> Iterator[tuple]:
 def _values_of(vectors: pa.Array) -> FeatureValues:
     flat, width = vectors.flatten().to_numpy(), len(vectors[0]) if len(vectors) else 0
     return lambda rows, features: flat[rows * width + features]
+
+
+def _columns_of(vectors: pa.Array) -> np.ndarray:
+    flat, width = vectors.flatten().to_numpy(), len(vectors[0]) if len(vectors) else 0
+    return np.ascontiguousarray(flat.reshape(len(vectors), width).T)
