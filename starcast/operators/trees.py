@@ -97,9 +97,9 @@ def prediction(trees: Sequence[Tree], features: Column | str) -> Column:
 
     @F.arrow_udf("double")
     def sum_of_leaves(vectors: pa.Array) -> pa.Array:
-        values, total = _values_of(vectors), np.zeros(len(vectors))
+        columns, total = _columns_of(vectors), np.zeros(len(vectors))
         for tree in trees:
-            total += tree.value[tree.descend(values, np.zeros(len(vectors), np.intp))]
+            total += tree.value.take(tree.leaves(columns))
         return pa.array(total)
 
     return sum_of_leaves(features)
@@ -149,11 +149,6 @@ def node_rows(trees: Sequence[Tree]) -> Iterator[tuple]:
                 yield tree_no, node_no, feature, threshold, left, left + 1, None, rows, drawn
 
 
-def _values_of(vectors: pa.Array) -> FeatureValues:
-    flat, width = vectors.flatten().to_numpy(), len(vectors[0]) if len(vectors) else 0
-    return lambda rows, features: flat[rows * width + features]
-
-
 def _columns_of(vectors: pa.Array) -> np.ndarray:
     flat, width = vectors.flatten().to_numpy(), len(vectors[0]) if len(vectors) else 0
     return np.ascontiguousarray(flat.reshape(len(vectors), width).T)

@@ -58,3 +58,8 @@ def test_contributions_are_looked_up_by_leaf(table):
     rows = applied(table, lambda some: trees.contributions(some, "features", WIDTH))
     for value, _, moves in rows:
         assert value == pytest.approx(moves, abs=1e-12) and value[-1] == 0
+
+
+def test_small_trees_predict_by_whole_columns(table):
+    for value, total, _ in applied(table, lambda some: trees.prediction(some, "features")):
+        assert value == total
