@@ -4,7 +4,7 @@ A prediction starts from the baseline and moves by how far the user's ratings of
 businesses, the neighbours, lie from those businesses' catalog stars.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, wraps
 
@@ -326,18 +326,20 @@ def predict_once(
     businesses: DataFrame,
     *,
     raw: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """``NeighbourhoodModel.predict`` for a single set of pairs, with no model to keep.
 
     If the pairs are few beside the ratings, only the similarities of their businesses are computed.
     The ratings are read more than once, so stage them if they are costly to make. For ``raw``,
-    see ``NeighbourhoodModel.fit``.
+    see ``NeighbourhoodModel.fit``. The ``carried`` columns of the pairs stay with them, which
+    spares the caller a join by ids.
     """
     ids = PairNumbering.of(ratings, users, businesses)
     (ratings, users, businesses), pairs = concurrently(
         ratings.sparkSession,
         partial(ids.stage_with_catalogs, ratings, users, businesses, raw=raw),
-        partial(ids.of_pairs, pairs),
+        partial(ids.of_pairs, pairs, carried),
     )
     deviations, involving = deviation_matrix(ratings, businesses), None
     if pairs.numbers.count() < deviations.size * _FEW_PAIRS:

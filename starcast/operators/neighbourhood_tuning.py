@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numbers import root_mean_square, signed_power, total
+from starcast.functions.numbers import finite, root_mean_square, signed_power, total
 from starcast.operators.baseline import with_baseline
 from starcast.operators.evaluation import label_counts
 from starcast.operators.neighbourhood import (
@@ -15,25 +15,38 @@ from starcast.operators.neighbourhood import (
     adjusted_baseline,
     adjustment_by,
 )
-from starcast.operators.ratings import PAIR
+from starcast.operators.ratings import PAIR, with_both_ids
 from starcast.sources.scratch import stage
 from starcast.sources.tables import small_table
 
+LABEL_COLUMNS = ("copies", "stars", "stars_stddev")
 
-def path_coverage(predictions: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each path, how many pairs took it, and their error beside that of the baseline."""
-    predictions = stage(predictions)
-    errors = predictions.join(label_counts(targets), PAIR).selectExpr(
-        "path", "copies", "prediction - stars AS error", "baseline - stars AS baseline_error"
+
+def labelled_pairs(targets: DataFrame) -> DataFrame:
+    """Each pair with both ids once, with the number, mean and spread of its finite stars."""
+    measures = (measure(finite("stars")) for measure in (F.count, F.avg, F.stddev_pop))
+    return with_both_ids(targets).groupBy(PAIR).agg(*measures).toDF(*PAIR, *LABEL_COLUMNS)
+
+
+def path_coverage(predictions: DataFrame) -> DataFrame:
+    """For each path, how many pairs took it, and their error beside that of the baseline.
+
+    The predictions are those of ``labelled_pairs``, and carry their ``LABEL_COLUMNS``.
+    """
+    # Over a pair's rows, the mean squared error is that of their mean plus their variance.
+    errors = predictions.selectExpr(
+        "path",
+        "copies",
+        "hypot(prediction - stars, stars_stddev) AS error",
+        "hypot(baseline - stars, stars_stddev) AS baseline_error",
     )
     # Rows without a pair keep the paths that no pair took.
     paths = small_table(predictions.sparkSession, [(path,) for path in PATHS], "path string")
     by_path = stage(
-        errors.unionByName(predictions.select("path", "user_id"), allowMissingColumns=True)
-        .unionByName(paths, allowMissingColumns=True)
+        errors.unionByName(paths, allowMissingColumns=True)
         .groupBy("path")
         .agg(
-            F.count("user_id").alias("targets"),
+            F.count("copies").alias("targets"),
             total("copies").alias("n"),
             root_mean_square(F.col("error"), "copies").alias("rmse"),
             root_mean_square(F.col("baseline_error"), "copies").alias("baseline_rmse"),

@@ -4,6 +4,7 @@ A random text id takes several times the bytes of a small number, and does not c
 rise with the ids, so comparing them and breaking ties by them gives what the ids would.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from itertools import count
@@ -92,9 +93,10 @@ class Numbering:
 
 @dataclass(frozen=True)
 class NumberedPairs:
-    """Staged pairs of numbers, each beside its two ``_ids``."""
+    """Staged pairs of numbers, each beside its two ``_ids`` and the ``carried`` columns."""
 
     table: DataFrame
+    carried: Sequence[str] = ()
 
     @property
     def numbers(self) -> DataFrame:
@@ -102,9 +104,10 @@ class NumberedPairs:
         return self.table.select(PAIR)
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Give rows about these pairs their ids back."""
+        """Give rows about these pairs their ids back, and the carried columns."""
         found = rows.join(self.table.hint("merge"), PAIR)
-        return found.withColumns({key: F.col("_ids")[key] for key in PAIR}).select(rows.columns)
+        named = found.withColumns({key: F.col("_ids")[key] for key in PAIR})
+        return named.select(*rows.columns, *self.carried)
 
 
 @dataclass(frozen=True)
@@ -147,9 +150,9 @@ class PairNumbering:
         )
         return concurrently(ratings.sparkSession, *(partial(stage, rows) for rows in tables))
 
-    def of_pairs(self, pairs: DataFrame) -> NumberedPairs:
+    def of_pairs(self, pairs: DataFrame, carried: Sequence[str] = ()) -> NumberedPairs:
         """Encode distinct pairs. An unknown id gets a negative number that no other pair has."""
         spare = -1 - F.monotonically_increasing_id()
-        known = self.encode(pairs.select(*PAIR, F.struct(PAIR).alias("_ids")))
+        known = self.encode(pairs.select(*PAIR, *carried, F.struct(PAIR).alias("_ids")))
         filled = known.withColumns({key: F.coalesce(key, spare) for key in PAIR})
-        return NumberedPairs(stage(filled))
+        return NumberedPairs(stage(filled), carried)

@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import audiences, baseline, clusters, ratings, similarity
 from starcast.operators.co_ratings import MIN_CO_RATERS, TILE_ROWS, RatingMatrix, co_rating_sums
 from starcast.operators.neighbourhood import NeighbourhoodModel, predict_once
-from starcast.operators.neighbourhood_tuning import parameter_sweep, path_coverage
+from starcast.operators.neighbourhood_tuning import (
+    LABEL_COLUMNS,
+    labelled_pairs,
+    parameter_sweep,
+    path_coverage,
+)
 from starcast.operators.ratings import PAIR
 from starcast.operators.recommendation import recommend
 from starcast.queries.common import (
@@ -126,8 +131,9 @@ def target_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def cf_path_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How often and why the neighbourhood predictor falls back, and its error in each case."""
-    predictions = _predictions(spark, folder)
-    return path_coverage(predictions, read_table(spark, folder, "target_pairs"))
+    training, known = training_rows(spark, folder), users_and_businesses(spark, folder)
+    pairs = labelled_pairs(read_table(spark, folder, "target_pairs"))
+    return path_coverage(predict_once(training, pairs, *known, raw=True, carried=LABEL_COLUMNS))
 
 
 def cf_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,9 @@ from starcast.operators.encoding import Catalogs
 from starcast.operators.evaluation import accuracy_report
 from starcast.operators.examples import with_bins
 from starcast.operators.feature_model import Trainer
+from starcast.queries.neighbourhoods import cf_path_coverage
 from starcast.sources.scratch import stage
-from tests.helpers import assert_rows, rows_made_by, rows_of
+from tests.helpers import assert_rows, executed_plans, rows_made_by, rows_of, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +54,23 @@ def test_a_report_shuffles_each_target_row_once(ratings, configure):
     report = accuracy_report(predictions, targets, {"model": "guess"})
     assert_rows(report, [("model", 4010, 1.5, 0, 4010, 0, 0, 0)])
     assert rows_made_by(report, "Exchange", "shuffleRecordsWritten") < 8100
+
+
+def test_path_coverage_counts_every_label_without_joining_ids(spark, tmp_path):
+    labels = [("new", "b", stars) for stars in (1.0, 1.0, 5.0, None, float("nan"))]
+    tables = {
+        "train_ratings": [("u", "a", 4.0)],
+        "target_pairs": [*labels, ("new", "c", None), ("u", "b", None), (None, "b", 2.0)],
+        "user_profiles": [("u", 4.0, None, None)],
+        "businesses": [("b", 4.0, 1, 1, None)],
+    }
+    for name, rows in tables.items():
+        write_parquet(tmp_path / f"{name}.parquet", name, rows)
+    with executed_plans() as plans:
+        coverage = cf_path_coverage(spark, str(tmp_path))
+    rmse = (19 / 3) ** 0.5
+    assert_rows(
+        coverage.where("targets > 0"),
+        [("cold_user", 2, 2 / 3, 3, rmse, rmse), ("undefined_neighbour", 1, 1 / 3, 0, None, None)],
+    )
+    assert "user_id:string" not in plans[-1]
