@@ -189,7 +189,8 @@ class Block(_PackedRows):
         self._star_values, codes = np.unique(batch["stars"].to_numpy(), return_inverse=True)
         self._star_codes = codes.astype(np.min_scalar_type(len(self._star_values)))
         self._roles = np.int8(batch["role"].to_numpy())
-        self._predictions = batch["prediction"].to_numpy()
+        # One number stands for all rows until a tree is added, which keeps a new block small.
+        self._predictions = 0.0
         packed, width = batch["bins"].cast(pa.binary(len(binning.cuts))), len(binning.cuts)
         bins = np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * width).reshape(-1, width)
         self._spans = {byte: stride * size for byte, stride, size in self._digits}
@@ -266,7 +267,7 @@ class Examples:
     ):
         """Take ``size`` rows of ``key`` (a hash of the ids), ``stars``, ``role``, ``bins``."""
         spark = rows.sparkSession
-        rows = rows.selectExpr("key", "stars", "role", "bins", "0D AS prediction")
+        rows = rows.select("key", "stars", "role", "bins")
         rows = rows.coalesce(task_count(spark, size, _BLOCK_ROWS * side_by_side, _MAX_TASK_ROWS))
         packed = rows.mapInArrow(lambda batches: _packed(batches, binning), "block binary")
         self.binning, self._rule, self._copy = binning, rule, RollingCopy(spark)

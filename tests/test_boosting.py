@@ -1,5 +1,6 @@
 """The booster on examples made up for the tests: its rules, and that only the seed decides it."""
 
+import pickle
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -181,3 +182,10 @@ def test_fits_that_share_the_cores_start_fewer_tasks(spark, examples):
     tracker = spark.sparkContext.statusTracker()
     stages = [number for job in jobs for number in tracker.getJobInfo(job).stageIds]
     assert {tracker.getStageInfo(number).numTasks for number in stages} == {1}
+
+
+def test_a_new_block_spends_no_bytes_on_predictions(examples):
+    training = TrainingSet.split(examples.withColumn("stars", F.round("stars")), CUTS, SHORT)
+    rule = boosting._Grower(SHORT, SHORT, training.binning).rule
+    with Examples(training.rows, training.binning, training.size, rule) as packed:
+        assert len(pickle.dumps(packed.blocks.collect())) < 16 * training.size
