@@ -28,6 +28,8 @@ ROLES = FITTED, HELD_OUT, MONITORED = range(3)
 _RESIDUAL_BITS = 24
 _ERROR_BITS = 44
 _LINEAGE_STEPS = 10
+# Applying up to this many nodes again in every round costs less than storing the blocks.
+_REPLAYED_NODES = 1000
 _BYTE_VALUES = 256
 _BLOCK_ROWS = 100_000
 _MAX_TASK_ROWS = 2_500_000
@@ -237,7 +239,8 @@ class Block(_PackedRows):
             for node in np.flatnonzero(tree.feature != LEAF).tolist():
                 feature, step = tree.feature.item(node), np.uint8(tree.left[node] - node)
                 first_right = int(self._edges[feature].searchsorted(tree.threshold[node], "right"))
-                at += (at == node) * (step + (bins(feature) >= first_right))
+                right = (bins(feature) >= first_right).view(np.uint8)
+                at += (at == node).view(np.uint8) * (step + right)
             return at
         leaves = np.flatnonzero(tree.feature == LEAF)
         for leaf, rows in zip(leaves, self._members(tree, leaves, np.arange(len(at)))):
@@ -258,8 +261,9 @@ class Examples:
 
     Rows are packed into blocks once, so a pass converts no rows and plans no query. Moving a block
     to Python costs more than counting it, so the blocks are read once per tree, and its levels pass
-    over cached draws of a quarter their size. Every few trees, the blocks are written to the shared
-    folder with their running predictions. Use this as a context manager, inside a scratch scope.
+    over cached draws of a quarter their size. Once the trees so far are costly to apply again, the
+    blocks are written to the shared folder with their running predictions. Use this as a context
+    manager, inside a scratch scope.
     """
 
     def __init__(
@@ -300,7 +304,8 @@ class Examples:
         """See ``Block.add``."""
         self._forget()
         self._pending = [*self._pending, *map(vars, trees)]
-        if len(self._pending) >= _LINEAGE_STEPS:
+        nodes = sum(len(tree["feature"]) for tree in self._pending)
+        if len(self._pending) >= _LINEAGE_STEPS and nodes > _REPLAYED_NODES:
             stored = self._copy.replace(_map(self.blocks, _advanced, self._pending))
             self.blocks.unpersist()
             self.blocks, self._pending = stored.persist(_STORAGE), []

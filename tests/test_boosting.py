@@ -19,7 +19,7 @@ from starcast.operators.boosting import (
 )
 from starcast.operators.examples import FITTED, HELD_OUT, Block, Examples, with_bins
 from starcast.operators.trees import LEAF, prediction
-from starcast.sources.scratch import stage
+from starcast.sources.scratch import RollingCopy, stage
 from tests.helpers import rows_of
 
 CUTS = [list(range(10))] * 6
@@ -189,3 +189,14 @@ def test_a_new_block_spends_no_bytes_on_predictions(examples):
     rule = boosting._Grower(SHORT, SHORT, training.binning).rule
     with Examples(training.rows, training.binning, training.size, rule) as packed:
         assert len(pickle.dumps(packed.blocks.collect())) < 16 * training.size
+
+
+@pytest.mark.parametrize(("depth", "copies"), [(4, 0), (7, 2)])
+def test_blocks_are_stored_again_only_for_large_trees(examples, configure, depth, copies):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    schedule = Schedule(max_rounds=21, patience=99, max_depth=depth, min_leaf_rows=5, min_gain=0)
+    storing = patch.object(RollingCopy, "replace", autospec=True, side_effect=RollingCopy.replace)
+    with storing as stored, patch("starcast.operators.examples._BLOCK_ROWS", 1500):
+        rounds = run(examples, schedule)
+    assert rounds_to_json(rounds) == rounds_to_json(run_on_one_block(examples, schedule))
+    assert stored.call_count == copies
