@@ -107,7 +107,10 @@ class _Lookup(NamedTuple):
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """A feature space applied to a user catalog and to staged ``business_features``."""
+    """A feature space applied to a user catalog and to staged ``business_features``.
+
+    In a social space, the users are staged with their ``SOCIAL_NUMBERS``.
+    """
 
     space: FeatureSpace
     users: DataFrame
@@ -122,22 +125,23 @@ class FeatureEncoder:
         With ``social``, friend and compliment counts are features too.
         """
         spark = fill_pairs.sparkSession
-        vocabulary, (user_mean,) = concurrently(
+        users, vocabulary, (user_mean,) = concurrently(
             spark,
+            partial(_user_numbers, catalogs.users, social),
             partial(fit_vocabulary, catalogs.businesses),
             catalogs.users.agg(F.avg(finite("average_stars"))).first,
         )
         peaks = peak_weekdays(catalogs.checkins)
         features = stage(business_features(catalogs.businesses, peaks, vocabulary))
         _, *fill = fill_values(fill_pairs, features).first()
-        return cls(FeatureSpace(vocabulary, user_mean, fill, social), catalogs.users, features)
+        return cls(FeatureSpace(vocabulary, user_mean, fill, social), users, features)
 
     @classmethod
     def restore(cls, space: FeatureSpace, catalogs: Catalogs) -> "FeatureEncoder":
         """Apply a known space to catalogs, which may be newer, without learning anything."""
         peaks = peak_weekdays(catalogs.checkins)
         features = business_features(catalogs.businesses, peaks, space.vocabulary)
-        return cls(space, catalogs.users, stage(features))
+        return cls(space, _user_numbers(catalogs.users, space.social), stage(features))
 
     def encode(self, pairs: DataFrame) -> DataFrame:
         """Add the ``features`` array, and ``imputed``: whether the business got fill values."""
@@ -225,7 +229,7 @@ class FeatureEncoder:
         social_names = space.user_names[1:]
         average = F.coalesce(finite("average_stars"), F.lit(space.user_mean))
         user = self._lookup(
-            with_social_counts(self.users) if space.social else self.users,
+            self.users,
             "user",
             values=F.array(average, *social_names),
             fill=[space.user_mean] + [0] * len(social_names),
@@ -250,3 +254,10 @@ class FeatureEncoder:
         key, column = f"{side}_id", f"{side}_features"
         per_id = table.select(key, values.alias(column))
         return _Lookup(key, column, per_id, fill)
+
+
+def _user_numbers(users: DataFrame, social: bool) -> DataFrame:
+    """Lists of friends are most of a user catalog, so they are read and counted only once."""
+    if not social:
+        return users
+    return stage(with_social_counts(users).select("user_id", "average_stars", *SOCIAL_NUMBERS))

@@ -7,7 +7,7 @@ from starcast.operators.annealing import Annealing
 from starcast.operators.evaluation import accuracy_report
 from starcast.operators.factors import FactorModel
 from starcast.operators.feature_model import FeatureModel, Trainer
-from starcast.operators.features import SOCIAL_NUMBERS, with_social_counts
+from starcast.operators.features import SOCIAL_NUMBERS
 from starcast.operators.ratings import PAIR
 from starcast.queries.common import catalogs, target_pairs, training_ratings, users_and_businesses
 from starcast.sources.scratch import new_folder, stage
@@ -57,7 +57,7 @@ def boosted_rate_schedule(spark: SparkSession, folder: str) -> DataFrame:
 def boosted_social_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of the boosted model with friend and compliment counts as further features."""
     model = _trainer(spark, folder, social=True).fit()
-    users = with_social_counts(read_table(spark, folder, "user_profiles"))
+    users = model.encoder.users
     predictions = model.predict(target_pairs(spark, folder)).join(users, "user_id", "left")
     return predictions.select(*PAIR, *SOCIAL_NUMBERS, "prediction").fillna(0, SOCIAL_NUMBERS)
 

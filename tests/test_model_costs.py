@@ -11,7 +11,14 @@ from starcast.operators.examples import with_bins
 from starcast.operators.feature_model import Trainer
 from starcast.queries.neighbourhoods import cf_path_coverage
 from starcast.sources.scratch import stage
-from tests.helpers import assert_rows, executed_plans, rows_made_by, rows_of, write_parquet
+from tests.helpers import (
+    assert_rows,
+    executed_plans,
+    final_plan,
+    rows_made_by,
+    rows_of,
+    write_parquet,
+)
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +81,11 @@ def test_path_coverage_counts_every_label_without_joining_ids(spark, tmp_path):
         [("cold_user", 2, 2 / 3, 3, rmse, rmse), ("undefined_neighbour", 1, 1 / 3, 0, None, None)],
     )
     assert "user_id:string" not in plans[-1]
+
+
+def test_friends_are_counted_once_for_training_and_scoring(ratings, catalogs):
+    with executed_plans() as plans:
+        encoder = Trainer.prepare(ratings, catalogs, social=True).encoder
+    encoded = encoder.scaled_by(None).encode(ratings)
+    assert sum("friends" in plan for plan in [*plans, final_plan(encoded)]) == 1
+    assert_rows(encoded.selectExpr("features[1]").distinct(), [(0.0,), (1.0,), (2.0,)])
