@@ -40,7 +40,7 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
     if not measured["rows"]:
         return stars
     links, measured = stage_measured(confirm(remaining), rows=F.count("*"))
-    return connected_components(stars.unionByName(links)) if measured["rows"] else stars
+    return _merged(stars, links) if measured["rows"] else stars
 
 
 def _around_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -57,16 +57,26 @@ def _around_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
 
 def _unconnected(members: DataFrame, hubs: DataFrame, stars: DataFrame) -> DataFrame:
     """The buckets that still span several components, without their hubs, which have met all."""
-
-    def with_component(rows: DataFrame, node: str, name: str) -> DataFrame:
-        found = rows.join(stars.selectExpr(f"high AS {node}", "low"), node, "left")
-        return found.withColumn(name, F.coalesce("low", node)).drop("low")
-
     labelled = stage(
-        with_component(members.where("size > 2"), "node", "component")
-        .join(with_component(hubs, "hub", "hub_component"), "bucket")
+        _with_component(members.where("size > 2"), stars, "node", "component")
+        .join(_with_component(hubs, stars, "hub", "hub_component"), "bucket")
         .where("node != hub")
         .selectExpr("bucket", "node", "component", "component = hub_component AS settled")
     )
     still_open = as_lookup(labelled.where("NOT settled").select("bucket").distinct())
     return labelled.join(still_open, "bucket").selectExpr("bucket AS group", "*")
+
+
+def _merged(stars: DataFrame, links: DataFrame) -> DataFrame:
+    """Join stars by further links. Only their centres are rewired, and the leaves follow once."""
+    ends = links.selectExpr("high AS a", "low AS b")
+    centres = _with_component(_with_component(ends, stars, "a", "a"), stars, "b", "b")
+    between = centres.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    merges = connected_components(between.distinct())
+    leaves = _with_component(stars.selectExpr("high", "low AS centre"), merges, "centre", "centre")
+    return stage(leaves.selectExpr("high", "centre AS low").unionByName(merges))
+
+
+def _with_component(rows: DataFrame, stars: DataFrame, node: str, name: str) -> DataFrame:
+    found = rows.join(stars.selectExpr(f"high AS {node}", "low"), node, "left")
+    return found.withColumn(name, F.coalesce("low", node)).drop("low")
