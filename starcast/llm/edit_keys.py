@@ -31,15 +31,18 @@ def half_keys(words: Column) -> Column:
     more words would bring it there.
     """
 
-    def ends(count: Column) -> Column:
-        return F.array(*(F.xxhash64(F.slice(words, at, count), at) for at in (F.lit(1), -count)))
+    def ends(count: Column, usable: Column) -> Column:
+        keys = [F.xxhash64(F.slice(words, at, count), at) for at in (F.lit(1), -count)]
+        return F.when(usable, F.array(keys)).otherwise(F.array())
 
-    counts = [
+    own, following = (
         (F.floor((untouched + 1) / (2 * _HALF_STEP)) * _HALF_STEP).cast("int")
         for untouched in (F.size(words) - _EDITED_WORDS, F.size(words))
-    ]
-    usable = F.filter(F.array_distinct(F.array(counts)), lambda count: count >= _MIN_HALF_WORDS)
-    return F.flatten(F.transform(usable, ends))
+    )
+    return F.concat(
+        ends(own, own >= _MIN_HALF_WORDS),
+        ends(following, (following >= _MIN_HALF_WORDS) & (following != own)),
+    )
 
 
 def short_line_keys(line: Column) -> Column:
@@ -51,14 +54,12 @@ def short_line_keys(line: Column) -> Column:
 
 
 def _without_a_word(line: Column) -> Column:
-    def keys(words: Column) -> Column:
-        def rest(_: Column, at: Column) -> Column:
-            return F.concat_ws(" ", F.slice(words, 1, at), F.slice(words, at + 2, F.size(words)))
+    def key(word: Column, at: Column) -> Column:
+        end = F.length(F.call_function("substring_index", line, F.lit(" "), at + 1))
+        size = F.length(word)
+        return F.xxhash64(F.rtrim(F.overlay(line, F.lit(""), end - size + 1, size + 1)))
 
-        return _hashes(F.array_remove(F.transform(words, rest), ""))
-
-    # Passing the words as a lambda's argument splits the line once, and not once per word.
-    return F.transform(F.array(F.split(line, " ")), keys)[0]
+    return F.when(line.contains(" "), F.transform(F.split(line, " "), key)).otherwise(F.array())
 
 
 def _without_a_stretch(line: Column) -> Column:
@@ -68,15 +69,18 @@ def _without_a_stretch(line: Column) -> Column:
     into them. Piece sizes grow by steps, and a line offers those of all its possible partners.
     """
 
-    def keys(step: Column) -> Column:
-        piece = F.floor(F.pow(1 / _KEPT_SHARE, step) / (_KEPT_PIECES + 1)).cast("int")
+    def piece_size(step: Column) -> Column:
+        return F.floor(F.pow(1 / _KEPT_SHARE, step) / (_KEPT_PIECES + 1)).cast("int")
+
+    def keys(piece: Column) -> Column:
         divisions = [(piece * n, piece * (_KEPT_PIECES - n)) for n in range(_KEPT_PIECES + 1)]
         return F.array([F.xxhash64(F.left(line, a), F.right(line, b)) for a, b in divisions])
 
     length = F.length(line)
     fewest = F.ceil(F.greatest(length, F.lit(_TINY_CHARS + 1)) * _KEPT_SHARE - 1e-9)
     steps = F.sequence(*(F.floor(F.log(1 / _KEPT_SHARE, kept + 1)) for kept in (fewest, length)))
-    return F.when(fewest <= length, F.flatten(F.transform(steps, keys))).otherwise(F.array())
+    pieces = F.transform(steps, piece_size)
+    return F.when(fewest <= length, F.flatten(F.transform(pieces, keys))).otherwise(F.array())
 
 
 def _without_characters(line: Column) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.llm.sieve import sieved
 from starcast.operators.clusters import connected_components
 from starcast.operators.skew import as_lookup
 from starcast.sources.scratch import stage, stage_measured
@@ -21,8 +22,10 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     ``reach`` adds up the sizes of a node's buckets. It is highest for the item from which the
     others were derived, which makes the best hub.
     """
-    sizes = stage(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = entries.join(sizes.hint("shuffle_hash"), "bucket")
+    counted = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    sizes, measured = stage_measured(counted.where("size > 1"), rows=F.count("*"))
+    likely = sieved(entries, sizes, "bucket", measured["rows"])
+    members = likely.join(sizes.hint("shuffle_hash"), "bucket")
     return stage(members.withColumn("reach", F.sum("size").over(Window.partitionBy("node"))))
 
 

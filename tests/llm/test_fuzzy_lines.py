@@ -2,12 +2,12 @@
 
 import random
 import unicodedata
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.llm import queries
+from starcast.llm import fuzzy_lines, queries
 from starcast.llm.fuzzy_lines import dedup_lines, edit_similar
 from tests.helpers import assert_rows, executed_plans, rows_of
 from tests.llm.corpora import invented_words, prose, with_bad_ids, with_clashes
@@ -143,6 +143,31 @@ def test_edit_similarity_is_exact(table):
     assert_rows(judged, [(a, b, is_similar(a, b)) for a, b in pairs])
 
 
+def test_common_ends_change_no_verdict(table):
+    texts = ["".join(chars) for size in range(6) for chars in product("a\U0001f600", repeat=size)]
+    pairs = [
+        (f"{head}{a}{tail}", f"{head}{b}{tail}")
+        for head, tail in [("", ""), ("aé a", ""), ("a", "aa \U0001f600a")]
+        for a, b in combinations(texts, 2)
+    ]
+    judged = table(pairs, "a string, b string").select(
+        "*", edit_similar(F.col("a"), F.col("b"), 0.8)
+    )
+    assert_rows(judged, [(a, b, is_similar(a, b)) for a, b in pairs])
+
+
+def test_a_block_is_the_majority_of_any_number_of_voters(table):
+    rng, bits = random.Random(4), [6 * lane + bit for lane in range(10) for bit in (0, 1)]
+    ballots = [[rng.getrandbits(64) - 2**63 for _ in range(size)] for size in range(64)]
+    ballots += [[-1] * 63, [0] * 63]
+    expected = [
+        sum(1 << bit for bit in bits if 2 * sum(word >> bit & 1 for word in words) > len(words))
+        for words in ballots
+    ]
+    rows = table(enumerate(ballots), "number int, voters array<bigint>")
+    assert_rows(rows.select("number", fuzzy_lines._majority("voters")), enumerate(expected))
+
+
 def test_awkward_rows(documents):
     long_line = prose(2, 80_000)
     texts = [

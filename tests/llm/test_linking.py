@@ -4,7 +4,7 @@ from unittest.mock import patch
 
 from starcast.llm import linking
 from starcast.operators.clusters import connected_components
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, rows_made_by
 
 
 def test_later_links_rewire_only_the_centres_of_groups(table):
@@ -17,3 +17,12 @@ def test_later_links_rewire_only_the_centres_of_groups(table):
     joined, apart = [*range(1, 45), 60], range(46, 60)
     assert_rows(stars, [*((node, 0) for node in joined), *((node, 45) for node in apart)])
     assert_rows(rewire.call_args.args[0], [(15, 0), (30, 15), (60, 30)])
+
+
+def test_few_entries_without_company_are_shuffled_again(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = spark.range(20_000).selectExpr("id % 19900 AS bucket", "id AS node")
+    with patch.object(linking, "stage", side_effect=linking.stage) as staged:
+        members = linking.shared_buckets(entries)
+    assert_rows(members, [(n, node, 2, 2) for n in range(100) for node in (n, n + 19_900)])
+    assert rows_made_by(staged.call_args.args[0], "Exchange", "shuffleRecordsWritten") < 5000
